@@ -1,0 +1,120 @@
+"""Resolving hand-typed brand cells to one name per real brand.
+
+A cell may list several brands. Each entry is reduced to a key without case, accents, punctuation
+or legal suffix. A rare key that is one typo away from a far commoner one is then taken for a slip
+of it. A brand is named by its commonest spelling.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from larder.functions.text import comma_entries, unicode_normalized
+from larder.operators.joins import Lookup
+from larder.operators.near_text import one_edit_pairs
+from larder.operators.rows import first_per_key
+from larder.operators.summaries import value_counts
+from larder.plans.products import cleaned_products
+from larder.workspace import checkpoint
+
+# Company forms that may end a brand's name without being part of it.
+LEGAL_SUFFIXES = (
+    "ag bv co company corp corporation gmbh inc limited llc ltd nv plc sa sarl sas spa srl".split()
+)
+
+# A key is a slip of another only if that one has this many times its products, and one slip is
+# made at most once, or in this share of them. Keys shorter than this differ too easily to tell.
+TYPO_MIN_RATIO = 5
+TYPO_MAX_SHARE = 0.02
+TYPO_MIN_LENGTH = 5
+
+
+def resolve_spellings(products: DataFrame) -> DataFrame:
+    """Every ``spelling`` with its ``brand``, its ``product_count``, and whether it ``is_typo``."""
+    return _resolve(_mentions(products))
+
+
+def count_by_real_brand(products: DataFrame) -> DataFrame:
+    """Each real ``brand`` with its products and the number of spellings found for it.
+
+    A product counts once for every brand that its cell lists.
+    """
+    mentions = _mentions(products)
+    spellings = Lookup(_resolve(mentions).select("spelling", "brand"), ["spelling"])
+    cells = spellings.join_to(mentions).select("brand", "brands", "product_count").distinct()
+    return (
+        cells.unionByName(spellings.table, allowMissingColumns=True)
+        .groupBy("brand")
+        .agg(F.sum("product_count").alias("product_count"), F.count("spelling").alias("n_spellings"))
+    )
+
+
+def _mentions(products: DataFrame) -> DataFrame:
+    """Each distinct brand cell with its products, once for every ``spelling`` listed in it."""
+    cells = value_counts(products, ["brands"], "product_count")
+    return checkpoint(cells.withColumn("spelling", F.explode(comma_entries("brands"))))
+
+
+def _resolve(mentions: DataFrame) -> DataFrame:
+    counts = mentions.groupBy("spelling").agg(F.sum("product_count").alias("product_count"))
+    worded = counts.withColumn("words", _plain_words("spelling"))
+    spellings = checkpoint(worded.withColumn("key", _brand_key("words"))).filter(F.col("key") != "")
+
+    corrected = Lookup(_typos(spellings), ["key"]).join_to(spellings, "left")
+    corrected = corrected.withColumn("key", F.coalesce("meant", "key"))
+    preference = [F.isnotnull("meant"), F.desc("product_count"), "spelling"]
+    names = first_per_key(corrected, ["key"], preference).select(
+        "key", F.col("spelling").alias("brand")
+    )
+    return (
+        Lookup(names, ["key"])
+        .join_to(corrected)
+        .select("spelling", "brand", "product_count", F.isnotnull("meant").alias("is_typo"))
+    )
+
+
+def _typos(spellings: DataFrame) -> DataFrame:
+    """Each ``key`` that is a slip, with the key that was ``meant``.
+
+    Both the keys and the full words are compared, since a typo inside a legal suffix keeps that
+    suffix from being removed.
+    """
+    sizes = spellings.groupBy("key").agg(F.sum("product_count").alias("size"))
+    forms = Lookup(sizes, ["key"]).join_to(spellings).select(
+        F.explode(F.array("key", "words")).alias("form"), F.struct("size", "key").alias("owner")
+    )
+    forms = forms.filter(F.length("owner.key") >= TYPO_MIN_LENGTH)
+    forms = checkpoint(forms.groupBy("form").agg(F.max("owner").alias("owner")))
+
+    rare, common = F.col("id_a.size"), F.col("id_b.size")
+    is_slip = (common >= TYPO_MIN_RATIO * rare) & ((rare == 1) | (rare <= TYPO_MAX_SHARE * common))
+    slips = (
+        one_edit_pairs(forms, "owner", "form")
+        .filter(is_slip)
+        .groupBy("id_a.key")
+        .agg(F.max("id_b")["key"].alias("meant"))
+    )
+    # What is itself a slip is no brand that others could be slips of.
+    slips = checkpoint(slips)
+    return Lookup(slips.select("key"), ["key"]).join_to(slips, "anti", on=["meant"])
+
+
+def _plain_words(text: str) -> Column:
+    """Lower-case words of letters and numbers, without accents, between single spaces."""
+    bare = F.regexp_replace(F.lower(unicode_normalized(text, "NFKD")), r"[\u0300-\u036f.'\u2019]", "")
+    return F.trim(F.regexp_replace(bare, r"[^\p{L}\p{M}\p{N}]+", " "))
+
+
+def _brand_key(words: str) -> Column:
+    """The words run together, without legal suffixes at the end."""
+    suffixes = rf"(?:(?: and)? (?:{'|'.join(LEGAL_SUFFIXES)}))+\z"
+    return F.replace(F.regexp_replace(words, suffixes, ""), F.lit(" "))
+
+
+def canonical_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned products per real brand, whatever way its name was typed."""
+    return count_by_real_brand(cleaned_products(spark, data_dir))
+
+
+def brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which real brand each spelling stands for, to check or to join onto other data."""
+    return resolve_spellings(cleaned_products(spark, data_dir))

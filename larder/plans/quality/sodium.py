@@ -1,0 +1,97 @@
+"""Telling sodium typed in milligrams from sodium typed in grams.
+
+No fixed limit can do it: 15 is grams in a stock cube and milligrams in rice. So each amount is
+compared with what is usual for similar products.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from larder.functions.nutrition import MILLIGRAMS_PER_GRAM, fits_in_100g, milligrams_to_grams
+from larder.operators.joins import Lookup
+from larder.operators.ranks import medians
+from larder.operators.rows import all_of
+from larder.plans.products import cleaned_products
+from larder.schema import ENERGY_COLUMNS, NAME_KEY, ROW_ID
+from larder.workspace import checkpoint
+
+# Grams of sodium in 100 g of pure salt, which no food exceeds.
+MAX_SODIUM_GRAMS = 39.4
+
+# A group of products says what is usual once it has this many amounts.
+MIN_PEERS = 5
+
+# How many times the usual amount a value must be to count as milligrams. Labels give milligrams
+# as whole numbers, so those need only be nearer to 1000 times than to once, on a log scale.
+WHOLE_NUMBER_RATIO = MILLIGRAMS_PER_GRAM**0.5
+FRACTION_RATIO = 10 * WHOLE_NUMBER_RATIO
+
+_PEER_GROUPS = ("category", "composition")
+
+
+def repair_sodium(products: DataFrame) -> DataFrame:
+    """Each product's sodium in grams, with the ``unit`` it was typed in and the ``evidence``.
+
+    ``unit`` is ``g``, ``mg``, ``missing``, or ``impossible`` if the amount makes sense in
+    neither; the last two give null. ``usual_sodium`` is the median in the product's category or,
+    if that is too small, among products of about the same sugars, fat and proteins.
+    """
+    sodium, usual = F.col("sodium_100g"), F.col("usual_sodium")
+    is_whole = sodium == F.rint(sodium)
+    ratio = F.when(is_whole, WHOLE_NUMBER_RATIO).otherwise(FRACTION_RATIO)
+    out_of_line = (sodium >= 1) & (sodium > ratio * usual)
+    unit = (
+        F.when(sodium.isNull(), "missing")
+        .when(~milligrams_to_grams(sodium).between(0, MAX_SODIUM_GRAMS), "impossible")
+        .when((sodium > MAX_SODIUM_GRAMS) | out_of_line, "mg")
+        .otherwise("g")
+    )
+    evidence = F.when(~sodium.between(0, MAX_SODIUM_GRAMS), "physical_limit").when(
+        sodium.isNotNull(), F.col("peer_group")
+    )
+    in_grams = F.when(unit == "mg", milligrams_to_grams(sodium)).when(unit == "g", sodium)
+    return _with_usual_sodium(products).select(
+        ROW_ID,
+        *NAME_KEY,
+        sodium,
+        usual,
+        unit.alias("unit"),
+        evidence.alias("evidence"),
+        in_grams.alias("sodium_g_per_100g"),
+    )
+
+
+def _with_usual_sodium(products: DataFrame) -> DataFrame:
+    """Add ``usual_sodium`` from the first ``peer_group`` that is large enough."""
+    grouped = checkpoint(
+        products.select(
+            ROW_ID,
+            *NAME_KEY,
+            "sodium_100g",
+            F.regexp_replace(F.lower("categories"), r"[^\p{L}\p{N}]", "").alias("category"),
+            _composition().alias("composition"),
+        )
+    )
+    believable = grouped.filter(F.col("sodium_100g").between(0, MAX_SODIUM_GRAMS))
+    votes = believable.unpivot("sodium_100g", list(_PEER_GROUPS), "peer_group", "peers")
+    found = medians(votes.filter(F.col("peers") != ""), ["peer_group", "peers"], "sodium_100g")
+    found = checkpoint(found.filter(F.col("n_values") >= MIN_PEERS))
+
+    choices = []
+    for name in _PEER_GROUPS:
+        choice = F.struct("peer_group", F.col("median").alias("usual_sodium")).alias(f"by_{name}")
+        usual = found.filter(F.col("peer_group") == name).select("peers", choice)
+        grouped = Lookup(usual, ["peers"]).join_to(grouped, "left", on=[name])
+        choices.append(f"by_{name}")
+    return grouped.withColumn("chosen", F.coalesce(*choices)).select("*", "chosen.*")
+
+
+def _composition() -> Column:
+    """Sugars, fat and proteins, each in bands that double in width."""
+    bands = [F.floor(F.log2(F.col(name) + 1)).cast("string") for name in ENERGY_COLUMNS]
+    return F.when(all_of(map(fits_in_100g, ENERGY_COLUMNS)), F.concat_ws("/", *bands))
+
+
+def repair_sodium_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sodium in grams for every cleaned product, converting only what was typed in milligrams."""
+    return repair_sodium(cleaned_products(spark, data_dir))
