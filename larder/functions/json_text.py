@@ -10,34 +10,38 @@ from larder.functions import ColumnOrName
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A JSON string up to its closing quote, and that quote.
-_STRING = r'("(?:[^"\\]++|\\.)*+)("?)'
-_STRING_MARK = "~"
-
 
 def row_json(columns: Sequence[str]) -> Column:
     """The columns as one compact JSON object. Null columns are left out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
 
 
-def object_tokens(text: ColumnOrName, fields: Sequence[str]) -> Column:
-    """An array with the text of each top-level field; null unless ``text`` is one JSON object.
+def json_numbers(text: ColumnOrName, fields: Sequence[str]) -> Column:
+    """An array with the number under each top-level field; null unless ``text`` is one JSON object.
+
+    A field that is absent, or anything but a finite number, is null. Of a name that comes twice,
+    the last counts.
 
-    If a name comes twice, the last counts. Two leniencies of Spark's parser are closed here.
-    It gives ``1.5`` and ``"1.5"`` the same text, so every string is first given a ``~`` at its
-    end. And it ignores whatever trails the first value, so the text is parsed as the first element
-    of an array whose second and last element must be an end marker.
+    Spark's parser is too lenient in two ways. It reads ``1.5`` and ``"1.5"`` alike, so a space is
+    put after every quote, which makes each string start with one. And it ignores what trails the
+    first value, so the text is parsed as part of an array that must go on with an end marker.
     """
-    marked_names = [name + _STRING_MARK for name in fields]
-    element = T.StructType([T.StructField(name, T.StringType()) for name in marked_names])
+    names = [f" {name}" for name in fields]
+    element = T.StructType([T.StructField(name, T.StringType()) for name in names])
     schema = T.ArrayType(element.add("end", T.BooleanType()))
-    marked = F.regexp_replace(text, _STRING, f"$1{_STRING_MARK}$2")
-    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(',{"end":true}]')), schema, _STRICT_SYNTAX)
+    spaced = F.replace(text, F.lit('"'), F.lit('" '))
+    wrapped = F.concat(F.lit("["), spaced, F.lit(',{"end":true}]'))
 
-    def tokens(values: Column) -> Column:
+    def numbers(values: Column) -> Column:
         first = F.get(values, 0)
         is_sole_object = (F.size(values) == 2) & first.isNotNull() & F.get(values, 1)["end"]
-        return F.when(is_sole_object, F.array(*(first[name] for name in marked_names)))
+        return F.when(is_sole_object, F.array(*(_number(first[name]) for name in names)))
 
     # Going through a lambda names the parsed array, so that the text is parsed only once.
-    return F.transform(F.array(parsed), tokens)[0]
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_SYNTAX)), numbers)[0]
+
+
+def _number(token: Column) -> Column:
+    number = token.try_cast("double")
+    is_number = F.ascii(token).between(ord("-"), ord("9"))
+    return F.when(is_number & (F.abs(number) < float("inf")), number)

@@ -6,8 +6,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.cells import to_number
-from larder.functions.json_text import object_tokens
+from larder.functions.json_text import json_numbers
 from larder.functions.text import WHITE_SPACE
 
 _TO_UNDERSCORE = str.maketrans(" .", "__")
@@ -67,11 +66,11 @@ def with_json_numbers(
     A field that is absent or not a number is null and does not affect the others. ``is_object``
     names one more column, which tells whether the text was a valid JSON object at all.
     """
-    tokens = F.col("_tokens")
-    added = {name: to_number(tokens[index]) for index, name in enumerate(fields)}
+    numbers = F.col("_numbers")
+    added = {name: numbers[index] for index, name in enumerate(fields)}
     if is_object:
-        added[is_object] = tokens.isNotNull()
+        added[is_object] = numbers.isNotNull()
     # A generator keeps later filters from being rewritten in terms of the JSON text,
     # which would parse it again for every mention of a field.
-    once = F.explode(F.array(object_tokens(source, fields)))
-    return rows.withColumn("_tokens", once).withColumns(added).drop("_tokens")
+    once = F.explode(F.array(json_numbers(source, fields)))
+    return rows.withColumn("_numbers", once).withColumns(added).drop("_numbers")

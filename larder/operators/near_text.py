@@ -1,11 +1,10 @@
-"""Finding texts that are one typo apart, without comparing texts with each other."""
+"""Finding texts that are one typo apart, without comparing each text with the others."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.text import fingerprint
 from larder.operators.joins import Lookup
 
 
@@ -18,33 +17,20 @@ def one_edit_pairs(
     ``within`` group, and is read more than once.
 
     Two texts are one edit apart exactly when they agree on everything around one position. So
-    each text is keyed by what is left when a position is struck out, and every match of two keys
-    is a result. To keep the keys few, a first pass strikes out whole stretches, and only
-    stretches around which some other text agrees are taken apart position by position.
+    each text is keyed by a hash of what is left when a position is struck out, and matching keys
+    are results unless hashes collide, which a last comparison of the texts rules out.
     """
-    stretches = _stretches(texts, id_column, text, within)
-    shared = (
-        stretches.groupBy("surroundings")
-        .agg(F.count("*").alias("n_texts"), F.min("is_short").alias("all_short"))
-        .filter((F.col("n_texts") > 1) & ~F.col("all_short"))
-    )
-    suspects = Lookup(shared, ["surroundings"], "n_texts").join_to(stretches, "semi")
-
-    n_positions = F.length("stretch") + F.col("is_short").cast("int")
-    struck_out = F.overlay("stretch", F.lit(""), "position", 1)
-    keys = suspects.withColumn("position", F.explode(F.sequence(F.lit(1), n_positions))).select(
-        "id",
-        "surroundings",
-        "position",
-        F.when(F.col("is_short"), F.col("stretch")).otherwise(struck_out).alias("rest"),
-    )
-    left, right = keys.withColumnRenamed("id", "id_a"), keys.withColumnRenamed("id", "id_b")
-    matches = left.join(right.hint("merge"), ["surroundings", "position", "rest"])
-    return matches.filter(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
+    pairs = _matching_keys(_stretches(texts, id_column, text, within))
+    for side in ("a", "b"):
+        ends = texts.select(id_column, F.struct(*within), text)
+        ends = ends.toDF(f"id_{side}", f"group_{side}", f"text_{side}")
+        pairs = Lookup(pairs, [f"id_{side}"]).join_to(ends)
+    is_one_edit = F.levenshtein("text_a", "text_b", threshold=1) == 1
+    return pairs.filter((F.col("group_a") == F.col("group_b")) & is_one_edit).select("id_a", "id_b")
 
 
 def _stretches(texts: DataFrame, id_column: str, text: str, within: Sequence[str]) -> DataFrame:
-    """Each text cut into a few stretches, each with a fingerprint of its surroundings.
+    """Each text cut into a few stretches, each with a hash of its surroundings.
 
     A text is cut twice: as it is, and (``is_short``) as a text one longer would be cut if the
     extra character lay in the stretch. Longer texts get more stretches, which keeps the work
@@ -52,7 +38,7 @@ def _stretches(texts: DataFrame, id_column: str, text: str, within: Sequence[str
     """
     whole, length, start = F.col(text), F.col("_length"), F.col("_start")
     full_length = length + F.col("is_short").cast("int")
-    n_stretches = F.greatest(F.lit(2), F.ceil(F.sqrt(full_length) / 3))
+    n_stretches = F.greatest(F.lit(3), F.ceil(F.sqrt(full_length) / 3))
     width = F.ceil(full_length / n_stretches).cast("int")
     end = F.least(start + width, full_length) - F.col("is_short").cast("int")
     before, after = whole.substr(F.lit(1), start), whole.substr(end + 1, length)
@@ -64,7 +50,27 @@ def _stretches(texts: DataFrame, id_column: str, text: str, within: Sequence[str
         .select(
             F.col(id_column).alias("id"),
             "is_short",
-            fingerprint(*within, full_length, before, after).alias("surroundings"),
+            F.xxhash64(*within, full_length, before, after).alias("surroundings"),
             whole.substr(start + 1, end - start).alias("stretch"),
         )
     )
+
+
+def _matching_keys(stretches: DataFrame) -> DataFrame:
+    """Only stretches around which another text agrees are taken apart position by position."""
+    shared = (
+        stretches.groupBy("surroundings")
+        .agg(F.count("*").alias("n_texts"), F.min("is_short").alias("all_short"))
+        .filter((F.col("n_texts") > 1) & ~F.col("all_short"))
+        .drop("all_short")
+    )
+    suspects = Lookup(shared, ["surroundings"], "n_texts").join_to(stretches, "semi")
+
+    n_positions = F.length("stretch") + F.col("is_short").cast("int")
+    struck_out = F.overlay("stretch", F.lit(""), "position", 1)
+    rest = F.when(F.col("is_short"), F.col("stretch")).otherwise(struck_out)
+    keys = suspects.withColumn("position", F.explode(F.sequence(F.lit(1), n_positions))).select(
+        F.xxhash64("surroundings", "position", rest), "id"
+    )
+    matches = keys.toDF("key", "id_a").join(keys.toDF("key", "id_b").hint("merge"), "key")
+    return matches.filter(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()

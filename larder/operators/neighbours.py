@@ -1,25 +1,28 @@
 """For each point, a near point of its group that has a lower score.
 
 The points of a group are put in order along a space-filling curve and packed into boxes of
-``BOX_SIZE``, these into larger boxes, and so on. Every box knows its bounds and its lowest-scoring
-point. All points then descend these levels together, one join per level, opening only the boxes
-that could hold something clearly nearer than what they have found.
+``BOX_SIZE`` items, these boxes into larger ones, and so on. Every item knows its bounds and its
+lowest-scoring point. All points, now *seekers*, descend these levels together, one join per level.
+They do so twice: first along the nearest box only, for a good guess, and then through every box
+that could hold something clearly nearer than that guess.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.curves import hilbert_key
 from larder.operators.joins import Lookup
 from larder.operators.slices import SLICE, SlicedWindow
+from larder.settings import shuffle_partitions
 from larder.workspace import checkpoint, measured_checkpoint
 
 BOX_SIZE = 32
 
 _AXES = ("x", "y", "z")
-_CURVE_BITS = 21
-_CURVE_CELLS_PER_UNIT = 16
+_SEEKER = ("group", "seeker", "seeker_score", *(f"seeker_{axis}" for axis in _AXES), "n_points")
+_CURVE_CELL = 1 / 32
 
 
 def nearest_with_lower_score(
@@ -32,119 +35,114 @@ def nearest_with_lower_score(
     relative_slack: float = 0.0,
     absolute_slack: float = 0.0,
 ) -> DataFrame:
-    """``points`` that have a lower-scoring point in their group, with ``neighbour`` and ``distance``.
+    """The ``points`` that have a lower-scoring point in their group, with one as ``neighbour``.
 
-    ``distance`` is the Euclidean distance to the neighbour over the three ``axes``. It is never
-    more than ``nearest * (1 + relative_slack) + absolute_slack``. ``points`` is read twice and
-    must have no nulls in ``axes`` or ``score``.
+    ``distance`` is the Euclidean distance to it over the three ``axes``, and is never more than
+    ``nearest * (1 + relative_slack) + absolute_slack``. ``points`` is read twice and must have no
+    nulls in ``axes`` or ``score``.
     """
-    spot = [group, *axes, score]
+    spot = [group, score, *axes]
     spots = points.groupBy(*spot).agg(F.min(id_column), F.count("*"))
-    placed, longest = _along_curve(spots.toDF("group", *_AXES, "score", "id", "n_points"))
+    placed, longest = _along_curve(spots.toDF("group", "score", *_AXES, "id", "n_points"))
     levels = _pack(placed, longest)
 
-    search = _start_in_own_box(placed, levels[0])
-    for height in reversed(range(len(levels))):
-        level = levels[height]
-        search = _open_boxes(search if level.is_small else checkpoint(search), level)
-        promising = _is_promising(height, relative_slack, absolute_slack)
-        best = F.min(F.least("best", _found())).over(Window.partitionBy("seeker_id"))
-        search = search.filter(promising).withColumn("best", best).filter(promising)
-        search = search.select(
-            "group", "seeker_id", "seeker", "best", F.col("item.number").alias("box")
-        )
-
-    answers = search.filter(F.col("box") == F.col("best.place")).select(
-        "group",
-        *(f"seeker.{name}" for name in (*_AXES, "score", "n_points")),
-        "best.id",
-        "best.distance",
+    seekers = placed.select("group", "id", "score", *_AXES, "n_points").toDF(*_SEEKER)
+    guesses = checkpoint(_descend(seekers, levels, _nearest_item))
+    finds = _descend(guesses, levels, _promising_items(relative_slack, absolute_slack))
+    best = guesses.unionByName(finds).groupBy(*_SEEKER).agg(F.min(F.struct("reach", "found")))
+    answers = best.drop("seeker").toDF(*spot, "_points", "_best")
+    return (
+        Lookup(answers, spot, "_points")
+        .join_to(points)
+        .withColumns({"neighbour": F.col("_best.found"), "distance": F.col("_best.reach")})
+        .drop("_points", "_best")
     )
-    answers = answers.toDF(*spot, "_points", "neighbour", "distance")
-    return Lookup(answers, spot, "_points").join_to(points).drop("_points")
 
 
 def _along_curve(spots: DataFrame) -> tuple[DataFrame, int]:
-    """Give each spot its ``place`` in its group's Z-order; also the size of the largest group."""
-    middle = 2 ** (_CURVE_BITS - 1)
-    curve = F.lit(0)
-    for shift, axis in enumerate(_AXES):
-        cell = F.col(axis) * _CURVE_CELLS_PER_UNIT + middle
-        cell = F.least(F.greatest(cell, F.lit(0)), F.lit(2 * middle - 1)).cast("bigint")
-        # Reading binary digits as octal ones leaves two free bits between each of them.
-        curve += F.shiftleft(F.conv(F.bin(cell), 8, 10).cast("bigint"), shift)
+    """The spots with their ``number`` along their group's curve, and the largest group's size."""
     window = SlicedWindow(["group"], ["curve", "id"])
-    placed = window.with_total_before(window.cut(spots.withColumn("curve", curve)), "place", F.lit(1))
-    placed, size = measured_checkpoint(placed.drop("curve", SLICE), last=F.max("place"))
-    return placed, (size["last"] or 0) + 1
+    sliced = window.cut(spots.withColumn("curve", hilbert_key(*_AXES, _CURVE_CELL)))
+    placed = window.with_total_before(sliced, "number", F.lit(1)).drop("curve", SLICE)
+    placed, size = measured_checkpoint(placed, last=F.zeroifnull(F.max("number")))
+    return placed, size["last"] + 1
 
 
 def _pack(placed: DataFrame, longest: int) -> list[Lookup]:
-    """The boxes of each level, smallest first. At the top, each group is box 0."""
+    """The boxes of each level, from the top, where each group is box 0, down to the points."""
     items = placed.select(
         "group",
-        F.col("place").alias("number"),
-        F.struct("score", "place", "id", *_AXES).alias("lowest"),
+        "number",
+        F.struct("score", "id", *_AXES).alias("lowest"),
         *(F.col(axis).alias(f"{side}_{axis}") for side in ("min", "max") for axis in _AXES),
     )
-    item = F.struct(*items.drop("group").columns)
+    item = F.struct("lowest.*", *items.drop("group", "lowest").columns)
     levels: list[Lookup] = []
     while not levels or BOX_SIZE ** len(levels) < longest:
-        boxes = items.groupBy("group", _box_of(F.col("number")).alias("box")).agg(
+        boxes = items.groupBy("group", F.floor(F.col("number") / BOX_SIZE).alias("box")).agg(
             F.collect_list(item).alias("items"),
             F.min("lowest").alias("lowest"),
             *(F.min(f"min_{axis}").alias(f"min_{axis}") for axis in _AXES),
             *(F.max(f"max_{axis}").alias(f"max_{axis}") for axis in _AXES),
         )
-        levels.append(Lookup(boxes, ["group", "box"]))
-        items = levels[-1].table.drop("items").withColumnRenamed("box", "number")
+        levels.insert(0, Lookup(boxes, ["group", "box"]))
+        items = levels[0].table.drop("items").withColumnRenamed("box", "number")
     return levels
 
 
-def _start_in_own_box(placed: DataFrame, boxes: Lookup) -> DataFrame:
-    """Each spot as a seeker at the top box, with the ``best`` of its neighbours on the curve."""
-    seekers = placed.select(
-        "group",
-        F.col("id").alias("seeker_id"),
-        F.struct(*_AXES, "score", "n_points").alias("seeker"),
-        _box_of(F.col("place")).alias("box"),
-    )
-    lower = F.filter("items", lambda item: item["lowest"]["score"] < F.col("seeker.score"))
-    best = F.array_min(F.transform(lower, lambda item: _found(item)))
-    started = boxes.join_to(seekers).select(
-        "group", "seeker_id", "seeker", best.alias("best"), F.lit(0).cast("bigint").alias("box")
-    )
-    return started.repartition("seeker_id")
-
+def _descend(
+    seekers: DataFrame, levels: Sequence[Lookup], choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Open the boxes level by level, letting ``choose`` pick the items to go on with.
 
-def _open_boxes(search: DataFrame, level: Lookup) -> DataFrame:
-    """One row for each ``item`` of a seeker's boxes that holds a lower score than the seeker's."""
-    opened = level.join_to(search).withColumn("item", F.explode("items"))
-    return opened.filter(F.col("item.lowest.score") < F.col("seeker.score"))
+    It is given those items that hold a lower score than their seeker's, each with the ``gap`` to
+    its bounds and with its lowest-scoring point, ``found`` at distance ``reach``.
+    """
+    search = seekers.repartition(shuffle_partitions(seekers.sparkSession), "seeker")
+    search = search.withColumn("box", F.lit(0).cast("bigint"))
+    at = {axis: F.col(f"seeker_{axis}") for axis in _AXES}
+    gaps = [F.greatest(F.col(f"min_{a}") - at[a], at[a] - F.col(f"max_{a}"), F.lit(0)) for a in at]
+    for level in levels:
+        carried = search.drop("box", "found", "reach").columns
+        boxes = level.join_to(search if level.is_small else checkpoint(search))
+        items = boxes.select(*carried, F.inline("items"))
+        measured = items.filter(F.col("score") < F.col("seeker_score")).select(
+            *carried,
+            F.col("number").alias("box"),
+            F.col("id").alias("found"),
+            _length([F.col(axis) - at[axis] for axis in at]).alias("reach"),
+            _length(gaps).alias("gap"),
+        )
+        search = choose(measured)
+    return search
 
 
-def _is_promising(height: int, relative_slack: float, absolute_slack: float) -> Column:
-    """Whether an item may beat the seeker's best by more than the slack, or holds that best."""
-    item, seeker, best = F.col("item"), F.col("seeker"), F.col("best")
-    gaps = [
-        F.greatest(item[f"min_{axis}"] - seeker[axis], seeker[axis] - item[f"max_{axis}"], F.lit(0))
-        for axis in _AXES
-    ]
-    may_beat = _length(gaps) * (1 + relative_slack) + absolute_slack < best["distance"]
-    return best.isNull() | may_beat | (_box_of(best["place"], height) == item["number"])
+def _nearest_item(items: DataFrame) -> DataFrame:
+    """One item per seeker. Boxes overlap, so ``reach`` decides among those it lies in."""
+    return items.groupBy(*_SEEKER).agg(
+        F.min_by("box", F.col("gap") + F.col("reach") / 100).alias("box"),
+        F.min_by("found", "reach").alias("found"),
+        F.min("reach").alias("reach"),
+        F.min("reach").alias("bound"),
+    )
 
 
-def _found(item: Column | None = None) -> Column:
-    """An item's lowest-scoring point as a find of the seeker. Finds order by distance."""
-    point = (F.col("item") if item is None else item)["lowest"]
-    distance = _length([point[axis] - F.col("seeker")[axis] for axis in _AXES])
-    return F.struct(
-        distance.alias("distance"), point["id"].alias("id"), point["place"].alias("place")
-    )
+def _promising_items(relative: float, absolute: float) -> Callable[[DataFrame], DataFrame]:
+    """The items that may beat a seeker's ``bound`` by more than the slack, and its nearest find."""
+    may_beat = F.col("gap") * (1 + relative) + absolute < F.col("bound")
+    nearest_first = Window.partitionBy("seeker").orderBy("reach", "found")
+    so_far = nearest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    def choose(items: DataFrame) -> DataFrame:
+        tightened = items.filter(may_beat | (F.col("reach") <= F.col("bound"))).withColumns(
+            {
+                "bound": F.least("bound", F.min("reach").over(so_far)),
+                "is_nearest": F.row_number().over(nearest_first) == 1,
+            }
+        )
+        return tightened.filter(may_beat | F.col("is_nearest")).drop("gap", "is_nearest")
 
-def _box_of(number: Column, levels_up: int = 1) -> Column:
-    return F.floor(number / BOX_SIZE**levels_up)
+    return choose
 
 
 def _length(sides: Sequence[Column]) -> Column:

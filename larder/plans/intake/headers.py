@@ -96,9 +96,11 @@ def _fitting_types(cell: Column) -> Column:
     def bits(*names: str) -> int:
         return sum(_TYPE_BITS[name] for name in names)
 
+    # A cast that fails is slow, and a cast to int would fail on every barcode.
+    whole = to_integer(cell, "bigint")
     return (
-        F.when(to_integer(cell).isNotNull(), bits("int", "bigint", "double"))
-        .when(to_integer(cell, "bigint").isNotNull(), bits("bigint", "double"))
+        F.when(whole.between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
+        .when(whole.isNotNull(), bits("bigint", "double"))
         .when(to_number(cell).isNotNull() | cell.isin(*_SPECIAL_DOUBLES), bits("double"))
         .when(to_time(cell).isNotNull(), bits("timestamp"))
         .otherwise(bits())

@@ -22,6 +22,9 @@ PAIR_SPAN = 2
 # A clue's sureness is the share of its rows in its category, had it this many more rows elsewhere.
 DOUBT_ROWS = 2
 
+# A word seen only once with a category is taken for chance.
+MIN_SUPPORT = 2
+
 
 def propose_categories(dump: DataFrame) -> JobResult:
     """``predicted_categories`` for every named row. Without a clue, it is the commonest category."""
@@ -39,12 +42,11 @@ def propose_categories(dump: DataFrame) -> JobResult:
         ["category_id"],
     )
     commonest = top_rows(categories.table, "n_rows", 1).select("category_id").scalar()
-    surest = F.max(F.struct("sureness", "category_id"))["category_id"]
     verdicts = (
         Lookup(_learn_clues(training), ["clue"])
         .join_to(_with_clues(rows), "left")
         .groupBy(ROW_ID, "known_categories", "held_out")
-        .agg(surest.alias("category_id"))
+        .agg(F.max_by("category_id", "strength").alias("category_id"))
         .withColumn("category_id", F.coalesce("category_id", commonest))
     )
     predicted = categories.join_to(verdicts, "left")
@@ -54,14 +56,20 @@ def propose_categories(dump: DataFrame) -> JobResult:
 
 
 def _learn_clues(training: DataFrame) -> DataFrame:
-    """Each ``clue`` with the ``category_id`` it points to and its ``sureness``."""
+    """Each ``clue`` with the ``category_id`` it points to and its ``strength``.
+
+    The strength is the clue's sureness followed by bits of its category, so that the same one of
+    two equally sure clues always wins.
+    """
     labelled = training.select("product_name", F.xxhash64("known_categories").alias("category_id"))
     votes = value_counts(_with_clues(labelled), ["clue", "category_id"], "n_rows")
-    winner = F.max(F.struct("n_rows", "category_id"))
-    return votes.groupBy("clue").agg(
-        winner["category_id"].alias("category_id"),
-        (winner["n_rows"] / (F.sum("n_rows") + DOUBT_ROWS)).alias("sureness"),
+    clues = votes.groupBy("clue").agg(
+        F.max(F.struct("n_rows", "category_id")).alias("winner"), F.sum("n_rows").alias("n_rows")
     )
+    support, category = F.col("winner.n_rows"), F.col("winner.category_id")
+    sureness = support / (F.col("n_rows") + DOUBT_ROWS)
+    strength = F.shiftleft(F.floor(sureness * 2**15), 48) + F.shiftrightunsigned(category, 16)
+    return clues.filter(support >= MIN_SUPPORT).select("clue", category, strength.alias("strength"))
 
 
 def _with_clues(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def near_duplicate_names(products: DataFrame) -> DataFrame:
         drop_missing(products, ["brands"]).select(
             ROW_ID,
             F.col("product_name").alias("name"),
-            F.base64(fingerprint("categories", "brands")).alias("shelf"),
+            fingerprint("categories", "brands").alias("shelf"),
             F.lower("product_name").alias("lowered"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.operators.joins import has_key_hash
-from larder.settings import session_defaults, shuffle_partitions
+from larder.settings import session_defaults
 
 FOLDER_KEY = ("categories", "year")
 
@@ -17,6 +17,9 @@ _SHORTENED_LENGTH = 50
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _EXACT = "exact_categories"
 
+# A megabyte of rows can mean hundreds of files to open, which is worth spreading over tasks.
+_SMALL_TASKS_PAY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 @dataclass(frozen=True)
 class CategoryFolders:
@@ -62,13 +65,11 @@ class CategoryFolders:
     def _write(self, products: DataFrame, overwrite: str) -> None:
         name, text = _folder_name(), F.col("categories")
         named = products.withColumns({_EXACT: F.when(name != text, text), "categories": name})
-        # Ranges give a small folder one file, and split a large one over many tasks. Their number
-        # is fixed because the work lies in opening files, which Spark's sizing by bytes misses.
-        n_tasks = shuffle_partitions(self.spark)
-        writer = named.repartitionByRange(n_tasks, *FOLDER_KEY, "code").write.partitionBy(*FOLDER_KEY)
-        writer.option("partitionOverwriteMode", overwrite).parquet(
-            self.folder, mode="overwrite", compression="snappy"
-        )
+        # Rebalancing gives a small folder one file and splits a large one over many tasks.
+        writer = named.hint("rebalance", *FOLDER_KEY).write.partitionBy(*FOLDER_KEY)
+        writer = writer.option("partitionOverwriteMode", overwrite)
+        with session_defaults(self.spark, _SMALL_TASKS_PAY):
+            writer.parquet(self.folder, mode="overwrite", compression="snappy")
 
 
 def _folder_name() -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +18,18 @@ def require_path(spark: SparkSession, pattern: str) -> str:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
@@ -41,7 +42,7 @@ def listing_stamp(spark: SparkSession, path: str) -> str:
 
 def mark_finished(spark: SparkSession, folder: str, stamp: str = "") -> None:
     """Record that ``folder`` is completely written. Overwriting the folder clears the mark."""
-    file_system, location = _locate(spark, f"{folder}/{_FINISHED}{stamp}")
+    file_system, location = locate(spark, f"{folder}/{_FINISHED}{stamp}")
     file_system.create(location).close()
 
 
@@ -65,6 +66,7 @@ def write_once(
     return True
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that holds ``path``, and its ``Path`` there."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

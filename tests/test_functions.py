@@ -1,15 +1,18 @@
 """Column expressions, on cells that are deliberately malformed and made up for the tests."""
 
 import json
+import math
 import sys
 import unicodedata
 from datetime import datetime
+from itertools import pairwise, product
 
 import pytest
 
 from larder.functions.barcodes import barcode_status
 from larder.functions.cells import to_integer, to_number, to_time, to_year
-from larder.functions.json_text import object_tokens, row_json
+from larder.functions.curves import hilbert_key
+from larder.functions.json_text import json_numbers, row_json
 from larder.functions.nutrition import to_grade
 from larder.functions.text import (
     WHITE_SPACE,
@@ -103,6 +106,12 @@ def test_fingerprints_tell_null_empty_and_cell_borders_apart(spark):
     assert pairs.select(fingerprint("a", "b")).distinct().count() == len(cells) ** 2
 
 
+def test_the_curve_steps_from_each_cell_to_one_beside_it(spark):
+    cells = spark.createDataFrame(list(product([n / 2 for n in range(8)], repeat=3)), list("xyz"))
+    path = cells.orderBy(hilbert_key("x", "y", "z", cell_size=0.5)).collect()
+    assert {math.dist(here, there) for here, there in pairwise(path)} == {0.5}
+
+
 def test_grades(spark):
     check(spark, to_grade, {"a": "a", "E": "e"} | dict.fromkeys([None, "", "f", "a ", "ab"]))
 
@@ -133,7 +142,7 @@ def test_only_strict_json_objects_parse(spark):
         *('{"n":"\t"}', '{"n":{"a"}}', '{"n":[1,,2]}', '{"n":+1}', '{"n":-}', '{"n":{"a":1,}}'),
     ]
     cases = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
-    check(spark, lambda cell: object_tokens(cell, ["n"]).isNotNull(), cases)
+    check(spark, lambda cell: json_numbers(cell, ["n"]).isNotNull(), cases)
 
 
 def test_json_numbers(spark):
@@ -150,7 +159,7 @@ def test_json_numbers(spark):
     others += ['{"N":1}', '{"x":{"n":1}}', '{"n":1e999}', '{"n":"\\u0031"}', '{"n":" 1"}']
     others += ['{"n":1,"n":{"a":1,"a":2}}', '{"n":"+1"}', '{"n":".5"}', '{"n":"-1"}']
     cases |= dict.fromkeys(others)
-    check(spark, lambda cell: to_number(object_tokens(cell, ["n", "m"])[0]), cases)
+    check(spark, lambda cell: json_numbers(cell, ["n", "m"])[0], cases)
 
 
 def test_row_json_escapes_only_what_it_must(spark):

@@ -71,6 +71,7 @@ class TestCategories:
             ("lime jam", "Spreads", "Spreads"),
             ("green tea", "Drinks", "Drinks"),
             ("unseen words", "Only held out", "Spreads"),
+            ("mint tea", "Drinks", "Drinks"),
             ("word " * 500 + "TEA", " ", "Drinks"),
             ("\t123", None, "Spreads"),
         ]
