@@ -23,6 +23,7 @@ from larder.queries import all_queries
 from larder.reporting import PREVIEW_ROWS, JobResult, log
 from larder.schema import EDIT_SCHEMA, LINE_SCHEMA, ROW_ID
 from larder.session import open_session
+from larder.sources.delimited import Quoting
 from larder.sources.dump import read_dump
 from larder.sources.folders import require_path
 from larder.sources.streams import read_stream
@@ -59,6 +60,7 @@ _EDIT_STREAMS = {
     "stream-brand-days": BrandDailyCounts,
     "stream-category-stats": CategoryStats,
 }
+_LINE_STREAMS = {"stream-lines": LineIngest}
 
 _ARGUMENTS = {
     "dump": {"help": "tab-separated file or folder with a header, or a path ending in .parquet"},
@@ -69,7 +71,13 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder that holds product_dump.parquet and the other tables"},
     "output": {"help": "folder to write to"},
     "--output": {"help": "write the whole result to this folder as Parquet"},
-    "--unquoted": {"action": "store_true", "help": "quotes in the dump are ordinary characters"},
+    "--quoting": {
+        "type": Quoting,
+        "default": Quoting.MULTILINE,
+        "metavar": "{multiline,line,none}",
+        "help": "quoted cells may span lines (the default, one task per file), stay within a "
+        "line, or do not occur",
+    },
     "--head": {"type": int, "metavar": "N", "help": "trial run on the dump's first N rows"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute'"},
     "--show": {"type": int, "metavar": "N", "default": PREVIEW_ROWS, "help": "rows to print"},
@@ -105,13 +113,13 @@ def _parser() -> argparse.ArgumentParser:
             for argument in (*arguments, "--show"):
                 command.add_argument(argument, **_ARGUMENTS[argument])
 
-    add(commands, _DUMP_JOBS, _on_dump, "dump", "output", "--unquoted", "--head")
+    add(commands, _DUMP_JOBS, _on_dump, "dump", "output", "--quoting", "--head")
     add(commands, {"analyse": analyse_store}, _on_store, "store", "output")
-    add(commands, {"clean-and-analyse": clean_and_analyse}, _on_path, "dump", "output", "--unquoted")
-    add(commands, _CHANGE_JOBS, _on_changes, "dump", "edits", "output", "--unquoted")
+    add(commands, {"clean-and-analyse": clean_and_analyse}, _on_path, "dump", "output", "--quoting")
+    add(commands, _CHANGE_JOBS, _on_changes, "dump", "edits", "output", "--quoting")
     add(commands, _INTAKE_JOBS, _on_raw_files, "files", "lines", "output")
     add(commands, _EDIT_STREAMS, _on_edit_stream, "edits", "output", "--every")
-    add(commands, {"stream-lines": LineIngest}, _on_line_stream, "files", "lines", "output", "--every")
+    add(commands, _LINE_STREAMS, _on_line_stream, "files", "lines", "output", "--every")
     query = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
     queries = query.add_subparsers(required=True, metavar="NAME")
     add(queries, all_queries(), _on_tables, "data_dir", "--output")
@@ -119,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _on_dump(spark: SparkSession, args: argparse.Namespace) -> JobResult:
-    dump = read_dump(spark, args.dump, quoted=not args.unquoted)
+    dump = read_dump(spark, args.dump, args.quoting)
     return args.job(dump if args.head is None else lowest_ids(dump, ROW_ID, args.head), args.output)
 
 
@@ -128,11 +136,11 @@ def _on_store(spark: SparkSession, args: argparse.Namespace) -> JobResult:
 
 
 def _on_path(spark: SparkSession, args: argparse.Namespace) -> JobResult:
-    return args.job(spark, args.dump, args.output, quoted=not args.unquoted)
+    return args.job(spark, args.dump, args.output, args.quoting)
 
 
 def _on_changes(spark: SparkSession, args: argparse.Namespace) -> JobResult:
-    dump = read_dump(spark, args.dump, quoted=not args.unquoted)
+    dump = read_dump(spark, args.dump, args.quoting)
     return args.job(dump, _table(spark, args.edits), args.output)
 
 

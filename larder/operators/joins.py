@@ -51,8 +51,9 @@ class Lookup:
             return join_null_safe(rows, F.broadcast(self.table), on, self._keys, how)
 
         rows_salts, table_salts = self._salt_counts(rows, on)
-        # The salt comes from a row's content, so a task that runs again repeats its choices.
-        rows = rows.withColumn(_SALT, F.pmod(F.hash("*"), rows_salts))
+        # A salt from a row's content would keep exact copies together, and a random one would
+        # change when a task runs again. The partition that a row comes from does neither.
+        rows = rows.withColumn(_SALT, F.spark_partition_id() % rows_salts)
         table = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), table_salts - 1)))
         joined = join_null_safe(rows, table.hint("merge"), [*on, _SALT], [*self._keys, _SALT], how)
         return joined.drop(_SALT)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.curves import hilbert_key
 from larder.operators.joins import Lookup
-from larder.operators.slices import SLICE, SlicedWindow
+from larder.operators.slices import SLICE, SlicedWindow, total_before
 from larder.settings import shuffle_partitions
 from larder.workspace import checkpoint, measured_checkpoint
 
@@ -63,7 +63,7 @@ def _along_curve(spots: DataFrame) -> tuple[DataFrame, int]:
     """The spots with their ``number`` along their group's curve, and the largest group's size."""
     window = SlicedWindow(["group"], ["curve", "id"])
     sliced = window.cut(spots.withColumn("curve", hilbert_key(*_AXES, _CURVE_CELL)))
-    placed = window.with_total_before(sliced, "number", F.lit(1)).drop("curve", SLICE)
+    placed = window.with_columns(sliced, number=total_before(F.lit(1))).drop("curve", SLICE)
     placed, size = measured_checkpoint(placed, last=F.zeroifnull(F.max("number")))
     return placed, size["last"] + 1
 

@@ -5,19 +5,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.joins import Lookup
-from larder.operators.slices import SLICE, SlicedWindow
+from larder.operators.slices import SLICE, SlicedWindow, group_total, total_before
 from larder.operators.summaries import value_counts
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, **totals: Column) -> DataFrame:
     """One row per group and distinct non-null ``value``.
 
-    ``n_equal`` counts the group's rows with that value and ``n_below`` those with a lower one.
+    Of the group's ``n_values`` rows that have a value, ``n_equal`` have this one and ``n_below``
+    a lower one. ``totals`` names expressions in ``value`` to sum over the same rows.
     """
     counts = value_counts(rows.filter(F.col(value).isNotNull()), [*keys, value], "n_equal")
     window = SlicedWindow(keys, [value])
-    return window.with_total_before(window.cut(counts), "n_below", F.col("n_equal")).drop(SLICE)
+    return window.with_columns(
+        window.cut(counts),
+        n_below=total_before("n_equal"),
+        n_values=group_total("n_equal"),
+        **{name: group_total(amount * F.col("n_equal")) for name, amount in totals.items()},
+    ).drop(SLICE)
 
 
 def order_statistics(
@@ -27,16 +32,12 @@ def order_statistics(
 
     A place counts from 1 and is an expression in ``n_values``, the group's non-null values.
     """
-    ranks = value_ranks(rows, keys, value)
-    sizes = ranks.groupBy(*keys).agg(
-        F.sum("n_equal").alias("n_values"), F.count("*").alias("n_distinct")
-    )
     first, last = F.col("n_below") + 1, F.col("n_below") + F.col("n_equal")
     picks = [
         F.max(F.when(place.between(first, last), F.col(value))).alias(name)
         for name, place in places.items()
     ]
-    return Lookup(sizes, keys, "n_distinct").join_to(ranks).groupBy(*keys, "n_values").agg(*picks)
+    return value_ranks(rows, keys, value).groupBy(*keys, "n_values").agg(*picks)
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

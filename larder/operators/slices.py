@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from larder.functions import ColumnOrName, as_column
 from larder.operators.joins import join_null_safe
 from larder.workspace import checkpoint
 
@@ -13,17 +14,76 @@ SLICE = "_slice"
 _UNCUT = -1
 _CARRY = "_carry"
 
-_WindowFunction = Callable[[Column, WindowSpec], Column]
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+@dataclass(frozen=True)
+class SlicedFunction:
+    """A window function of ``value`` that can be worked out slice by slice.
+
+    ``over`` is applied twice: to the rows of a slice, and to the slices of a group, each reduced
+    to one value by ``summary(value, order)``. ``combine`` makes one result of the two.
+    """
+
+    value: Column
+    over: Callable[[Column, WindowSpec], Column]
+    summary: Callable[[Column, Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def total_before(amount: ColumnOrName) -> SlicedFunction:
+    """The sum of ``amount`` over the group's earlier rows; 0 for the first."""
+    return SlicedFunction(
+        as_column(amount),
+        over=lambda value, window: F.sum(value).over(window.rowsBetween(*_EARLIER_ROWS)),
+        summary=lambda value, _: F.sum(value),
+        combine=lambda inside, carry: F.zeroifnull(inside) + F.zeroifnull(carry),
+    )
+
+
+def group_total(amount: ColumnOrName) -> SlicedFunction:
+    """The sum of ``amount`` over the whole group."""
+    return SlicedFunction(
+        as_column(amount),
+        over=lambda value, window: F.sum(value).over(window.rowsBetween(*_ALL_ROWS)),
+        summary=lambda value, _: F.sum(value),
+        combine=lambda inside, carry: F.coalesce(carry, inside),
+    )
+
+
+def previous(value: ColumnOrName) -> SlicedFunction:
+    """``value`` in the group's previous row; null for the first."""
+    return _neighbour(value, F.lag, F.max_by)
+
+
+def following(value: ColumnOrName) -> SlicedFunction:
+    """``value`` in the group's next row; null for the last."""
+    return _neighbour(value, F.lead, F.min_by)
+
+
+def _neighbour(
+    value: ColumnOrName,
+    step: Callable[[Column], Column],
+    at_border: Callable[[Column, Column], Column],
+) -> SlicedFunction:
+    # Inside a struct, a neighbour whose value is null differs from no neighbour.
+    return SlicedFunction(
+        F.struct(as_column(value).alias("value")),
+        over=lambda boxed, window: step(boxed).over(window),
+        summary=at_border,
+        combine=lambda inside, carry: F.coalesce(inside, carry)["value"],
+    )
 
 
 @dataclass(frozen=True)
 class SlicedWindow:
     """Stands in for ``Window.partitionBy(keys).orderBy(order)`` without one task per group.
 
-    ``cut`` divides the rows into slices of about equal size along the order. The other methods
-    run an ordinary window inside each slice, and carry in what the group's other slices
-    contribute. A border between two slices cuts at most one group, so there are fewer carries
-    than shuffle partitions and they can be broadcast.
+    ``cut`` divides the rows into slices of about equal size along the order. ``with_columns``
+    runs an ordinary window inside each slice, and carries in what the group's other slices
+    contribute. A border between two slices cuts at most one group, so there are at most two
+    carries per shuffle partition and they can be broadcast.
 
     ``order`` must be unique within a group.
     """
@@ -43,44 +103,29 @@ class SlicedWindow:
             return sliced
         return sliced.unionByName(rows.filter(~only).withColumn(SLICE, F.lit(_UNCUT)))
 
-    def with_total_before(self, rows: DataFrame, name: str, amount: Column) -> DataFrame:
-        """Add the sum of ``amount`` over the group's earlier rows."""
-
-        def before(value: Column, window: WindowSpec) -> Column:
-            return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-        result = F.zeroifnull(before(amount, self._in_slice())) + F.zeroifnull(_CARRY)
-        return self._with_carry(rows, F.sum(amount), before).withColumn(name, result).drop(_CARRY)
-
-    def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add ``value`` of the group's previous row; null for the first."""
-        return self._with_neighbour(rows, name, value, F.lag, F.max_by)
-
-    def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add ``value`` of the group's next row; null for the last."""
-        return self._with_neighbour(rows, name, value, F.lead, F.min_by)
-
-    def _with_neighbour(
-        self,
-        rows: DataFrame,
-        name: str,
-        value: Column,
-        step: Callable[[Column], Column],
-        at_border: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        # Inside a struct, a neighbour whose value is null differs from no neighbour.
-        boxed = F.struct(value.alias("value"))
-        border = at_border(boxed, F.struct(*self.order))
-        carried = self._with_carry(rows, border, lambda part, window: step(part).over(window))
-        result = F.coalesce(step(boxed).over(self._in_slice()), _CARRY)["value"]
-        return carried.withColumn(name, result).drop(_CARRY)
-
-    def _with_carry(self, rows: DataFrame, summary: Column, across: _WindowFunction) -> DataFrame:
+    def with_columns(self, rows: DataFrame, **functions: SlicedFunction) -> DataFrame:
+        """Add the named ``functions`` to rows that were ``cut``, and perhaps filtered since."""
         piece = [*self.keys, SLICE]
-        parts = rows.filter(F.col(SLICE) != _UNCUT).groupBy(*piece).agg(summary.alias(_CARRY))
-        carry = across(F.col(_CARRY), Window.partitionBy(*self.keys).orderBy(SLICE))
-        carries = parts.withColumn(_CARRY, carry).filter(F.col(_CARRY).isNotNull())
-        return join_null_safe(rows, F.broadcast(carries), piece, piece, "left")
-
-    def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+        in_slice = Window.partitionBy(*piece).orderBy(*self.order)
+        results = {
+            name: function.combine(function.over(function.value, in_slice), F.col(_CARRY)[name])
+            for name, function in functions.items()
+        }
+        carries = F.broadcast(self._carries(rows, functions))
+        return join_null_safe(rows, carries, piece, piece, "left").withColumns(results).drop(_CARRY)
+
+    def _carries(self, rows: DataFrame, functions: dict[str, SlicedFunction]) -> DataFrame:
+        """One row for each slice of a group that lies in more than one."""
+        group, order = Window.partitionBy(*self.keys), F.struct(*self.order)
+        summaries, across = [], []
+        for name, function in functions.items():
+            summaries.append(function.summary(function.value, order).alias(name))
+            across.append(function.over(F.col(name), group.orderBy(SLICE)).alias(name))
+        carry = F.when(F.count("*").over(group) > 1, F.struct(*across))
+        return (
+            rows.filter(F.col(SLICE) != _UNCUT)
+            .groupBy(*self.keys, SLICE)
+            .agg(*summaries)
+            .select(*self.keys, SLICE, carry.alias(_CARRY))
+            .filter(F.isnotnull(_CARRY))
+        )

@@ -41,22 +41,13 @@ def rank_by_calories(products: DataFrame, output: str) -> JobResult:
 def standing_in_category(products: DataFrame) -> DataFrame:
     """Each product's calories next to its category's mean, and the share of peers with fewer."""
     scored = checkpoint(products.select(ROW_ID, "categories", calories().alias("calories")))
-    ranks = value_ranks(scored, ["categories"], "calories")
-    categories = ranks.groupBy("categories").agg(
-        F.count("*").alias("n_distinct"),
-        F.sum("n_equal").alias("n_peers"),
-        F.sum(F.col("calories") * F.col("n_equal")).alias("all_calories"),
-    )
-    standings = (
-        Lookup(categories, ["categories"], "n_distinct")
-        .join_to(ranks)
-        .select(
-            "categories",
-            "calories",
-            "n_equal",
-            (F.col("all_calories") / F.col("n_peers")).alias("category_avg_calories"),
-            (F.col("n_below") / F.col("n_peers")).alias("share_below"),
-        )
+    ranks = value_ranks(scored, ["categories"], "calories", all_calories=F.col("calories"))
+    standings = ranks.select(
+        "categories",
+        "calories",
+        "n_equal",
+        (F.col("all_calories") / F.col("n_values")).alias("category_avg_calories"),
+        (F.col("n_below") / F.col("n_values")).alias("share_below"),
     )
     return Lookup(standings, ["categories", "calories"], "n_equal").join_to(scored).drop("n_equal")
 

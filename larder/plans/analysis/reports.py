@@ -16,6 +16,7 @@ from larder.plans.products import MIN_CATEGORY_SIZE, nutrient_averages
 from larder.reporting import PREVIEW_ROWS, JobResult, finish, with_top_reported
 from larder.schema import ENERGY_COLUMNS, LISTING_COLUMNS, NAME_KEY, NUTRIENT_COLUMNS
 from larder.sources import tables
+from larder.sources.delimited import Quoting
 from larder.sources.dump import read_dump
 from larder.sources.folders import listing_stamp, require_path, write_once
 from larder.workspace import scratch_folder
@@ -81,7 +82,7 @@ def analyse_store(spark: SparkSession, store: str, output: str) -> JobResult:
 
 
 def clean_and_analyse(
-    spark: SparkSession, source: str, output: str, *, quoted: bool = True
+    spark: SparkSession, source: str, output: str, quoting: Quoting = Quoting.MULTILINE
 ) -> JobResult:
     """Clean the dump at ``source`` into ``store`` and write the ``reports`` on it.
 
@@ -90,7 +91,7 @@ def clean_and_analyse(
     """
 
     def clean(folder: str) -> None:
-        dump = read_dump(spark, source, quoted=quoted)
+        dump = read_dump(spark, source, quoting)
         write_store(require_columns(dump, ANALYSIS_COLUMNS), folder)
 
     store = f"{output}/store"

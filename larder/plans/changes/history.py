@@ -3,48 +3,76 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.text import names_where
 from larder.operators.joins import has_key_hash, hot_key_hashes
 from larder.operators.rows import drop_missing, first_per_key
-from larder.operators.slices import SlicedWindow
+from larder.operators.slices import SlicedWindow, following, previous, total_before
 from larder.operators.summaries import value_counts
 from larder.reporting import JobResult, finish
 from larder.schema import LISTING_COLUMNS, ROW_ID
 from larder.sources import tables
 from larder.workspace import scratch_folder
 
+_TIMELINE = SlicedWindow(["code"], ["valid_from"])
+
 
 def product_versions(dump: DataFrame, edits: DataFrame) -> DataFrame:
     """One row for each span of time in which a product kept its name, category and brand.
 
     ``valid_from`` is null for the version in the dump and ``valid_to`` for the current one.
-    The timeline of a barcode with very many edits is spread over several tasks.
     """
-    dump, edits = drop_missing(dump, ["code"]), drop_missing(edits, ["code"])
-    busy = hot_key_hashes(value_counts(edits, ["code"], "n_edits"), ["code"], "n_edits")
-    timeline = SlicedWindow(["code"], ["valid_from"])
-    events = timeline.cut(_events(dump, edits), only=has_key_hash(["code"], busy))
-
-    state = F.col("state")
-    changes = timeline.with_previous(events, "before", state).filter(
-        ~state.eqNullSafe(F.col("before"))
+    is_version = F.isnotnull("state")
+    changes = _TIMELINE.with_columns(
+        _changes(dump, edits),
+        valid_to=following("valid_from"),
+        n_earlier=total_before(is_version.cast("int")),
     )
-    changes = timeline.with_next(changes, "valid_to", F.col("valid_from"))
-    changes = timeline.with_total_before(changes, "n_earlier", state.isNotNull().cast("int"))
     version_no = (F.col("n_earlier") + 1).cast("int").alias("version_no")
-    return changes.filter(state.isNotNull()).select(
+    return changes.filter(is_version).select(
         "code", version_no, "state.*", "valid_from", "valid_to"
     )
 
 
+def undone_changes(dump: DataFrame, edits: DataFrame) -> DataFrame:
+    """Changes to a product's name, category or brand, and deletes, that the next change took back.
+
+    These are the likely mistakes and vandalism in the feed. ``changed_columns`` is null for a
+    delete.
+    """
+    state, before = F.col("state"), F.col("before")
+    differences = {name: ~state[name].eqNullSafe(before[name]) for name in LISTING_COLUMNS}
+    changes = _TIMELINE.with_columns(
+        _changes(dump, edits), after=following("state"), reverted_at=following("valid_from")
+    )
+    return changes.filter(F.col("after") == before).select(
+        "code",
+        F.col("valid_from").alias("edited_at"),
+        "reverted_at",
+        F.when(state.isNotNull(), names_where(differences)).alias("changed_columns"),
+    )
+
+
 def write_history(dump: DataFrame, edits: DataFrame, output: str) -> JobResult:
     """Write ``product_versions`` as a table."""
     return finish("write_history", tables.store_table(product_versions(dump, edits), output))
 
 
+def _changes(dump: DataFrame, edits: DataFrame) -> DataFrame:
+    """The events that leave a barcode in another ``state`` than it had ``before``.
+
+    The timeline of a barcode with very many edits is spread over several tasks.
+    """
+    dump, edits = drop_missing(dump, ["code"]), drop_missing(edits, ["code"])
+    busy = hot_key_hashes(value_counts(edits, ["code"], "n_edits"), ["code"], "n_edits")
+    events = _TIMELINE.cut(_events(dump, edits), only=has_key_hash(["code"], busy))
+    events = _TIMELINE.with_columns(events, before=previous("state"))
+    return events.filter(~F.col("state").eqNullSafe(F.col("before")))
+
+
 def _events(dump: DataFrame, edits: DataFrame) -> DataFrame:
     """The ``state`` of a barcode from each moment on; null once it is deleted.
 
-    The dump is the moment before all edits. Its first row counts, and of simultaneous edits the last.
+    The dump comes before all edits. Its first row counts, and of simultaneous edits the last.
     """
     listing = F.struct(*LISTING_COLUMNS)
     initial = dump.select("code", listing.alias("state"), ROW_ID)
@@ -63,3 +91,9 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each product, with the time span in which it held."""
     dump, edits = tables.product_dump(spark, data_dir), tables.product_edits(spark, data_dir)
     return write_history(dump, edits, scratch_folder(spark, "history")).rows
+
+
+def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits that the next change to the same product took back."""
+    dump, edits = tables.product_dump(spark, data_dir), tables.product_edits(spark, data_dir)
+    return undone_changes(dump, edits)

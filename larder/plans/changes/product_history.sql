@@ -1,17 +1,4 @@
--- with: starting_catalog
-WITH events AS (
-    SELECT code, NULL AS valid_from, [product_name, categories, brands] AS state
-    FROM starting_catalog
-    UNION ALL
-    SELECT code, edited_at, CASE WHEN NOT is_delete THEN [product_name, categories, brands] END
-    FROM product_edits
-    WHERE code IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY code, edited_at ORDER BY edit_id DESC) = 1
-), changes AS (
-    SELECT *
-    FROM events
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY code ORDER BY valid_from NULLS FIRST)
-)
+-- with: listing_changes
 SELECT
     code,
     CAST(count(state) OVER timeline AS INTEGER) AS version_no,
@@ -20,6 +7,6 @@ SELECT
     state[3] AS brands,
     valid_from,
     lead(valid_from) OVER timeline AS valid_to
-FROM changes
+FROM listing_changes
 WINDOW timeline AS (PARTITION BY code ORDER BY valid_from NULLS FIRST)
 QUALIFY state IS NOT NULL

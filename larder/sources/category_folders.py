@@ -17,8 +17,12 @@ _SHORTENED_LENGTH = 50
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _EXACT = "exact_categories"
 
-# A megabyte of rows can mean hundreds of files to open, which is worth spreading over tasks.
-_SMALL_TASKS_PAY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+_WRITE_TASK_SIZES = {
+    # A megabyte of rows can mean hundreds of files to open, which is worth spreading over tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # A task divides its rows among a category's years, and each file should still be large.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m",
+}
 
 
 @dataclass(frozen=True)
@@ -65,10 +69,11 @@ class CategoryFolders:
     def _write(self, products: DataFrame, overwrite: str) -> None:
         name, text = _folder_name(), F.col("categories")
         named = products.withColumns({_EXACT: F.when(name != text, text), "categories": name})
-        # Rebalancing gives a small folder one file and splits a large one over many tasks.
-        writer = named.hint("rebalance", *FOLDER_KEY).write.partitionBy(*FOLDER_KEY)
+        # One task writes a small category, whose folder is then committed in one move.
+        # A large category is split over many tasks.
+        writer = named.hint("rebalance", "categories").write.partitionBy(*FOLDER_KEY)
         writer = writer.option("partitionOverwriteMode", overwrite)
-        with session_defaults(self.spark, _SMALL_TASKS_PAY):
+        with session_defaults(self.spark, _WRITE_TASK_SIZES):
             writer.parquet(self.folder, mode="overwrite", compression="snappy")
 
 

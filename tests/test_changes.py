@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from larder.plans.changes.catalog import Catalog, update_catalog
-from larder.plans.changes.history import product_versions
+from larder.plans.changes.history import product_versions, undone_changes
 from larder.plans.changes.refresh import FolderCatalog
 from larder.sources.category_folders import CategoryFolders
 from tests.support import (
@@ -129,3 +129,16 @@ def test_history(spark, either_size):
         ("1", 2, None, day_20, day_22),
         ("1", 3, None, day_40, None),
     ]
+
+
+def test_only_changes_that_the_next_one_takes_back_are_undone(spark, either_size):
+    edits = [edit(n, "1", n, product_name="Spam", brands=None) for n in range(1, 15)]
+    edits += [edit(15, "1", 15), edit(16, "1", 16, is_delete=True), edit(17, "1", 17)]
+    edits += [edit(18, "1", 18, brands="B"), edit(19, "1", 19, brands="C"), edit(20, "1", 20)]
+    edits += [edit(21, "new", 1), edit(22, "new", 2, is_delete=True)]
+    undone = undone_changes(dump_of(spark, [product(code="1")]), feed(spark, edits))
+    day_1, day_15, day_16, day_17 = (FEED_START + timedelta(days=n) for n in (1, 15, 16, 17))
+    assert tuples(undone) == [
+        ("1", day_1, day_15, "product_name,brands"),
+        ("1", day_16, day_17, None),
+    ]

@@ -28,7 +28,7 @@ def test_clean_a_file_then_analyse_the_store(run, tmp_path):
     (tmp_path / "dump.tsv").write_text(DUMP)
     trial = run("clean-store", tmp_path / "dump.tsv", tmp_path / "store", "--head", 2, "--show", 0)
     assert json.loads(trial)["n_cleaned"] == 1
-    run("clean-store", tmp_path / "dump.tsv", tmp_path / "store", "--unquoted")
+    run("clean-store", tmp_path / "dump.tsv", tmp_path / "store", "--quoting", "none")
     shown = run("analyse", tmp_path / "store", tmp_path / "reports")
     assert "550.0" in shown and "Late copy" not in shown
 

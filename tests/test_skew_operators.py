@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from larder.operators.clipping import sigma_clip
 from larder.operators.joins import Lookup
 from larder.operators.ranks import medians, quartiles
-from larder.operators.slices import SLICE, SlicedWindow
+from larder.operators.slices import (
+    SLICE,
+    SlicedWindow,
+    following,
+    group_total,
+    previous,
+    total_before,
+)
 from larder.settings import BROADCAST_BYTES, session_settings
 from tests.support import assert_same_rows, plan_of, tuples
 
@@ -52,6 +59,12 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(skewed, as_if_large
     assert largest_task(joined) < N_ROWS / 4
 
 
+def test_a_lookup_spreads_exact_copies_of_one_row(skewed, as_if_large):
+    copies = skewed.select("key")
+    joined = Lookup(copies.groupBy("key").count(), ["key"], "count").join_to(copies)
+    assert largest_task(joined) < N_ROWS / 4
+
+
 def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(spark, skewed, capsys):
     def plan(length):
         table = spark.createDataFrame([("1", ["x" * length])], "key string, notes array<string>")
@@ -66,9 +79,10 @@ def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(spark, skewed, capsys):
 def test_sliced_windows_equal_plain_ones(skewed, as_if_large, only):
     window = SlicedWindow(["key"], ["id"])
     rows = window.cut(skewed, only and F.expr(only)).filter(~F.col("id").between(200, 700))
-    rows = window.with_previous(rows, "previous", F.col("x"))
-    rows = window.with_next(rows, "next", F.col("x"))
-    rows = window.with_total_before(rows, "before", F.col("x"))
+    rows = window.with_columns(rows, previous=previous("x"))
+    rows = window.with_columns(
+        rows, following=following("x"), before=total_before("x"), total=group_total("x")
+    )
 
     plain = Window.partitionBy("key").orderBy("id")
     expected = skewed.filter(~F.col("id").between(200, 700)).select(
@@ -76,6 +90,7 @@ def test_sliced_windows_equal_plain_ones(skewed, as_if_large, only):
         F.lag("x").over(plain),
         F.lead("x").over(plain),
         F.zeroifnull(F.sum("x").over(plain.rowsBetween(Window.unboundedPreceding, -1))),
+        F.sum("x").over(Window.partitionBy("key")),
     )
     assert tuples(rows.drop(SLICE)) == tuples(expected)
 

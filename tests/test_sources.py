@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from larder.settings import session_settings
 from larder.sources.category_folders import CategoryFolders
-from larder.sources.delimited import read_delimited, store_delimited, write_delimited
+from larder.sources.delimited import Quoting, read_delimited, store_delimited, write_delimited
 from larder.sources.dump import read_dump
 from larder.sources.json_lines import store_json_lines
 from larder.sources.keyed_store import KeyedStore
@@ -51,11 +51,11 @@ def test_a_missing_dump_is_named(spark, tmp_path):
         read_dump(spark, str(tmp_path / "nowhere.tsv"))
 
 
-@pytest.mark.parametrize("quoted", [True, False])
-def test_a_dump_from_another_system(spark, tmp_path, quoted):
+@pytest.mark.parametrize("quoting", Quoting)
+def test_a_dump_from_another_system(spark, tmp_path, quoting):
     text = "\ufeffcode\t product name \t\tfat.100g\r\n00002\tJam\tx\t1.50\r\n2\t\t\t\r\n"
     (tmp_path / "dump.tsv").write_bytes(text.encode())
-    dump = read_dump(spark, str(tmp_path / "dump.tsv"), quoted=quoted)
+    dump = read_dump(spark, str(tmp_path / "dump.tsv"), quoting)
     assert dump.columns == ["row_id", "code", "product_name", "_c2", "fat_100g"]
     assert tuples(dump) == [(1, "00002", "Jam", "x", "1.50"), (2, "2", None, None, None)]
 
@@ -78,10 +78,19 @@ def test_rows_are_numbered_in_file_order_across_splits(spark, tmp_path, either_s
     for name, numbers in {"a.tsv": range(1, 300), "b.tsv": range(300, 2000)}.items():
         (tmp_path / name).write_text("code\tname\n" + "".join(f'{n}\t"open\n' for n in numbers))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        dump = read_dump(spark, str(tmp_path), quoted=False)
+        dump = read_dump(spark, str(tmp_path), Quoting.NONE)
     assert tuples(dump) == [(n, str(n), '"open') for n in range(1, 2000)]
 
 
+def test_one_file_with_quotes_within_lines_is_shared_by_many_tasks(spark, tmp_path):
+    lines = "".join(f'{n}\t"tab\tand ""quote"""\n' for n in range(500))
+    (tmp_path / "dump.tsv").write_text(f"row_id\tname\n{lines}")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        dump = read_dump(spark, str(tmp_path), Quoting.LINE)
+        assert tuples(dump) == [(n, 'tab\tand "quote"') for n in range(500)]
+        assert dump.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_any_safe_category_survives_as_a_folder_and_old_folders_go(spark, tmp_path):
     names = ["", " ", "a ", "007", "7", "null", "__HIVE_DEFAULT_PARTITION__", "\u98df" * 100]
     rows = spark.createDataFrame(
