@@ -4,7 +4,8 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,10 @@ from larder.plans.cleaning.export import clean_and_export
 from larder.plans.cleaning.extracts import export_raw, extract_head
 from larder.plans.cleaning.parquet import convert_to_typed, remove_outliers, store_in_folders
 from larder.plans.cleaning.store import clean_and_store, normalize_nutrients
+from larder.plans.intake.imports import import_dump, import_files
 from larder.plans.intake.lines import clean_files, load_files, quarantine_ragged
 from larder.plans.quality.losses import quarantine_rejected
+from larder.plans.repair.combined import repair_catalog
 from larder.queries import all_queries
 from larder.reporting import PREVIEW_ROWS, JobResult, log
 from larder.schema import EDIT_SCHEMA, LINE_SCHEMA, ROW_ID
@@ -30,44 +33,16 @@ from larder.sources.streams import read_stream
 from larder.sources.tables import store_table
 from larder.streaming.cleaning import CleanExport, NewProducts
 from larder.streaming.ingest import LineIngest
+from larder.streaming.job import StreamJob
+from larder.streaming.screening import SuspectEdits
 from larder.streaming.statistics import BrandDailyCounts, CategoryStats, TopCalories
 
-_DUMP_JOBS = {
-    "clean-export": clean_and_export,
-    "clean-store": clean_and_store,
-    "normalize-nutrients": normalize_nutrients,
-    "store-in-folders": store_in_folders,
-    "remove-outliers": remove_outliers,
-    "convert-to-typed": convert_to_typed,
-    "export-raw": export_raw,
-    "extract-head": extract_head,
-    "quarantine-rejected": quarantine_rejected,
-}
-_CHANGE_JOBS = {
-    "update-catalog": update_catalog,
-    "refresh-folders": refresh_folders,
-    "write-history": write_history,
-}
-_INTAKE_JOBS = {
-    "load-files": load_files,
-    "clean-files": clean_files,
-    "quarantine-ragged": quarantine_ragged,
-}
-_EDIT_STREAMS = {
-    "stream-clean-export": CleanExport,
-    "stream-new-products": NewProducts,
-    "stream-top-calories": TopCalories,
-    "stream-brand-days": BrandDailyCounts,
-    "stream-category-stats": CategoryStats,
-}
-_LINE_STREAMS = {"stream-lines": LineIngest}
-
 _ARGUMENTS = {
     "dump": {"help": "tab-separated file or folder with a header, or a path ending in .parquet"},
     "edits": {"help": "Parquet table of the change feed"},
     "files": {"help": "Parquet table of raw files and their header lines"},
     "lines": {"help": "Parquet table of raw lines"},
-    "store": {"help": "folder written by clean-store"},
+    "source": {"help": "file or folder to read"},
     "data_dir": {"help": "folder that holds product_dump.parquet and the other tables"},
     "output": {"help": "folder to write to"},
     "--output": {"help": "write the whole result to this folder as Parquet"},
@@ -75,25 +50,23 @@ _ARGUMENTS = {
         "type": Quoting,
         "default": Quoting.MULTILINE,
         "metavar": "{multiline,line,none}",
-        "help": "quoted cells may span lines (the default, one task per file), stay within a "
-        "line, or do not occur",
+        "help": "quoted cells may span lines (the default), stay within a line, or do not occur",
     },
     "--head": {"type": int, "metavar": "N", "help": "trial run on the dump's first N rows"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute'"},
     "--show": {"type": int, "metavar": "N", "default": PREVIEW_ROWS, "help": "rows to print"},
 }
 
-_Runner = Callable[[SparkSession, argparse.Namespace], JobResult]
-
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, show its first rows and print its report as JSON."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         result = args.run(open_session(f"larder {args.command}"), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"larder {args.command}: {error}\n")
     if args.show:
         result.rows.show(args.show, truncate=60)
@@ -101,42 +74,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(json.dumps(result.report, ensure_ascii=False, default=str))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="larder", description="Food catalog jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def add(group, jobs: dict[str, Callable], run: _Runner, *arguments: str) -> None:
-        for name, job in jobs.items():
-            about = inspect.getdoc(job).replace("``", "")
-            command = group.add_parser(name, help=about.splitlines()[0], description=about)
-            command.set_defaults(run=run, job=job)
-            for argument in (*arguments, "--show"):
-                command.add_argument(argument, **_ARGUMENTS[argument])
-
-    add(commands, _DUMP_JOBS, _on_dump, "dump", "output", "--quoting", "--head")
-    add(commands, {"analyse": analyse_store}, _on_store, "store", "output")
-    add(commands, {"clean-and-analyse": clean_and_analyse}, _on_path, "dump", "output", "--quoting")
-    add(commands, _CHANGE_JOBS, _on_changes, "dump", "edits", "output", "--quoting")
-    add(commands, _INTAKE_JOBS, _on_raw_files, "files", "lines", "output")
-    add(commands, _EDIT_STREAMS, _on_edit_stream, "edits", "output", "--every")
-    add(commands, _LINE_STREAMS, _on_line_stream, "files", "lines", "output", "--every")
-    query = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
-    queries = query.add_subparsers(required=True, metavar="NAME")
-    add(queries, all_queries(), _on_tables, "data_dir", "--output")
-    return parser
-
-
 def _on_dump(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     dump = read_dump(spark, args.dump, args.quoting)
     return args.job(dump if args.head is None else lowest_ids(dump, ROW_ID, args.head), args.output)
 
 
-def _on_store(spark: SparkSession, args: argparse.Namespace) -> JobResult:
-    return args.job(spark, args.store, args.output)
+def _on_dump_path(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    return args.job(spark, args.dump, args.output, args.quoting)
 
 
-def _on_path(spark: SparkSession, args: argparse.Namespace) -> JobResult:
-    return args.job(spark, args.dump, args.output, args.quoting)
+def _on_source(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    return args.job(spark, args.source, args.output)
 
 
 def _on_changes(spark: SparkSession, args: argparse.Namespace) -> JobResult:
@@ -150,14 +98,17 @@ def _on_raw_files(spark: SparkSession, args: argparse.Namespace) -> JobResult:
 
 def _on_edit_stream(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     job = args.job(spark, args.output)
-    job.start(read_stream(spark, args.edits, EDIT_SCHEMA), args.every).awaitTermination()
-    return JobResult(job.result(), {})
+    return _run_stream(job, read_stream(spark, args.edits, EDIT_SCHEMA), args.every)
+
+
+def _on_edit_stream_with_dump(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    job = args.job(spark, args.output, read_dump(spark, args.dump, args.quoting))
+    return _run_stream(job, read_stream(spark, args.edits, EDIT_SCHEMA), args.every)
 
 
 def _on_line_stream(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     job = args.job(spark, args.output, _table(spark, args.files))
-    job.start(read_stream(spark, args.lines, LINE_SCHEMA), args.every).awaitTermination()
-    return JobResult(job.result(), {})
+    return _run_stream(job, read_stream(spark, args.lines, LINE_SCHEMA), args.every)
 
 
 def _on_tables(spark: SparkSession, args: argparse.Namespace) -> JobResult:
@@ -165,5 +116,107 @@ def _on_tables(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     return JobResult(store_table(rows, args.output) if args.output else rows, {})
 
 
+def _run_stream(job: StreamJob, stream: DataFrame, every: str | None) -> JobResult:
+    job.start(stream, every).awaitTermination()
+    return JobResult(job.result(), {})
+
+
 def _table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(require_path(spark, path))
+
+
+@dataclass(frozen=True)
+class _Commands:
+    """``jobs`` that take the same ``arguments``, which ``run`` turns into their inputs."""
+
+    run: Callable[[SparkSession, argparse.Namespace], JobResult]
+    arguments: Sequence[str]
+    jobs: Mapping[str, Callable]
+
+    def add_to(self, add_parser: Callable[..., argparse.ArgumentParser]) -> None:
+        for name, job in self.jobs.items():
+            about = inspect.getdoc(job).replace("``", "")
+            command = add_parser(
+                name,
+                help=about.splitlines()[0],
+                description=about,
+                formatter_class=argparse.RawDescriptionHelpFormatter,
+            )
+            command.set_defaults(run=self.run, job=job)
+            for argument in (*self.arguments, "--show"):
+                command.add_argument(argument, **_ARGUMENTS[argument])
+
+
+_JOBS = (
+    _Commands(
+        _on_dump,
+        ["dump", "output", "--quoting", "--head"],
+        {
+            "import-dump": import_dump,
+            "clean-export": clean_and_export,
+            "clean-store": clean_and_store,
+            "normalize-nutrients": normalize_nutrients,
+            "store-in-folders": store_in_folders,
+            "remove-outliers": remove_outliers,
+            "convert-to-typed": convert_to_typed,
+            "export-raw": export_raw,
+            "extract-head": extract_head,
+            "quarantine-rejected": quarantine_rejected,
+            "repair-catalog": repair_catalog,
+        },
+    ),
+    _Commands(
+        _on_dump_path, ["dump", "output", "--quoting"], {"clean-and-analyse": clean_and_analyse}
+    ),
+    _Commands(
+        _on_source, ["source", "output"], {"analyse": analyse_store, "import-files": import_files}
+    ),
+    _Commands(
+        _on_raw_files,
+        ["files", "lines", "output"],
+        {
+            "load-files": load_files,
+            "clean-files": clean_files,
+            "quarantine-ragged": quarantine_ragged,
+        },
+    ),
+    _Commands(
+        _on_changes,
+        ["dump", "edits", "output", "--quoting"],
+        {
+            "update-catalog": update_catalog,
+            "refresh-folders": refresh_folders,
+            "write-history": write_history,
+        },
+    ),
+    _Commands(
+        _on_edit_stream,
+        ["edits", "output", "--every"],
+        {
+            "stream-clean-export": CleanExport,
+            "stream-new-products": NewProducts,
+            "stream-top-calories": TopCalories,
+            "stream-brand-days": BrandDailyCounts,
+            "stream-category-stats": CategoryStats,
+        },
+    ),
+    _Commands(
+        _on_edit_stream_with_dump,
+        ["dump", "edits", "output", "--quoting", "--every"],
+        {"stream-suspect-edits": SuspectEdits},
+    ),
+    _Commands(
+        _on_line_stream, ["files", "lines", "output", "--every"], {"stream-lines": LineIngest}
+    ),
+)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="larder", description="Food catalog jobs on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for group in _JOBS:
+        group.add_to(commands.add_parser)
+    query = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
+    names = query.add_subparsers(required=True, metavar="NAME")
+    _Commands(_on_tables, ["data_dir", "--output"], all_queries()).add_to(names.add_parser)
+    return parser

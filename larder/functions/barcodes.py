@@ -11,6 +11,7 @@ GTIN_LENGTHS = (8, 12, 13, 14)
 
 
 def is_digits(code: ColumnOrName) -> Column:
+    """Whether a code is one or more ASCII digits and nothing else."""
     return as_column(code).rlike(r"\A[0-9]++\z")
 
 
@@ -38,6 +39,14 @@ def barcode_status(code: ColumnOrName) -> Column:
     )
 
 
+def standard_barcode(code: ColumnOrName) -> Column:
+    """A valid barcode with the leading zeros of its 8- or 13-digit form; other codes unchanged."""
+    bare = without_leading_zeros(code)
+    n_digits = F.when(F.length(bare) <= 8, 8).otherwise(F.greatest(F.length(bare), F.lit(13)))
+    is_valid = barcode_status(code) == "valid"
+    return F.when(is_valid, F.lpad(bare, n_digits, "0")).otherwise(as_column(code))
+
+
 def _weighted_digit_sum(code: Column) -> Column:
     """The digits of a GTIN, weighted 1, 3, 1, 3 and so on from the right."""
     total = F.lit(0)

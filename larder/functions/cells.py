@@ -13,6 +13,14 @@ _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
+# Nearly every cell has this form. It cannot overflow, so it is converted once instead of twice.
+_SHORT_DECIMAL = r"\A[0-9]{1,18}+(?:\.[0-9]*+)?+\z"
+
+
+def is_finite(number: Column) -> Column:
+    """Whether a double is neither infinite nor NaN."""
+    return F.abs(number) < float("inf")
+
 
 def to_integer(cell: ColumnOrName, data_type: str = "int") -> Column:
     """A signed whole number that fits ``data_type``; outer spaces are ignored."""
@@ -24,7 +32,7 @@ def to_number(cell: ColumnOrName) -> Column:
     """A finite decimal number with optional sign and exponent; outer spaces are ignored."""
     cell = as_column(cell)
     number = cell.try_cast("double")
-    return F.when(cell.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    return F.when(cell.rlike(_SHORT_DECIMAL) | (cell.rlike(_DECIMAL) & is_finite(number)), number)
 
 
 def to_time(cell: ColumnOrName) -> Column:

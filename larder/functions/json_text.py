@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions import ColumnOrName
+from larder.functions.cells import is_finite
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -16,32 +17,31 @@ def row_json(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
 
 
-def json_numbers(text: ColumnOrName, fields: Sequence[str]) -> Column:
-    """An array with the number under each top-level field; null unless ``text`` is one JSON object.
+def parse_fields(text: ColumnOrName, fields: Sequence[str]) -> Column:
+    """Parse some top-level fields of a JSON text, for ``is_one_object`` and ``number_in``.
 
-    A field that is absent, or anything but a finite number, is null. Of a name that comes twice,
-    the last counts.
+    A plain ``from_json`` is too lenient in two ways:
 
-    Spark's parser is too lenient in two ways. It reads ``1.5`` and ``"1.5"`` alike, so a space is
-    put after every quote, which makes each string start with one. And it ignores what trails the
-    first value, so the text is parsed as part of an array that must go on with an end marker.
+    - It reads ``1.5`` and ``"1.5"`` alike. So a space is put after every quote, which makes each
+      string, field names included, start with one.
+    - It ignores whatever trails the first value. So the text is parsed as the first element of an
+      array, which must go on with an end marker.
     """
-    names = [f" {name}" for name in fields]
-    element = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    schema = T.ArrayType(element.add("end", T.BooleanType()))
+    element = T.StructType([T.StructField(f" {name}", T.StringType()) for name in fields])
     spaced = F.replace(text, F.lit('"'), F.lit('" '))
     wrapped = F.concat(F.lit("["), spaced, F.lit(',{"end":true}]'))
+    return F.from_json(wrapped, T.ArrayType(element.add("end", T.BooleanType())), _STRICT_SYNTAX)
 
-    def numbers(values: Column) -> Column:
-        first = F.get(values, 0)
-        is_sole_object = (F.size(values) == 2) & first.isNotNull() & F.get(values, 1)["end"]
-        return F.when(is_sole_object, F.array(*(_number(first[name]) for name in names)))
 
-    # Going through a lambda names the parsed array, so that the text is parsed only once.
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_SYNTAX)), numbers)[0]
+def is_one_object(parsed: Column) -> Column:
+    """Whether the text was one valid JSON object and nothing else."""
+    ends_well = (F.size(parsed) == 2) & F.get(parsed, 1)["end"].eqNullSafe(True)
+    return F.get(parsed, 0).isNotNull() & ends_well
 
 
-def _number(token: Column) -> Column:
+def number_in(parsed: Column, field: str) -> Column:
+    """The finite number under a field of a valid object. Of a repeated name, the last counts."""
+    token = F.get(parsed, 0)[f" {field}"]
+    starts_like_number = F.ascii(token).between(ord("-"), ord("9"))
     number = token.try_cast("double")
-    is_number = F.ascii(token).between(ord("-"), ord("9"))
-    return F.when(is_number & (F.abs(number) < float("inf")), number)
+    return F.when(is_one_object(parsed) & starts_like_number & is_finite(number), number)

@@ -12,6 +12,12 @@ KCAL_PER_FAT_GRAM = 9
 
 MILLIGRAMS_PER_GRAM = 1000
 
+# Labels state salt as this many times the sodium.
+SALT_PER_SODIUM = 2.5
+
+# The highest nutrition score that earns a solid food each grade but the last.
+GRADE_LIMITS = (-1, 2, 10, 18)
+
 
 def calories(
     sugars: ColumnOrName = "sugars_100g",
@@ -24,6 +30,7 @@ def calories(
 
 
 def milligrams_to_grams(amount: ColumnOrName) -> Column:
+    """An amount in milligrams, as grams."""
     return as_column(amount) / MILLIGRAMS_PER_GRAM
 
 
@@ -37,3 +44,9 @@ def to_grade(cell: ColumnOrName = "nutriscore_grade") -> Column:
     letters = "".join(GRADES)
     lowered = F.translate(cell, letters.upper(), letters)
     return F.when(lowered.isin(*GRADES), lowered)
+
+
+def grade_of_score(score: ColumnOrName = "nutriscore_score") -> Column:
+    """The grade that a nutrition score earns; null without a score."""
+    n_exceeded = sum((as_column(score) > limit).cast("int") for limit in GRADE_LIMITS)
+    return F.get(F.lit(list(GRADES)), n_exceeded)

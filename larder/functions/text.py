@@ -40,7 +40,8 @@ def is_unlike(text: ColumnOrName, pattern: str, *, keep_null: bool = False) -> C
 
 def comma_entries(text: ColumnOrName) -> Column:
     """The distinct non-empty entries of a comma list, without outer spaces."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("[^, ](?:[^,]*[^, ])?"), 0))
+    entries = F.transform(F.split(text, ","), lambda entry: F.trim(entry))
+    return F.array_remove(F.array_distinct(entries), "")
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
@@ -48,6 +49,11 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
 
 
+def occurrences(text: ColumnOrName, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def tab_cells(line: ColumnOrName) -> Column:
     """Every cell of an unquoted tab-separated line, empty ones included."""
     return F.split(line, "\t", -1)
@@ -89,12 +95,10 @@ def folded(text: ColumnOrName) -> Column:
 
 
 def fingerprint(*values: ColumnOrName) -> Column:
-    """128 bits of SHA-256 over the values, to shuffle in place of a wide key.
+    """A 128-bit hash of the values, to shuffle in place of a wide key.
 
-    Each value is prefixed by its length, so null differs from empty and cells cannot run together.
+    Even among a million million keys, the chance that any two share one is about 1e-15.
     """
-    parts = []
-    for value in values:
-        text = as_column(value).cast("string")
-        parts += [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string"), text]
-    return F.substring(F.unhex(F.sha2(F.concat_ws(":", *parts), 256)), 1, 16)
+    # Spark's hash skips nulls, so without the flags (null, "a") would equal ("a", null).
+    parts = [part for value in values for part in (F.isnull(value), value)]
+    return F.struct(F.xxhash64(*parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low"))

@@ -26,7 +26,7 @@ _KEPT = T.StructType(
 def sigma_clip(
     rows: DataFrame, keys: Sequence[str], value: str, *, deviations: float, min_values: int = 1
 ) -> DataFrame:
-    """Per group, ``n_values`` and the ``n_kept``, ``least``, ``greatest`` and ``mean`` of those left.
+    """Per group, ``n_values``, and ``n_kept``, ``least``, ``greatest`` and ``mean`` at the end.
 
     A pass removes the values more than ``deviations`` sample standard deviations from the mean
     of what remains. Passes repeat until one removes nothing.

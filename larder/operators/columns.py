@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.json_text import json_numbers
+from larder.functions.json_text import is_one_object, number_in, parse_fields
 from larder.functions.text import WHITE_SPACE
 
 _TO_UNDERSCORE = str.maketrans(" .", "__")
@@ -58,6 +58,16 @@ def column_types(rows: DataFrame) -> dict[str, str]:
     return dict(rows.dtypes)
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are computed once per row, however often later filters mention them.
+
+    Spark pushes a filter below a plain projection by copying the projected expressions into it.
+    It does not push one below a generator, so the columns come from a generator of one row.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def with_json_numbers(
     rows: DataFrame, source: str, fields: Sequence[str], *, is_object: str | None = None
 ) -> DataFrame:
@@ -66,11 +76,9 @@ def with_json_numbers(
     A field that is absent or not a number is null and does not affect the others. ``is_object``
     names one more column, which tells whether the text was a valid JSON object at all.
     """
-    numbers = F.col("_numbers")
-    added = {name: numbers[index] for index, name in enumerate(fields)}
+    parsed = F.col("_parsed")
+    added = {name: number_in(parsed, name) for name in fields}
     if is_object:
-        added[is_object] = numbers.isNotNull()
-    # A generator keeps later filters from being rewritten in terms of the JSON text,
-    # which would parse it again for every mention of a field.
-    once = F.explode(F.array(json_numbers(source, fields)))
-    return rows.withColumn("_numbers", once).withColumns(added).drop("_numbers")
+        added[is_object] = is_one_object(parsed)
+    rows = with_costly_columns(rows, {"_parsed": parse_fields(source, fields)})
+    return with_costly_columns(rows, added).drop("_parsed")

@@ -12,7 +12,7 @@ from larder.operators.joins import Lookup
 from larder.settings import HOT_KEY_ROWS
 from larder.workspace import written_table
 
-# A task contracts this many times ``spark.larder.hotKeyRows`` edges at once.
+# A task works on this many times ``spark.larder.hotKeyRows`` edges at once.
 _CHUNK_FACTOR = 40
 
 
@@ -77,23 +77,23 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     batch_rows = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
     batches_per_chunk = max(1, _CHUNK_FACTOR * HOT_KEY_ROWS.of(spark) // max(1, batch_rows))
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, batches_per_chunk)):
-            yield _contract_chunk(pa.Table.from_batches(chunk))
+            yield _merges_within(pa.Table.from_batches(chunk))
 
     both_ways = edges.union(edges.select("b", "a"))
     # Ranges keep a node's edges together, yet split a hub that has too many for one task.
     hashed = both_ways.repartitionByRange("a", "b").withColumns(
         {f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
     )
-    proposals = hashed.mapInArrow(contract, "node bigint, component bigint, degree bigint")
+    proposals = hashed.mapInArrow(propose, "node bigint, component bigint, degree bigint")
     return proposals.groupBy("node").agg(
         F.min_by("component", F.xxhash64("component", F.lit(seed))).alias("component"),
         F.sum("degree").alias("degree"),
     )
 
 
-def _contract_chunk(edges: pa.Table) -> pa.RecordBatch:
+def _merges_within(edges: pa.Table) -> pa.RecordBatch:
     """Point each node at the lowest-hashed node that these edges alone connect it to."""
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     hashes = np.concatenate([edges["hash_a"].to_numpy(), edges["hash_b"].to_numpy()])

@@ -58,6 +58,13 @@ class Lookup:
         joined = join_null_safe(rows, table.hint("merge"), [*on, _SALT], [*self._keys, _SALT], how)
         return joined.drop(_SALT)
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows without a match if that takes no shuffle, and otherwise keep them all.
+
+        Use it ahead of a shuffle of ``rows`` whose outcome only the matching rows decide.
+        """
+        return self.join_to(rows, "semi") if self.is_small else rows
+
     def _salt_counts(self, rows: DataFrame, on: list[str]) -> tuple[Column, Column]:
         """How many ways each key is spread, as seen from ``rows`` and from the table."""
         if rows.isStreaming:

@@ -6,19 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.slices import SLICE, SlicedWindow, group_total, total_before
-from larder.operators.summaries import value_counts
+from larder.workspace import checkpoint
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, **totals: Column) -> DataFrame:
+def value_ranks(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None, **totals: Column
+) -> DataFrame:
     """One row per group and distinct non-null ``value``.
 
     Of the group's ``n_values`` rows that have a value, ``n_equal`` have this one and ``n_below``
-    a lower one. ``totals`` names expressions in ``value`` to sum over the same rows.
+    a lower one. ``totals`` names expressions in ``value`` to sum over the same rows. ``weight``
+    names a column that says how many rows each one stands for.
     """
-    counts = value_counts(rows.filter(F.col(value).isNotNull()), [*keys, value], "n_equal")
+    distinct = rows.filter(F.isnotnull(value)).groupBy(*keys, value)
+    counts = checkpoint(distinct.agg(F.sum(weight or F.lit(1)).alias("n_equal")))
     window = SlicedWindow(keys, [value])
     return window.with_columns(
-        window.cut(counts),
+        window.cut_hot(counts, counted_in=counts) if keys else window.cut(counts),
         n_below=total_before("n_equal"),
         n_values=group_total("n_equal"),
         **{name: group_total(amount * F.col("n_equal")) for name, amount in totals.items()},
@@ -26,7 +30,11 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, **totals: Colu
 
 
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, places: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    places: Mapping[str, Column],
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, ``n_values`` and the values found at the named ``places`` in ascending order.
 
@@ -37,13 +45,16 @@ def order_statistics(
         F.max(F.when(place.between(first, last), F.col(value))).alias(name)
         for name, place in places.items()
     ]
-    return value_ranks(rows, keys, value).groupBy(*keys, "n_values").agg(*picks)
+    return value_ranks(rows, keys, value, weight).groupBy(*keys, "n_values").agg(*picks)
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def medians(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """Per group, ``n_values`` and ``median``: the middle value, or the mean of the middle two."""
     half = F.col("n_values") / 2
-    middle = order_statistics(rows, keys, value, {"low": F.ceil(half), "high": F.floor(half) + 1})
+    places = {"low": F.ceil(half), "high": F.floor(half) + 1}
+    middle = order_statistics(rows, keys, value, places, weight)
     return middle.select(*keys, "n_values", (F.col("low") / 2 + F.col("high") / 2).alias("median"))
 
 

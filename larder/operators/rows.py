@@ -11,6 +11,7 @@ from larder.functions import ColumnOrName
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 

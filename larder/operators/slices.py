@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larder.functions import ColumnOrName, as_column
-from larder.operators.joins import join_null_safe
+from larder.operators.joins import has_key_hash, hot_key_hashes, join_null_safe
+from larder.operators.summaries import value_counts
 from larder.workspace import checkpoint
 
 SLICE = "_slice"
@@ -42,6 +43,16 @@ def total_before(amount: ColumnOrName) -> SlicedFunction:
     )
 
 
+def greatest_before(value: ColumnOrName) -> SlicedFunction:
+    """The greatest ``value`` in the group's earlier rows; null for the first."""
+    return SlicedFunction(
+        as_column(value),
+        over=lambda value, window: F.max(value).over(window.rowsBetween(*_EARLIER_ROWS)),
+        summary=lambda value, _: F.max(value),
+        combine=F.greatest,
+    )
+
+
 def group_total(amount: ColumnOrName) -> SlicedFunction:
     """The sum of ``amount`` over the whole group."""
     return SlicedFunction(
@@ -99,9 +110,12 @@ class SlicedWindow:
         chosen = rows if only is None else rows.filter(only)
         spread = chosen.repartitionByRange(*self.keys, *self.order)
         sliced = checkpoint(spread.withColumn(SLICE, F.spark_partition_id()))
-        if only is None:
-            return sliced
-        return sliced.unionByName(rows.filter(~only).withColumn(SLICE, F.lit(_UNCUT)))
+        return sliced if only is None else sliced.unionByName(_uncut(rows.filter(~only)))
+
+    def cut_hot(self, rows: DataFrame, counted_in: DataFrame) -> DataFrame:
+        """``cut`` just the groups that are hot in ``counted_in``, which is cheaper to read."""
+        hot = hot_key_hashes(value_counts(counted_in, self.keys, "_rows"), self.keys, "_rows")
+        return self.cut(rows, has_key_hash(self.keys, hot)) if hot else _uncut(rows)
 
     def with_columns(self, rows: DataFrame, **functions: SlicedFunction) -> DataFrame:
         """Add the named ``functions`` to rows that were ``cut``, and perhaps filtered since."""
@@ -129,3 +143,7 @@ class SlicedWindow:
             .select(*self.keys, SLICE, carry.alias(_CARRY))
             .filter(F.isnotnull(_CARRY))
         )
+
+
+def _uncut(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SLICE, F.lit(_UNCUT))

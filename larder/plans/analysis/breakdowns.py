@@ -37,7 +37,8 @@ def totals_by_category_and_year(products: DataFrame) -> DataFrame:
 
     ``grain`` tells a subtotal over all years from the products whose year is unknown.
     """
-    brands = products.groupBy("categories", to_year("created_datetime").alias("year"), "brands").agg(
+    dated = products.withColumn("year", to_year("created_datetime"))
+    brands = dated.groupBy("categories", "year", "brands").agg(
         F.count("*").alias("n_products"),
         F.count(calories()).alias("n_scored"),
         F.sum(calories()).alias("calories"),

@@ -11,7 +11,11 @@ from larder.schema import NUTRIENT_COLUMNS, NUTRIENTS
 from larder.sources import tables
 from larder.workspace import checkpoint
 
-DISTINCT_COLUMNS = {"approx_codes": "code", "approx_names": "product_name", "approx_brands": "brands"}
+DISTINCT_COLUMNS = {
+    "approx_codes": "code",
+    "approx_names": "product_name",
+    "approx_brands": "brands",
+}
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 FREQUENT_COLUMNS = ("code", "product_name", "categories", "brands")
 FREQUENT_SHARE = 0.002

@@ -16,11 +16,13 @@ HIGH_SODIUM = 1.0
 
 
 def with_low_score(products: DataFrame, at_most: int = LOW_SCORE) -> DataFrame:
+    """The products with a good nutrition score: lower is better."""
     low = products.filter(F.col("nutriscore_score") <= at_most)
     return low.select(*NAME_KEY, "brands", "nutriscore_score", "nutriscore_grade")
 
 
 def with_high_sodium(products: DataFrame, above: float = HIGH_SODIUM) -> DataFrame:
+    """The products with more than ``above`` of sodium per 100 g, in whatever unit was typed."""
     return products.filter(F.col("sodium_100g") > above).select(*NAME_KEY, "brands", "sodium_100g")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from larder.functions.nutrition import calories
 from larder.operators.joins import Lookup
 from larder.operators.ranks import value_ranks
+from larder.operators.rows import drop_missing
 from larder.operators.summaries import value_counts
 from larder.plans.products import MIN_CATEGORY_SIZE, cleaned_products
 from larder.reporting import JobResult, finish
@@ -19,6 +20,9 @@ from larder.workspace import checkpoint, scratch_folder
 
 LEADING_BRANDS = 10
 
+# A brand's mean score is reported once it has this many scored products.
+MIN_BRAND_SIZE = 10
+
 
 def rank_by_calories(products: DataFrame, output: str) -> JobResult:
     """Write all products, most calories first, with a ``calorie_rank`` that ties share.
@@ -83,6 +87,35 @@ def leading_brands(
     )
 
 
+def score_brands(products: DataFrame, min_products: int = MIN_BRAND_SIZE) -> DataFrame:
+    """Each brand's mean nutrition score next to what its mix of categories leads one to expect.
+
+    A plain mean only shows that a brand sells sweets. ``expected_score`` is the mean that it
+    would have if each of its products were average for its category, so a negative ``score_gap``
+    marks a brand that does better than its direct competitors.
+    """
+    ranges = checkpoint(
+        drop_missing(products, ["nutriscore_score"])
+        .groupBy("categories", "brands")
+        .agg(F.count("*").alias("n_products"), F.sum("nutriscore_score").alias("points"))
+    )
+    n_products, mean = F.sum("n_products"), F.sum("points") / F.sum("n_products")
+    norms = ranges.groupBy("categories").agg(mean.alias("norm"), F.count("*").alias("n_brands"))
+    expected = F.sum(F.col("norm") * F.col("n_products")) / n_products
+    return (
+        Lookup(norms, ["categories"], "n_brands")
+        .join_to(drop_missing(ranges, ["brands"]))
+        .groupBy("brands")
+        .agg(
+            n_products.alias("product_count"),
+            mean.alias("avg_score"),
+            expected.alias("expected_score"),
+            (mean - expected).alias("score_gap"),
+        )
+        .filter(F.col("product_count") >= min_products)
+    )
+
+
 def calorie_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cleaned catalog, ranked by calories."""
     products = cleaned_products(spark, data_dir)
@@ -97,3 +130,8 @@ def product_standing_in_category(spark: SparkSession, data_dir: str) -> DataFram
 def top_brands_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading brands of each sizeable category."""
     return leading_brands(cleaned_products(spark, data_dir))
+
+
+def brand_score_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better or worse each brand scores than others in the same categories."""
+    return score_brands(cleaned_products(spark, data_dir))

@@ -25,6 +25,7 @@ ANALYSIS_COLUMNS = (*LISTING_COLUMNS, *NUTRIENT_COLUMNS)
 
 
 def count_by_category(products: DataFrame) -> DataFrame:
+    """Rows per category. The whole cell is the category, and null is one too."""
     return value_counts(require_columns(products, ["categories"]), ["categories"])
 
 

@@ -1,13 +1,13 @@
-"""The catalog, one record per barcode, and how the change feed alters it."""
+"""The catalog, one record per barcode, kept current by merging in the change feed."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.text import names_where
+from larder.operators.joins import Lookup
 from larder.operators.rows import drop_missing, first_per_key, latest_per_key
 from larder.reporting import JobResult, finish
-from larder.schema import DETAIL_COLUMNS, EDIT_ORDER, EDIT_SCHEMA, PRODUCT_COLUMNS, ROW_ID
+from larder.schema import EDIT_ORDER, EDIT_SCHEMA, PRODUCT_COLUMNS, ROW_ID
 from larder.sources import tables
 from larder.sources.keyed_store import KeyedStore, content_stamp
 from larder.workspace import scratch_folder
@@ -29,6 +29,11 @@ def winning_edits(edits: DataFrame) -> DataFrame:
     return latest_per_key(drop_missing(edits, ["code"]), ["code"], EDIT_ORDER)
 
 
+def only_edited(dump: DataFrame, edits: DataFrame) -> DataFrame:
+    """At least the dump rows whose barcode was edited. A modest feed spares the rest a shuffle."""
+    return Lookup(drop_missing(edits, ["code"]).select("code").distinct(), ["code"]).narrow(dump)
+
+
 class Catalog:
     """A stored catalog in ``folder``: its ``records``, and a ``quarantine`` of codeless edits."""
 
@@ -78,27 +83,6 @@ def update_catalog(dump: DataFrame, edits: DataFrame, output: str) -> JobResult:
     return finish("update_catalog", catalog.products(), merged_batches=merged)
 
 
-def net_changes(dump: DataFrame, edits: DataFrame) -> DataFrame:
-    """The products that the edits, taken together, add, remove or change, and in which columns."""
-    before = starting_catalog(dump).select("code", F.struct(*DETAIL_COLUMNS).alias("before"))
-    existed, is_delete = F.isnotnull("before"), F.col("is_delete")
-    differences = names_where(
-        {name: ~F.col(name).eqNullSafe(F.col("before")[name]) for name in DETAIL_COLUMNS}
-    )
-    kind = (
-        F.when(existed & is_delete, "removed")
-        .when(~existed & ~is_delete, "added")
-        .when(F.col("changed_columns") != "", "changed")
-    )
-    return (
-        winning_edits(edits)
-        .join(before, "code", "left")
-        .withColumn("changed_columns", F.when(existed & ~is_delete, differences))
-        .select("code", kind.alias("kind"), "changed_columns")
-        .filter(F.isnotnull("kind"))
-    )
-
-
 def _period_start(days: int) -> Column:
     day = F.col("received_at").cast("date")
     return F.date_sub(day, F.pmod(F.unix_date(day), days))
@@ -112,10 +96,5 @@ def _is_received_within(start: str, days: int) -> Column:
 
 def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog once the change feed is merged into it."""
-    dump, edits = tables.product_dump(spark, data_dir), tables.product_edits(spark, data_dir)
+    dump, edits = tables.dump_and_edits(spark, data_dir)
     return update_catalog(dump, edits, scratch_folder(spark, "catalog")).rows
-
-
-def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What differs between the catalog before and after the change feed."""
-    return net_changes(tables.product_dump(spark, data_dir), tables.product_edits(spark, data_dir))

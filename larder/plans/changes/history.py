@@ -1,13 +1,12 @@
 """The history of each product's name, category and brand."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import names_where
-from larder.operators.joins import has_key_hash, hot_key_hashes
 from larder.operators.rows import drop_missing, first_per_key
 from larder.operators.slices import SlicedWindow, following, previous, total_before
-from larder.operators.summaries import value_counts
+from larder.plans.changes.catalog import only_edited
 from larder.reporting import JobResult, finish
 from larder.schema import LISTING_COLUMNS, ROW_ID
 from larder.sources import tables
@@ -42,7 +41,9 @@ def undone_changes(dump: DataFrame, edits: DataFrame) -> DataFrame:
     state, before = F.col("state"), F.col("before")
     differences = {name: ~state[name].eqNullSafe(before[name]) for name in LISTING_COLUMNS}
     changes = _TIMELINE.with_columns(
-        _changes(dump, edits), after=following("state"), reverted_at=following("valid_from")
+        _changes(only_edited(dump, edits), edits),
+        after=following("state"),
+        reverted_at=following("valid_from"),
     )
     return changes.filter(F.col("after") == before).select(
         "code",
@@ -52,8 +53,30 @@ def undone_changes(dump: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def sizes_by_day(dump: DataFrame, edits: DataFrame) -> DataFrame:
+    """For each day on which products entered or left a category, how many, and its closing size.
+
+    A product enters by being added or moved there, and leaves by being deleted or moved away.
+    """
+    entered, left = F.col("state.categories"), F.col("before.categories")
+    moves = _changes(dump, edits).filter(~entered.eqNullSafe(left))
+    ends = moves.select(
+        F.col("valid_from").cast("date").alias("day"),
+        F.explode(F.create_map(F.lit(1), entered, F.lit(-1), left)).alias("step", "categories"),
+    )
+    step, by_day = F.col("step"), Window.partitionBy("categories").orderBy("day")
+    return (
+        drop_missing(ends, ["categories"])
+        .groupBy("categories", "day")
+        .agg(F.count_if(step > 0).alias("n_entered"), F.count_if(step < 0).alias("n_left"))
+        .withColumn("product_count", F.sum(F.col("n_entered") - F.col("n_left")).over(by_day))
+        # The products of the dump enter on the null day, which sorts first.
+        .filter(F.isnotnull("day"))
+    )
+
+
 def write_history(dump: DataFrame, edits: DataFrame, output: str) -> JobResult:
-    """Write ``product_versions`` as a table."""
+    """Write every version of each product's name, category and brand, with its time span."""
     return finish("write_history", tables.store_table(product_versions(dump, edits), output))
 
 
@@ -63,8 +86,7 @@ def _changes(dump: DataFrame, edits: DataFrame) -> DataFrame:
     The timeline of a barcode with very many edits is spread over several tasks.
     """
     dump, edits = drop_missing(dump, ["code"]), drop_missing(edits, ["code"])
-    busy = hot_key_hashes(value_counts(edits, ["code"], "n_edits"), ["code"], "n_edits")
-    events = _TIMELINE.cut(_events(dump, edits), only=has_key_hash(["code"], busy))
+    events = _TIMELINE.cut_hot(_events(dump, edits), counted_in=edits)
     events = _TIMELINE.with_columns(events, before=previous("state"))
     return events.filter(~F.col("state").eqNullSafe(F.col("before")))
 
@@ -89,11 +111,15 @@ def _events(dump: DataFrame, edits: DataFrame) -> DataFrame:
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each product, with the time span in which it held."""
-    dump, edits = tables.product_dump(spark, data_dir), tables.product_edits(spark, data_dir)
+    dump, edits = tables.dump_and_edits(spark, data_dir)
     return write_history(dump, edits, scratch_folder(spark, "history")).rows
 
 
 def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits that the next change to the same product took back."""
-    dump, edits = tables.product_dump(spark, data_dir), tables.product_edits(spark, data_dir)
-    return undone_changes(dump, edits)
+    return undone_changes(*tables.dump_and_edits(spark, data_dir))
+
+
+def daily_category_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each category grows and shrinks from day to day under the change feed."""
+    return sizes_by_day(*tables.dump_and_edits(spark, data_dir))

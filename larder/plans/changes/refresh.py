@@ -34,7 +34,9 @@ class FolderCatalog:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._store = CategoryFolders(spark, f"{folder}/products", _STORED_SCHEMA)
-        self._applied = KeyedStore(spark, f"{folder}/applied", _APPLIED_SCHEMA, ["code"], EDIT_ORDER)
+        self._applied = KeyedStore(
+            spark, f"{folder}/applied", _APPLIED_SCHEMA, ["code"], EDIT_ORDER
+        )
         self._pending = f"{folder}/pending"
 
     def start_from(self, dump: DataFrame) -> None:
@@ -65,6 +67,7 @@ class FolderCatalog:
         return size["n_folders"]
 
     def products(self) -> DataFrame:
+        """The stored products."""
         return self._store.read()
 
     def _news(self, edits: DataFrame) -> DataFrame:
@@ -101,6 +104,6 @@ def _storable(records: DataFrame) -> DataFrame:
 
 def refresh_partitioned_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products in each category and year folder once the change feed is applied."""
-    dump, edits = tables.product_dump(spark, data_dir), tables.product_edits(spark, data_dir)
+    dump, edits = tables.dump_and_edits(spark, data_dir)
     products = refresh_folders(dump, edits, scratch_folder(spark, "folders")).rows
     return value_counts(products, FOLDER_KEY, "product_count")

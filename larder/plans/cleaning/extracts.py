@@ -7,6 +7,7 @@ from larder.operators.rows import lowest_ids
 from larder.reporting import JobResult, finish, preview
 from larder.schema import PRODUCT_COLUMNS, ROW_ID
 from larder.sources import tables
+from larder.sources.folders import require_replaceable
 from larder.sources.json_lines import store_json_lines
 from larder.workspace import scratch_folder
 
@@ -16,6 +17,7 @@ HEAD_ROWS = 10_000
 
 def export_raw(dump: DataFrame, output: str) -> JobResult:
     """Write each row's product columns as one JSON object per line."""
+    require_replaceable(dump.sparkSession, output)
     columns = [name for name in PRODUCT_COLUMNS if name in dump.columns]
     objects = dump.select(ROW_ID, row_json(columns).alias("json_text"))
     objects.select("json_text").write.mode("overwrite").text(output)

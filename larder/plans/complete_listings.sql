@@ -2,6 +2,7 @@
 SELECT
     *,
     min(row_id) OVER (PARTITION BY code) AS first_row_id,
-    coalesce(trim(product_name, ' ') <> '' AND NOT contains(states, 'discontinued'), false) AS on_sale
+    coalesce(trim(product_name, ' ') <> '' AND NOT contains(states, 'discontinued'), false)
+        AS on_sale
 FROM product_dump
 WHERE product_name IS NOT NULL AND categories IS NOT NULL AND brands IS NOT NULL

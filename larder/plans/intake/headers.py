@@ -114,9 +114,9 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw files lack columns that a job needs."""
-    return check_needs(tables.dump_files(spark, data_dir), tables.dump_lines(spark, data_dir))
+    return check_needs(*tables.files_and_lines(spark, data_dir))
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that the content of each raw file implies for each of its columns."""
-    return infer_types(tables.dump_files(spark, data_dir), tables.dump_lines(spark, data_dir))
+    return infer_types(*tables.files_and_lines(spark, data_dir))

@@ -9,7 +9,8 @@ WITH cells AS (
     SELECT
         file_id,
         ordinal,
-        regexp_full_match(cell, ' *[+-]?\d+ *') AND TRY_CAST(cell AS BIGINT) IS NOT NULL AS is_bigint,
+        regexp_full_match(cell, ' *[+-]?\d+ *') AND TRY_CAST(cell AS BIGINT) IS NOT NULL
+            AS is_bigint,
         is_bigint AND TRY_CAST(cell AS INTEGER) IS NOT NULL AS is_int,
         cell IN ('NaN', 'Infinity', '-Infinity') OR (
             regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')

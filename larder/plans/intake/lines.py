@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.text import tab_cells
+from larder.functions.text import occurrences, tab_cells
 from larder.operators.joins import Lookup
 from larder.plans.cleaning.store import STORE_COLUMNS, read_store, write_store
 from larder.plans.intake.headers import file_layouts, lacking
@@ -45,13 +45,21 @@ def parse_lines(
 
 
 def load_files(files: DataFrame, lines: DataFrame, output: str) -> JobResult:
-    """Write the lines of all usable files as one ``products`` table, and a table of the ``files``."""
+    """Write the lines of all usable files as one ``products`` table.
+
+    A file without a header, or whose column names clash, is skipped. The ``files`` table beside
+    the products says which files were, and which product columns each of the others lacks.
+    """
     products = tables.store_table(parse_lines(files, lines), f"{output}/products")
     return finish("load_files", products, **_report_files(files, PRODUCT_COLUMNS, output))
 
 
 def clean_files(files: DataFrame, lines: DataFrame, output: str) -> JobResult:
-    """Clean all usable files together into one CSV ``store``. The earliest line of a product wins."""
+    """Clean all usable files together into one CSV ``store``.
+
+    The earliest line of each name and category wins, whichever file it is in. The ``files`` table
+    beside the store names the skipped files and the store columns that each file lacks.
+    """
     dump = parse_lines(files, lines, STORE_COLUMNS).withColumnRenamed("line_id", ROW_ID)
     write_store(dump, f"{output}/store")
     products = read_store(files.sparkSession, f"{output}/store")
@@ -85,7 +93,7 @@ def quarantine_ragged(files: DataFrame, lines: DataFrame, output: str) -> JobRes
 
 
 def _cell_count(line: str) -> Column:
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t"))) + 1
+    return occurrences(line, "\t") + 1
 
 
 def _report_files(files: DataFrame, wanted: Sequence[str], output: str) -> dict[str, list[dict]]:
@@ -100,20 +108,19 @@ def _report_files(files: DataFrame, wanted: Sequence[str], output: str) -> dict[
     }
 
 
-def _raw_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return tables.dump_files(spark, data_dir), tables.dump_lines(spark, data_dir)
-
-
 def read_tab_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all raw files as one table of product columns."""
-    return load_files(*_raw_files(spark, data_dir), scratch_folder(spark, "loaded")).rows
+    files, lines = tables.files_and_lines(spark, data_dir)
+    return load_files(files, lines, scratch_folder(spark, "loaded")).rows
 
 
 def clean_store_mixed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV store, built from raw files whose headers differ."""
-    return clean_files(*_raw_files(spark, data_dir), scratch_folder(spark, "mixed")).rows
+    files, lines = tables.files_and_lines(spark, data_dir)
+    return clean_files(files, lines, scratch_folder(spark, "mixed")).rows
 
 
 def quarantine_ragged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines that do not fit their file's header."""
-    return quarantine_ragged(*_raw_files(spark, data_dir), scratch_folder(spark, "lines")).rows
+    files, lines = tables.files_and_lines(spark, data_dir)
+    return quarantine_ragged(files, lines, scratch_folder(spark, "lines")).rows

@@ -8,7 +8,9 @@ WITH cells AS (
     SELECT
         *,
         translate(
-            regexp_replace(raw_name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'), ' .', '__'
+            regexp_replace(raw_name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'),
+            ' .',
+            '__'
         ) AS column_name
     FROM cells
 )

@@ -27,7 +27,7 @@ MIN_SUPPORT = 2
 
 
 def propose_categories(dump: DataFrame) -> JobResult:
-    """``predicted_categories`` for every named row. Without a clue, it is the commonest category."""
+    """``predicted_categories`` for every named row; without a clue, the commonest category."""
     known = F.when(is_filled("categories"), F.col("categories")).alias("known_categories")
     named = dump.filter(is_filled("product_name")).select(ROW_ID, "product_name", known)
     rows = with_held_out(named, "known_categories")

@@ -17,6 +17,7 @@ def with_held_out(rows: DataFrame, known: str) -> DataFrame:
 
 
 def is_training_row(known: str) -> Column:
+    """Whether a row is labelled and not held out."""
     return F.isnotnull(known) & ~F.col("held_out")
 
 

@@ -28,10 +28,12 @@ def with_numbers(records: DataFrame) -> DataFrame:
 
 def clean_products(dump: DataFrame) -> DataFrame:
     """The *cleaned products*: the first row of each name and category, with numbers typed."""
-    return with_numbers(first_per_key(drop_missing(dump, NAME_KEY), NAME_KEY, [ROW_ID]))
+    # Typed first: numbers are smaller to shuffle, and later filters do not convert them again.
+    return first_per_key(with_numbers(drop_missing(dump, NAME_KEY)), NAME_KEY, [ROW_ID])
 
 
 def cleaned_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned products of the dump in a data folder."""
     return clean_products(tables.product_dump(spark, data_dir))
 
 
@@ -51,6 +53,22 @@ def nutrient_amounts(products: DataFrame, keep: Sequence[str]) -> DataFrame:
     return products.unpivot(list(keep), amounts, "nutrient", "amount")
 
 
+def nutrient_readings(records: DataFrame) -> DataFrame:
+    """One row per record and ``nutrient``, with its ``cell_value`` and its ``json_value``.
+
+    ``records`` must have the nutrient JSON unpacked into one column per nutrient.
+    """
+    readings = [
+        F.struct(
+            F.lit(name).alias("nutrient"),
+            F.col(column).alias("cell_value"),
+            F.col(name).alias("json_value"),
+        )
+        for name, column in zip(NUTRIENTS, NUTRIENT_COLUMNS)
+    ]
+    return records.select(ROW_ID, F.inline(F.array(*readings)))
+
+
 def nutrient_averages() -> dict[str, str]:
     """The name of each nutrient's average, and the column it is taken of."""
     return {f"avg_{name}": column for name, column in zip(NUTRIENTS, NUTRIENT_COLUMNS)}

@@ -1 +1 @@
-"""Finding, explaining and repairing what is wrong with the catalog's data."""
+"""Finding what is wrong in the dump, and accounting for what cleaning drops."""

@@ -1,15 +1,5 @@
--- with: nutrient_amounts
-WITH spreads AS (
-    SELECT
-        categories,
-        nutrient,
-        list(amount ORDER BY amount)[(count(*) + 3) // 4] AS q1,
-        list(amount ORDER BY amount)[(3 * count(*) + 3) // 4] AS q3
-    FROM nutrient_amounts
-    GROUP BY categories, nutrient
-    HAVING count(*) >= 50
-)
+-- with: nutrient_amounts, category_quartiles
 SELECT row_id, nutrient, categories, amount, q1, q3
 FROM nutrient_amounts
-JOIN spreads USING (categories, nutrient)
+JOIN category_quartiles USING (categories, nutrient)
 WHERE amount < q1 - 1.5 * (q3 - q1) OR amount > q3 + 1.5 * (q3 - q1)

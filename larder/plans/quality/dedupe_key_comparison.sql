@@ -5,7 +5,8 @@ WITH sizes (dedupe_key, n_rows) AS (
     UNION ALL
     SELECT 'name_code', count(*) FROM product_dump GROUP BY product_name, code
     UNION ALL
-    SELECT 'all_cells', n FROM (SELECT * EXCLUDE row_id, count(*) AS n FROM product_dump GROUP BY ALL)
+    SELECT 'all_cells', n
+    FROM (SELECT * EXCLUDE row_id, count(*) AS n FROM product_dump GROUP BY ALL)
 )
 SELECT
     dedupe_key,

@@ -1,20 +1,22 @@
-"""Checks of the nutrient amounts, and filling the ones that are missing."""
+"""Checks of the nutrient amounts and grades: against limits, each other and their peers."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.nutrition import fits_in_100g
+from larder.functions.nutrition import fits_in_100g, grade_of_score, to_grade
 from larder.operators.columns import with_json_numbers
 from larder.operators.joins import Lookup
-from larder.operators.ranks import medians, quartiles
+from larder.operators.ranks import quartiles
+from larder.operators.rows import drop_missing
 from larder.plans.cleaning.parquet import SODIUM_RANGE
 from larder.plans.products import (
     MIN_CATEGORY_SIZE,
     cleaned_products,
     nutrient_amounts,
+    nutrient_readings,
     with_numbers,
 )
-from larder.schema import ENERGY_COLUMNS, NUTRIENT_COLUMNS, NUTRIENTS, ROW_ID
+from larder.schema import ENERGY_COLUMNS, NAME_KEY, NUTRIENT_COLUMNS, NUTRIENTS, ROW_ID
 from larder.sources import tables
 from larder.workspace import checkpoint
 
@@ -35,19 +37,10 @@ def unpack_nutriments(dump: DataFrame) -> DataFrame:
 
 def compare_with_json(dump: DataFrame) -> DataFrame:
     """Amounts in the nutrient JSON that the nutrient columns lack or contradict."""
-    readings = [
-        F.struct(
-            F.lit(name).alias("nutrient"),
-            F.col(column).alias("cell_value"),
-            F.col(name).alias("json_value"),
-        )
-        for name, column in zip(NUTRIENTS, NUTRIENT_COLUMNS)
-    ]
     cell, json = F.col("cell_value"), F.col("json_value")
     kind = F.when(cell.isNull(), "json_only").otherwise("differs")
     return (
-        with_numbers(with_json_numbers(dump, "nutriments", NUTRIENTS))
-        .select(ROW_ID, F.inline(F.array(*readings)))
+        nutrient_readings(with_numbers(with_json_numbers(dump, "nutriments", NUTRIENTS)))
         .filter(json.isNotNull() & ~json.eqNullSafe(cell))
         .select(ROW_ID, "nutrient", kind.alias("kind"), cell, json)
     )
@@ -73,43 +66,49 @@ def broken_rules(records: DataFrame) -> DataFrame:
     return checked.filter(F.isnotnull("amount")).select(ROW_ID, "rule_name", "code", "amount")
 
 
+def category_quartiles(products: DataFrame, min_values: int = MIN_CATEGORY_SIZE) -> Lookup:
+    """The exact ``q1`` and ``q3`` of each category and nutrient that has enough amounts."""
+    group = ["categories", "nutrient"]
+    spreads = quartiles(nutrient_amounts(products, ["categories"]), group, "amount")
+    return Lookup(spreads.filter(F.col("n_values") >= min_values), group, "n_values")
+
+
+def is_outside_fences(width: float) -> Column:
+    """Whether ``amount`` is more than ``width`` interquartile ranges outside ``q1`` to ``q3``."""
+    amount, q1, q3 = F.col("amount"), F.col("q1"), F.col("q3")
+    margin = width * (q3 - q1)
+    return (amount < q1 - margin) | (amount > q3 + margin)
+
+
 def outliers_in_category(products: DataFrame, min_values: int = MIN_CATEGORY_SIZE) -> DataFrame:
     """Amounts outside Tukey's fences around the exact quartiles of their category."""
     kept = checkpoint(products.select(ROW_ID, "categories", *NUTRIENT_COLUMNS))
-    amounts = nutrient_amounts(kept, [ROW_ID, "categories"]).filter(F.isnotnull("amount"))
-    group = ["categories", "nutrient"]
-    spreads = quartiles(amounts, group, "amount").filter(F.col("n_values") >= min_values)
-    amount, q1, q3 = F.col("amount"), F.col("q1"), F.col("q3")
-    margin = FENCE_WIDTH * (q3 - q1)
     return (
-        Lookup(spreads, group, "n_values")
-        .join_to(amounts)
-        .filter((amount < q1 - margin) | (amount > q3 + margin))
-        .select(ROW_ID, "nutrient", "categories", amount, q1, q3)
+        category_quartiles(kept, min_values)
+        .join_to(nutrient_amounts(kept, [ROW_ID, "categories"]).filter(F.isnotnull("amount")))
+        .filter(is_outside_fences(FENCE_WIDTH))
+        .select(ROW_ID, "nutrient", "categories", "amount", "q1", "q3")
     )
 
 
-def fill_with_medians(products: DataFrame) -> DataFrame:
-    """Fill each missing amount with its category's exact median, or else the catalog's."""
-    kept = checkpoint(products.select(ROW_ID, "categories", *NUTRIENT_COLUMNS))
-    # Cleaned products all have a category, so null is free to stand for the whole catalog.
-    scopes = kept.withColumn("categories", F.explode(F.array("categories", F.lit(None))))
-    found = medians(nutrient_amounts(scopes, ["categories"]), ["categories", "nutrient"], "amount")
-    by_nutrient = [
-        F.max(F.when(F.col("nutrient") == name, F.col("median"))).alias(column)
-        for name, column in zip(NUTRIENTS, NUTRIENT_COLUMNS)
-    ]
-    typical = Lookup(
-        found.groupBy("categories").agg(F.struct(*by_nutrient).alias("typical")), ["categories"]
-    )
-    overall = typical.table.filter(F.isnull("categories")).select("typical").scalar()
+def misgraded(products: DataFrame) -> DataFrame:
+    """Scored products whose grade is not the ``implied_grade`` that their score earns.
 
-    filled = {name: F.coalesce(name, f"typical.{name}", overall[name]) for name in NUTRIENT_COLUMNS}
-    n_imputed = sum(
-        (F.isnull(name) & value.isNotNull()).cast("int") for name, value in filled.items()
+    ``kind`` says whether the stated grade is ``missing``, ``too_good`` or ``too_poor``.
+    """
+    stated, implied = to_grade(), F.col("implied_grade")
+    kind = (
+        F.when(stated.isNull(), "missing")
+        .when(stated < implied, "too_good")
+        .when(stated > implied, "too_poor")
+    )
+    scored = drop_missing(products, ["nutriscore_score"])
+    return (
+        scored.select(ROW_ID, *NAME_KEY, "nutriscore_score", "nutriscore_grade")
+        .withColumn("implied_grade", grade_of_score())
+        .withColumn("kind", kind)
+        .filter(F.isnotnull("kind"))
     )
-    completed = typical.join_to(kept, "left").withColumns(filled | {"n_imputed": n_imputed})
-    return completed.drop("typical")
 
 
 def parse_nutriments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +131,6 @@ def category_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers_in_category(cleaned_products(spark, data_dir))
 
 
-def impute_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned products with missing nutrient amounts filled in."""
-    return fill_with_medians(cleaned_products(spark, data_dir))
+def grade_score_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned products whose nutrition grade is missing or contradicts their score."""
+    return misgraded(cleaned_products(spark, data_dir))

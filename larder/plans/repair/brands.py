@@ -33,6 +33,14 @@ def resolve_spellings(products: DataFrame) -> DataFrame:
     return _resolve(_mentions(products))
 
 
+def resolve_cells(products: DataFrame) -> DataFrame:
+    """Every ``brands`` cell that names a brand, with its ``real_brands`` and ``product_count``."""
+    mentions = _mentions(products)
+    spellings = Lookup(_resolve(mentions).select("spelling", "brand"), ["spelling"])
+    cells = spellings.join_to(mentions).groupBy("brands", "product_count")
+    return cells.agg(F.sort_array(F.collect_set("brand")).alias("real_brands"))
+
+
 def count_by_real_brand(products: DataFrame) -> DataFrame:
     """Each real ``brand`` with its products and the number of spellings found for it.
 
@@ -44,7 +52,9 @@ def count_by_real_brand(products: DataFrame) -> DataFrame:
     return (
         cells.unionByName(spellings.table, allowMissingColumns=True)
         .groupBy("brand")
-        .agg(F.sum("product_count").alias("product_count"), F.count("spelling").alias("n_spellings"))
+        .agg(
+            F.sum("product_count").alias("product_count"), F.count("spelling").alias("n_spellings")
+        )
     )
 
 
@@ -100,7 +110,8 @@ def _typos(spellings: DataFrame) -> DataFrame:
 
 def _plain_words(text: str) -> Column:
     """Lower-case words of letters and numbers, without accents, between single spaces."""
-    bare = F.regexp_replace(F.lower(unicode_normalized(text, "NFKD")), r"[\u0300-\u036f.'\u2019]", "")
+    decomposed = F.lower(unicode_normalized(text, "NFKD"))
+    bare = F.regexp_replace(decomposed, r"[\u0300-\u036f.'\u2019]", "")
     return F.trim(F.regexp_replace(bare, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 

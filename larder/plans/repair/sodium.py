@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.nutrition import MILLIGRAMS_PER_GRAM, fits_in_100g, milligrams_to_grams
+from larder.operators.columns import with_costly_columns
 from larder.operators.joins import Lookup
 from larder.operators.ranks import medians
 from larder.operators.rows import all_of
 from larder.plans.products import cleaned_products
-from larder.schema import ENERGY_COLUMNS, NAME_KEY, ROW_ID
+from larder.schema import ENERGY_COLUMNS, NAME_KEY, NUTRIENT_COLUMNS, ROW_ID
 from larder.workspace import checkpoint
 
 # Grams of sodium in 100 g of pure salt, which no food exceeds.
@@ -30,11 +31,18 @@ _PEER_GROUPS = ("category", "composition")
 
 
 def repair_sodium(products: DataFrame) -> DataFrame:
-    """Each product's sodium in grams, with the ``unit`` it was typed in and the ``evidence``.
+    """Each product's sodium as typed and in grams, as ``with_sodium_in_grams`` decides."""
+    kept = checkpoint(products.select(ROW_ID, *NAME_KEY, *NUTRIENT_COLUMNS))
+    return with_sodium_in_grams(kept).drop(*ENERGY_COLUMNS)
+
+
+def with_sodium_in_grams(products: DataFrame) -> DataFrame:
+    """Add ``sodium_g_per_100g``, the ``unit`` that sodium was typed in, and the ``evidence``.
 
     ``unit`` is ``g``, ``mg``, ``missing``, or ``impossible`` if the amount makes sense in
     neither; the last two give null. ``usual_sodium`` is the median in the product's category or,
     if that is too small, among products of about the same sugars, fat and proteins.
+    ``products`` is read more than once.
     """
     sodium, usual = F.col("sodium_100g"), F.col("usual_sodium")
     is_whole = sodium == F.rint(sodium)
@@ -51,9 +59,7 @@ def repair_sodium(products: DataFrame) -> DataFrame:
     )
     in_grams = F.when(unit == "mg", milligrams_to_grams(sodium)).when(unit == "g", sodium)
     return _with_usual_sodium(products).select(
-        ROW_ID,
-        *NAME_KEY,
-        sodium,
+        *products.columns,
         usual,
         unit.alias("unit"),
         evidence.alias("evidence"),
@@ -63,15 +69,8 @@ def repair_sodium(products: DataFrame) -> DataFrame:
 
 def _with_usual_sodium(products: DataFrame) -> DataFrame:
     """Add ``usual_sodium`` from the first ``peer_group`` that is large enough."""
-    grouped = checkpoint(
-        products.select(
-            ROW_ID,
-            *NAME_KEY,
-            "sodium_100g",
-            F.regexp_replace(F.lower("categories"), r"[^\p{L}\p{N}]", "").alias("category"),
-            _composition().alias("composition"),
-        )
-    )
+    category = F.regexp_replace(F.lower("categories"), r"[^\p{L}\p{N}]+", "")
+    grouped = with_costly_columns(products, {"category": category, "composition": _composition()})
     believable = grouped.filter(F.col("sodium_100g").between(0, MAX_SODIUM_GRAMS))
     votes = believable.unpivot("sodium_100g", list(_PEER_GROUPS), "peer_group", "peers")
     found = medians(votes.filter(F.col("peers") != ""), ["peer_group", "peers"], "sodium_100g")

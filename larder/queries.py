@@ -13,6 +13,7 @@ _PACKAGES = (
     "larder.plans.cleaning",
     "larder.plans.analysis",
     "larder.plans.quality",
+    "larder.plans.repair",
     "larder.plans.intake",
     "larder.plans.changes",
     "larder.plans.models",

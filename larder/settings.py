@@ -1,4 +1,4 @@
-"""Session settings that tune the library. None of them changes a result."""
+"""Session settings that decide how work is spread, not what comes of it."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -29,11 +29,15 @@ HOT_KEY_ROWS = Limit("spark.larder.hotKeyRows", 50_000)
 # Output meant to be one file is written as several once it measures more than this.
 SINGLE_FILE_BYTES = Limit("spark.larder.singleFileBytes", 128 * _MIB)
 
+# A text dump with a file larger than this is read in blocks, even if its cells may span lines.
+WHOLE_FILE_BYTES = Limit("spark.larder.wholeFileBytes", 512 * _MIB)
+
 # A stream takes at most this much new input, in whole files, into one batch.
 STREAM_BATCH_BYTES = Limit("spark.larder.streamBatchBytes", 256 * 1024 * _MIB)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle feeds before Spark merges the small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from larder.operators.joins import has_key_hash
 from larder.settings import session_defaults
+from larder.sources.folders import require_replaceable
 
 FOLDER_KEY = ("categories", "year")
 
@@ -24,6 +25,13 @@ _WRITE_TASK_SIZES = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m",
 }
 
+# On a mounted file system Hadoop puts a checksum file beside every file. Parquet pages carry
+# their own checksums, so that would only double the number of files in a store that has many.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @dataclass(frozen=True)
 class CategoryFolders:
@@ -39,6 +47,7 @@ class CategoryFolders:
 
     def write(self, products: DataFrame) -> None:
         """Replace the whole store, leaving no folder of an earlier run."""
+        require_replaceable(self.spark, self.folder)
         self._write(products, "static")
 
     def replace_folders(self, products: DataFrame) -> None:
@@ -72,7 +81,7 @@ class CategoryFolders:
         # One task writes a small category, whose folder is then committed in one move.
         # A large category is split over many tasks.
         writer = named.hint("rebalance", "categories").write.partitionBy(*FOLDER_KEY)
-        writer = writer.option("partitionOverwriteMode", overwrite)
+        writer = writer.options(partitionOverwriteMode=overwrite, **_WITHOUT_CHECKSUM_FILES)
         with session_defaults(self.spark, _WRITE_TASK_SIZES):
             writer.parquet(self.folder, mode="overwrite", compression="snappy")
 

@@ -3,30 +3,57 @@
 from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spark's readers skip files whose name starts with an underscore.
 _FINISHED = "_FINISHED"
 
+# What Spark leaves in a folder that it has written, or has begun to.
+_SPARK_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*}"
+
 
 def require_path(spark: SparkSession, pattern: str) -> str:
     """Return the path or pattern, or raise FileNotFoundError naming it."""
-    if not matching(spark, pattern):
+    if not exists(spark, pattern):
         raise FileNotFoundError(f"The input does not exist: {pattern}")
     return pattern
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> str:
+    """Return an output folder that is new, empty or earlier output; else raise FileExistsError.
+
+    Spark empties a folder to overwrite it, so a mistyped path could cost somebody's files.
+    """
+    is_taken = is_file(spark, folder) or exists(spark, f"{folder}/*")
+    if is_taken and not exists(spark, f"{folder}/{_SPARK_OUTPUT}"):
+        raise FileExistsError(f"The output path holds something other than job output: {folder}")
+    return folder
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    file_system, location = locate(spark, pattern)
+    return len(file_system.globStatus(location) or []) > 0
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file rather than a folder or nothing."""
     file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
     file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
+def largest_file_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of the largest file under a path or glob pattern."""
+    return _files(spark, pattern).select(F.zeroifnull(F.max("length"))).first()[0]
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = locate(spark, pattern)
@@ -35,9 +62,8 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def listing_stamp(spark: SparkSession, path: str) -> str:
     """A short text that changes when a file under ``path`` is added, removed or rewritten."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.select(F.hex(F.coalesce(stamp, F.lit(0)))).first()[0]
+    return _files(spark, path).select(F.hex(F.coalesce(stamp, F.lit(0)))).first()[0]
 
 
 def mark_finished(spark: SparkSession, folder: str, stamp: str = "") -> None:
@@ -52,7 +78,8 @@ def finished_folders(spark: SparkSession, pattern: str, stamp: str = "") -> list
 
 
 def is_finished(spark: SparkSession, folder: str, stamp: str = "") -> bool:
-    return bool(finished_folders(spark, folder, stamp))
+    """Whether ``folder`` was marked finished with ``stamp``."""
+    return exists(spark, f"{folder}/{_FINISHED}{stamp}")
 
 
 def write_once(
@@ -70,3 +97,8 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that holds ``path``, and its ``Path`` there."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _files(spark: SparkSession, pattern: str) -> DataFrame:
+    """One row per file. No file is opened unless its ``content`` is selected."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)

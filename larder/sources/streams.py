@@ -20,8 +20,10 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def edit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed of a data folder."""
     return read_stream(spark, table_path(data_dir, "product_edits"), EDIT_SCHEMA)
 
 
 def line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of a data folder."""
     return read_stream(spark, table_path(data_dir, "dump_lines"), LINE_SCHEMA)

@@ -4,8 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.sources.folders import require_replaceable
+
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies. That may be one file or a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -34,7 +37,18 @@ def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "category_tree"))
 
 
+def dump_and_edits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The two tables that the change jobs work on."""
+    return product_dump(spark, data_dir), product_edits(spark, data_dir)
+
+
+def files_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The two tables that the intake jobs work on."""
+    return dump_files(spark, data_dir), dump_lines(spark, data_dir)
+
+
 def store_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet, replacing earlier output, and return them as read back."""
+    require_replaceable(rows.sparkSession, folder)
     rows.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

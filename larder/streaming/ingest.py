@@ -41,7 +41,7 @@ class LineIngest(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         usable = file_layouts(self._files).filter(F.isnull("problem"))
-        layouts = Lookup(usable.select("file_id", "names", positions_of(PRODUCT_COLUMNS)), ["file_id"])
+        layouts = usable.select("file_id", "names", positions_of(PRODUCT_COLUMNS))
         outcome = (
             F.when(F.col("line_text") == "", "empty")
             .when(F.array_size("cells") == F.array_size("names"), "loaded")
@@ -52,7 +52,8 @@ class LineIngest(StreamJob):
             F.map_from_arrays("names", "cells"), lambda name, _: ~name.isin(*PRODUCT_COLUMNS)
         )
         sorted_lines = (
-            layouts.join_to(stream, "left")
+            Lookup(layouts, ["file_id"])
+            .join_to(stream, "left")
             .withColumn("cells", tab_cells("line_text"))
             .withColumn("outcome", outcome)
             .withColumn("cells", F.when(is_loaded, F.col("cells")))
@@ -69,16 +70,18 @@ class LineIngest(StreamJob):
         return writer.option("path", self.result_folder)
 
     def loaded(self) -> DataFrame:
+        """The lines that fit their header, cell by cell."""
         return self._stored().filter(F.col("outcome") == "loaded").drop("line_text", "outcome")
 
     def quarantined(self) -> DataFrame:
+        """The lines that do not, unchanged."""
         return self._stored().filter(F.col("outcome") == "quarantined").select(LINE_SCHEMA.names)
 
     def result(self) -> DataFrame:
         """The lines of each file per outcome, counted in what was written."""
-        counts = {f"n_{name}": F.count_if(F.col("outcome") == name) for name in OUTCOMES}
-        tally = self._stored().groupBy("file_id").agg(*(n.alias(name) for name, n in counts.items()))
-        return tally.join(self._files, "file_id", "left").select("file_id", "file_name", *counts)
+        counts = [F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in OUTCOMES]
+        tally = self._stored().groupBy("file_id").agg(*counts)
+        return self._files.select("file_id", "file_name").join(tally, "file_id", "right")
 
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(_STORED_SCHEMA).parquet(self.result_folder)

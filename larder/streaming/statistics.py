@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from larder.functions.nutrition import calories
 from larder.operators.rows import all_present, drop_missing
 from larder.plans.analysis.reports import profile_categories
+from larder.plans.changes.feed import is_late
 from larder.plans.products import with_numbers
 from larder.schema import EDIT_ORDER, NAME_KEY, NUTRIENT_COLUMNS
 from larder.sources.keyed_store import KeyedStore
@@ -19,9 +20,6 @@ from larder.streaming.dedupe import first_arrivals
 from larder.streaming.job import StreamJob
 from larder.workspace import scratch_folder
 
-# An edit is late if it arrives more than this many hours after it was made.
-LATE_HOURS = 48
-
 
 class RunningAggregate(StreamJob):
     """A streaming aggregation. Each batch stores only the groups that it changed."""
@@ -66,7 +64,9 @@ class TopCalories(RunningAggregate):
 class BrandDailyCounts(RunningAggregate):
     """Edits, products and late edits per brand and day of editing. Late edits correct their day."""
 
-    columns = "brands string, day_start timestamp_ntz, n_edits bigint, n_products bigint, n_late bigint"
+    columns = (
+        "brands string, day_start timestamp_ntz, n_edits bigint, n_products bigint, n_late bigint"
+    )
     keys = ("brands", "day_start")
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
@@ -75,7 +75,6 @@ class BrandDailyCounts(RunningAggregate):
         So an edit becomes two sightings, of itself and of its product, and only the first
         sighting of either is counted.
         """
-        deadline = F.col("edited_at") + F.make_dt_interval(hours=F.lit(LATE_HOURS))
         of_edit = F.col("of_edit")
         sightings = (
             drop_missing(stream, ["brands"])
@@ -86,7 +85,7 @@ class BrandDailyCounts(RunningAggregate):
                 F.col("edited_at").cast("date").cast("timestamp_ntz").alias("day_start"),
                 F.when(of_edit, F.col("edit_id")).alias("edit_id"),
                 F.when(~of_edit, F.col("code")).alias("code"),
-                (of_edit & (F.col("received_at") > deadline)).alias("is_late"),
+                (of_edit & is_late()).alias("is_late"),
             )
         )
         return (

@@ -20,7 +20,8 @@ ODD_TEXTS = [
 ]
 CATEGORIES = [
     *("", " ", "!!!", "007", "7", "Unknown", "a=b/c%20", "__HIVE_DEFAULT_PARTITION__", "null"),
-    *("\xe9" * 150, "\u98df" * 120, "\u98df" * 99 + "\u54c1", "Spreads ", "spreads", "_hidden", None),
+    *("\xe9" * 150, "\u98df" * 120, "\u98df" * 99 + "\u54c1"),
+    *("Spreads ", "spreads", "_hidden", None),
 ]
 ODD_NUMBERS = [
     *(None, "", " ", "NaN", "Infinity", "-Infinity", "inf", "12,5", "3 g", "1d", "0x10", "1_0"),
@@ -37,7 +38,10 @@ ODD_JSON = [
     *('{"sodium":1} x', '{"sodium":"1.5","fat":2}', '{"sodium":1,"sodium":2}', '{"Sodium":1}'),
     *('{"sodium":1,"sodium":"x"}', '{"a":{"sodium":1},"fat":[1],"sugars":true}', '{"sodium":-1}'),
 ]
-ODD_CODES = [None, "", " ", "0", "000", " 0", "2", "00002", "002", "2 ", "abc", "1" * 24, "96385074"]
+ODD_CODES = [
+    *(None, "", " ", "0", "000", " 0"),
+    *("2", "00002", "002", "2 ", "abc", "1" * 24, "96385074"),
+]
 TAGS = ["a", "b", "c", "d", "e", "f", "g", "A", "", "not-in-tree"]
 
 

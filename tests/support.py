@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from larder.plans.products import clean_products
 from larder.schema import EDIT_SCHEMA, LINE_SCHEMA, PRODUCT_SCHEMA
 from larder.sources import folders
 from larder.sql_text import equivalent_sql
@@ -38,7 +39,8 @@ def frame(spark, name, records):
 
 def product(**cells):
     """A record that passes every filter, but for the given cells."""
-    return {"product_name": "Jam", "categories": "Spreads", "brands": "Acme", "states": "ok"} | cells
+    good = {"product_name": "Jam", "categories": "Spreads", "brands": "Acme", "states": "ok"}
+    return good | cells
 
 
 def dump_of(spark, records):
@@ -47,6 +49,12 @@ def dump_of(spark, records):
     return frame(spark, "product_dump", numbered)
 
 
+def products_of(spark, records):
+    """Cleaned products with the given cells, each under a name of its own unless it brings one."""
+    named = [product(product_name=str(n)) | cells for n, cells in enumerate(records)]
+    return clean_products(dump_of(spark, named))
+
+
 def edit(edit_id, code, day, *, received=None, is_delete=False, **cells):
     """An edit made on the given day of the feed, and by default received at once."""
     return ({} if is_delete else product(**cells)) | {
@@ -81,7 +89,8 @@ def tuples(rows, *columns):
 
 def values_of(spark, expression, cells):
     """What ``expression`` makes of each text cell, in the order given."""
-    rows = spark.createDataFrame(pa.table({"n": range(len(cells)), "cell": pa.array(cells, pa.string())}))
+    numbered = pa.table({"n": range(len(cells)), "cell": pa.array(cells, pa.string())})
+    rows = spark.createDataFrame(numbered)
     return [row[1] for row in rows.select("n", expression("cell")).orderBy("n").collect()]
 
 

@@ -5,7 +5,9 @@ from datetime import timedelta
 import pytest
 
 from larder.plans.changes.catalog import Catalog, update_catalog
-from larder.plans.changes.history import product_versions, undone_changes
+from larder.plans.changes.comparison import recipe_changes
+from larder.plans.changes.feed import report_deliveries
+from larder.plans.changes.history import product_versions, sizes_by_day, undone_changes
 from larder.plans.changes.refresh import FolderCatalog
 from larder.sources.category_folders import CategoryFolders
 from tests.support import (
@@ -142,3 +144,39 @@ def test_only_changes_that_the_next_one_takes_back_are_undone(spark, either_size
         ("1", day_1, day_15, "product_name,brands"),
         ("1", day_16, day_17, None),
     ]
+
+
+def test_category_sizes_follow_the_day_of_editing(spark, dump):
+    sizes = tuples(sizes_by_day(dump, feed(spark)))
+    assert [(name, (day - FEED_START.date()).days, *counts) for name, day, *counts in sizes] == [
+        ("Emptied", 0, 0, 1, 0),
+        ("Entered", 0, 1, 0, 1),
+        ("Entered", 30, 1, 0, 2),
+        ("Spreads", 1, 0, 1, 2),
+        ("Spreads", 5, 0, 1, 1),
+    ]
+
+
+def test_a_corrected_typo_is_not_a_new_recipe(spark):
+    sugars = {"less": ("30", "24"), "more": ("0", "0.5"), "typo": ("55", "5"), "same": ("9", "9")}
+    dump = [product(code=code, sugars_100g=before) for code, (before, _) in sugars.items()]
+    edits = [edit(1, code, 1, sugars_100g=after) for code, (_, after) in sugars.items()]
+    dump.append(product(code="reused", sugars_100g="50"))
+    edits.append(edit(2, "reused", 1, product_name="Tea", sugars_100g="10"))
+    changes = recipe_changes(dump_of(spark, dump), feed(spark, edits))
+    assert tuples(changes) == [("Spreads", "sugars", 4, 1, 1, 1, pytest.approx(-5.5 / 3))]
+
+
+def test_delivery_faults_are_counted_on_the_day_of_arrival(spark):
+    edits = [edit(1, "a", 10.5, received=10), edit(2, "a", 5, received=10.25)] * 2
+    edits += [edit(3, None, 10), edit(4, None, 8.25, received=10.25), edit(5, "a", 10.75)]
+    assert report_deliveries(feed(spark, edits)).first().asDict() == {
+        "day": FEED_START.date() + timedelta(days=10),
+        "n_edits": 5,
+        "n_repeats": 2,
+        "n_codeless": 2,
+        "n_early": 1,
+        "n_late": 1,
+        "n_overtaken": 1,
+        "max_days_behind": 5,
+    }

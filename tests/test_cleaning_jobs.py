@@ -93,7 +93,11 @@ def test_a_large_store_is_not_written_by_one_task(spark, dump, tmp_path, as_if_l
 def test_the_store_takes_the_columns_there_are(dump, tmp_path):
     narrow = dump.select("row_id", "fat_100g", "categories", "code", "product_name")
     stored = clean_and_store(narrow, str(tmp_path)).rows
-    assert stored.dtypes == [("product_name", "string"), ("categories", "string"), ("fat_100g", "double")]
+    assert stored.dtypes == [
+        ("product_name", "string"),
+        ("categories", "string"),
+        ("fat_100g", "double"),
+    ]
 
 
 def test_normalized_nutrients(dump, tmp_path):
@@ -147,7 +151,8 @@ def test_raw_copies(dump, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [clean_and_export, clean_and_store, normalize_nutrients, store_in_folders, remove_outliers]
+    "job",
+    [clean_and_export, clean_and_store, normalize_nutrients, store_in_folders, remove_outliers],
 )
 def test_jobs_name_the_columns_they_miss(dump, tmp_path, job):
     with pytest.raises(ValueError, match="product_name, categories"):

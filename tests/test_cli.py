@@ -33,6 +33,13 @@ def test_clean_a_file_then_analyse_the_store(run, tmp_path):
     assert "550.0" in shown and "Late copy" not in shown
 
 
+def test_import_a_file_then_query_it(run, tmp_path):
+    (tmp_path / "dump.tsv").write_text(DUMP)
+    report = run("import-dump", tmp_path / "dump.tsv", tmp_path / "tables", "--show", 0)
+    assert "states" in json.loads(report)["absent_columns"]
+    assert "550.0" in run("query", "calorie_ranking", tmp_path / "tables")
+
+
 def test_a_query_is_written_whole(spark, run, awkward_dir, tmp_path):
     run("query", "column_profile", awkward_dir, "--output", tmp_path, "--show", 1)
     assert spark.read.parquet(str(tmp_path)).count() == 16
@@ -45,6 +52,7 @@ def test_a_query_is_written_whole(spark, run, awkward_dir, tmp_path):
         ("write-history", ["product_dump", "product_edits"], "version_no"),
         ("quarantine-ragged", ["dump_files", "dump_lines"], "reason"),
         ("stream-top-calories", ["product_edits"], "calories"),
+        ("stream-suspect-edits", ["product_dump", "product_edits"], "nutrient"),
         ("stream-lines", ["dump_files", "dump_lines"], "n_loaded"),
     ],
 )

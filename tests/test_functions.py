@@ -9,11 +9,12 @@ from itertools import pairwise, product
 
 import pytest
 
-from larder.functions.barcodes import barcode_status
+from larder.functions.amounts import upper_limit_grams, written_grams
+from larder.functions.barcodes import barcode_status, standard_barcode
 from larder.functions.cells import to_integer, to_number, to_time, to_year
 from larder.functions.curves import hilbert_key
-from larder.functions.json_text import json_numbers, row_json
-from larder.functions.nutrition import to_grade
+from larder.functions.json_text import row_json
+from larder.functions.nutrition import grade_of_score, to_grade
 from larder.functions.text import (
     WHITE_SPACE,
     column_name,
@@ -25,7 +26,7 @@ from larder.functions.text import (
     is_filled,
     is_unlike,
 )
-from larder.operators.columns import normalize_names
+from larder.operators.columns import normalize_names, with_json_numbers
 from tests.support import values_of
 
 
@@ -33,9 +34,16 @@ def check(spark, expression, cases):
     assert dict(zip(cases, values_of(spark, expression, list(cases)))) == cases
 
 
+def check_json(spark, column, cases):
+    texts = spark.createDataFrame([(text,) for text in cases], "text string")
+    unpacked = with_json_numbers(texts, "text", ["n", "m"], is_object="is_object")
+    assert dict(unpacked.select("text", column).collect()) == cases
+
+
 def test_numbers(spark):
     numbers = {"1": 1.0, " -2.5 ": -2.5, "+.5": 0.5, "5.": 5.0, "1e-05": 1e-05, "1e-999": 0.0}
-    others = [None, "", ".", "1e", "NaN", "Infinity", "1e999", "9" * 400, "12,5", "1d", "\t1", "1\n"]
+    others = [None, "", ".", "1e", "NaN", "Infinity", "1e999", "9" * 400]
+    others += ["12,5", "1d", "\t1", "1\n", "1.2.3"]
     check(spark, to_number, numbers | dict.fromkeys(others))
 
 
@@ -85,8 +93,8 @@ def test_folder_safe(spark):
 
 
 def test_folding(spark):
-    cases = {"  CAFE\u0301\t\xa0au\r\nlait ": "caf\xe9 au lait", "\u212b": "\xe5", "\xa0": "", None: None}
-    check(spark, folded, cases)
+    cases = {"  CAFE\u0301\t\xa0au\r\nlait ": "caf\xe9 au lait", "\u212b": "\xe5", "\xa0": ""}
+    check(spark, folded, cases | {None: None})
 
 
 def test_white_space_is_what_unicode_calls_so():
@@ -116,6 +124,26 @@ def test_grades(spark):
     check(spark, to_grade, {"a": "a", "E": "e"} | dict.fromkeys([None, "", "f", "a ", "ab"]))
 
 
+def test_scores_on_both_sides_of_each_grade_limit(spark):
+    scores = ["-15", "-1", "0", "2", "3", "10", "11", "18", "19", "?"]
+    cases = dict(zip(scores, [*"aabbccdde", None]))
+    check(spark, lambda cell: grade_of_score(to_integer(cell)), cases)
+
+
+def test_amounts_in_loose_notation(spark):
+    amounts = {"12,5": 12.5, "0,125": 0.125, " 3 g ": 3.0, "450MG": 0.45, "\t1.5g": 1.5}
+    others = [None, "", "g", "1,000", "1.2.3", "3 kg", "-3 g", "<0.5", "3 g fat"]
+    check(spark, written_grams, amounts | dict.fromkeys(others))
+    check(spark, upper_limit_grams, {"<0.5": 0.5, " < 10 mg": 0.01, "0.5": None, "<": None})
+
+
+def test_only_valid_barcodes_get_standard_leading_zeros(spark):
+    padded = dict.fromkeys(["036000291452", "0036000291452", "00036000291452"], "0036000291452")
+    padded |= {"0000096385074": "96385074"}
+    unchanged = [None, "", "2", "00002", "000000000000", "036000291453", "14006381333938"]
+    check(spark, standard_barcode, padded | {code: code for code in unchanged})
+
+
 def test_barcode_status(spark):
     cases = {
         None: "missing",
@@ -136,13 +164,14 @@ def test_barcode_status(spark):
 def test_only_strict_json_objects_parse(spark):
     valid = ["{}", ' {"a" : 1}\n', '{"n":{"a":1,"a":2}}', '{"x":[{"y":null}],"n":"\\u00e9"}']
     invalid = [
-        *(None, "", " ", "null", "17", "[1]", '[{"n":1}]', '{"n":1', "{'n':1}", "{n:1}", '{"n":01}'),
+        *(None, "", " ", "null", "17", "[1]", '[{"n":1}]', '{"n":1', "{'n':1}", "{n:1}"),
+        *('{"n":01}', '{"n":1},{"end":true}]', '{"n":1},{}]'),
         *('{"n":NaN}', '{"n":1,}', '{"x":"\t"}', '{"x":"\\q"}', '{"n":1} x', '{"n":1}]', "{},{}"),
         *('{"n":1}{"n":2}', '{"n":tru}', '{"n":[1,}', '{"n":1 "m":2}', '{"n":"\\q"}', '{"n":1.}'),
         *('{"n":"\t"}', '{"n":{"a"}}', '{"n":[1,,2]}', '{"n":+1}', '{"n":-}', '{"n":{"a":1,}}'),
     ]
     cases = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
-    check(spark, lambda cell: json_numbers(cell, ["n"]).isNotNull(), cases)
+    check_json(spark, "is_object", cases)
 
 
 def test_json_numbers(spark):
@@ -159,7 +188,7 @@ def test_json_numbers(spark):
     others += ['{"N":1}', '{"x":{"n":1}}', '{"n":1e999}', '{"n":"\\u0031"}', '{"n":" 1"}']
     others += ['{"n":1,"n":{"a":1,"a":2}}', '{"n":"+1"}', '{"n":".5"}', '{"n":"-1"}']
     cases |= dict.fromkeys(others)
-    check(spark, lambda cell: json_numbers(cell, ["n", "m"])[0], cases)
+    check_json(spark, "n", cases)
 
 
 def test_row_json_escapes_only_what_it_must(spark):

@@ -1,7 +1,9 @@
 import pytest
 
-from larder.plans.intake.lines import clean_files, load_files, quarantine_ragged
-from tests.support import frame, tuples
+from larder.plans.intake.imports import import_files
+from larder.plans.intake.lines import clean_files, load_files, quarantine_ragged, read_tab_files
+from larder.plans.intake.overlap import compare_with_catalog
+from tests.support import dump_of, frame, product, tuples
 
 HEADERS = {1: "categories\t product name \tfat.100g", 2: "a b\ta.b", 3: None}
 LINES = [(1, "Spreads\tJam\t2"), (1, "Spreads\tJam"), (1, ""), (2, "x\ty"), (3, "x"), (9, "x")]
@@ -16,7 +18,8 @@ def raw(spark):
 
 def test_skipped_files_are_reported_with_the_reason(raw, tmp_path):
     result = load_files(*raw, str(tmp_path))
-    assert tuples(result.rows, "line_id", "product_name", "fat_100g") == [(0, "Jam", "2"), (1, "Jam", None)]
+    loaded = tuples(result.rows, "line_id", "product_name", "fat_100g")
+    assert loaded == [(0, "Jam", "2"), (1, "Jam", None)]
     assert [(file["file_name"], file["problem"]) for file in result.report["skipped_files"]] == [
         ("2.tsv", "clashing_names"),
         ("3.tsv", "no_header"),
@@ -32,9 +35,8 @@ def test_wanted_columns_that_a_file_lacks_are_reported(raw, tmp_path):
 
 def test_every_line_lands_in_exactly_one_folder(spark, raw, tmp_path):
     quarantine_ragged(*raw, str(tmp_path))
-    accepted, quarantined = (
-        spark.read.parquet(str(tmp_path / f"outcome={name}")) for name in ("accepted", "quarantined")
-    )
+    accepted = spark.read.parquet(str(tmp_path / "outcome=accepted"))
+    quarantined = spark.read.parquet(str(tmp_path / "outcome=quarantined"))
     assert tuples(accepted, "line_id") == [(0,), (3,)]
     assert tuples(quarantined, "line_id", "reason") == [
         (1, "too_few"),
@@ -42,3 +44,33 @@ def test_every_line_lands_in_exactly_one_folder(spark, raw, tmp_path):
         (4, "no_header"),
         (5, "no_header"),
     ]
+
+
+def test_imported_files_are_read_each_by_its_own_header(spark, tmp_path):
+    inbox, data_dir = tmp_path / "inbox", str(tmp_path / "tables")
+    inbox.mkdir()
+    (inbox / "b.tsv").write_bytes(b"product name\tcode\r\nTea\t2\r\n")
+    (inbox / "a.tsv").write_bytes(b'code\tproduct_name\n007\t"Jam\n\n1\n')
+    files = import_files(spark, str(inbox), data_dir).rows
+    assert tuples(files, "file_id", "header_line") == [
+        (1, "code\tproduct_name"),
+        (5, "product name\tcode"),
+    ]
+    loaded = tuples(read_tab_files(spark, data_dir), "line_id", "code", "product_name")
+    assert loaded == [(2, "007", '"Jam'), (4, "1", None), (6, "2", "Tea")]
+
+
+def test_a_line_conflicts_with_the_catalog_only_where_both_say_something(spark):
+    files = frame(spark, "dump_files", [{"file_id": 1, "header_line": "code\tbrands"}])
+    texts = ["1\tAcme", "1", "1\tLater", "2\tAcme", "000\tAcme", "\tAcme", ""]
+    lines = [{"line_id": n, "file_id": 1, "line_text": text} for n, text in enumerate(texts)]
+    dump = dump_of(spark, [product(code="1"), product(code="1", brands="Later")])
+    overlap = compare_with_catalog(files, frame(spark, "dump_lines", lines), dump)
+    assert overlap.first().asDict() == {
+        "file_id": 1,
+        "n_lines": 6,
+        "n_uncoded": 2,
+        "n_new": 1,
+        "n_agreeing": 2,
+        "n_conflicting": 1,
+    }

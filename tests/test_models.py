@@ -11,11 +11,11 @@ from larder.plans.models.category import propose_categories
 from larder.plans.models.grade import propose_grades
 from larder.plans.models.profiles import cluster_by_nutrients, nutrient_clusters
 from larder.plans.models.score import fit_score, fit_score_model
-from larder.plans.products import clean_products, cleaned_products
+from larder.plans.products import cleaned_products
 from larder.schema import ENERGY_COLUMNS, GRADES, NUTRIENT_COLUMNS
 from larder.sources import tables
 from larder.sql_text import equivalent_sql
-from tests.support import dump_of, product, run_sql, tuples
+from tests.support import dump_of, product, products_of, run_sql, tuples
 
 
 def cleaned(data_dir):
@@ -26,11 +26,10 @@ def possible(record, columns):
     return all(record[name] is not None and 0 <= record[name] <= 100 for name in columns)
 
 
-def products_of(spark, rows, *others):
+def with_nutrients(spark, rows, *others):
     """Cleaned products from tuples of the four nutrients and the ``others``."""
     columns = [*NUTRIENT_COLUMNS, *others]
-    cells = [dict(zip(columns, map(str, row)), product_name=str(n)) for n, row in enumerate(rows)]
-    return clean_products(dump_of(spark, [product(**one) for one in cells]))
+    return products_of(spark, [dict(zip(columns, map(str, row))) for row in rows])
 
 
 def lift_over_commonest(result):
@@ -55,7 +54,7 @@ class TestGrades:
     @pytest.mark.parametrize("learned, expected", [("A", "a"), ("?", "c")])
     def test_held_out_grades_are_not_learned(self, spark, learned, expected):
         rows = [(1, 1, 1, 1, learned)] * 4 + [(9, 90, 9, 0, "e")]
-        result = propose_grades(products_of(spark, rows, "nutriscore_grade"))
+        result = propose_grades(with_nutrients(spark, rows, "nutriscore_grade"))
         assert tuples(result.rows, "predicted_grade") == [(expected,)] * 5
 
 
@@ -110,7 +109,7 @@ class TestScore:
     @pytest.mark.parametrize("n_rows", [1, 2, 40])
     def test_constant_and_collinear_nutrients(self, spark, either_size, n_rows):
         rows = [(0.1, n, 2 * n, n % 3, n * n % 7) for n in range(n_rows)]
-        self.check(fit_score(products_of(spark, rows, "nutriscore_score")), rows)
+        self.check(fit_score(with_nutrients(spark, rows, "nutriscore_score")), rows)
 
 
 class TestProfiles:
@@ -131,7 +130,7 @@ class TestProfiles:
     @pytest.mark.parametrize("n_points", [1, 3, 8, 11])
     def test_points_closer_than_a_gram_still_fill_the_clusters(self, spark, n_points):
         rows = [(0, n / 100, 1, 1) for n in range(n_points)] * 2
-        clusters = cluster_by_nutrients(products_of(spark, rows))
+        clusters = cluster_by_nutrients(with_nutrients(spark, rows))
         assert {row.cluster_no for row in clusters.collect()} == set(range(min(n_points, 8)))
 
 
@@ -142,9 +141,9 @@ def test_alternatives_are_better_and_near(spark, any_dir):
         if None not in point:
             categories[one["categories"]][one["row_id"]] = point
     candidates = {
-        row_id: {other: math.dist(point[1:], q[1:]) for other, q in peers.items() if q[0] < point[0]}
+        row_id: {other: math.dist(p[1:], q[1:]) for other, q in peers.items() if q[0] < p[0]}
         for peers in categories.values()
-        for row_id, point in peers.items()
+        for row_id, p in peers.items()
     }
     rows = tuples(better_scored_alternative(spark, any_dir))
     assert [row[0] for row in rows] == sorted(one for one, better in candidates.items() if better)

@@ -1,16 +1,20 @@
-"""Brand and unit repairs, on misspellings and slips that are made up for the tests."""
+"""Repairs, on misspellings and slips that are made up for the tests."""
 
 from pyspark.sql import functions as F
 
-from larder.plans.products import clean_products, cleaned_products
-from larder.plans.quality.brands import (
+from larder.plans.products import cleaned_products
+from larder.plans.repair.amounts import recover_cells
+from larder.plans.repair.brands import (
     brand_spellings,
     canonical_brands,
     count_by_real_brand,
     resolve_spellings,
 )
-from larder.plans.quality.sodium import repair_sodium, repair_sodium_units
-from tests.support import dump_of, product, tuples
+from larder.plans.repair.categories import resolve_categories
+from larder.plans.repair.combined import repair_catalog, repaired_catalog
+from larder.plans.repair.sodium import repair_sodium, repair_sodium_units
+from larder.schema import NUTRIENT_COLUMNS
+from tests.support import dump_of, product, products_of, run_sql, tuples
 
 BRAND_CELLS = {
     "Marlow & Co": 100,
@@ -30,11 +34,6 @@ BRAND_CELLS = {
 }
 
 
-def products_of(spark, records):
-    named = [product(product_name=str(n), **cells) for n, cells in enumerate(records)]
-    return clean_products(dump_of(spark, named))
-
-
 def test_spellings_and_typos_merge_but_similar_real_brands_do_not(spark, either_size):
     cells = [{"brands": cell} for cell, n in BRAND_CELLS.items() for _ in range(n)]
     products = products_of(spark, cells)
@@ -93,3 +92,88 @@ def test_planted_unit_slips_are_found_without_harming_the_rest(spark, sample_dir
 def test_no_product_is_lost_in_repair(spark, any_dir):
     repaired = repair_sodium_units(spark, any_dir)
     assert tuples(repaired, "row_id") == tuples(cleaned_products(spark, any_dir), "row_id")
+
+
+def test_amounts_are_recovered_from_the_surest_source(spark):
+    cases = [
+        ("12,5", '{"fat":9}', ("notation", 12.5)),
+        ("<0.5", '{"fat":0.4}', ("json", 0.4)),
+        (None, '{"fat":2}', ("json", 2.0)),
+        ("<0.5", '{"fat":"0.4"}', ("limit", 0.25)),
+        ("Traces", None, ("traces", 0.0)),
+        ("NaN", "{bad", ("unreadable", None)),
+    ]
+    records = [product(fat_100g=cell, nutriments=json) for cell, json, _ in cases]
+    records += [product(fat_100g="1", nutriments='{"fat":2}'), product(fat_100g=" ")]
+    found = tuples(recover_cells(dump_of(spark, records)), "row_id", "method", "amount")
+    assert [row[1:] for row in found] == [expected for _, _, expected in cases]
+
+
+def test_a_bare_category_is_completed_only_if_its_path_is_clear(spark, either_size):
+    texts = ["Sweet, Jam"] * 2 + ["sweet,JAM.", "Jam", "Sweet, Other", "Dairy, Other", "Other", " "]
+    resolved = resolve_categories(dump_of(spark, [product(categories=text) for text in texts]))
+    assert tuples(resolved) == [
+        ("Dairy, Other", "Dairy, Other", "canonical", 1),
+        ("Jam", "Sweet, Jam", "completed", 1),
+        ("Other", "Other", "canonical", 1),
+        ("Sweet, Jam", "Sweet, Jam", "canonical", 2),
+        ("Sweet, Other", "Sweet, Other", "canonical", 1),
+        ("sweet,JAM.", "Sweet, Jam", "respelled", 1),
+    ]
+
+
+def test_each_repair_is_made_and_named(spark, tmp_path):
+    sound = {"sodium_100g": "0.02", "nutriscore_score": "12", "nutriscore_grade": "D"}
+    faults = {
+        "036000291452": {"brands": None},
+        "0036000291452": {"countries": "Here, HERE,There"},
+        "category": {"categories": "spreads."},
+        "brand": {"brands": "Bolt, ACME Ltd."},
+        "recovered": {"fat_100g": "1,5", "nutriments": '{"sugars":40,"sodium":9}'},
+        "dropped": {"sugars_100g": "250"},
+        "unit": {"sodium_100g": "20"},
+        "grade": {"nutriscore_grade": "a"},
+        "sound": {},
+        "gone": {"states": "en:discontinued"},
+        "000": {},
+    }
+    records = [product(code=code, **sound | fault) for code, fault in faults.items()]
+    result = repair_catalog(dump_of(spark, records), str(tmp_path))
+    rows = {row.code: row for row in result.rows.collect()}
+    assert {code: row.repairs for code, row in rows.items()} == {
+        "0036000291452": ["merged"],
+        "category": ["category"],
+        "brand": ["brand"],
+        "recovered": ["amount_recovered"],
+        "dropped": ["amount_dropped"],
+        "unit": ["sodium_unit"],
+        "grade": ["grade"],
+        "sound": [],
+    }
+    assert result.report.pop("n_products") == 8 and set(result.report.values()) == {1}
+    common = {(row.categories, row.nutriscore_grade, row.sodium_100g) for row in rows.values()}
+    assert common == {("Spreads", "d", 0.02)}
+    merged = rows["0036000291452"]
+    assert (merged.brands, merged.countries) == (["Acme"], ["here", "there"])
+    assert rows["brand"].brands == ["Acme", "Bolt"]
+    assert (rows["recovered"].fat_100g, rows["recovered"].sugars_100g) == (1.5, 40.0)
+    assert rows["dropped"].sugars_100g is None
+
+
+def test_the_repaired_catalog_keeps_every_sound_barcode_once(spark, any_dir):
+    catalog = repaired_catalog(spark, any_dir).toArrow().to_pydict()
+    codes = catalog["code"]
+    assert len(set(codes)) == len(codes)
+    sound = run_sql(
+        any_dir,
+        """
+        SELECT ltrim(code, '0') AS bare FROM product_dump
+        WHERE trim(code, ' 0') <> ''
+        GROUP BY bare
+        HAVING bool_or(trim(product_name, ' ') <> '') AND bool_or(trim(states, ' ') <> '')
+            AND NOT bool_or(contains(states, 'discontinued'))
+        """,
+    )
+    assert {code.lstrip("0") for code in codes} >= set(sound["bare"].to_pylist())
+    amounts = [amount for name in NUTRIENT_COLUMNS for amount in catalog[name]]
+    assert all(amount is None or 0 <= amount <= 100 for amount in amounts)

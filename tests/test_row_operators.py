@@ -63,7 +63,7 @@ def test_lowest_ids_with_gaps_and_negatives(spark, n):
 
 
 def test_a_group_of_exactly_the_minimum_size_is_profiled(spark):
-    rows = spark.range(99).select((F.col("id") < 50).alias("big"), F.nullif("id", F.lit(0)).alias("x"))
+    rows = spark.range(99).select(F.col("id") < 50, F.nullif("id", F.lit(0))).toDF("big", "x")
     assert tuples(group_profile(rows, ["big"], {"mean": "x"}, "n", 50)) == [(True, 25.0, 50)]
 
 

@@ -72,7 +72,9 @@ def test_one_edit_pairs_are_all_found_and_nothing_else(spark, either_size):
             texts |= {base[:at] + new + base[at + 1 :] for new in ("", "x", base[at] + "y")}
     rows = [(n, rng.choice(["g", "g", "g", None]), text) for n, text in enumerate(sorted(texts))]
     expected = [
-        (a[0], b[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and is_one_edit_apart(a[2], b[2])
+        (a[0], b[0])
+        for a, b in combinations(rows, 2)
+        if a[1] == b[1] and is_one_edit_apart(a[2], b[2])
     ]
     frame = spark.createDataFrame(rows, "n long, block string, text string")
     assert tuples(one_edit_pairs(frame, "n", "text", within=["block"])) == expected

@@ -14,6 +14,7 @@ from larder.operators.slices import (
     SLICE,
     SlicedWindow,
     following,
+    greatest_before,
     group_total,
     previous,
     total_before,
@@ -75,11 +76,18 @@ def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(spark, skewed, capsys):
         assert "Broadcast" not in plan(2000)
 
 
+def test_narrowing_drops_rows_only_if_that_takes_no_shuffle(spark, skewed):
+    keys = spark.createDataFrame([(None,)], "key string")
+    assert tuples(Lookup(keys, ["key"]).narrow(skewed)) == tuples(skewed.filter("key IS NULL"))
+    with session_settings(spark, {BROADCAST_BYTES.key: -1}):
+        assert Lookup(keys, ["key"]).narrow(skewed) is skewed
+
+
 @pytest.mark.parametrize("only", [None, "key IS NULL", "false"])
 def test_sliced_windows_equal_plain_ones(skewed, as_if_large, only):
     window = SlicedWindow(["key"], ["id"])
     rows = window.cut(skewed, only and F.expr(only)).filter(~F.col("id").between(200, 700))
-    rows = window.with_columns(rows, previous=previous("x"))
+    rows = window.with_columns(rows, previous=previous("x"), greatest=greatest_before("x"))
     rows = window.with_columns(
         rows, following=following("x"), before=total_before("x"), total=group_total("x")
     )
@@ -88,6 +96,7 @@ def test_sliced_windows_equal_plain_ones(skewed, as_if_large, only):
     expected = skewed.filter(~F.col("id").between(200, 700)).select(
         "*",
         F.lag("x").over(plain),
+        F.max("x").over(plain.rowsBetween(Window.unboundedPreceding, -1)),
         F.lead("x").over(plain),
         F.zeroifnull(F.sum("x").over(plain.rowsBetween(Window.unboundedPreceding, -1))),
         F.sum("x").over(Window.partitionBy("key")),
@@ -100,6 +109,12 @@ def test_slices_split_the_hot_group(skewed, as_if_large):
     assert sizes.agg(F.max("count")).first()[0] < N_ROWS / 4
 
 
+def test_only_hot_groups_need_to_be_cut(skewed, as_if_large):
+    rows = SlicedWindow(["key"], ["id"]).cut_hot(skewed, counted_in=skewed)
+    pieces = rows.groupBy("key", SLICE).count()
+    assert pieces.agg(F.max("count")).first()[0] < N_ROWS / 8
+
+
 def test_medians_are_exact(skewed, either_size):
     expected = [(key, len(xs), statistics.median(xs)) for key, xs in groups_of(skewed).items()]
     assert_same_rows(tuples(medians(skewed, ["key"], "x")), expected)
@@ -126,7 +141,7 @@ def clip_by_hand(values):
 def test_sigma_clipping_equals_clipping_by_hand(spark, either_size):
     rng = random.Random(2)
     groups = {
-        "many passes": [rng.gauss(0, 1) for _ in range(80)] + [10.0**power for power in range(1, 7)],
+        "many passes": [rng.gauss(0, 1) for _ in range(80)] + [10.0**n for n in range(1, 7)],
         "ends all equal": [0.1] * 60 + [5.0, 900.0],
         "exactly three deviations": [0.0] * 49 + [-1.0, 1.0] * 3,
         None: [rng.random() for _ in range(20)],

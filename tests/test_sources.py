@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.settings import session_settings
+from larder.settings import WHOLE_FILE_BYTES, session_settings
 from larder.sources.category_folders import CategoryFolders
 from larder.sources.delimited import Quoting, read_delimited, store_delimited, write_delimited
 from larder.sources.dump import read_dump
 from larder.sources.json_lines import store_json_lines
 from larder.sources.keyed_store import KeyedStore
+from larder.sources.tables import store_table
 from larder.workspace import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import tuples
@@ -91,6 +92,65 @@ def test_one_file_with_quotes_within_lines_is_shared_by_many_tasks(spark, tmp_pa
         assert dump.select(F.spark_partition_id()).distinct().count() > 4
 
 
+class TestLargeFiles:
+    @pytest.fixture(autouse=True)
+    def small_blocks(self, spark):
+        settings = {WHOLE_FILE_BYTES.key: 10, "spark.sql.files.maxPartitionBytes": 20_000}
+        with session_settings(spark, settings):
+            yield
+
+    def test_cells_that_span_lines_come_back_from_many_tasks(
+        self, spark, odd_rows, tmp_path, either_size
+    ):
+        rows = odd_rows.replace("x" * 2_000_000, "over several blocks\n" * 2000)
+        write_delimited(rows, str(tmp_path), sep="\t", single_file=True)
+        in_blocks = read_dump(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+        found = sorted(in_blocks.collect())
+        as_a_whole = read_delimited(spark, str(tmp_path), sep="\t").collect()
+        assert [row[1:-1] for row in found] == [tuple(row) for row in as_a_whole]
+        assert len(found) == rows.count() and len({row.task for row in found}) > 4
+
+    @pytest.mark.parametrize("name", ["one line", "two\nlines"])
+    def test_several_files_from_another_system(self, spark, tmp_path, name):
+        for n in (1, 2):
+            text = f'\ufeffrow_id\t product name \r\n{n}\t"{name}"\r\n\r\n{n}0\t\r\n'
+            (tmp_path / f"{n}.tsv").write_bytes(text.encode())
+        dump = read_dump(spark, str(tmp_path))
+        assert dump.dtypes == [("row_id", "bigint"), ("product_name", "string")]
+        assert tuples(dump) == [(1, name), (2, name), (10, None), (20, None)]
+
+    def test_a_quote_in_a_bare_cell_is_data_while_no_cell_spans_lines(self, spark, tmp_path):
+        (tmp_path / "dump.tsv").write_text('row_id\tname\n1\t9" pie\n2\t12" pie\n')
+        assert tuples(read_dump(spark, str(tmp_path))) == [(1, '9" pie'), (2, '12" pie')]
+
+    @pytest.mark.parametrize(
+        "text, complaint",
+        [
+            ('code\tname\n2\t9" pie\n3\t12" pie\n', "bare cell"),
+            ('code\tname\n2\t"open\n3\tJam\n', "never closed"),
+            ("name\tcode\n", "header does not conform"),
+        ],
+    )
+    def test_unclear_files_are_named(self, spark, tmp_path, text, complaint):
+        (tmp_path / "good.tsv").write_text('code\tname\n1\t"two\nlines"\n')
+        (tmp_path / "bad.tsv").write_text(text)
+        with pytest.raises(ValueError, match=f"{complaint}.*bad.tsv"):
+            read_dump(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("store", [store_delimited, store_json_lines, store_table])
+def test_only_job_output_is_replaced(spark, tmp_path, store):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for taken in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match=taken.name):
+            store(spark.range(3), str(taken))
+    assert notes.read_text() == "keep me"
+
+    store(spark.range(3), str(tmp_path / "output"))
+    assert tuples(store(spark.range(1), str(tmp_path / "output"))) == [(0,)]
+
+
 def test_any_safe_category_survives_as_a_folder_and_old_folders_go(spark, tmp_path):
     names = ["", " ", "a ", "007", "7", "null", "__HIVE_DEFAULT_PARTITION__", "\u98df" * 100]
     rows = spark.createDataFrame(

@@ -16,6 +16,7 @@ from larder.streaming.cleaning import (
     stream_dedupe_products,
 )
 from larder.streaming.ingest import LineIngest, stream_ingest_lines
+from larder.streaming.screening import SuspectEdits, stream_suspect_edits
 from larder.streaming.statistics import (
     BrandDailyCounts,
     CategoryStats,
@@ -89,6 +90,16 @@ def test_line_stream_resumes(spark, awkward_dir, tmp_path):
     assert_same_rows(final, zip(*expected.to_pydict().values()))
 
 
+def test_screening_resumes(spark, awkward_dir, tmp_path):
+    def job(spark, folder):
+        return SuspectEdits(spark, folder, tables.product_dump(spark, awkward_dir))
+
+    midway, final = run_with_a_stop(spark, awkward_dir, "product_edits", tmp_path, job)
+    expected = run_sql(awkward_dir, equivalent_sql(stream_suspect_edits))
+    assert_same_rows(final, zip(*expected.to_pydict().values()))
+    assert set() < set(midway) < set(final)
+
+
 def assert_one_edit_per_product(rows, data_dir):
     edits = set(zip(*run_sql(data_dir, NAMED_EDITS).to_pydict().values()))
     assert set(rows) <= edits
@@ -108,7 +119,9 @@ def test_new_products_of_a_whole_table(spark, any_dir):
 def test_replaced_amounts_and_emptied_categories_leave_no_trace(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "product_edits")
     inbox.deliver([edit(1, "a", 1, fat_100g="1e30"), edit(2, "b", 1, fat_100g="0.25")])
-    inbox.deliver([edit(3, "c", 1, categories="Gone", sodium_100g="1"), edit(4, "a", 3, fat_100g="1")])
+    inbox.deliver(
+        [edit(3, "c", 1, categories="Gone", sodium_100g="1"), edit(4, "a", 3, fat_100g="1")]
+    )
     inbox.deliver([edit(5, "c", 5, is_delete=True), edit(6, "a", 2, fat_100g="7")])
     inbox.deliver([edit(7, "c", 4, categories="Gone")])
     stats = CategoryStats(spark, str(tmp_path / "job")).catch_up(inbox.stream())
