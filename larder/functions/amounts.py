@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larder.functions import ColumnOrName, as_column
-from larder.functions.nutrition import milligrams_to_grams
+from larder.functions.nutrition import MILLIGRAMS_PER_GRAM
 
 # Each unit of a pack size, in grams or in millilitres.
 PACK_UNITS = {"g": 1, "kg": 1000, "ml": 1, "cl": 10, "dl": 100, "l": 1000}
@@ -51,9 +51,9 @@ def pack_size_parts(text: ColumnOrName) -> dict[str, Column]:
 
 
 def _grams(cell: ColumnOrName, pattern: str) -> Column:
-    number = _to_double(F.regexp_extract(cell, pattern, 1))
-    return F.when(as_column(cell).rlike("(?i)mg"), milligrams_to_grams(number)).otherwise(number)
+    per_gram = F.when(as_column(cell).rlike("(?i)mg"), MILLIGRAMS_PER_GRAM).otherwise(1)
+    return _to_double(F.regexp_extract(cell, pattern, 1)) / per_gram
 
 
 def _to_double(number: Column) -> Column:
-    return F.nullif(F.translate(number, ",", "."), F.lit("")).cast("double")
+    return F.replace(number, F.lit(","), F.lit(".")).try_cast("double")

@@ -41,10 +41,11 @@ def barcode_status(code: ColumnOrName) -> Column:
 
 def standard_barcode(code: ColumnOrName) -> Column:
     """A valid barcode with the leading zeros of its 8- or 13-digit form; other codes unchanged."""
-    bare = without_leading_zeros(code)
+    code = as_column(code)
+    bare = F.ltrim(code, F.lit("0"))
     n_digits = F.when(F.length(bare) <= 8, 8).otherwise(F.greatest(F.length(bare), F.lit(13)))
-    is_valid = barcode_status(code) == "valid"
-    return F.when(is_valid, F.lpad(bare, n_digits, "0")).otherwise(as_column(code))
+    needs_padding = (F.length(code) != n_digits) & (barcode_status(code) == "valid")
+    return F.when(needs_padding, F.lpad(bare, n_digits, "0")).otherwise(code)
 
 
 def _weighted_digit_sum(code: Column) -> Column:

@@ -68,6 +68,15 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     return rows.select("*", F.inline(F.array(values)))
 
 
+def one_row_each(label: str, cases: Mapping[str, Mapping[str, Column]]) -> Column:
+    """A generator with one row per case: its name under ``label``, and its named values."""
+    rows = [
+        F.struct(F.lit(case).alias(label), *(value.alias(name) for name, value in values.items()))
+        for case, values in cases.items()
+    ]
+    return F.inline(F.array(*rows))
+
+
 def with_json_numbers(
     rows: DataFrame, source: str, fields: Sequence[str], *, is_object: str | None = None
 ) -> DataFrame:

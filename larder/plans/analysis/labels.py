@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.amounts import pack_size_parts, pack_size_text
 from larder.functions.nutrition import SALT_PER_SODIUM, calories, fits_in_100g
-from larder.operators.columns import with_costly_columns
+from larder.operators.columns import one_row_each, with_costly_columns
 from larder.operators.rows import all_of, drop_missing
 from larder.plans.products import MIN_CATEGORY_SIZE, cleaned_products
 from larder.schema import ENERGY_COLUMNS, NAME_KEY, ROW_ID
@@ -30,18 +30,14 @@ def measure_packs(products: DataFrame) -> DataFrame:
 
 def count_traffic_lights(products: DataFrame, min_products: int = MIN_CATEGORY_SIZE) -> DataFrame:
     """Per category, how many products are low, medium and high in sugars, fat and salt."""
-    in_grams = [
-        F.col("sugars_100g").alias("sugars"),
-        F.col("fat_100g").alias("fat"),
-        (F.col("sodium_100g") * SALT_PER_SODIUM).alias("salt"),
-    ]
-    amount, nutrient = F.col("amount"), F.col("nutrient")
-    low, high = (
-        F.coalesce(*(F.when(nutrient == name, ends[end]) for name, ends in TRAFFIC_LIGHTS.items()))
-        for end in (0, 1)
-    )
+    lights = {
+        name: {"amount": F.col(f"{name}_100g"), "low": F.lit(low), "high": F.lit(high)}
+        for name, (low, high) in TRAFFIC_LIGHTS.items()
+    }
+    amount, low, high = F.col("amount"), F.col("low"), F.col("high")
     return (
-        products.unpivot("categories", in_grams, "nutrient", "amount")
+        products.withColumn("salt_100g", F.col("sodium_100g") * SALT_PER_SODIUM)
+        .select("categories", one_row_each("nutrient", lights))
         .filter(fits_in_100g(amount))
         .groupBy("categories", "nutrient")
         .agg(

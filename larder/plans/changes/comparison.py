@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.cells import to_number
 from larder.functions.nutrition import fits_in_100g
 from larder.functions.text import names_where
+from larder.operators.columns import one_row_each
 from larder.operators.rows import all_of
 from larder.plans.changes.catalog import only_edited, starting_catalog, winning_edits
 from larder.schema import DETAIL_COLUMNS, NAME_KEY, NUTRIENT_COLUMNS, NUTRIENTS
@@ -45,17 +46,17 @@ def recipe_changes(dump: DataFrame, edits: DataFrame) -> DataFrame:
     after. Corrections of typos are counted apart and left out of ``avg_change``.
     """
     is_same = all_of(F.col(name) == F.col("before")[name] for name in NAME_KEY)
-    pairs = [
-        F.array(to_number(F.col("before")[column]), to_number(column)).alias(name)
+    amounts = {
+        name: {"old": to_number(F.col("before")[column]), "new": to_number(column)}
         for name, column in zip(NUTRIENTS, NUTRIENT_COLUMNS)
-    ]
-    old, new = F.col("amounts")[0], F.col("amounts")[1]
+    }
+    old, new = F.col("old"), F.col("new")
     is_far = F.greatest(old, new) > CORRECTION_FACTOR * F.least(old, new)
     change = F.when(~is_far | (F.abs(new - old) < CORRECTION_GRAMS), new - old)
     return (
         _after_and_before(dump, edits, [*NAME_KEY, *NUTRIENT_COLUMNS])
         .filter(is_same & ~F.col("is_delete"))
-        .unpivot("categories", pairs, "nutrient", "amounts")
+        .select("categories", one_row_each("nutrient", amounts))
         .filter(fits_in_100g(old) & fits_in_100g(new))
         .groupBy("categories", "nutrient")
         .agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.cells import to_integer, to_number, to_time
 from larder.functions.text import column_name, tab_cells
+from larder.operators.columns import one_row_each
 from larder.operators.summaries import value_counts
 from larder.plans.analysis.reports import ANALYSIS_COLUMNS
 from larder.schema import LISTING_COLUMNS, NAME_KEY
@@ -52,14 +53,11 @@ def check_needs(
     files: DataFrame, lines: DataFrame, needs: Mapping[str, Sequence[str]] = JOB_NEEDS
 ) -> DataFrame:
     """For each file and job, the needed columns that the file lacks and the lines at stake."""
-    jobs = [
-        F.struct(F.lit(job).alias("job"), lacking(needed).alias("lacking"))
-        for job, needed in needs.items()
-    ]
+    jobs = {job: {"lacking": lacking(needed)} for job, needed in needs.items()}
     return (
         file_layouts(files)
         .join(value_counts(lines, ["file_id"], "n_lines"), "file_id", "left")
-        .select("file_id", "n_lines", F.inline(F.array(*jobs)))
+        .select("file_id", "n_lines", one_row_each("job", jobs))
         .select(
             "file_id",
             "job",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.cells import to_integer, to_number
 from larder.functions.text import is_filled, is_unlike
-from larder.operators.columns import convert_available
+from larder.operators.columns import convert_available, one_row_each
 from larder.operators.rows import drop_missing, first_per_key
 from larder.schema import LISTING_COLUMNS, NAME_KEY, NUTRIENT_COLUMNS, NUTRIENTS, ROW_ID
 from larder.sources import tables
@@ -58,15 +58,11 @@ def nutrient_readings(records: DataFrame) -> DataFrame:
 
     ``records`` must have the nutrient JSON unpacked into one column per nutrient.
     """
-    readings = [
-        F.struct(
-            F.lit(name).alias("nutrient"),
-            F.col(column).alias("cell_value"),
-            F.col(name).alias("json_value"),
-        )
+    readings = {
+        name: {"cell_value": F.col(column), "json_value": F.col(name)}
         for name, column in zip(NUTRIENTS, NUTRIENT_COLUMNS)
-    ]
-    return records.select(ROW_ID, F.inline(F.array(*readings)))
+    }
+    return records.select(ROW_ID, one_row_each("nutrient", readings))
 
 
 def nutrient_averages() -> dict[str, str]:

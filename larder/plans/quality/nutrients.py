@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.nutrition import fits_in_100g, grade_of_score, to_grade
-from larder.operators.columns import with_json_numbers
+from larder.operators.columns import one_row_each, with_json_numbers
 from larder.operators.joins import Lookup
 from larder.operators.ranks import quartiles
 from larder.operators.rows import drop_missing
@@ -48,22 +48,18 @@ def compare_with_json(dump: DataFrame) -> DataFrame:
 
 def broken_rules(records: DataFrame) -> DataFrame:
     """One row per record and rule of plausibility that its amounts break."""
-
-    def rule(name: str, amount: Column, holds: Column) -> Column:
-        return F.struct(F.lit(name).alias("rule_name"), F.when(~holds, amount).alias("amount"))
-
     sodium = F.col("sodium_100g")
     sugars, fat, proteins = map(F.col, ENERGY_COLUMNS)
     together = sugars + fat + proteins
-    rules = [
-        rule("sodium_range", sodium, sodium.between(*SODIUM_RANGE)),
-        rule("sugars_range", sugars, fits_in_100g(sugars)),
-        rule("fat_range", fat, fits_in_100g(fat)),
-        rule("proteins_range", proteins, fits_in_100g(proteins)),
-        rule("total_over_100", together, together <= 100),
-    ]
-    checked = records.select(ROW_ID, "code", F.inline(F.array(*rules)))
-    return checked.filter(F.isnotnull("amount")).select(ROW_ID, "rule_name", "code", "amount")
+    rules = {
+        "sodium_range": {"amount": sodium, "holds": sodium.between(*SODIUM_RANGE)},
+        "sugars_range": {"amount": sugars, "holds": fits_in_100g(sugars)},
+        "fat_range": {"amount": fat, "holds": fits_in_100g(fat)},
+        "proteins_range": {"amount": proteins, "holds": fits_in_100g(proteins)},
+        "total_over_100": {"amount": together, "holds": together <= 100},
+    }
+    checked = records.select(ROW_ID, "code", one_row_each("rule_name", rules))
+    return checked.filter(~F.col("holds")).select(ROW_ID, "rule_name", "code", "amount")
 
 
 def category_quartiles(products: DataFrame, min_values: int = MIN_CATEGORY_SIZE) -> Lookup:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder.functions.amounts import is_traces, upper_limit_grams, written_grams
 from larder.functions.cells import to_number
 from larder.functions.text import is_filled
-from larder.operators.columns import with_costly_columns, with_json_numbers
+from larder.operators.columns import with_json_numbers
 from larder.operators.joins import Lookup
 from larder.operators.ranks import medians
 from larder.operators.rows import all_of
@@ -17,55 +17,66 @@ from larder.sources import tables
 from larder.workspace import checkpoint
 
 
-def recovered(cell: str, json_value: str) -> Column:
-    """For a cell that is not a number, the ``amount`` that the record still gives away.
-
-    ``method`` is the first of these that works, and the struct is null if none does:
+def second_readings(cell: Column, json_value: Column) -> dict[str, Column]:
+    """The other ways to an amount whose cell is not a number, surest first; null where they fail.
 
     - ``notation``: the cell has a decimal comma or a unit
     - ``json``: the record's nutrient JSON has the amount
     - ``limit``: the cell gives an upper limit, of which half is taken
     - ``traces``: the cell says so, which counts as 0
     """
-    candidates = {
+    return {
         "notation": written_grams(cell),
-        "json": F.col(json_value),
+        "json": json_value,
         "limit": upper_limit_grams(cell) / 2,
         "traces": F.when(is_traces(cell), 0.0),
     }
-    readings = [
-        F.when(amount.isNotNull(), F.struct(F.lit(method).alias("method"), amount.alias("amount")))
-        for method, amount in candidates.items()
-    ]
-    return F.coalesce(*readings)
-
-
-def has_all_amounts() -> Column:
-    """Whether all four nutrient cells of a raw record are numbers."""
-    return all_of(to_number(column).isNotNull() for column in NUTRIENT_COLUMNS)
 
 
 def recover_cells(dump: DataFrame) -> DataFrame:
-    """Every nutrient cell that is not a number, with what can be ``recovered`` for it.
+    """Every nutrient cell that is not a number, with the first of ``second_readings`` that works.
 
-    Text from which nothing is recovered has the method ``unreadable``. An empty cell appears only
-    if the JSON fills it.
+    Text from which nothing is recovered has the ``method`` ``unreadable``. An empty cell appears
+    only if the JSON fills it.
     """
-    incomplete = with_json_numbers(dump.filter(~has_all_amounts()), "nutriments", NUTRIENTS)
+    is_complete = all_of(to_number(column).isNotNull() for column in NUTRIENT_COLUMNS)
+    incomplete = with_json_numbers(dump.filter(~is_complete), "nutriments", NUTRIENTS)
     gaps = nutrient_readings(incomplete).filter(to_number("cell_value").isNull())
+    readings = second_readings(F.col("cell_value"), F.col("json_value"))
+    methods = [F.when(F.isnotnull(name), name) for name in readings]
     return (
-        with_costly_columns(gaps, {"found": recovered("cell_value", "json_value")})
-        .filter(F.isnotnull("found") | is_filled("cell_value"))
+        gaps.filter(F.isnotnull("json_value") | is_filled("cell_value"))
+        .withColumns(readings)
         .select(
             ROW_ID,
             "nutrient",
             F.col("cell_value").alias("cell_text"),
-            F.coalesce("found.method", F.lit("unreadable")).alias("method"),
-            "found.amount",
+            F.coalesce(*methods, F.lit("unreadable")).alias("method"),
+            F.coalesce(*readings).alias("amount"),
         )
     )
 
 
+def with_recovered_amounts(records: DataFrame) -> DataFrame:
+    """Turn the nutrient cells into numbers, of which ``n_recovered`` took a second reading."""
+    cells, from_json = F.array(*NUTRIENT_COLUMNS), F.array(*NUTRIENTS)
+
+    def best_reading(strict: Column, place: Column) -> Column:
+        return F.coalesce(strict, *second_readings(cells[place], from_json[place]).values())
+
+    n_strict, n_best = (F.size(F.array_compact(name)) for name in ("_strict", "_best"))
+    rows = records.withColumn("_strict", F.transform(cells, to_number))
+    # The JSON is parsed only where it is needed.
+    rows = rows.withColumn("_json", F.when(n_strict < len(NUTRIENTS), F.col("nutriments")))
+    amounts = {column: F.col("_best")[place] for place, column in enumerate(NUTRIENT_COLUMNS)}
+    return (
+        with_json_numbers(rows, "_json", NUTRIENTS)
+        .withColumn("_best", F.transform("_strict", best_reading))
+        .withColumns(amounts | {"n_recovered": n_best - n_strict})
+        .drop("_strict", "_json", "_best", *NUTRIENTS)
+    )
+
+
 def fill_with_medians(products: DataFrame) -> DataFrame:
     """Fill each missing amount with its category's exact median, or else the catalog's."""
     kept = checkpoint(products.select(ROW_ID, "categories", *NUTRIENT_COLUMNS))

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.barcodes import standard_barcode
-from larder.functions.cells import to_integer, to_number, to_time
+from larder.functions.cells import to_integer, to_time
 from larder.functions.nutrition import fits_in_100g, grade_of_score, to_grade
-from larder.functions.text import comma_entries
-from larder.operators.columns import require_columns, with_costly_columns, with_json_numbers
+from larder.functions.text import comma_entries, names_where
+from larder.operators.columns import require_columns, with_costly_columns
 from larder.operators.joins import Lookup
 from larder.operators.rows import all_of
 from larder.plans.products import is_on_sale
 from larder.plans.quality.duplicates import merge_by_code
-from larder.plans.repair.amounts import recovered
+from larder.plans.repair.amounts import with_recovered_amounts
 from larder.plans.repair.brands import resolve_cells
 from larder.plans.repair.categories import resolve_categories
 from larder.plans.repair.sodium import with_sodium_in_grams
 from larder.reporting import JobResult, finish
-from larder.schema import ENERGY_COLUMNS, NUTRIENT_COLUMNS, NUTRIENTS, PRODUCT_COLUMNS
+from larder.schema import ENERGY_COLUMNS, LISTING_COLUMNS, NUTRIENT_COLUMNS, PRODUCT_COLUMNS
 from larder.sources import tables
 from larder.workspace import observed, scratch_folder, written_table
 
@@ -37,20 +37,20 @@ def repair_catalog(dump: DataFrame, output: str) -> JobResult:
     """
     coded = require_columns(dump, PRODUCT_COLUMNS).withColumnRenamed("code", "typed_code")
     merged = merge_by_code(with_costly_columns(coded, {"code": standard_barcode("typed_code")}))
-    # Each of the three repairs below first surveys a few columns of all records.
-    records = written_table(_with_types(merged.filter(is_on_sale())), "merged")
+    # The repairs below each read a few columns of all records to learn what is usual.
+    records = written_table(_typed(merged.filter(is_on_sale())), "merged")
     mended = _with_real_names(with_sodium_in_grams(records), records)
 
-    grade = F.coalesce(grade_of_score(), to_grade())
+    grade = F.coalesce(grade_of_score(), "stated_grade")
     is_possible = all_of(map(fits_in_100g, ENERGY_COLUMNS)) & (F.col("unit") != "impossible")
     repairs = {
         "merged": F.col("n_rows") > 1,
         "category": F.col("canonical_categories") != F.col("categories"),
-        "brand": F.col("real_brands") != F.sort_array(comma_entries("brands")),
+        "brand": F.col("real_brands") != F.col("stated_brands"),
         "amount_recovered": F.col("n_recovered") > 0,
         "amount_dropped": ~is_possible,
         "sodium_unit": F.col("unit") == "mg",
-        "grade": ~grade.eqNullSafe(to_grade()),
+        "grade": ~grade.eqNullSafe(F.col("stated_grade")),
     }
     catalog = mended.select(
         "code",
@@ -64,39 +64,27 @@ def repair_catalog(dump: DataFrame, output: str) -> JobResult:
         F.col("sodium_g_per_100g").alias("sodium_100g"),
         *(F.when(fits_in_100g(name), F.col(name)).alias(name) for name in ENERGY_COLUMNS),
         "created_datetime",
-        F.array_compact(F.array(*(F.when(done, name) for name, done in repairs.items()))).alias(
-            "repairs"
-        ),
+        F.array_remove(F.split(names_where(repairs), ","), "").alias("repairs"),
     )
     tallies = {f"n_{name}": F.count_if(F.array_contains("repairs", name)) for name in repairs}
     catalog, counts = observed(catalog, n_products=F.count("*"), **tallies)
     return finish("repair_catalog", tables.store_table(catalog, output), **counts.get)
 
 
-def _with_types(records: DataFrame) -> DataFrame:
-    """Text cells as numbers, times and lists. ``n_recovered`` of the amounts were not numbers."""
-    strict = {f"strict_{column}": to_number(column) for column in NUTRIENT_COLUMNS}
-    is_complete = all_of(F.isnotnull(name) for name in strict)
-    records = with_costly_columns(records, strict)
-    records = records.withColumn("nutriments", F.when(~is_complete, F.col("nutriments")))
-    amounts = {
-        column: F.coalesce(f"strict_{column}", recovered(column, name)["amount"])
-        for name, column in zip(NUTRIENTS, NUTRIENT_COLUMNS)
-    }
-    n_recovered = sum(
-        (F.isnull(f"strict_{column}") & F.isnotnull(column)).cast("int") for column in amounts
-    )
-    return (
-        with_json_numbers(records, "nutriments", NUTRIENTS)
-        .withColumns(amounts)
-        .select(
-            *("code", "product_name", "categories", "brands", "nutriscore_grade", "n_rows"),
-            *(comma_entries(F.lower(name)).alias(name) for name in ("packaging", "countries")),
-            to_integer("nutriscore_score").alias("nutriscore_score"),
-            to_time("created_datetime").alias("created_datetime"),
-            *NUTRIENT_COLUMNS,
-            n_recovered.alias("n_recovered"),
-        )
+def _typed(records: DataFrame) -> DataFrame:
+    """The cells that are kept, as numbers, times and lists."""
+    return with_recovered_amounts(records).select(
+        "code",
+        *LISTING_COLUMNS,
+        F.sort_array(comma_entries("brands")).alias("stated_brands"),
+        comma_entries(F.lower("packaging")).alias("packaging"),
+        comma_entries(F.lower("countries")).alias("countries"),
+        to_integer("nutriscore_score").alias("nutriscore_score"),
+        to_grade().alias("stated_grade"),
+        *NUTRIENT_COLUMNS,
+        to_time("created_datetime").alias("created_datetime"),
+        "n_rows",
+        "n_recovered",
     )
 
 

@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Let Spark delete a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

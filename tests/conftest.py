@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": 8,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": False,
+            # Generated code that does not compile would otherwise only make a job slow.
+            "spark.sql.codegen.fallback": False,
             # Far from UTC and with summer time, so that a result that depends on the zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

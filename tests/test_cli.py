@@ -1,8 +1,11 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from larder import cli
+from larder.queries import all_queries
 from larder.sources.tables import table_path
 
 DUMP = """\
@@ -64,3 +67,10 @@ def test_a_missing_input_ends_with_a_message(run, tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         run("clean-export", tmp_path / "absent.tsv", tmp_path / "output")
     assert stop.value.code == 1 and "absent.tsv" in capsys.readouterr().err
+
+
+def test_the_manual_lists_every_query_with_its_module():
+    manual = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
+    listed = dict(re.findall(r"^\| `(\w+)` \| `(\w+)` \|", manual, re.MULTILINE))
+    modules = {name: query.__module__.rpartition(".")[2] for name, query in all_queries().items()}
+    assert listed == modules
