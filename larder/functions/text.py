@@ -2,10 +2,8 @@
 
 from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from larder.functions import ColumnOrName, as_column
 
@@ -19,6 +17,15 @@ WHITE_SPACE = (
 UNKNOWN_NAME = "Unknown"
 SAFE_NAME_LENGTH = 100
 
+# For each Unicode normal form, the normaliser's method and its compatibility flag.
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
+_NORMALIZER_CALLS = {
+    "NFC": ("compose", False),
+    "NFD": ("decompose", False),
+    "NFKC": ("compose", True),
+    "NFKD": ("decompose", True),
+}
+
 
 def is_filled(text: ColumnOrName) -> Column:
     """Whether the text has any character other than a space; false for null."""
@@ -75,17 +82,14 @@ def column_name(header_cell: ColumnOrName) -> Column:
 
 
 def unicode_normalized(text: ColumnOrName, form: str) -> Column:
-    """The text in a Unicode normal ``form`` such as ``NFC``.
+    """The text in a Unicode normal ``form``: ``NFC``, ``NFD``, ``NFKC`` or ``NFKD``.
 
-    Spark has no function for this. ASCII text is already normal and never leaves the JVM.
+    Spark has no function for this, but ships the ICU library. ASCII text is already normal.
     """
-
-    @F.pandas_udf(T.StringType())
-    def normalize(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize(form)
-
     text = as_column(text)
-    return F.coalesce(normalize(F.when(F.octet_length(text) > F.length(text), text)), text)
+    method, compatibility = _NORMALIZER_CALLS[form]
+    normal = F.java_method(F.lit(_NORMALIZER), F.lit(method), text, F.lit(compatibility))
+    return F.when(F.octet_length(text) > F.length(text), normal).otherwise(text)
 
 
 def folded(text: ColumnOrName) -> Column:

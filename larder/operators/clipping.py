@@ -41,12 +41,13 @@ def sigma_clip(
     sizes = counts.groupBy(*keys).agg(
         F.sum("_count").alias("n_values"), F.count("*").alias("n_distinct")
     )
-    groups = Lookup(sizes.filter(F.col("n_values") >= min_values), keys, "n_distinct")
+    is_wide = F.col("n_distinct") > HOT_KEY_ROWS.of(rows.sparkSession)
+    sizeable = sizes.filter(F.col("n_values") >= min_values)
+    groups = Lookup(sizeable, keys, "n_distinct", n_wide=F.count_if(is_wide))
 
     group = [*keys, "n_values"]
-    is_wide = F.col("n_distinct") > HOT_KEY_ROWS.of(rows.sparkSession)
     clipped = _clip_in_tasks(groups.join_to(counts).filter(~is_wide), group, deviations)
-    if groups.table.filter(is_wide).isEmpty():
+    if not groups.measures["n_wide"]:
         return clipped
     wide = checkpoint(groups.join_to(values).filter(is_wide))
     return clipped.unionByName(_clip_in_jobs(wide, group, deviations))
@@ -93,8 +94,9 @@ def _clip_in_jobs(values: DataFrame, group: Sequence[str], deviations: float) ->
             F.avg("_value").alias("mean"),
             F.stddev_samp("_value").alias("deviation"),
         )
-        remaining = Lookup(summary, group, "n_values")
-        if remaining.table.filter(too_far("least") | too_far("greatest")).isEmpty():
+        n_unsettled = F.count_if(too_far("least") | too_far("greatest"))
+        remaining = Lookup(summary, group, "n_values", n_unsettled=n_unsettled)
+        if not remaining.measures["n_unsettled"]:
             return remaining.table.drop("deviation")
         was_kept = F.col("_value").between(F.col("least"), F.col("greatest"))
         kept = remaining.join_to(values).filter(was_kept & ~too_far("_value"))

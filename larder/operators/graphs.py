@@ -26,11 +26,11 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     while True:
         proper = paths.filter(F.col("source") != F.col("target"))
         shortest = proper.groupBy("source", "target").agg(F.min("n_links").alias("n_links"))
-        known = Lookup(shortest, ["source"])
-        longest = known.table.filter(F.col("n_links") == covered)
-        if longest.isEmpty():
+        is_longest = F.col("n_links") == covered
+        known = Lookup(shortest, ["source"], n_longest=F.count_if(is_longest))
+        if not known.measures["n_longest"]:
             return known.table
-        heads = longest.select("source", F.col("target").alias("via"))
+        heads = known.table.filter(is_longest).select("source", F.col("target").alias("via"))
         longer = known.join_to(heads, on=["via"]).select(
             "source", "target", (F.col("n_links") + covered).alias("n_links")
         )

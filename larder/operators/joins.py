@@ -28,14 +28,20 @@ class Lookup:
 
     ``rows_per_key`` names a column of ``table`` that says how many rows will look a key up.
     Without it, a table too large to broadcast costs one more pass over those rows to count them.
+    ``measures`` names further aggregates of the table to take in the same pass.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], rows_per_key: str | None = None):
-        self.table, size = measured_checkpoint(
-            table, n_rows=F.count("*"), n_bytes=total(row_bytes(table))
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        rows_per_key: str | None = None,
+        **measures: Column,
+    ):
+        self.table, self.measures = measured_checkpoint(
+            table, n_bytes=total(row_bytes(table)), **measures
         )
-        self.n_rows: int = size["n_rows"]
-        self.is_small: bool = size["n_bytes"] <= BROADCAST_BYTES.of(table.sparkSession)
+        self.is_small: bool = self.measures["n_bytes"] <= BROADCAST_BYTES.of(table.sparkSession)
         self._keys = list(keys)
         self._rows_per_key = rows_per_key
 

@@ -19,7 +19,7 @@ from larder.sources import tables
 from larder.sources.delimited import Quoting
 from larder.sources.dump import read_dump
 from larder.sources.folders import listing_stamp, require_path, write_once
-from larder.workspace import scratch_folder
+from larder.workspace import cached, scratch_folder
 
 ANALYSIS_COLUMNS = (*LISTING_COLUMNS, *NUTRIENT_COLUMNS)
 
@@ -71,14 +71,16 @@ def analyse_store(spark: SparkSession, store: str, output: str) -> JobResult:
 
     A report that was already finished for this very store is not computed again.
     """
-    products = require_columns(read_store(spark, store), ANALYSIS_COLUMNS)
+    stored = require_columns(read_store(spark, store), ANALYSIS_COLUMNS)
     stamp = listing_stamp(spark, store)
     leaders, computed = [], []
-    for report in _REPORTS:
-        rows, folder = report.build(products), f"{output}/{report.name}"
-        if write_once(spark, folder, rows.write.mode("overwrite").parquet, stamp):
-            computed.append(report.name)
-        leaders.append(_leaders(spark.read.schema(rows.schema).parquet(folder), report))
+    # Parsing the CSV costs more than any report, so all of them share one reading.
+    with cached(stored.select(*ANALYSIS_COLUMNS)) as products:
+        for report in _REPORTS:
+            rows, folder = report.build(products), f"{output}/{report.name}"
+            if write_once(spark, folder, rows.write.mode("overwrite").parquet, stamp):
+                computed.append(report.name)
+            leaders.append(_leaders(spark.read.schema(rows.schema).parquet(folder), report))
     return finish("analyse_store", reduce(DataFrame.union, leaders), computed=computed)
 
 

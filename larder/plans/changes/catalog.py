@@ -58,6 +58,7 @@ class Catalog:
             F.bool_or(F.isnull("code")).alias("has_codeless"),
         )
         merged = []
+        # One row per period: 18 for each year of the feed, however many edits there are.
         for batch in sorted(batches.collect()):
             name = f"{batch.start}-{batch.content}"
             if self._records.has_batch(name):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.barcodes import is_identifying
 from larder.functions.text import fingerprint, folded, is_filled, names_where
+from larder.operators.columns import with_costly_columns
 from larder.operators.graphs import connected_components
 from larder.operators.joins import Lookup
 from larder.operators.rows import all_of, drop_missing
@@ -79,15 +80,14 @@ def dedupe_folded(dump: DataFrame) -> DataFrame:
     )
     key = {f"folded_{name}": folded(name) for name in NAME_KEY}
     return (
-        spellings.withColumns(key)
+        with_costly_columns(spellings, key)
+        .filter(all_of(F.col(name) != "" for name in key))
         .groupBy(*key)
         .agg(
             F.min_by(F.struct(ROW_ID, *NAME_KEY), ROW_ID).alias("first"),
             F.sum("n_rows").alias("n_rows"),
-            F.count_if(all_of(F.col(name) != "" for name in key)).alias("n_spellings"),
+            F.count("*").alias("n_spellings"),
         )
-        # A filter on the key itself would be pushed below the folding and run it a second time.
-        .filter(F.col("n_spellings") > 0)
         .select("first.*", "n_rows", "n_spellings")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.operators.joins import has_key_hash
+from larder.operators.joins import Lookup, has_key_hash
 from larder.settings import session_defaults
 from larder.sources.folders import require_replaceable
 
@@ -18,11 +18,14 @@ _SHORTENED_LENGTH = 50
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _EXACT = "exact_categories"
 
+# Up to this many folders can be named in a filter, which keeps Spark from opening the others.
+_MAX_NAMED_FOLDERS = 100_000
+
 _WRITE_TASK_SIZES = {
     # A megabyte of rows can mean hundreds of files to open, which is worth spreading over tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    # A task divides its rows among a category's years, and each file should still be large.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m",
+    # A folder with more than this is written by several tasks, each into a file of its own.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
 }
 
 # On a mounted file system Hadoop puts a checksum file beside every file. Parquet pages carry
@@ -66,9 +69,7 @@ class CategoryFolders:
         with session_defaults(self.spark, listing):
             stored = self.spark.read.schema(schema).parquet(self.folder)
         if folders is not None:
-            # One number per folder, which is less than the listing above holds for it.
-            wanted = folders.select(F.xxhash64(_folder_name(), "year")).distinct().collect()
-            stored = stored.filter(has_key_hash(FOLDER_KEY, (number for (number,) in wanted)))
+            stored = _within(stored, folders)
         return (
             stored.filter(F.col("product_name").isNotNull())
             .withColumn("categories", F.coalesce(_EXACT, "categories"))
@@ -78,14 +79,20 @@ class CategoryFolders:
     def _write(self, products: DataFrame, overwrite: str) -> None:
         name, text = _folder_name(), F.col("categories")
         named = products.withColumns({_EXACT: F.when(name != text, text), "categories": name})
-        # One task writes a small category, whose folder is then committed in one move.
-        # A large category is split over many tasks.
-        writer = named.hint("rebalance", "categories").write.partitionBy(*FOLDER_KEY)
+        writer = named.hint("rebalance", *FOLDER_KEY).write.partitionBy(*FOLDER_KEY)
         writer = writer.options(partitionOverwriteMode=overwrite, **_WITHOUT_CHECKSUM_FILES)
         with session_defaults(self.spark, _WRITE_TASK_SIZES):
             writer.parquet(self.folder, mode="overwrite", compression="snappy")
 
 
+def _within(stored: DataFrame, folders: DataFrame) -> DataFrame:
+    names = folders.select(_folder_name().alias("categories"), "year")
+    hashes = names.select(F.xxhash64(*FOLDER_KEY)).take(_MAX_NAMED_FOLDERS + 1)
+    if len(hashes) > _MAX_NAMED_FOLDERS:
+        return Lookup(names, FOLDER_KEY).join_to(stored, "semi")
+    return stored.filter(has_key_hash(FOLDER_KEY, (key_hash for (key_hash,) in hashes)))
+
+
 def _folder_name() -> Column:
     text = F.col("categories")
     usable = F.octet_length(text).between(1, _MAX_NAME_BYTES) & (text != _NULL_FOLDER)

@@ -25,6 +25,7 @@ from larder.functions.text import (
     is_blank,
     is_filled,
     is_unlike,
+    unicode_normalized,
 )
 from larder.operators.columns import normalize_names, with_json_numbers
 from tests.support import values_of
@@ -92,6 +93,13 @@ def test_folder_safe(spark):
     check(spark, folder_safe, cases)
 
 
+@pytest.mark.parametrize("form", ["NFC", "NFD", "NFKC", "NFKD"])
+def test_unicode_forms(spark, form):
+    texts = ["", "plain", "caf\xe9", "e\u0301\u0323", "\u212b\ufb01\xbd", "\u1112\u1161\U0001d49c"]
+    cases = {text: unicodedata.normalize(form, text) for text in texts}
+    check(spark, lambda cell: unicode_normalized(cell, form), cases | {None: None})
+
+
 def test_folding(spark):
     cases = {"  CAFE\u0301\t\xa0au\r\nlait ": "caf\xe9 au lait", "\u212b": "\xe5", "\xa0": ""}
     check(spark, folded, cases | {None: None})

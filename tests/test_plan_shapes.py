@@ -46,6 +46,7 @@ def test_a_large_category_is_thinned_before_its_best_product_is_picked(spark, sa
         (clean_export_counts, 2),
         (column_profile, 2),
         (dedupe_key_comparison, 2),
+        (dedupe_folded_names, 2),
         (country_nutrient_stats, 2),
         (category_year_totals, 4),
     ],
@@ -57,6 +58,6 @@ def test_one_scan_in_the_jvm(spark, sample_dir, capsys, query, n_shuffles):
     assert plan.count("from_json(") <= 1
 
 
-def test_texts_go_to_python_once_for_folding(spark, sample_dir, capsys):
+def test_each_text_is_folded_once(spark, sample_dir, capsys):
     plan = plan_of(dedupe_folded_names(spark, sample_dir), capsys)
-    assert count_nodes(plan, "ArrowEvalPython") == 1
+    assert plan.count("java_method(") == 2

@@ -151,7 +151,7 @@ def test_only_job_output_is_replaced(spark, tmp_path, store):
     assert tuples(store(spark.range(1), str(tmp_path / "output"))) == [(0,)]
 
 
-def test_any_safe_category_survives_as_a_folder_and_old_folders_go(spark, tmp_path):
+def test_any_safe_category_survives_as_a_folder_and_old_folders_go(spark, tmp_path, monkeypatch):
     names = ["", " ", "a ", "007", "7", "null", "__HIVE_DEFAULT_PARTITION__", "\u98df" * 100]
     rows = spark.createDataFrame(
         [(None, "Jam", name, year) for name in names for year in (None, 2020)],
@@ -166,6 +166,8 @@ def test_any_safe_category_survives_as_a_folder_and_old_folders_go(spark, tmp_pa
 
     some = rows.filter("categories IN ('', '7') AND year IS NULL")
     assert tuples(store.read(some)) == tuples(some)
+    monkeypatch.setattr("larder.sources.category_folders._MAX_NAMED_FOLDERS", 1)
+    assert tuples(store.read(some)) == tuples(some)
 
 
 class TestKeyedStore:
