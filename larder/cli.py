@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,11 +58,27 @@ _ARGUMENTS = {
     "--show": {"type": int, "metavar": "N", "default": PREVIEW_ROWS, "help": "rows to print"},
 }
 
+# A job that has a parameter of one of these names gets an option for it, with the job's default.
+_JOB_OPTIONS = {
+    "sample_size": {"type": int, "metavar": "N", "help": "products in the side sample"},
+    "n_rows": {"type": int, "metavar": "N", "help": "rows in the extract"},
+    "min_products": {"type": int, "metavar": "N", "help": "smallest category to average over"},
+    "batch_days": {"type": int, "metavar": "N", "help": "days of edits to merge as one batch"},
+    "sodium_range": {
+        "type": float,
+        "nargs": 2,
+        "metavar": ("LOW", "HIGH"),
+        "help": "sodium amounts to accept, ends included",
+    },
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, show its first rows and print its report as JSON."""
     parser = _parser()
     args = parser.parse_args(argv)
+    options = {name: value for name, value in vars(args).items() if name in _JOB_OPTIONS}
+    args.job = partial(args.job, **options)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     log.setLevel(logging.INFO)
     try:
@@ -145,6 +162,15 @@ class _Commands:
             command.set_defaults(run=self.run, job=job)
             for argument in (*self.arguments, "--show"):
                 command.add_argument(argument, **_ARGUMENTS[argument])
+            _add_job_options(command, job)
+
+
+def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name in _JOB_OPTIONS:
+            flag = "--" + name.replace("_", "-")
+            option = command.add_argument(flag, default=parameter.default, **_JOB_OPTIONS[name])
+            option.help += " (default: %(default)s)"
 
 
 _JOBS = (

@@ -18,7 +18,7 @@ def is_digits(code: ColumnOrName) -> Column:
 def is_identifying(code: ColumnOrName) -> Column:
     """Whether a code names a product, unlike null, blanks and all-zero placeholders."""
     code = as_column(code)
-    return code.isNotNull() & code.rlike("[^ 0]")
+    return code.isNotNull() & (F.ltrim(code, F.lit(" 0")) != "")
 
 
 def without_leading_zeros(code: ColumnOrName) -> Column:
@@ -34,7 +34,7 @@ def barcode_status(code: ColumnOrName) -> Column:
         .when(~is_digits(code), "not_digits")
         .when(~is_identifying(code), "placeholder")
         .when(~F.length(code).isin(*GTIN_LENGTHS), "bad_length")
-        .when(_weighted_digit_sum(code) % 10 != 0, "bad_check_digit")
+        .when(~_has_good_check_digit(code), "bad_check_digit")
         .otherwise("valid")
     )
 
@@ -48,10 +48,9 @@ def standard_barcode(code: ColumnOrName) -> Column:
     return F.when(needs_padding, F.lpad(bare, n_digits, "0")).otherwise(code)
 
 
-def _weighted_digit_sum(code: Column) -> Column:
-    """The digits of a GTIN, weighted 1, 3, 1, 3 and so on from the right."""
-    total = F.lit(0)
-    for place in range(1, max(GTIN_LENGTHS) + 1):
-        digit = F.greatest(F.ascii(F.substring(code, -place, 1)) - ord("0"), F.lit(0))
-        total += digit * (1 if place % 2 else 3)
-    return total
+def _has_good_check_digit(code: Column) -> Column:
+    """Whether the digits of a GTIN, weighted 1, 3, 1, 3 from the right, sum to a multiple of 10."""
+    number = code.try_cast("bigint")
+    # Each quotient ends in one of the digits. What stands before that adds a multiple of 10.
+    quotients = [F.floor(number / 10**place) for place in range(max(GTIN_LENGTHS))]
+    return (sum(quotients[0::2]) + 3 * sum(quotients[1::2])) % 10 == 0

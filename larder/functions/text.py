@@ -95,7 +95,8 @@ def unicode_normalized(text: ColumnOrName, form: str) -> Column:
 def folded(text: ColumnOrName) -> Column:
     """The text without differences of case, spacing or Unicode form. Accents stay."""
     lowered = F.lower(unicode_normalized(text, "NFC"))
-    return F.trim(F.regexp_replace(lowered, "[ \t\n\r\xa0]+", " "))
+    # A lone space is not matched, which leaves most texts with nothing to replace.
+    return F.trim(F.regexp_replace(lowered, "[ \t\n\r\xa0](?:[ \t\n\r\xa0]+|(?<! ))", " "))
 
 
 def fingerprint(*values: ColumnOrName) -> Column:

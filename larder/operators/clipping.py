@@ -54,6 +54,8 @@ def sigma_clip(
 
 
 def _clip_in_tasks(counts: DataFrame, group: Sequence[str], deviations: float) -> DataFrame:
+    """Clip each group as one histogram of at most ``spark.larder.hotKeyRows`` values."""
+
     @F.pandas_udf(_KEPT)
     def clip(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
         kept = [_clip_counts(*histogram, deviations) for histogram in zip(values, weights)]
@@ -81,6 +83,8 @@ def _clip_counts(
 
 
 def _clip_in_jobs(values: DataFrame, group: Sequence[str], deviations: float) -> DataFrame:
+    """What remains of a group is always a range of values, so a pass hands on only its summary."""
+
     def too_far(value: str) -> Column:
         outside = F.abs(F.col(value) - F.col("mean")) > deviations * F.col("deviation")
         return (F.col("least") < F.col("greatest")) & outside

@@ -58,6 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     if not merges:
         return edges.toDF("node", "component")
+    # Going back through the passes, each node takes the label of the node that it merged into.
     labels = merges.pop().select("node", "component")
     for merge in reversed(merges):
         step = merge.select("node", F.col("component").alias("via"))
@@ -67,6 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
+    """Each edge once, lower end first, and none from a node to itself."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return written_table(ordered.filter(F.col("a") != F.col("b")).distinct(), "edges")
 
@@ -103,6 +105,7 @@ def _merges_within(edges: pa.Table) -> pa.RecordBatch:
     a, b = np.split(numbers, 2)
     degree = np.bincount(a, minlength=len(nodes))
 
+    # Union-find on whole arrays: hook each higher root onto a lower one, then shorten the paths.
     root = np.arange(len(nodes))
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))

@@ -22,8 +22,13 @@ BOX_SIZE = 32
 
 _AXES = ("x", "y", "z")
 _SEEKER = ("group", "seeker", "seeker_score", *(f"seeker_{axis}" for axis in _AXES), "n_points")
+
+# The curve tells points apart down to this distance. Nearer ones are merely packed less tightly.
 _CURVE_CELL = 1 / 32
 
+# In choosing the nearest box, how much the distance to its lowest-scoring point counts.
+_REACH_WEIGHT = 0.01
+
 
 def nearest_with_lower_score(
     points: DataFrame,
@@ -41,6 +46,7 @@ def nearest_with_lower_score(
     ``nearest * (1 + relative_slack) + absolute_slack``. ``points`` is read twice and must have no
     nulls in ``axes`` or ``score``.
     """
+    # Points that agree in place and score are one spot, and search only once.
     spot = [group, score, *axes]
     spots = points.groupBy(*spot).agg(F.min(id_column), F.count("*"))
     placed, longest = _along_curve(spots.toDF("group", "score", *_AXES, "id", "n_points"))
@@ -98,12 +104,14 @@ def _descend(
     It is given those items that hold a lower score than their seeker's, each with the ``gap`` to
     its bounds and with its lowest-scoring point, ``found`` at distance ``reach``.
     """
+    # A seeker's items then stay in its task for as long as the levels can be broadcast.
     search = seekers.repartition(shuffle_partitions(seekers.sparkSession), "seeker")
     search = search.withColumn("box", F.lit(0).cast("bigint"))
     at = {axis: F.col(f"seeker_{axis}") for axis in _AXES}
     gaps = [F.greatest(F.col(f"min_{a}") - at[a], at[a] - F.col(f"max_{a}"), F.lit(0)) for a in at]
     for level in levels:
         carried = search.drop("box", "found", "reach").columns
+        # A level that is not broadcast reads its seekers twice, first to find the hot boxes.
         boxes = level.join_to(search if level.is_small else checkpoint(search))
         items = boxes.select(*carried, F.inline("items"))
         measured = items.filter(F.col("score") < F.col("seeker_score")).select(
@@ -120,7 +128,7 @@ def _descend(
 def _nearest_item(items: DataFrame) -> DataFrame:
     """One item per seeker. Boxes overlap, so ``reach`` decides among those it lies in."""
     return items.groupBy(*_SEEKER).agg(
-        F.min_by("box", F.col("gap") + F.col("reach") / 100).alias("box"),
+        F.min_by("box", F.col("gap") + _REACH_WEIGHT * F.col("reach")).alias("box"),
         F.min_by("found", "reach").alias("found"),
         F.min("reach").alias("reach"),
         F.min("reach").alias("bound"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,31 +52,39 @@ def profile_categories(products: DataFrame, min_products: int = MIN_CATEGORY_SIZ
 
 @dataclass(frozen=True)
 class _Report:
+    """How to ``build`` a report, and by which ``amount`` each ``subject`` in it is ranked."""
+
     name: str
     build: Callable[[DataFrame], DataFrame]
     subject: str
     amount: str
 
 
-_REPORTS = (
-    _Report("category_count", count_by_category, "categories", "count"),
-    _Report("brand_count", count_by_brand, "brands", "product_count"),
-    _Report("top_calories", richest_by_category, "categories", "calories"),
-    _Report("avg_sodium", profile_categories, "categories", "avg_sodium"),
-)
+def _reports(min_products: int) -> list[_Report]:
+    profile = partial(profile_categories, min_products=min_products)
+    return [
+        _Report("category_count", count_by_category, "categories", "count"),
+        _Report("brand_count", count_by_brand, "brands", "product_count"),
+        _Report("top_calories", richest_by_category, "categories", "calories"),
+        _Report("avg_sodium", profile, "categories", "avg_sodium"),
+    ]
 
 
-def analyse_store(spark: SparkSession, store: str, output: str) -> JobResult:
+def analyse_store(
+    spark: SparkSession, store: str, output: str, min_products: int = MIN_CATEGORY_SIZE
+) -> JobResult:
     """Write each report on a CSV store in full, and return the top ten of each.
 
-    A report that was already finished for this very store is not computed again.
+    The reports are the products per category and per brand, each category's most caloric product,
+    and the mean nutrients of each category with at least ``min_products``. One that was already
+    finished for this very store is not computed again.
     """
     stored = require_columns(read_store(spark, store), ANALYSIS_COLUMNS)
-    stamp = listing_stamp(spark, store)
+    stamp = f"{listing_stamp(spark, store)}-{min_products}"
     leaders, computed = [], []
     # Parsing the CSV costs more than any report, so all of them share one reading.
     with cached(stored.select(*ANALYSIS_COLUMNS)) as products:
-        for report in _REPORTS:
+        for report in _reports(min_products):
             rows, folder = report.build(products), f"{output}/{report.name}"
             if write_once(spark, folder, rows.write.mode("overwrite").parquet, stamp):
                 computed.append(report.name)
@@ -85,7 +93,11 @@ def analyse_store(spark: SparkSession, store: str, output: str) -> JobResult:
 
 
 def clean_and_analyse(
-    spark: SparkSession, source: str, output: str, quoting: Quoting = Quoting.MULTILINE
+    spark: SparkSession,
+    source: str,
+    output: str,
+    quoting: Quoting = Quoting.MULTILINE,
+    min_products: int = MIN_CATEGORY_SIZE,
 ) -> JobResult:
     """Clean the dump at ``source`` into ``store`` and write the ``reports`` on it.
 
@@ -99,7 +111,7 @@ def clean_and_analyse(
 
     store = f"{output}/store"
     cleaned = write_once(spark, store, clean, listing_stamp(spark, require_path(spark, source)))
-    analysis = analyse_store(spark, store, f"{output}/reports")
+    analysis = analyse_store(spark, store, f"{output}/reports", min_products)
     computed = (["store"] if cleaned else []) + analysis.report["computed"]
     return finish("clean_and_analyse", analysis.rows, computed=computed)
 

@@ -76,11 +76,13 @@ class Catalog:
         return self._records.read().filter(~F.col("is_delete")).select(*PRODUCT_COLUMNS, "edit_id")
 
 
-def update_catalog(dump: DataFrame, edits: DataFrame, output: str) -> JobResult:
+def update_catalog(
+    dump: DataFrame, edits: DataFrame, output: str, batch_days: int = BATCH_DAYS
+) -> JobResult:
     """Bring the catalog in ``output`` up to date, starting it from the dump if there is none."""
     catalog = Catalog(dump.sparkSession, output)
     catalog.start_from(dump)
-    merged = catalog.merge(edits)
+    merged = catalog.merge(edits, batch_days)
     return finish("update_catalog", catalog.products(), merged_batches=merged)
 
 

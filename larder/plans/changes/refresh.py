@@ -59,6 +59,7 @@ class FolderCatalog:
             n_folders=F.count("*"),
         )
         staying = edited.join_to(self._store.read(touched), "anti")
+        # One nameless row per touched folder makes sure that even an emptied one is replaced.
         content = staying.unionByName(entering).unionByName(touched, allowMissingColumns=True)
         content.write.parquet(self._pending, mode="overwrite")
         mark_finished(self._spark, self._pending)
@@ -78,10 +79,11 @@ class FolderCatalog:
         return latest.filter(F.isnull("is_applied")).drop("is_applied")
 
     def _publish_pending(self) -> None:
+        """Replace the touched folders by their pending content, unless that has been done."""
         spark, pending = self._spark, self._pending
         if not is_finished(spark, pending) or is_finished(spark, pending, _PUBLISHED):
             return
-        # Each touched folder has one nameless row here. It is stored only where nothing else is.
+        # A folder's nameless row is stored only if nothing else is.
         content = spark.read.schema(_STORED_SCHEMA).parquet(pending)
         sizes = content.groupBy(*FOLDER_KEY).agg(F.count("product_name").alias("n_products"))
         emptied = sizes.filter(F.col("n_products") == 0).select(*FOLDER_KEY)

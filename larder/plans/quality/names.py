@@ -13,7 +13,12 @@ from larder.workspace import checkpoint
 
 
 def near_duplicate_names(products: DataFrame) -> DataFrame:
-    """All pairs of one brand and category whose names differ only by case or by one more typo."""
+    """All pairs of one brand and category whose names differ only by case or by one more typo.
+
+    The search runs on *spellings*: the distinct lower-cased names of a *shelf*, which is a brand
+    within a category. A spelling goes by the id of its first product. Matching spellings are then
+    expanded to their products, so no pair is formed that is not part of the result.
+    """
     spelling = ["shelf", "lowered"]
     named = checkpoint(
         drop_missing(products, ["brands"]).select(
@@ -29,6 +34,7 @@ def near_duplicate_names(products: DataFrame) -> DataFrame:
     shared = Lookup(spellings.filter(F.col("n_rows") > 1), spelling, "n_rows")
     members = shared.join_to(named, "left").select(F.coalesce("id", ROW_ID), ROW_ID, "name")
 
+    # A spelling that several products share is paired with itself.
     by_case = shared.table.select(F.col("id").alias("id_a"), F.col("id").alias("id_b"))
     by_typo = one_edit_pairs(spellings, "id", "lowered", within=["shelf"])
     pairs = by_case.union(by_typo)

@@ -33,7 +33,9 @@ def test_clean_a_file_then_analyse_the_store(run, tmp_path):
     assert json.loads(trial)["n_cleaned"] == 1
     run("clean-store", tmp_path / "dump.tsv", tmp_path / "store", "--quoting", "none")
     shown = run("analyse", tmp_path / "store", tmp_path / "reports")
-    assert "550.0" in shown and "Late copy" not in shown
+    assert "550.0" in shown and "Late copy" not in shown and "avg_sodium|" not in shown
+    shown = run("analyse", tmp_path / "store", tmp_path / "reports", "--min-products", 2)
+    assert "avg_sodium|" in shown
 
 
 def test_import_a_file_then_query_it(run, tmp_path):

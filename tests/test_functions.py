@@ -160,6 +160,9 @@ def test_barcode_status(spark):
         "96385074\n": "not_digits",
         "000": "placeholder",
         "123": "bad_length",
+        "9" * 19: "bad_length",
+        "9" * 14: "bad_check_digit",
+        "9" * 13 + "7": "valid",
         "4006381333932": "bad_check_digit",
         "4006381333931": "valid",
         "04006381333931": "valid",
