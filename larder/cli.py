@@ -32,6 +32,7 @@ from larder.sources.dump import read_dump
 from larder.sources.folders import require_path
 from larder.sources.streams import read_stream
 from larder.sources.tables import store_table
+from larder.streaming.catalog import LiveCatalog
 from larder.streaming.cleaning import CleanExport, NewProducts
 from larder.streaming.ingest import LineIngest
 from larder.streaming.job import StreamJob
@@ -229,7 +230,7 @@ _JOBS = (
     _Commands(
         _on_edit_stream_with_dump,
         ["dump", "edits", "output", "--quoting", "--every"],
-        {"stream-suspect-edits": SuspectEdits},
+        {"stream-catalog": LiveCatalog, "stream-suspect-edits": SuspectEdits},
     ),
     _Commands(
         _on_line_stream, ["files", "lines", "output", "--every"], {"stream-lines": LineIngest}

@@ -52,25 +52,25 @@ class Catalog:
         A batch is named after its period and its edits. So a finished batch is skipped, while a
         period that has received more edits since is merged again.
         """
-        period = _period_start(batch_days)
-        batches = edits.groupBy(period.cast("string").alias("start")).agg(
-            content_stamp("edit_id").alias("content"),
-            F.bool_or(F.isnull("code")).alias("has_codeless"),
-        )
+        start = _period_start(batch_days).cast("string").alias("start")
+        batches = edits.groupBy(start).agg(content_stamp("edit_id").alias("content"))
         merged = []
-        # One row per period: 18 for each year of the feed, however many edits there are.
+        # One row per period of the feed, however many edits there are.
         for batch in sorted(batches.collect()):
             name = f"{batch.start}-{batch.content}"
-            if self._records.has_batch(name):
-                continue
             rows = edits.filter(_is_received_within(batch.start, batch_days))
-            if batch.has_codeless:
-                codeless = rows.filter(F.isnull("code"))
-                codeless.write.parquet(f"{self._quarantine}/batch={name}", mode="overwrite")
-            self._records.merge(drop_missing(rows, ["code"]), name)
-            merged.append(name)
+            if self.merge_batch(rows, name):
+                merged.append(name)
         return merged
 
+    def merge_batch(self, edits: DataFrame, name: str) -> bool:
+        """Merge one batch, unless one of that name is in already; return whether it was new."""
+        if self._records.has_batch(name):
+            return False
+        codeless = edits.filter(F.isnull("code"))
+        codeless.write.parquet(f"{self._quarantine}/batch={name}", mode="overwrite")
+        return self._records.merge(drop_missing(edits, ["code"]), name)
+
     def products(self) -> DataFrame:
         """The current products, with the ``edit_id`` of the edit that last replaced each."""
         return self._records.read().filter(~F.col("is_delete")).select(*PRODUCT_COLUMNS, "edit_id")

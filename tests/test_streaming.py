@@ -5,10 +5,12 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from larder.plans.changes.catalog import upsert_catalog
 from larder.settings import STREAM_BATCH_BYTES, session_settings
 from larder.sources import tables
 from larder.sources.streams import read_stream
 from larder.sql_text import equivalent_sql
+from larder.streaming.catalog import LiveCatalog
 from larder.streaming.cleaning import (
     CleanExport,
     NewProducts,
@@ -90,14 +92,19 @@ def test_line_stream_resumes(spark, awkward_dir, tmp_path):
     assert_same_rows(final, zip(*expected.to_pydict().values()))
 
 
-def test_screening_resumes(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize(
+    "kind, query", [(LiveCatalog, upsert_catalog), (SuspectEdits, stream_suspect_edits)]
+)
+def test_streams_that_start_from_the_dump_resume(spark, awkward_dir, tmp_path, kind, query):
     def job(spark, folder):
-        return SuspectEdits(spark, folder, tables.product_dump(spark, awkward_dir))
+        return kind(spark, folder, tables.product_dump(spark, awkward_dir))
 
     midway, final = run_with_a_stop(spark, awkward_dir, "product_edits", tmp_path, job)
-    expected = run_sql(awkward_dir, equivalent_sql(stream_suspect_edits))
+    expected = run_sql(awkward_dir, equivalent_sql(query))
     assert_same_rows(final, zip(*expected.to_pydict().values()))
-    assert set() < set(midway) < set(final)
+    assert midway and midway != final
+    if kind is SuspectEdits:
+        assert set(midway) < set(final)
 
 
 def assert_one_edit_per_product(rows, data_dir):
