@@ -1,7 +1,7 @@
 """Resolving hand-typed brand cells to one name per real brand.
 
 A cell may list several brands. Each entry is reduced to a key without case, accents, punctuation
-or legal suffix. A rare key that is one typo away from a far commoner one is then taken for a slip
+or legal suffix. A rare key that is one typo away from a commoner one is then taken for a slip
 of it. A brand is named by its commonest spelling.
 """
 
@@ -21,10 +21,15 @@ LEGAL_SUFFIXES = (
     "ag bv co company corp corporation gmbh inc limited llc ltd nv plc sa sarl sas spa srl".split()
 )
 
-# A key is a slip of another only if that one has this many times its products, and one slip is
-# made at most once, or in this share of them. Keys shorter than this differ too easily to tell.
-TYPO_MIN_RATIO = 5
+# A key is a slip of another only if that one has this many times its products. Real brands often
+# differ in one letter, but seldom by one letter more or less, so the latter takes less evidence.
+WRONG_LETTER_RATIO = 5
+STRAY_LETTER_RATIO = 2
+
+# The very same slip is made once, or in at most this share of a brand's products.
 TYPO_MAX_SHARE = 0.02
+
+# Keys shorter than this are one letter apart too easily to tell.
 TYPO_MIN_LENGTH = 5
 
 
@@ -65,16 +70,18 @@ def _mentions(products: DataFrame) -> DataFrame:
 
 
 def _resolve(mentions: DataFrame) -> DataFrame:
+    """Give each spelling a key, correct the keys that are slips, and name each key."""
     counts = mentions.groupBy("spelling").agg(F.sum("product_count").alias("product_count"))
     worded = counts.withColumn("words", _plain_words("spelling"))
     spellings = checkpoint(worded.withColumn("key", _brand_key("words"))).filter(F.col("key") != "")
 
     corrected = Lookup(_typos(spellings), ["key"]).join_to(spellings, "left")
     corrected = corrected.withColumn("key", F.coalesce("meant", "key"))
-    preference = [F.isnotnull("meant"), F.desc("product_count"), "spelling"]
-    names = first_per_key(corrected, ["key"], preference).select(
-        "key", F.col("spelling").alias("brand")
-    )
+    spelling = F.col("spelling")
+    is_one_case = (spelling == F.lower(spelling)) | (spelling == F.upper(spelling))
+    neatest = [is_one_case, F.length(spelling), spelling]
+    preference = [F.isnotnull("meant"), F.desc("product_count"), *neatest]
+    names = first_per_key(corrected, ["key"], preference).select("key", spelling.alias("brand"))
     return (
         Lookup(names, ["key"])
         .join_to(corrected)
@@ -95,8 +102,11 @@ def _typos(spellings: DataFrame) -> DataFrame:
     forms = forms.filter(F.length("owner.key") >= TYPO_MIN_LENGTH)
     forms = checkpoint(forms.groupBy("form").agg(F.max("owner").alias("owner")))
 
+    # Owners sort by size, so the first of a pair is the rarer one.
     rare, common = F.col("id_a.size"), F.col("id_b.size")
-    is_slip = (common >= TYPO_MIN_RATIO * rare) & ((rare == 1) | (rare <= TYPO_MAX_SHARE * common))
+    is_as_long = F.length("id_a.key") == F.length("id_b.key")
+    ratio = F.when(is_as_long, WRONG_LETTER_RATIO).otherwise(STRAY_LETTER_RATIO)
+    is_slip = (common >= ratio * rare) & ((rare == 1) | (rare <= TYPO_MAX_SHARE * common))
     slips = (
         one_edit_pairs(forms, "owner", "form")
         .filter(is_slip)

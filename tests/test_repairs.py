@@ -48,6 +48,13 @@ def test_spellings_and_typos_merge_but_similar_real_brands_do_not(spark, either_
     assert tuples(typos, "spelling") == [("Marlow & Coo",), ("Marlw & Co",)]
 
 
+def test_a_small_brand_takes_in_a_stray_letter_but_not_a_wrong_one(spark):
+    spellings = ["Tindale", "TINDALE", "Tindale Ltd", "Tinddale", "Lindale"]
+    resolved = resolve_spellings(products_of(spark, [{"brands": cell} for cell in spellings]))
+    brand_of = dict(tuples(resolved, "spelling", "brand"))
+    assert [brand_of[cell] for cell in spellings] == ["Tindale"] * 4 + ["Lindale"]
+
+
 def test_each_spelling_has_one_brand_which_is_a_spelling_of_itself(spark, any_dir):
     spellings = tuples(brand_spellings(spark, any_dir), "spelling", "brand")
     brand_of = dict(spellings)
