@@ -46,25 +46,44 @@ def nearest_with_lower_score(
     ``nearest * (1 + relative_slack) + absolute_slack``. ``points`` is read twice and must have no
     nulls in ``axes`` or ``score``.
     """
-    # Points that agree in place and score are one spot, and search only once.
-    spot = [group, score, *axes]
-    spots = points.groupBy(*spot).agg(F.min(id_column), F.count("*"))
-    placed, longest = _along_curve(spots.toDF("group", "score", *_AXES, "id", "n_points"))
-    levels = _pack(placed, longest)
-
-    seekers = placed.select("group", "id", "score", *_AXES, "n_points").toDF(*_SEEKER)
-    guesses = checkpoint(_descend(seekers, levels, _nearest_item))
-    finds = _descend(guesses, levels, _promising_items(relative_slack, absolute_slack))
-    best = guesses.unionByName(finds).groupBy(*_SEEKER).agg(F.min(F.struct("reach", "found")))
-    answers = best.drop("seeker").toDF(*spot, "_points", "_best")
+    # Of the points at one spot only the lowest-scoring one takes part. It is the answer for those
+    # that score higher, and its own answer serves those that score the same.
+    spot = [group, *axes]
+    lowest = F.min(F.struct(score, id_column))
+    spots = points.groupBy(*spot).agg(lowest[score], lowest[id_column], F.count("*"))
+    searched = _search(
+        spots.toDF("group", *_AXES, "score", "id", "n_points"), relative_slack, absolute_slack
+    )
+    answers = searched.select(
+        F.col("group").alias(group),
+        *(F.col(f"seeker_{axis}").alias(name) for axis, name in zip(_AXES, axes)),
+        F.col("n_points").alias("_points"),
+        F.col("seeker_score").alias("_lowest"),
+        F.struct(F.lit(0.0).alias("reach"), F.col("seeker").alias("found")).alias("_here"),
+        F.col("best").alias("_away"),
+    )
+    answer = F.when(F.col(score) > F.col("_lowest"), F.col("_here")).otherwise(F.col("_away"))
     return (
         Lookup(answers, spot, "_points")
         .join_to(points)
-        .withColumns({"neighbour": F.col("_best.found"), "distance": F.col("_best.reach")})
-        .drop("_points", "_best")
+        .filter(answer.isNotNull())
+        .select(*points.columns, answer.found.alias("neighbour"), answer.reach.alias("distance"))
     )
 
 
+def _search(spots: DataFrame, relative_slack: float, absolute_slack: float) -> DataFrame:
+    """Each spot as a seeker with its ``best`` find, which is null if nothing scores lower."""
+    placed, longest = _along_curve(spots)
+    levels = _pack(placed, longest)
+    seekers = placed.select("group", "id", "score", *_AXES, "n_points").toDF(*_SEEKER)
+    guesses = checkpoint(_descend(seekers, levels, _nearest_item))
+    doubtful = guesses.filter(F.col("bound") > absolute_slack)
+    finds = _descend(doubtful, levels, _promising_items(relative_slack, absolute_slack))
+    found = guesses.unionByName(finds).select(*_SEEKER, F.struct("reach", "found").alias("find"))
+    everyone = found.unionByName(seekers, allowMissingColumns=True)
+    return everyone.groupBy(*_SEEKER).agg(F.min("find").alias("best"))
+
+
 def _along_curve(spots: DataFrame) -> tuple[DataFrame, int]:
     """The spots with their ``number`` along their group's curve, and the largest group's size."""
     window = SlicedWindow(["group"], ["curve", "id"])

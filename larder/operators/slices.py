@@ -129,7 +129,10 @@ class SlicedWindow:
         return join_null_safe(rows, carries, piece, piece, "left").withColumns(results).drop(_CARRY)
 
     def _carries(self, rows: DataFrame, functions: dict[str, SlicedFunction]) -> DataFrame:
-        """One row for each slice of a group that lies in more than one."""
+        """One row for each slice of a group that lies in more than one.
+
+        The windows here see one row per slice, so they are small even without keys.
+        """
         group, order = Window.partitionBy(*self.keys), F.struct(*self.order)
         summaries, across = [], []
         for name, function in functions.items():
