@@ -5,6 +5,9 @@ The points of a group are put in order along a space-filling curve and packed in
 lowest-scoring point. All points, now *seekers*, descend these levels together, one join per level.
 They do so twice: first along the nearest box only, for a good guess, and then through every box
 that could hold something clearly nearer than that guess.
+
+Three distances steer a seeker: the ``gap`` to an item's bounds, the ``reach`` to that item's
+lowest-scoring point, and its ``bound``, which is the least reach that it has seen so far.
 """
 
 from collections.abc import Callable, Sequence

@@ -19,13 +19,15 @@ from larder.plans.repair.sodium import with_sodium_in_grams
 from larder.reporting import JobResult, finish
 from larder.schema import ENERGY_COLUMNS, LISTING_COLUMNS, NUTRIENT_COLUMNS, PRODUCT_COLUMNS
 from larder.sources import tables
-from larder.workspace import observed, scratch_folder, written_table
+from larder.workspace import observed, scratch_folder, temporary_folder
 
 
 def repair_catalog(dump: DataFrame, output: str) -> JobResult:
     """Write one typed, mended record per barcode on sale, as Parquet.
 
-    Where the cleaning jobs drop a row or a cell, this job saves what it can, and invents nothing.
+    Where the cleaning jobs drop a duplicate or a cell, this job saves what it can. It estimates
+    no missing amount, and it leaves out rows that have no real barcode.
+
     ``repairs`` lists what was done to each record, and the report counts the records per repair:
 
     - ``merged``: it was put together from several rows of one barcode
@@ -37,10 +39,14 @@ def repair_catalog(dump: DataFrame, output: str) -> JobResult:
     """
     coded = require_columns(dump, PRODUCT_COLUMNS).withColumnRenamed("code", "typed_code")
     merged = merge_by_code(with_costly_columns(coded, {"code": standard_barcode("typed_code")}))
-    # The repairs below each read a few columns of all records to learn what is usual.
-    records = written_table(_typed(merged.filter(is_on_sale())), "merged")
-    mended = _with_real_names(with_sodium_in_grams(records), records)
+    # The repairs each read a few columns of all records to learn what is usual.
+    with temporary_folder(dump.sparkSession, "merged") as folder:
+        records = tables.store_table(_typed(merged.filter(is_on_sale())), folder)
+        return _publish(_with_real_names(with_sodium_in_grams(records), records), output)
+
 
+def _publish(mended: DataFrame, output: str) -> JobResult:
+    """Write the mended values in place of the stated ones, noting where they differ."""
     grade = F.coalesce(grade_of_score(), "stated_grade")
     is_possible = all_of(map(fits_in_100g, ENERGY_COLUMNS)) & (F.col("unit") != "impossible")
     repairs = {

@@ -1,5 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         root = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if root is None and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="larder-"))
+        context.setCheckpointDir(root or _local_folder())
     return context.getCheckpointDir()
 
 
@@ -85,3 +87,10 @@ def written_table(rows: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _local_folder() -> str:
+    """A new folder on this machine that lasts as long as the process."""
+    folder = tempfile.mkdtemp(prefix="larder-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -11,12 +11,13 @@ from larder.settings import WHOLE_FILE_BYTES, session_settings
 from larder.sources.category_folders import CategoryFolders
 from larder.sources.delimited import Quoting, read_delimited, store_delimited, write_delimited
 from larder.sources.dump import read_dump
+from larder.sources.folders import exists
 from larder.sources.json_lines import store_json_lines
 from larder.sources.keyed_store import KeyedStore
 from larder.sources.tables import store_table
-from larder.workspace import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
+from larder.workspace import SHARED_FOLDER_SETTING, scratch_folder, shared_folder, temporary_folder
 from tests.awkward_tables import ODD_TEXTS
-from tests.support import tuples
+from tests.support import Stopped, tuples
 
 
 @pytest.fixture(scope="module")
@@ -212,6 +213,13 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
 
 
+def test_a_temporary_folder_goes_even_if_the_job_fails(spark):
+    with pytest.raises(Stopped), temporary_folder(spark, "x") as folder:
+        store_table(spark.range(1), folder)
+        raise Stopped
+    assert not exists(spark, folder) and exists(spark, shared_folder(spark))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
