@@ -1,6 +1,8 @@
 """Round trips through each format. The odd texts are made up for the tests."""
 
 import random
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -220,6 +222,19 @@ def test_a_temporary_folder_goes_even_if_the_job_fails(spark):
     assert not exists(spark, folder) and exists(spark, shared_folder(spark))
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_until_it_exits(monkeypatch):
+    folders, at_exit = [None], []
+    monkeypatch.setattr("atexit.register", lambda *call, **kw: at_exit.append(partial(*call, **kw)))
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    folder = Path(shared_folder(SimpleNamespace(sparkContext=context, conf={})))
+    assert folder.is_dir()
+    (clean_up,) = at_exit
+    clean_up()
+    assert not folder.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
