@@ -59,10 +59,8 @@ class Block:
     heading_level: int
     # Blocks with the same number lie directly in the same container.
     container: int
-    # Whether the markup puts the block in a menu, sidebar, advert, comment or the like.
-    in_furniture: bool
-    # 2 in an article element, 1 in some other element marked as the main content, otherwise 0.
-    article_mark: int
+    # Whether the markup shows where the article is, and the block lies there.
+    in_article: bool
 
 
 @dataclass(slots=True)
@@ -74,16 +72,21 @@ class _Element:
     is_link: bool = False
     heading_level: int = 0
     is_furniture: bool = False
+    # 2 in an article element, 1 in some other element marked as the main content, otherwise 0.
     article_mark: int = 0
-    n_chars: int = 0
-    holds_title: bool = False
+    in_article: bool = False
     # The nearest block-level element, which may be this one.
     block: "_Element | None" = None
 
+    @property
+    def container(self) -> int:
+        return (self.parent or self).block.number
+
 
 def blocks_of(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space collapsed.
 
+    What the markup calls a menu, sidebar, advert, comment or similar furniture is left out.
     Missing and stray end tags are tolerated, and a tag cut off by the end of the page is dropped.
     """
     reader = _BlockReader()
@@ -137,16 +140,10 @@ class _BlockReader(HTMLParser):
             self.rawdata = ""
         self.close()
         self._end_block()
-        self._settle_furniture()
+        self._drop_furniture()
+        self._mark_article()
         return [
-            Block(
-                text,
-                link_density,
-                element.heading_level,
-                (element.parent or element).block.number,
-                element.is_furniture,
-                element.article_mark,
-            )
+            Block(text, link_density, element.heading_level, element.container, element.in_article)
             for text, link_density, element in self._found
         ]
 
@@ -156,8 +153,9 @@ class _BlockReader(HTMLParser):
         element.block = element if tag in _BLOCKS else parent.block
         element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
         element.heading_level = int(tag[1]) if tag in _HEADINGS else parent.heading_level
-        element.holds_title = tag in ("h1", "main")
-        element.is_furniture = _is_furniture(tag, attributes, parent.article_mark == 2)
+        # In highlighted code, class names such as "comment" describe the code.
+        in_code = self._n_open["pre"] or self._n_open["code"]
+        element.is_furniture = not in_code and _is_furniture(tag, attributes, parent.article_mark)
         element.article_mark = max(parent.article_mark, _article_mark(tag, attributes))
         is_inline_furniture = element.is_furniture and tag not in _BLOCKS
         element.is_unseen = parent.is_unseen or is_inline_furniture or _is_unseen(tag, attributes)
@@ -184,26 +182,65 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self._current.block.n_chars += len(text)
             self._found.append((text, self._link_chars / len(text), self._current.block))
         self._pieces.clear()
         self._link_chars = 0
 
-    def _settle_furniture(self) -> None:
-        """Pass furniture marks down, but for those on a wrapper of the title and most text.
+    def _contents(self) -> tuple[Counter[int], Counter[int]]:
+        """By element number, the characters outside links and the titles that it holds."""
+        n_chars, n_titles = Counter(), Counter()
+        for text, link_density, element in self._found:
+            n_chars[element.number] += round(len(text) * (1 - link_density))
+            n_titles[element.number] += element.heading_level == 1
+        for element in reversed(self._elements[1:]):
+            n_chars[element.parent.number] += n_chars[element.number]
+            n_titles[element.parent.number] += n_titles[element.number]
+        return n_chars, n_titles
+
+    def _drop_furniture(self) -> None:
+        """Drop the blocks in furniture, unless that holds the title and most of the text.
 
         Sites put whole pages inside a form, or inside an element named after its sidebar.
         """
-        page, *elements = self._elements
-        for element in reversed(elements):
-            element.parent.n_chars += element.n_chars
-            element.parent.holds_title |= element.holds_title
-        for element in elements:
+        n_chars, n_titles = self._contents()
+        for element in self._elements[1:]:
             may_wrap = element.tag == "form" or element.tag not in _FURNITURE
-            wraps_page = may_wrap and element.holds_title and 2 * element.n_chars > page.n_chars
-            element.is_furniture = element.parent.is_furniture or (
-                element.is_furniture and not wraps_page
-            )
+            if may_wrap and n_titles[element.number] and 2 * n_chars[element.number] > n_chars[0]:
+                element.is_furniture = False
+            element.is_furniture |= element.parent.is_furniture
+        self._found = [found for found in self._found if not found[-1].is_furniture]
+
+    def _mark_article(self) -> None:
+        """Trust the strongest mark on an element that holds the title or a third of the text.
+
+        Teasers for other pages are often marked as articles too.
+        """
+        n_chars, n_titles = self._contents()
+        marked = [
+            element
+            for element in self._elements
+            if element.article_mark
+            and (n_titles[element.number] or 3 * n_chars[element.number] > n_chars[0])
+        ]
+        strongest = max((element.article_mark for element in marked), default=0)
+        for element in marked or self._title_section(n_chars):
+            element.in_article = element.article_mark >= strongest
+        for element in self._elements[1:]:
+            element.in_article |= element.parent.in_article
+
+    def _title_section(self, n_chars: Counter[int]) -> list[_Element]:
+        """The smallest element around the title that outweighs the text of any one container.
+
+        It stands in for a mark only if it has a quarter of the page's text, but not all of it.
+        """
+        in_container = Counter()
+        for text, link_density, element in self._found:
+            in_container[element.container] += round(len(text) * (1 - link_density))
+        enough = max([n_chars[0] / 4, *in_container.values()])
+        section = next((element for *_, element in self._found if element.heading_level == 1), None)
+        while section and n_chars[section.number] < enough:
+            section = section.parent
+        return [section] if section and n_chars[section.number] < n_chars[0] else []
 
 
 def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
@@ -211,14 +248,14 @@ def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
     return tag in _UNSEEN or bool(hidden)
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    if tag in ("html", "body", "main"):
+def _is_furniture(tag: str, attributes: dict[str, str | None], article_mark: int) -> bool:
+    if tag in ("html", "body", "main", *_HEADINGS):
         return False
     marks = {tag} & _FURNITURE
     for name in _names(attributes):
         words = _NAME_WORD.findall(_DESCRIBES_LAYOUT.sub("", name))
         marks |= _FURNITURE_WORDS.intersection(map(str.lower, words))
-    if in_article:
+    if article_mark:
         # An article's own header holds its title.
         marks.discard("header")
     return bool(marks) or attributes.get("role") in _FURNITURE_ROLES

@@ -5,10 +5,11 @@ second, the blocks that stayed ambiguous inherit a label from their nearest deci
 Every page is handled by itself, so nothing is shuffled.
 """
 
+import re
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import groupby
+from dataclasses import dataclass, replace
+from itertools import groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,12 @@ from larder.operators.columns import with_costly_columns
 
 GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near good", "short"
 
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?(reader )?(comments?|replies|comentarios|commentaires|kommentare)( \(\d+\))?"
+    r"|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -53,20 +60,18 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    # Furniture goes first, so that an advert inside the article is nobody's neighbour.
-    blocks = [block for block in blocks_of(html) if not block.in_furniture]
-    mark = _trusted_mark(blocks)
+    blocks = blocks_of(html)
+    is_marked = any(block.in_article for block in blocks)
     kept = []
-    for is_inside, run in groupby(blocks, lambda block: block.article_mark >= mark):
-        if is_inside:
-            run = list(run)
-            labels = [classify(block, rules, mark > 0) for block in run]
-            labels = inherit(run, labels, mark > 0)
+    for in_article, run in groupby(_with_title_joined(blocks), lambda block: block.in_article):
+        if in_article or not is_marked:
+            run = list(takewhile(lambda block: not _starts_comments(block), run))
+            labels = inherit(run, [classify(block, rules) for block in run], in_article)
             kept += [block.text for block, label in zip(run, labels) if label == GOOD]
     return "\n\n".join(kept)
 
 
-def classify(block: Block, rules: BlockRules, in_article: bool) -> str:
+def classify(block: Block, rules: BlockRules) -> str:
     """First pass: the label that a block earns by itself.
 
     Inside a marked article, a lack of stop words decides nothing: tables, code and other
@@ -77,13 +82,13 @@ def classify(block: Block, rules: BlockRules, in_article: bool) -> str:
         has_own_text = length * (1 - block.link_density) >= rules.short_length
         is_sentence = block.link_density < 1 and block.text.endswith((".", "!", "?"))
         may_belong = has_own_text or is_sentence or block.heading_level == 1
-        return SHORT if in_article and may_belong else BAD
+        return SHORT if block.in_article and may_belong else BAD
     if length < rules.short_length:
         return SHORT
     density = stop_word_density(block.text, rules.stop_words)
     if density >= rules.high_stop_words and length >= rules.long_length:
         return GOOD
-    if density >= rules.low_stop_words or in_article:
+    if density >= rules.low_stop_words or block.in_article:
         return NEAR_GOOD
     return BAD if length >= rules.long_length else SHORT
 
@@ -134,18 +139,19 @@ def _nearest_decided(
     return nearest
 
 
-def _trusted_mark(blocks: Sequence[Block]) -> int:
-    """The strongest article mark that covers the title or a third of the text; 0 if none does.
+def _with_title_joined(blocks: list[Block]) -> list[Block]:
+    """Take a title that stands just before an untitled article into it."""
+    first = next((place for place, block in enumerate(blocks) if block.in_article), 0)
+    is_titled = any(block.in_article and block.heading_level == 1 for block in blocks)
+    if not first or is_titled or blocks[first - 1].heading_level != 1:
+        return blocks
+    return [*blocks[: first - 1], replace(blocks[first - 1], in_article=True), *blocks[first:]]
 
-    Teasers for other pages are often marked as articles too.
-    """
-    n_chars = sum(len(block.text) * (1 - block.link_density) for block in blocks)
-    for mark in (2, 1):
-        marked = [block for block in blocks if block.article_mark >= mark]
-        has_title = any(block.heading_level == 1 for block in marked)
-        if has_title or 3 * sum(len(block.text) for block in marked) > n_chars:
-            return mark
-    return 0
+
+def _starts_comments(block: Block) -> bool:
+    """Whether a heading announces reader comments. In an article, a bare "Comments" may not."""
+    is_announcing = block.heading_level > 1 and _COMMENTS_HEADING.fullmatch(block.text)
+    return bool(is_announcing) and (" " in block.text or not block.in_article)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
