@@ -20,6 +20,7 @@ from larder.llm.columns import fingerprint, restored, set_aside
 from larder.llm.templates import Templates, benchmark_lexicon
 from larder.llm.words import list_array, struct_array, text_function
 from larder.operators.joins import Lookup
+from larder.workspace import written_table
 
 _WINDOWS = "array<struct<key long, start int, width int, n_words int, slots array<long>>>"
 
@@ -51,7 +52,7 @@ def benchmark_matches(
     )
     widths = sorted({overlap.window, *index.measures["widths"]})
     suspects = _suspect_windows(docs, lexicon, BloomFilter.of(index.table, "key"), widths)
-    runs = _consistent_runs(suspects.join(index.table, "key"))
+    runs = _consistent_runs(index.join_to(written_table(suspects, "suspect-windows")))
     matches = runs.groupBy("fingerprint", "item_id", "item_text", "n_words").agg(
         F.size(_all_distinct("covered")).cast("long").alias("n_matched_words"),
         F.bool_or("is_reparameterised").alias("is_reparameterised"),
@@ -184,4 +185,5 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, and which, as a comma list."""
     docs = tables.documents(spark, data_dir).select("doc_id", "text")
     flagged = flag_contamination(docs, tables.benchmark(spark, data_dir))
-    return flagged.withColumn("item_ids", F.concat_ws(",", F.col("item_ids").cast("array<string>"))).drop("text")
+    listed = F.array_join(F.col("item_ids").cast("array<string>"), ",")
+    return flagged.withColumn("item_ids", listed).drop("text")

@@ -37,9 +37,8 @@ class Ftrl:
             weights = self._weights(pull[:, touched], before)
             errors = np.exp(log_softmax(batch.times(weights)))
             errors[np.arange(len(rows)), classes[rows]] -= 1
-            gradient = np.stack(
-                [np.bincount(renumbered, batch.per_entry(error) * batch.values) for error in errors.T]
-            )
+            by_entry = (batch.per_entry(error) * batch.values for error in errors.T)
+            gradient = np.stack([np.bincount(renumbered, amounts) for amounts in by_entry])
             after = before + gradient**2
             pull[:, touched] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
             squares[:, touched] = after

@@ -195,7 +195,8 @@ def _remaining_tiles(members: DataFrame, postings: DataFrame, similarity: Simila
     wanted = tiles.select(
         F.xxhash64(*sides).alias("tile"), F.inline(F.array_distinct(F.array(*sides)))
     )
-    return wanted.join(members.withColumn("cell", _cell(0)), ["group", "cell"]).select("tile", "node")
+    in_cells = members.withColumn("cell", _cell(0))
+    return wanted.join(in_cells, ["group", "cell"]).select("tile", "node")
 
 
 def _verified_links(sets: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:

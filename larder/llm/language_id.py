@@ -136,8 +136,9 @@ def _vectors(
     table = with_fields(sample, vector).drop("text").toArrow()
     table = table.sort_by([(name, "ascending") for name in ("lang", "place", "form")])
     features, values = (table[name].combine_chunks() for name in ("features", "values"))
+    parts = (features.offsets, features.values, values.values)
     return (
-        SparseRows(*(part.to_numpy() for part in (features.offsets, features.values, values.values))),
+        SparseRows(*(part.to_numpy() for part in parts)),
         pc.index_in(table["lang"], pa.array(languages)).to_numpy(),
         table["is_held_back"].to_numpy(),
     )

@@ -54,7 +54,9 @@ BASE_PHRASES = (
 # The standard notices and short names of widely used public licences.
 NOTICES = (
     Template("agpl", "GNU {{Affero General Public License}}"),
-    Template("apache", "You may obtain a copy of the License at http://www.{{apache.org/licenses}}"),
+    Template(
+        "apache", "You may obtain a copy of the License at http://www.{{apache.org/licenses}}"
+    ),
     Template(
         "bsd",
         "{{Redistribution and use}} in {{source and binary forms}}, with or without modification,"
@@ -90,6 +92,7 @@ NOTICES = (
     Template("mpl", "Mozilla Public License"),
     Template("proprietary", "All rights reserved"),
     Template(
-        "unlicense", "This is free and {{unencumbered software}} released into the {{public domain}}"
+        "unlicense",
+        "This is free and {{unencumbered software}} released into the {{public domain}}",
     ),
 )

@@ -48,7 +48,8 @@ def scan_licences(
     rows = with_costly_columns(set_aside(docs, "text"), {"words": words})
     idf = _inverse_frequencies(rows, {word for template in templates for word in template.words})
     index, described = _index(templates, idf, slack)
-    index_column, templates_column = _literal(index, _INDEX_TYPE), _literal(described, _TEMPLATES_TYPE)
+    index_column = _literal(index, _INDEX_TYPE)
+    templates_column = _literal(described, _TEMPLATES_TYPE)
 
     def proposals_at(place: Column) -> Column:
         return F.transform(

@@ -152,7 +152,8 @@ def _crossing(steps: DataFrame) -> DataFrame:
 
     Adds the words that were ``left`` to take before it, and the rank ``below`` it.
     """
-    earlier = Window.partitionBy("source").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
+    by_rank = Window.partitionBy("source").orderBy("rank")
+    earlier = by_rank.rowsBetween(Window.unboundedPreceding, -1)
     left = F.col("sample_size") - F.zeroifnull(F.sum("size").over(earlier))
     steps = steps.withColumns({"left": left, "below": F.max("rank").over(earlier)})
     return steps.filter((F.col("left") > 0) & (F.col("left") <= F.col("size")))

@@ -112,7 +112,7 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
 
 def _baskets(labelled: DataFrame, mining: Mining) -> tuple[DataFrame, int]:
-    """The ``items`` of each example, which are its telling tokens and its label, and their count."""
+    """Each example as the ``items`` of its telling tokens and its label, and their number."""
     examples, measured = measured_checkpoint(
         labelled.select("url", "verdict").dropna(), n_rows=F.count("*")
     )

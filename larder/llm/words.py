@@ -23,7 +23,7 @@ _MIX_STEPS = ((30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB1331
 
 @dataclass(frozen=True)
 class Words:
-    """The words of ``n_texts`` texts in order: word ``i`` is ``distinct[ids[i]]`` of ``owner[i]``."""
+    """The words of some texts. Word ``i`` is ``distinct[ids[i]]``, in text ``owner[i]``."""
 
     distinct: pa.Array
     ids: np.ndarray
