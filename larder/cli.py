@@ -28,7 +28,7 @@ from larder.reporting import PREVIEW_ROWS, JobResult, log
 from larder.schema import EDIT_SCHEMA, LINE_SCHEMA, ROW_ID
 from larder.session import open_session
 from larder.sources.delimited import Quoting
-from larder.sources.dump import read_dump
+from larder.sources.dump import is_text_dump, quarantine_ragged_records, read_dump
 from larder.sources.folders import require_path
 from larder.sources.streams import read_stream
 from larder.sources.tables import store_table
@@ -38,6 +38,7 @@ from larder.streaming.ingest import LineIngest
 from larder.streaming.job import StreamJob
 from larder.streaming.screening import SuspectEdits
 from larder.streaming.statistics import BrandDailyCounts, CategoryStats, TopCalories
+from larder.workspace import temporary_folder
 
 _ARGUMENTS = {
     "dump": {"help": "tab-separated file or folder with a header, or a path ending in .parquet"},
@@ -50,21 +51,25 @@ _ARGUMENTS = {
     "--output": {"help": "write the whole result to this folder as Parquet"},
     "--quoting": {
         "type": Quoting,
-        "default": Quoting.MULTILINE,
-        "metavar": "{multiline,line,none}",
-        "help": "quoted cells may span lines (the default), stay within a line, or do not occur",
+        "default": Quoting.LINE,
+        "metavar": "{none,line,multiline,paired}",
+        "help": "quoted cells do not occur, stay within a line (the default), or may span lines",
     },
+    "--ragged": {"metavar": "FOLDER", "help": "keep the records that do not fit the header here"},
     "--head": {"type": int, "metavar": "N", "help": "trial run on the dump's first N rows"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute'"},
     "--show": {"type": int, "metavar": "N", "default": PREVIEW_ROWS, "help": "rows to print"},
 }
 
+_DUMP_OPTIONS = ("--quoting", "--ragged")
+
 # A job that has a parameter of one of these names gets an option for it, with the job's default.
 _JOB_OPTIONS = {
     "sample_size": {"type": int, "metavar": "N", "help": "products in the side sample"},
     "n_rows": {"type": int, "metavar": "N", "help": "rows in the extract"},
     "min_products": {"type": int, "metavar": "N", "help": "smallest category to average over"},
     "batch_days": {"type": int, "metavar": "N", "help": "days of edits to merge as one batch"},
+    "single_file": {"action": "store_true", "help": "write one CSV file instead of part files"},
     "sodium_range": {
         "type": float,
         "nargs": 2,
@@ -83,13 +88,27 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        result = args.run(open_session(f"larder {args.command}"), args)
+        spark = open_session(f"larder {args.command}")
+        findings = _check_dump(spark, args)
+        result = args.run(spark, args)
     except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"larder {args.command}: {error}\n")
     if args.show:
         result.rows.show(args.show, truncate=60)
-    if result.report:
-        print(json.dumps(result.report, ensure_ascii=False, default=str))
+    if report := findings | result.report:
+        print(json.dumps(report, ensure_ascii=False, default=str))
+
+
+def _check_dump(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
+    """Count the ragged records, if the command reads a text dump."""
+    if "dump" not in args or not is_text_dump(args.dump):
+        return {}
+    with temporary_folder(spark, "ragged") as folder:
+        ragged = quarantine_ragged_records(spark, args.dump, args.ragged or folder, args.quoting)
+        n_ragged = ragged.count()
+    if n_ragged:
+        log.warning("%d records of %s do not fit its header; see --ragged", n_ragged, args.dump)
+    return {"n_ragged_records": n_ragged}
 
 
 def _on_dump(spark: SparkSession, args: argparse.Namespace) -> JobResult:
@@ -177,7 +196,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
 _JOBS = (
     _Commands(
         _on_dump,
-        ["dump", "output", "--quoting", "--head"],
+        ["dump", "output", *_DUMP_OPTIONS, "--head"],
         {
             "import-dump": import_dump,
             "clean-export": clean_and_export,
@@ -193,7 +212,7 @@ _JOBS = (
         },
     ),
     _Commands(
-        _on_dump_path, ["dump", "output", "--quoting"], {"clean-and-analyse": clean_and_analyse}
+        _on_dump_path, ["dump", "output", *_DUMP_OPTIONS], {"clean-and-analyse": clean_and_analyse}
     ),
     _Commands(
         _on_source, ["source", "output"], {"analyse": analyse_store, "import-files": import_files}
@@ -209,7 +228,7 @@ _JOBS = (
     ),
     _Commands(
         _on_changes,
-        ["dump", "edits", "output", "--quoting"],
+        ["dump", "edits", "output", *_DUMP_OPTIONS],
         {
             "update-catalog": update_catalog,
             "refresh-folders": refresh_folders,
@@ -229,7 +248,7 @@ _JOBS = (
     ),
     _Commands(
         _on_edit_stream_with_dump,
-        ["dump", "edits", "output", "--quoting", "--every"],
+        ["dump", "edits", "output", *_DUMP_OPTIONS, "--every"],
         {"stream-catalog": LiveCatalog, "stream-suspect-edits": SuspectEdits},
     ),
     _Commands(

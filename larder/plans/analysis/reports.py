@@ -12,10 +12,14 @@ from larder.operators.columns import require_columns
 from larder.operators.rows import drop_missing
 from larder.operators.summaries import best_per_group, group_profile, top_rows, value_counts
 from larder.plans.cleaning.store import read_store, write_store
-from larder.plans.products import MIN_CATEGORY_SIZE, nutrient_averages
+from larder.plans.products import (
+    MIN_CATEGORY_SIZE,
+    clean_products,
+    cleaned_products,
+    nutrient_averages,
+)
 from larder.reporting import PREVIEW_ROWS, JobResult, finish, with_top_reported
 from larder.schema import ENERGY_COLUMNS, LISTING_COLUMNS, NAME_KEY, NUTRIENT_COLUMNS
-from larder.sources import tables
 from larder.sources.delimited import Quoting
 from larder.sources.dump import read_dump
 from larder.sources.folders import listing_stamp, require_path, write_once
@@ -96,7 +100,7 @@ def clean_and_analyse(
     spark: SparkSession,
     source: str,
     output: str,
-    quoting: Quoting = Quoting.MULTILINE,
+    quoting: Quoting = Quoting.LINE,
     min_products: int = MIN_CATEGORY_SIZE,
 ) -> JobResult:
     """Clean the dump at ``source`` into ``store`` and write the ``reports`` on it.
@@ -107,10 +111,11 @@ def clean_and_analyse(
 
     def clean(folder: str) -> None:
         dump = read_dump(spark, source, quoting)
-        write_store(require_columns(dump, ANALYSIS_COLUMNS), folder)
+        write_store(clean_products(require_columns(dump, ANALYSIS_COLUMNS)), folder)
 
     store = f"{output}/store"
-    cleaned = write_once(spark, store, clean, listing_stamp(spark, require_path(spark, source)))
+    stamp = f"{listing_stamp(spark, require_path(spark, source))}-{quoting.value}"
+    cleaned = write_once(spark, store, clean, stamp)
     analysis = analyse_store(spark, store, f"{output}/reports", min_products)
     computed = (["store"] if cleaned else []) + analysis.report["computed"]
     return finish("clean_and_analyse", analysis.rows, computed=computed)
@@ -132,7 +137,7 @@ def _leaders(rows: DataFrame, report: _Report) -> DataFrame:
 
 def _stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_folder(spark, "store")
-    write_store(tables.product_dump(spark, data_dir), store)
+    write_store(cleaned_products(spark, data_dir), store)
     return read_store(spark, store)
 
 

@@ -14,13 +14,11 @@ from larder.operators.columns import (
     select_available,
     with_json_numbers,
 )
-from larder.operators.joins import row_bytes
 from larder.operators.rows import all_present, collapse_duplicates, drop_missing
 from larder.operators.summaries import total, value_counts
-from larder.plans.products import clean_products, with_numbers
+from larder.plans.products import with_numbers
 from larder.reporting import JobResult, finish, preview_top
 from larder.schema import NAME_KEY, NUTRIENT_COLUMNS, NUTRIENTS, ROW_ID
-from larder.settings import SINGLE_FILE_BYTES
 from larder.sources.delimited import read_delimited, store_delimited, write_delimited
 from larder.workspace import measured_checkpoint
 
@@ -40,33 +38,31 @@ _STORE_TYPES = {"nutriscore_score": T.IntegerType()} | dict.fromkeys(
 )
 
 
-def write_store(dump: DataFrame, folder: str) -> None:
-    """Store the cleaned products as part files, in one pass and without a report."""
-    products = clean_products(require_columns(dump, NAME_KEY))
-    write_delimited(select_available(products, STORE_COLUMNS), folder)
+def write_store(products: DataFrame, folder: str, single_file: bool = False) -> None:
+    """Write the store columns that the cleaned ``products`` have, replacing earlier output."""
+    write_delimited(select_available(products, STORE_COLUMNS), folder, single_file=single_file)
 
 
 def read_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The products that ``write_store`` or ``clean_and_store`` left in ``folder``."""
+    """The products that ``write_store`` left in ``folder``, in either layout."""
     return read_delimited(spark, folder, types=_STORE_TYPES)
 
 
-def clean_and_store(dump: DataFrame, output: str) -> JobResult:
-    """Store the cleaned products, with whichever store columns the dump has, as one CSV file.
+def clean_and_store(dump: DataFrame, output: str, single_file: bool = False) -> JobResult:
+    """Store the cleaned products as CSV, with whichever store columns the dump has.
 
-    One file is easy to hand on but is written by one task. So the result is measured first, and
-    above ``spark.larder.singleFileBytes`` it is written as part files instead.
+    The store is a folder of part files or, with ``single_file``, of one file. That is easy to hand
+    on, but one task writes it and one reads it, however large it is.
     """
     require_columns(dump, NAME_KEY)
     groups = _NameGroups.of(dump, STORE_COLUMNS)
-    single_file = groups.n_bytes <= SINGLE_FILE_BYTES.of(dump.sparkSession)
+    write_store(groups.products(), output, single_file)
     return finish(
         "clean_and_store",
-        store_delimited(groups.products(), output, single_file=single_file),
+        read_store(dump.sparkSession, output),
         input_columns=column_types(dump),
         **groups.counts,
         largest_categories=groups.largest_cleaned_categories(),
-        single_file=single_file,
     )
 
 
@@ -74,7 +70,7 @@ def normalize_nutrients(dump: DataFrame, output: str) -> JobResult:
     """Store the cleaned products as CSV with the nutrient JSON unpacked and sodium rescaled.
 
     Every ``sodium_100g`` is taken for milligrams and becomes ``sodium_g_per_100g``. For a dump
-    that mixes units, see ``larder.plans.quality.sodium``. Without a ``nutriments`` column there
+    that mixes units, see ``larder.plans.repair.sodium``. Without a ``nutriments`` column there
     is nothing to unpack and the four JSON columns are left out.
     """
     require_columns(dump, STORE_COLUMNS)
@@ -102,7 +98,6 @@ class _NameGroups:
 
     rows: DataFrame
     counts: dict[str, int]
-    n_bytes: int
 
     @classmethod
     def of(cls, dump: DataFrame, columns: Sequence[str]) -> "_NameGroups":
@@ -112,10 +107,8 @@ class _NameGroups:
             n_input=total("n_rows"),
             n_complete=total("n_rows", where=all_present(NAME_KEY)),
             n_cleaned=F.count_if(all_present(NAME_KEY)),
-            n_bytes=total(row_bytes(groups), where=all_present(NAME_KEY)),
         )
-        n_bytes = measures.pop("n_bytes")
-        return cls(rows, measures, n_bytes)
+        return cls(rows, measures)
 
     def products(self) -> DataFrame:
         return with_numbers(drop_missing(self.rows, NAME_KEY).drop(ROW_ID, "n_rows"))

@@ -9,6 +9,7 @@ from larder.functions.text import occurrences, tab_cells
 from larder.operators.joins import Lookup
 from larder.plans.cleaning.store import STORE_COLUMNS, read_store, write_store
 from larder.plans.intake.headers import file_layouts, lacking
+from larder.plans.products import clean_products
 from larder.reporting import JobResult, finish, preview
 from larder.schema import PRODUCT_COLUMNS, ROW_ID
 from larder.sources import tables
@@ -61,7 +62,7 @@ def clean_files(files: DataFrame, lines: DataFrame, output: str) -> JobResult:
     beside the store names the skipped files and the store columns that each file lacks.
     """
     dump = parse_lines(files, lines, STORE_COLUMNS).withColumnRenamed("line_id", ROW_ID)
-    write_store(dump, f"{output}/store")
+    write_store(clean_products(dump), f"{output}/store")
     products = read_store(files.sparkSession, f"{output}/store")
     return finish("clean_files", products, **_report_files(files, STORE_COLUMNS, output))
 

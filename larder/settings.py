@@ -26,11 +26,8 @@ BROADCAST_BYTES = Limit("spark.larder.broadcastBytes", 32 * _MIB)
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.larder.hotKeyRows", 50_000)
 
-# Output meant to be one file is written as several once it measures more than this.
-SINGLE_FILE_BYTES = Limit("spark.larder.singleFileBytes", 128 * _MIB)
-
-# A text dump with a file larger than this is read in blocks, even if its cells may span lines.
-WHOLE_FILE_BYTES = Limit("spark.larder.wholeFileBytes", 512 * _MIB)
+# A stream that rewrites only the touched part of its state divides it into this many buckets.
+STATE_BUCKETS = Limit("spark.larder.stateBuckets", 32)
 
 # A stream takes at most this much new input, in whole files, into one batch.
 STREAM_BATCH_BYTES = Limit("spark.larder.streamBatchBytes", 256 * 1024 * _MIB)

@@ -1,6 +1,7 @@
 """Looking at folders, and marking them finished. Nothing here removes anything."""
 
 from collections.abc import Callable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +50,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def largest_file_bytes(spark: SparkSession, pattern: str) -> int:
-    """The size of the largest file under a path or glob pattern."""
-    return _files(spark, pattern).select(F.zeroifnull(F.max("length"))).first()[0]
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = locate(spark, pattern)
@@ -77,6 +73,11 @@ def finished_folders(spark: SparkSession, pattern: str, stamp: str = "") -> list
     return [mark.rpartition("/")[0] for mark in matching(spark, f"{pattern}/{_FINISHED}{stamp}")]
 
 
+def finish_stamps(spark: SparkSession, folder: str) -> list[str]:
+    """The stamps with which ``folder`` was marked finished."""
+    return [mark.rpartition(_FINISHED)[2] for mark in matching(spark, f"{folder}/{_FINISHED}*")]
+
+
 def is_finished(spark: SparkSession, folder: str, stamp: str = "") -> bool:
     """Whether ``folder`` was marked finished with ``stamp``."""
     return exists(spark, f"{folder}/{_FINISHED}{stamp}")
@@ -93,6 +94,20 @@ def write_once(
     return True
 
 
+def write_note(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, in place of any that is there."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
+def read_note(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that holds ``path``, and its ``Path`` there."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -11,8 +11,7 @@ from larder.plans.cleaning.parquet import convert_to_typed, remove_outliers, sto
 from larder.plans.cleaning.store import STORE_COLUMNS, clean_and_store, normalize_nutrients
 from larder.plans.quality.losses import quarantine_rejected
 from larder.schema import PRODUCT_COLUMNS
-from larder.settings import SINGLE_FILE_BYTES, session_settings
-from larder.sources.delimited import write_delimited
+from larder.sources.delimited import Quoting, write_delimited
 from larder.sources.dump import read_dump
 from tests.support import dump_of, product, tuples
 
@@ -35,7 +34,7 @@ def dump(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("dump"))
     rows = dump_of(spark, RECORDS).withColumnRenamed("product_name", " product name ")
     write_delimited(rows, folder, sep="\t")
-    return read_dump(spark, folder)
+    return read_dump(spark, folder, Quoting.MULTILINE)
 
 
 def objects_in(folder):
@@ -81,13 +80,12 @@ def test_store(dump, tmp_path):
     assert [result.report[name] for name in ("n_input", "n_complete", "n_cleaned")] == [10, 9, 8]
     assert result.report["largest_categories"][0] == {"categories": "Spreads", "count": 6}
     assert result.report["input_columns"]["code"] == "string"
-    assert len(list(tmp_path.glob("*.csv"))) == 1
 
 
-def test_a_large_store_is_not_written_by_one_task(spark, dump, tmp_path, as_if_large):
-    with session_settings(spark, {SINGLE_FILE_BYTES.key: 100}):
-        assert clean_and_store(dump, str(tmp_path)).rows.count() == 8
-    assert len(list(tmp_path.glob("*.csv"))) > 1
+@pytest.mark.parametrize("single_file", [False, True])
+def test_the_caller_chooses_the_layout_of_the_store(dump, tmp_path, as_if_large, single_file):
+    assert clean_and_store(dump, str(tmp_path), single_file).rows.count() == 8
+    assert (len(list(tmp_path.glob("*.csv"))) == 1) == single_file
 
 
 def test_the_store_takes_the_columns_there_are(dump, tmp_path):

@@ -38,6 +38,15 @@ def test_clean_a_file_then_analyse_the_store(run, tmp_path):
     assert "avg_sodium|" in shown
 
 
+def test_ragged_records_are_counted_and_kept(spark, run, tmp_path):
+    source, ragged = tmp_path / "dump.tsv", tmp_path / "ragged"
+    source.write_text(DUMP + "4\tCut short\n")
+    options = ["--ragged", ragged, "--single-file", "--show", 0]
+    report = json.loads(run("clean-store", source, tmp_path / "store", *options))
+    assert (report["n_input"], report["n_ragged_records"]) == (4, 1)
+    assert spark.read.parquet(str(ragged)).first().ragged_record == "4\tCut short"
+
+
 def test_import_a_file_then_query_it(run, tmp_path):
     (tmp_path / "dump.tsv").write_text(DUMP)
     report = run("import-dump", tmp_path / "dump.tsv", tmp_path / "tables", "--show", 0)
