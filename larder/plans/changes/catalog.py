@@ -9,8 +9,9 @@ from larder.operators.rows import drop_missing, first_per_key, latest_per_key
 from larder.reporting import JobResult, finish
 from larder.schema import EDIT_ORDER, EDIT_SCHEMA, PRODUCT_COLUMNS, ROW_ID
 from larder.sources import tables
+from larder.sources.folders import exists, matching
 from larder.sources.keyed_store import KeyedStore, content_stamp
-from larder.workspace import scratch_folder
+from larder.workspace import scratch_folder, temporary_folder
 
 # The edits received within one period of this many days are merged as one batch.
 BATCH_DAYS = 21
@@ -50,27 +51,39 @@ class Catalog:
         """Merge the edits in order of arrival, and return the batches that were not in yet.
 
         A batch is named after its period and its edits. So a finished batch is skipped, while a
-        period that has received more edits since is merged again.
+        period that has received more edits since is merged again. The feed is read twice,
+        however many periods it has: to name the batches, and to set the new ones apart.
         """
-        start = _period_start(batch_days).cast("string").alias("start")
-        batches = edits.groupBy(start).agg(content_stamp("edit_id").alias("content"))
+        spark = edits.sparkSession
+        edits = edits.withColumn("period", _period_start(batch_days))
+        name = F.concat_ws("-", "period", content_stamp("edit_id")).alias("batch")
+        batches = edits.groupBy("period").agg(name, F.count("*").alias("n_edits"))
+        new = batches.filter(~F.col("batch").isin(self._records.batch_names()))
+        unmerged = Lookup(new, ["period"], "n_edits").join_to(edits).drop("period", "n_edits")
         merged = []
-        # One row per period of the feed, however many edits there are.
-        for batch in sorted(batches.collect()):
-            name = f"{batch.start}-{batch.content}"
-            rows = edits.filter(_is_received_within(batch.start, batch_days))
-            if self.merge_batch(rows, name):
-                merged.append(name)
+        with temporary_folder(spark, "unmerged") as folder:
+            unmerged.hint("rebalance", "batch").write.parquet(folder, partitionBy="batch")
+            for part in matching(spark, f"{folder}/batch=*"):
+                merged.append(part.rpartition("=")[2])
+                rows = spark.read.schema(unmerged.drop("batch").schema).parquet(part)
+                self.merge_batch(rows, merged[-1])
         return merged
 
     def merge_batch(self, edits: DataFrame, name: str) -> bool:
         """Merge one batch, unless one of that name is in already; return whether it was new."""
         if self._records.has_batch(name):
             return False
-        codeless = edits.filter(F.isnull("code"))
-        codeless.write.parquet(f"{self._quarantine}/batch={name}", mode="overwrite")
+        self._add_to_quarantine(edits.filter(F.isnull("code")))
         return self._records.merge(drop_missing(edits, ["code"]), name)
 
+    def _add_to_quarantine(self, edits: DataFrame) -> None:
+        """Append each ``edit_id`` that is not there yet, so that batches may overlap or repeat."""
+        spark, new = edits.sparkSession, first_per_key(edits, ["edit_id"], ["received_at"])
+        if exists(spark, self._quarantine):
+            held = spark.read.schema(edits.select("edit_id").schema).parquet(self._quarantine)
+            new = new.join(held, "edit_id", "anti")
+        new.write.parquet(self._quarantine, mode="append")
+
     def products(self) -> DataFrame:
         """The current products, with the ``edit_id`` of the edit that last replaced each."""
         return self._records.read().filter(~F.col("is_delete")).select(*PRODUCT_COLUMNS, "edit_id")
@@ -91,12 +104,6 @@ def _period_start(days: int) -> Column:
     return F.date_sub(day, F.pmod(F.unix_date(day), days))
 
 
-def _is_received_within(start: str, days: int) -> Column:
-    first = F.lit(start).cast("timestamp_ntz")
-    received = F.col("received_at")
-    return (received >= first) & (received < first + F.make_dt_interval(F.lit(days)))
-
-
 def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog once the change feed is merged into it."""
     dump, edits = tables.dump_and_edits(spark, data_dir)

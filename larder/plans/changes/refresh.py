@@ -1,11 +1,13 @@
 """Keeping a store in category and year folders current without rewriting all of it."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.operators.joins import Lookup
-from larder.operators.rows import drop_missing, latest_per_key
+from larder.operators.rows import all_present, drop_missing, latest_per_key
 from larder.operators.summaries import value_counts
 from larder.plans.changes.catalog import starting_catalog
 from larder.plans.cleaning.parquet import with_folder_key
@@ -13,83 +15,92 @@ from larder.reporting import JobResult, finish
 from larder.schema import EDIT_ORDER, LISTING_COLUMNS, PRODUCT_COLUMNS, PRODUCT_SCHEMA, edit_fields
 from larder.sources import tables
 from larder.sources.category_folders import FOLDER_KEY, CategoryFolders
-from larder.sources.folders import is_finished, mark_finished, write_once
+from larder.sources.folders import finish_stamps, mark_finished, write_once
 from larder.sources.keyed_store import KeyedStore, content_stamp
-from larder.workspace import measured_checkpoint, scratch_folder
+from larder.workspace import checkpoint, measured_checkpoint, scratch_folder
 
-_STORED_SCHEMA = T.StructType([*PRODUCT_SCHEMA, T.StructField("year", T.IntegerType())])
-_APPLIED_SCHEMA = edit_fields("code", *EDIT_ORDER)
-_PUBLISHED = "-published"
+_YEAR = T.StructField("year", T.IntegerType())
+_STORED_SCHEMA = T.StructType([*PRODUCT_SCHEMA, _YEAR])
+# A barcode that is in no folder has a null category here.
+_LEDGER_SCHEMA = T.StructType([*edit_fields("code", *EDIT_ORDER, "categories"), _YEAR])
+_PENDING_SCHEMA = (
+    T.StructType([*_STORED_SCHEMA, *edit_fields(*EDIT_ORDER)])
+    .add("file", "string")
+    .add("kind", "string")
+)
 
 
 class FolderCatalog:
     """The catalog's complete records in ``folder/products/categories=.../year=...``.
 
-    A refresh first writes the new content of every touched folder to ``pending`` and only then
-    replaces those folders, so one that stops half-way loses nothing and is completed by the next.
-    ``applied`` remembers the last edit of each barcode, so the feed may come in any portions and
-    an edit that was applied before touches no folder.
+    The ``ledger`` holds the folder and the last edit of each barcode. So the feed may come in any
+    portions, and a refresh opens only the folders that a product enters or leaves.
+
+    A refresh first writes all that it will change, the ledger included, to ``pending``. If it
+    stops after that, the next one completes it before it looks at its own edits.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._store = CategoryFolders(spark, f"{folder}/products", _STORED_SCHEMA)
-        self._applied = KeyedStore(
-            spark, f"{folder}/applied", _APPLIED_SCHEMA, ["code"], EDIT_ORDER
-        )
+        self._ledger = KeyedStore(spark, f"{folder}/ledger", _LEDGER_SCHEMA, ["code"], EDIT_ORDER)
         self._pending = f"{folder}/pending"
 
     def start_from(self, dump: DataFrame) -> None:
         """Write the starting store, unless an earlier run has."""
         products = _storable(starting_catalog(dump))
-        write_once(self._spark, self._store.folder, lambda _: self._store.write(products))
+
+        def start(_: str) -> None:
+            self._store.write(products)
+            self._ledger.replace(products)
+
+        write_once(self._spark, self._store.folder, start)
 
     def refresh(self, edits: DataFrame) -> int:
         """Apply the edits and return the number of folders that were rewritten."""
         self._publish_pending()
-        news, batch = measured_checkpoint(self._news(edits), name=content_stamp("edit_id"))
+        edits = drop_missing(edits, ["code"])
+        known = checkpoint(self._ledger.read(Lookup(edits.select("code").distinct(), ["code"])))
+        name = content_stamp("code", *EDIT_ORDER)
+        news, batch = measured_checkpoint(_news(edits, known), name=name)
         if batch["name"] is None:
             return 0
         edited = Lookup(news.select("code"), ["code"])
         entering = _storable(news.filter(~F.col("is_delete")))
-        stored = self._store.read()
-        leaving = edited.join_to(stored.select("code", *FOLDER_KEY), "semi")
+        leaving = drop_missing(edited.join_to(known, "semi"), ["categories"])
         touched, size = measured_checkpoint(
             leaving.select(*FOLDER_KEY).union(entering.select(*FOLDER_KEY)).distinct(),
             n_folders=F.count("*"),
         )
-        staying = edited.join_to(self._store.read(touched), "anti")
-        # One nameless row per touched folder makes sure that even an emptied one is replaced.
-        content = staying.unionByName(entering).unionByName(touched, allowMissingColumns=True)
-        content.write.parquet(self._pending, mode="overwrite")
-        mark_finished(self._spark, self._pending)
+        stored = self._store.read(touched, with_file=True)
+        content = edited.join_to(stored.drop("file"), "anti").unionByName(entering)
+        filled = Lookup(content.select(*FOLDER_KEY).distinct(), FOLDER_KEY)
+        emptied = filled.join_to(stored.select(*FOLDER_KEY, "file").distinct(), "anti")
+        self._stage(batch["name"], content=content, emptied=emptied, ledger=_entries(news))
         self._publish_pending()
-        self._applied.merge(news, batch["name"])
         return size["n_folders"]
 
     def products(self) -> DataFrame:
         """The stored products."""
         return self._store.read()
 
-    def _news(self, edits: DataFrame) -> DataFrame:
-        """The last edit of each barcode, unless that or a later one has been applied."""
-        applied = self._applied.read().withColumn("is_applied", F.lit(True))
-        known = drop_missing(edits, ["code"]).unionByName(applied, allowMissingColumns=True)
-        latest = latest_per_key(known, ["code"], [*EDIT_ORDER, "is_applied"])
-        return latest.filter(F.isnull("is_applied")).drop("is_applied")
+    def _stage(self, name: str, **changes: DataFrame) -> None:
+        kinds = [rows.withColumn("kind", F.lit(kind)) for kind, rows in changes.items()]
+        staged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds)
+        staged.write.parquet(self._pending, mode="overwrite", partitionBy="kind")
+        mark_finished(self._spark, self._pending, name)
 
     def _publish_pending(self) -> None:
-        """Replace the touched folders by their pending content, unless that has been done."""
-        spark, pending = self._spark, self._pending
-        if not is_finished(spark, pending) or is_finished(spark, pending, _PUBLISHED):
-            return
-        # A folder's nameless row is stored only if nothing else is.
-        content = spark.read.schema(_STORED_SCHEMA).parquet(pending)
-        sizes = content.groupBy(*FOLDER_KEY).agg(F.count("product_name").alias("n_products"))
-        emptied = sizes.filter(F.col("n_products") == 0).select(*FOLDER_KEY)
-        products = drop_missing(content, ["product_name"])
-        self._store.replace_folders(products.unionByName(emptied, allowMissingColumns=True))
-        mark_finished(spark, pending, _PUBLISHED)
+        """Carry out the staged changes. Each step may be repeated, and the ledger's comes last."""
+        for name in finish_stamps(self._spark, self._pending):
+            if not self._ledger.has_batch(name):
+                self._store.replace_folders(self._staged("content").to(_STORED_SCHEMA))
+                self._store.empty_files(self._staged("emptied"))
+                self._ledger.merge(self._staged("ledger"), name)
+
+    def _staged(self, kind: str) -> DataFrame:
+        staged = self._spark.read.schema(_PENDING_SCHEMA).parquet(self._pending)
+        return staged.filter(F.col("kind") == kind)
 
 
 def refresh_folders(dump: DataFrame, edits: DataFrame, output: str) -> JobResult:
@@ -100,6 +111,22 @@ def refresh_folders(dump: DataFrame, edits: DataFrame, output: str) -> JobResult
     return finish("refresh_folders", catalog.products(), n_rewritten_folders=n_folders)
 
 
+def _news(edits: DataFrame, known: DataFrame) -> DataFrame:
+    """The last edit of each barcode, unless that or a later one is ``known`` to be applied."""
+    applied = known.select("code", *EDIT_ORDER, F.lit(True).alias("is_applied"))
+    versions = edits.unionByName(applied, allowMissingColumns=True)
+    latest = latest_per_key(versions, ["code"], [*EDIT_ORDER, "is_applied"])
+    return latest.filter(F.isnull("is_applied")).drop("is_applied")
+
+
+def _entries(edits: DataFrame) -> DataFrame:
+    """The ledger rows that the edits lead to."""
+    is_stored = ~F.col("is_delete") & all_present(LISTING_COLUMNS)
+    placed = with_folder_key(edits.withColumn("is_stored", is_stored))
+    folder = [F.when(F.col("is_stored"), F.col(name)).alias(name) for name in FOLDER_KEY]
+    return placed.select("code", *EDIT_ORDER, *folder)
+
+
 def _storable(records: DataFrame) -> DataFrame:
     return with_folder_key(drop_missing(records, LISTING_COLUMNS).select(*PRODUCT_COLUMNS))
 

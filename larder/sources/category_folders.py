@@ -1,6 +1,7 @@
 """A Parquet store of products in ``categories=.../year=...`` folders."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import types as T
 
 from larder.operators.joins import Lookup, has_key_hash
 from larder.settings import session_defaults
-from larder.sources.folders import require_replaceable
+from larder.sources.folders import locate, matching, read_note, require_replaceable, write_note
+from larder.workspace import temporary_folder
 
 FOLDER_KEY = ("categories", "year")
 
@@ -38,7 +40,7 @@ _WITHOUT_CHECKSUM_FILES = {
 
 @dataclass(frozen=True)
 class CategoryFolders:
-    """The store at ``folder``. Its rows have a folder-safe ``categories``, a ``year`` and a name.
+    """The store at ``folder``. Its rows have a folder-safe ``categories`` and a ``year``.
 
     Some category texts cannot name a folder: the empty one, very long ones, and Spark's own name
     for null. They get a stand-in folder, and their rows carry the text in ``exact_categories``.
@@ -54,27 +56,42 @@ class CategoryFolders:
         self._write(products, "static")
 
     def replace_folders(self, products: DataFrame) -> None:
-        """Replace the folders in which ``products`` has rows, and leave the others untouched.
-
-        A row without ``product_name`` is a placeholder that ``read`` skips. It empties its folder.
-        """
+        """Replace the folders in which ``products`` has rows, and leave the others untouched."""
         self._write(products, "dynamic")
 
-    def read(self, folders: DataFrame | None = None) -> DataFrame:
+    def empty_files(self, files: DataFrame) -> None:
+        """Rewrite each ``file`` of the store, as ``read`` names it, with no rows.
+
+        Spark replaces only folders that it has a row for, so this is how one is emptied.
+        """
+        if files.isEmpty():
+            return
+        with temporary_folder(self.spark, "no-rows") as folder:
+            self.spark.range(0).to(self._file_schema()).drop(*FOLDER_KEY).write.parquet(folder)
+            no_rows = read_note(self.spark, matching(self.spark, f"{folder}/part-*")[0])
+        file_system, root = locate(self.spark, self.folder)
+        inside = file_system.makeQualified(root).toUri().getPath() + "/"
+        for (file,) in files.select("file").toLocalIterator():
+            path = unquote(urlsplit(file).path)
+            if not path.startswith(inside) or ".." in path.split("/"):
+                raise ValueError(f"{file} is not part of the store at {self.folder}")
+            write_note(self.spark, f"{self.folder}/{path.removeprefix(inside)}", no_rows)
+
+    def read(self, folders: DataFrame | None = None, with_file: bool = False) -> DataFrame:
         """The stored products; with ``folders``, only the files of those categories and years."""
         # Spark would start one task for each folder that it lists.
         n_tasks = self.spark.sparkContext.defaultParallelism
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks}
-        schema = T.StructType([*self.schema, T.StructField(_EXACT, T.StringType())])
         with session_defaults(self.spark, listing):
-            stored = self.spark.read.schema(schema).parquet(self.folder)
+            stored = self.spark.read.schema(self._file_schema()).parquet(self.folder)
+        if with_file:
+            stored = stored.withColumn("file", F.col("_metadata.file_path"))
         if folders is not None:
             stored = _within(stored, folders)
-        return (
-            stored.filter(F.col("product_name").isNotNull())
-            .withColumn("categories", F.coalesce(_EXACT, "categories"))
-            .drop(_EXACT)
-        )
+        return stored.withColumn("categories", F.coalesce(_EXACT, "categories")).drop(_EXACT)
+
+    def _file_schema(self) -> T.StructType:
+        return T.StructType([*self.schema, T.StructField(_EXACT, T.StringType())])
 
     def _write(self, products: DataFrame, overwrite: str) -> None:
         name, text = _folder_name(), F.col("categories")

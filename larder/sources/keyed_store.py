@@ -17,9 +17,9 @@ MAX_OPEN_BATCHES = 64
 MAX_OPEN_SHARE = 0.5
 
 
-def content_stamp(id_column: str) -> Column:
+def content_stamp(*id_columns: str) -> Column:
     """An aggregate that names a batch after the ids in it, in any order; null if it is empty."""
-    return F.md5(F.sum(F.xxhash64(id_column).cast("decimal(28)")).cast("string"))
+    return F.md5(F.sum(F.xxhash64(*id_columns).cast("decimal(28)")).cast("string"))
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,10 @@ class KeyedStore:
     def has_batch(self, name: str) -> bool:
         return is_finished(self.spark, f"{self.folder}/generation-*/batch-{name}")
 
+    def batch_names(self) -> list[str]:
+        folders = finished_folders(self.spark, f"{self.folder}/generation-*/batch-*")
+        return [folder.rpartition("/batch-")[2] for folder in folders]
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which hold each key once, the whole content."""
         self._publish(rows, f"{self._generation(ahead=1)}/snapshot")
@@ -60,9 +64,11 @@ class KeyedStore:
             self.replace(self.read())
         return True
 
-    def read(self) -> DataFrame:
-        """The current rows. Later merges do not change what this DataFrame returns."""
+    def read(self, only: Lookup | None = None) -> DataFrame:
+        """The current rows, or ``only`` those of some keys. Later merges do not change them."""
         parts = self._parts()
+        if only:
+            return self._latest(only.join_to(self._scan(parts), "semi"))
         oldest = self._scan(parts[:1])
         if len(parts) < 2:
             return oldest

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.settings import WHOLE_FILE_BYTES, session_settings
+from larder.settings import session_settings
 from larder.sources.category_folders import CategoryFolders
 from larder.sources.delimited import Quoting, read_delimited, store_delimited, write_delimited
-from larder.sources.dump import read_dump
+from larder.sources.dump import quarantine_ragged_records, read_dump
 from larder.sources.folders import exists
 from larder.sources.json_lines import store_json_lines
 from larder.sources.keyed_store import KeyedStore
@@ -61,7 +61,9 @@ def test_a_dump_from_another_system(spark, tmp_path, quoting):
     (tmp_path / "dump.tsv").write_bytes(text.encode())
     dump = read_dump(spark, str(tmp_path / "dump.tsv"), quoting)
     assert dump.columns == ["row_id", "code", "product_name", "_c2", "fat_100g"]
-    assert tuples(dump) == [(1, "00002", "Jam", "x", "1.50"), (2, "2", None, None, None)]
+    # With paired quotes a record is numbered by its line, and the header is the first.
+    first, second = (2, 3) if quoting == Quoting.PAIRED else (1, 2)
+    assert tuples(dump) == [(first, "00002", "Jam", "x", "1.50"), (second, "2", None, None, None)]
 
 
 @pytest.mark.parametrize("header", ["a b\ta.b", "a_b\ta_b"])
@@ -95,11 +97,41 @@ def test_one_file_with_quotes_within_lines_is_shared_by_many_tasks(spark, tmp_pa
         assert dump.select(F.spark_partition_id()).distinct().count() > 4
 
 
-class TestLargeFiles:
+@pytest.mark.parametrize("block_bytes", [2000, "128m"])
+def test_by_default_a_stray_quote_spoils_one_row(spark, tmp_path, block_bytes):
+    names = ["Jam", '"Best jam', *["Tea"] * 997, 'Pizza 12"']
+    lines = "".join(f"{n}\t{name}\tFood\n" for n, name in enumerate(names))
+    (tmp_path / "dump.tsv").write_text(f"row_id\tname\tkind\n{lines}")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        rows = tuples(read_dump(spark, str(tmp_path)))
+    assert [n for n, name in enumerate(names) if rows[n] != (n, name, "Food")] == [1]
+
+
+@pytest.mark.parametrize("quoting", Quoting)
+def test_ragged_records_are_quarantined(spark, tmp_path, quoting):
+    ragged = ["2\tPi\tzza\tFood", "3\tShort"]
+    source = tmp_path / "dump.tsv"
+    source.write_text("\n".join(["row_id\tname\tkind", "1\tJam\tFood", *ragged, "4\t\t"]))
+    found = quarantine_ragged_records(spark, str(source), str(tmp_path / "ragged"), quoting)
+    assert tuples(found) == [("2", "Pi", "zza", ragged[0]), ("3", "Short", None, ragged[1])]
+
+
+@pytest.mark.parametrize(
+    "quoting, last, ids",
+    [(Quoting.MULTILINE, '12" pie', [1, 2, 3]), (Quoting.PAIRED, "", [2, 4, 5])],
+)
+def test_cells_that_span_lines_are_read_alike_at_any_size(spark, tmp_path, quoting, last, ids):
+    (tmp_path / "dump.tsv").write_text(f'code\tname\n1\t"two\nlines"\ncode\tname\n3\t{last}\n')
+    expected = list(zip(ids, ["1", "code", "3"], ["two\nlines", "name", last or None]))
+    for block_bytes in (16, "128m"):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+            assert tuples(read_dump(spark, str(tmp_path), quoting)) == expected
+
+
+class TestPairedQuotes:
     @pytest.fixture(autouse=True)
     def small_blocks(self, spark):
-        settings = {WHOLE_FILE_BYTES.key: 10, "spark.sql.files.maxPartitionBytes": 20_000}
-        with session_settings(spark, settings):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
             yield
 
     def test_cells_that_span_lines_come_back_from_many_tasks(
@@ -107,8 +139,8 @@ class TestLargeFiles:
     ):
         rows = odd_rows.replace("x" * 2_000_000, "over several blocks\n" * 2000)
         write_delimited(rows, str(tmp_path), sep="\t", single_file=True)
-        in_blocks = read_dump(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
-        found = sorted(in_blocks.collect())
+        in_blocks = read_dump(spark, str(tmp_path), Quoting.PAIRED)
+        found = sorted(in_blocks.withColumn("task", F.spark_partition_id()).collect())
         as_a_whole = read_delimited(spark, str(tmp_path), sep="\t").collect()
         assert [row[1:-1] for row in found] == [tuple(row) for row in as_a_whole]
         assert len(found) == rows.count() and len({row.task for row in found}) > 4
@@ -118,11 +150,11 @@ class TestLargeFiles:
         for n in (1, 2):
             text = f'\ufeffrow_id\t product name \r\n{n}\t"{name}"\r\n\r\n{n}0\t\r\n'
             (tmp_path / f"{n}.tsv").write_bytes(text.encode())
-        dump = read_dump(spark, str(tmp_path))
+        dump = read_dump(spark, str(tmp_path), Quoting.PAIRED)
         assert dump.dtypes == [("row_id", "bigint"), ("product_name", "string")]
         assert tuples(dump) == [(1, name), (2, name), (10, None), (20, None)]
 
-    def test_a_quote_in_a_bare_cell_is_data_while_no_cell_spans_lines(self, spark, tmp_path):
+    def test_a_quote_in_a_bare_cell_is_data_unless_pairs_are_asked_for(self, spark, tmp_path):
         (tmp_path / "dump.tsv").write_text('row_id\tname\n1\t9" pie\n2\t12" pie\n')
         assert tuples(read_dump(spark, str(tmp_path))) == [(1, '9" pie'), (2, '12" pie')]
 
@@ -138,7 +170,7 @@ class TestLargeFiles:
         (tmp_path / "good.tsv").write_text('code\tname\n1\t"two\nlines"\n')
         (tmp_path / "bad.tsv").write_text(text)
         with pytest.raises(ValueError, match=f"{complaint}.*bad.tsv"):
-            read_dump(spark, str(tmp_path))
+            read_dump(spark, str(tmp_path), Quoting.PAIRED)
 
 
 @pytest.mark.parametrize("store", [store_delimited, store_json_lines, store_table])
@@ -173,6 +205,16 @@ def test_any_safe_category_survives_as_a_folder_and_old_folders_go(spark, tmp_pa
     assert tuples(store.read(some)) == tuples(some)
 
 
+def test_only_files_of_the_store_can_be_emptied(spark, tmp_path):
+    rows = spark.createDataFrame([("Jam", "Two words", 1)], "n string, categories string, year int")
+    store, other = (CategoryFolders(spark, str(tmp_path / n), rows.schema) for n in ("a b", "a"))
+    store.write(rows)
+    with pytest.raises(ValueError, match="not part of the store"):
+        other.empty_files(store.read(with_file=True))
+    store.empty_files(store.read(with_file=True))
+    assert spark.read.parquet(store.folder).count() == 0
+
+
 class TestKeyedStore:
     schema = T.StructType().add("key", "string").add("version", "integer")
 
