@@ -9,11 +9,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from larder.functions.nutrition import calories
-from larder.operators.rows import all_present, drop_missing
-from larder.plans.analysis.reports import profile_categories
+from larder.operators.rows import all_present, drop_missing, latest_per_key
 from larder.plans.changes.feed import is_late
-from larder.plans.products import with_numbers
+from larder.plans.products import nutrient_averages, with_numbers
 from larder.schema import EDIT_ORDER, NAME_KEY, NUTRIENT_COLUMNS
+from larder.sources.bucketed_state import BUCKET, BucketedState
 from larder.sources.keyed_store import KeyedStore
 from larder.sources.streams import edit_stream
 from larder.streaming.dedupe import first_arrivals
@@ -102,20 +102,14 @@ class BrandDailyCounts(RunningAggregate):
 class CategoryStats(StreamJob):
     """Nutrient averages per category over the latest version of each edited product.
 
-    The latest versions are kept in ``products`` and the averages are taken from them anew after
-    each batch. Subtracting old amounts from running sums would not do: a replaced typo such as
-    1e30 would leave its rounding error behind for good.
+    The latest versions are kept in buckets by barcode, and each bucket has its sums per category.
+    A batch reads only the buckets that it touches, and sums those anew. Subtracting old amounts
+    would not do: a replaced typo such as 1e30 would leave its rounding error behind for good.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        amounts = ", ".join(f"{name} double" for name in NUTRIENT_COLUMNS)
-        version = T.StructType.fromDDL(
-            f"code string, edited_at timestamp_ntz, edit_id bigint, categories string, {amounts}"
-        )
-        self._products = KeyedStore(spark, f"{folder}/products", version, ["code"], EDIT_ORDER)
-        stats = profile_categories(spark.createDataFrame([], version)).schema
-        self._stats = KeyedStore(spark, self.result_folder, stats, ["categories"])
+        self._state = BucketedState(spark, folder)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # A deleted or nameless product keeps its row, without a category, to outrank older edits.
@@ -129,12 +123,42 @@ class CategoryStats(StreamJob):
         return versions.writeStream.foreachBatch(self._update)
 
     def result(self) -> DataFrame:
-        return self._stats.read()
+        averages = ", ".join(f"{name} double" for name in nutrient_averages())
+        columns = f"categories string, {averages}, product_count bigint"
+        return self._state.result(T.StructType.fromDDL(columns))
 
     def _update(self, versions: DataFrame, batch_id: int) -> None:
-        self._products.merge(versions, str(batch_id))
-        products = drop_missing(self._products.read(), ["categories"])
-        self._stats.replace(profile_categories(products, min_products=1))
+        state = self._state
+        before = state.current()
+        if batch_id <= before.batch_id:
+            return
+        versions = versions.withColumn(BUCKET, before.bucket_of("code"))
+        touched = {bucket for (bucket,) in versions.select(BUCKET).distinct().collect()}
+        after = before.successor(batch_id, touched)
+
+        contenders = versions.union(state.read(before, "products", versions.schema, touched))
+        state.write(after, "products", latest_per_key(contenders, ["code"], EDIT_ORDER))
+        sums = _sums_by_bucket(state.read(after, "products", versions.schema, touched))
+        state.write(after, "sums", sums)
+        state.publish(after, _averages(state.read(after, "sums", sums.schema)))
+
+
+def _sums_by_bucket(products: DataFrame) -> DataFrame:
+    """The null category is kept, so that every bucket has a row to replace its older sums."""
+    return products.groupBy(BUCKET, "categories").agg(
+        F.count("*").alias("product_count"),
+        *(F.sum(name).alias(f"sum_{name}") for name in NUTRIENT_COLUMNS),
+        *(F.count(name).alias(f"n_{name}") for name in NUTRIENT_COLUMNS),
+    )
+
+
+def _averages(sums: DataFrame) -> DataFrame:
+    means = [
+        F.try_divide(F.sum(f"sum_{column}"), F.sum(f"n_{column}")).alias(name)
+        for name, column in nutrient_averages().items()
+    ]
+    categories = drop_missing(sums, ["categories"]).groupBy("categories")
+    return categories.agg(*means, F.sum("product_count").alias("product_count"))
 
 
 def stream_top_calories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,6 +135,25 @@ def test_replaced_amounts_and_emptied_categories_leave_no_trace(spark, tmp_path)
     assert tuples(stats) == [("Spreads", None, None, 0.625, None, 2)]
 
 
+def test_a_small_batch_reads_only_its_bucket_and_two_generations_are_kept(spark, tmp_path):
+    inbox, output = Inbox(spark, tmp_path, "product_edits"), tmp_path / "job"
+    inbox.deliver([edit(n, str(n), 1, fat_100g="1") for n in range(1000)])
+    CategoryStats(spark, str(output)).catch_up(inbox.stream())
+    files = list(output.glob("products/*/*.parquet"))
+    others = [file for file in files if "7" not in pq.read_table(file)["code"].to_pylist()]
+    assert len(others) == len(files) - 1 > 8
+    for file in others:
+        # Damage made up for the test: opening this file would fail the job.
+        file.write_bytes(b"not Parquet")
+
+    for day in (2, 3, 4):
+        inbox.deliver([edit(1000 + day, "7", day, fat_100g=str(1000 * day + 1))])
+    stats = CategoryStats(spark, str(output)).catch_up(inbox.stream())
+    assert tuples(stats) == [("Spreads", None, None, 5.0, None, 1000)]
+    assert len(list(output.glob("products/*/*.parquet"))) == len(files) + 1
+    assert len(list(output.glob("result/*"))) == 2
+
+
 def test_loaded_cells_are_matched_to_their_header(spark, tmp_path):
     header = {"file_id": 1, "file_name": "one", "header_line": "net weight\t product name \tcode"}
     texts = ["5\tJam\t007", "too\tshort", ""]
