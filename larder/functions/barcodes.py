@@ -9,6 +9,9 @@ from larder.functions.text import is_filled
 # The lengths of a Global Trade Item Number.
 GTIN_LENGTHS = (8, 12, 13, 14)
 
+# The most significant digits in a shop's own product code.
+SHORT_CODE_DIGITS = 5
+
 
 def is_digits(code: ColumnOrName) -> Column:
     """Whether a code is one or more ASCII digits and nothing else."""
@@ -40,12 +43,17 @@ def barcode_status(code: ColumnOrName) -> Column:
 
 
 def standard_barcode(code: ColumnOrName) -> Column:
-    """A valid barcode with the leading zeros of its 8- or 13-digit form; other codes unchanged."""
-    code = as_column(code)
+    """A code without outer spaces, and a barcode with the zeros of its 8- or 13-digit form.
+
+    Leading zeros are lost or added whether or not the check digit is right. Only in short codes,
+    which shops give out themselves, do they tell products apart.
+    """
+    code = F.trim(code)
     bare = F.ltrim(code, F.lit("0"))
     n_digits = F.when(F.length(bare) <= 8, 8).otherwise(F.greatest(F.length(bare), F.lit(13)))
-    needs_padding = (F.length(code) != n_digits) & (barcode_status(code) == "valid")
-    return F.when(needs_padding, F.lpad(bare, n_digits, "0")).otherwise(code)
+    is_long = (F.length(code) >= min(GTIN_LENGTHS)) | (F.length(bare) > SHORT_CODE_DIGITS)
+    is_barcode = is_long & is_digits(code) & is_identifying(code)
+    return F.when(is_barcode, F.lpad(bare, n_digits, "0")).otherwise(code)
 
 
 def _has_good_check_digit(code: Column) -> Column:

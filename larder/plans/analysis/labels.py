@@ -8,7 +8,9 @@ from larder.functions.nutrition import SALT_PER_SODIUM, calories, fits_in_100g
 from larder.operators.columns import one_row_each, with_costly_columns
 from larder.operators.rows import all_of, drop_missing
 from larder.plans.products import MIN_CATEGORY_SIZE, cleaned_products
-from larder.schema import ENERGY_COLUMNS, NAME_KEY, ROW_ID
+from larder.plans.repair.sodium import with_sodium_in_grams
+from larder.schema import ENERGY_COLUMNS, NAME_KEY, NUTRIENT_COLUMNS, ROW_ID
+from larder.workspace import checkpoint
 
 # Traffic-light labels: grams per 100 g up to which a nutrient is low, and above which it is high.
 TRAFFIC_LIGHTS = {"sugars": (5.0, 22.5), "fat": (3.0, 17.5), "salt": (0.3, 1.5)}
@@ -29,14 +31,18 @@ def measure_packs(products: DataFrame) -> DataFrame:
 
 
 def count_traffic_lights(products: DataFrame, min_products: int = MIN_CATEGORY_SIZE) -> DataFrame:
-    """Per category, how many products are low, medium and high in sugars, fat and salt."""
+    """Per category, how many products are low, medium and high in sugars, fat and salt.
+
+    Salt follows from sodium in grams, so amounts that were typed in milligrams are converted first.
+    """
+    products = with_sodium_in_grams(checkpoint(products.select("categories", *NUTRIENT_COLUMNS)))
     lights = {
         name: {"amount": F.col(f"{name}_100g"), "low": F.lit(low), "high": F.lit(high)}
         for name, (low, high) in TRAFFIC_LIGHTS.items()
     }
     amount, low, high = F.col("amount"), F.col("low"), F.col("high")
     return (
-        products.withColumn("salt_100g", F.col("sodium_100g") * SALT_PER_SODIUM)
+        products.withColumn("salt_100g", F.col("sodium_g_per_100g") * SALT_PER_SODIUM)
         .select("categories", one_row_each("nutrient", lights))
         .filter(fits_in_100g(amount))
         .groupBy("categories", "nutrient")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.amounts import is_traces, upper_limit_grams, written_grams
 from larder.functions.cells import to_number
+from larder.functions.nutrition import fits_in_100g
 from larder.functions.text import is_filled
 from larder.operators.columns import with_json_numbers
 from larder.operators.joins import Lookup
@@ -37,7 +38,7 @@ def recover_cells(dump: DataFrame) -> DataFrame:
     """Every nutrient cell that is not a number, with the first of ``second_readings`` that works.
 
     Text from which nothing is recovered has the ``method`` ``unreadable``. An empty cell appears
-    only if the JSON fills it.
+    only if the JSON fills it. ``is_possible`` tells whether 100 g can hold the recovered amount.
     """
     is_complete = all_of(to_number(column).isNotNull() for column in NUTRIENT_COLUMNS)
     incomplete = with_json_numbers(dump.filter(~is_complete), "nutriments", NUTRIENTS)
@@ -54,6 +55,7 @@ def recover_cells(dump: DataFrame) -> DataFrame:
             F.coalesce(*methods, F.lit("unreadable")).alias("method"),
             F.coalesce(*readings).alias("amount"),
         )
+        .withColumn("is_possible", fits_in_100g("amount"))
     )
 
 

@@ -13,7 +13,8 @@ from larder.operators.joins import Lookup
 from larder.operators.near_text import one_edit_pairs
 from larder.operators.rows import first_per_key
 from larder.operators.summaries import value_counts
-from larder.plans.products import cleaned_products
+from larder.plans.products import clean_products, cleaned_products
+from larder.sources import tables
 from larder.workspace import checkpoint
 
 # Company forms that may end a brand's name without being part of it.
@@ -33,15 +34,26 @@ TYPO_MAX_SHARE = 0.02
 TYPO_MIN_LENGTH = 5
 
 
-def resolve_spellings(products: DataFrame) -> DataFrame:
-    """Every ``spelling`` with its ``brand``, its ``product_count``, and whether it ``is_typo``."""
-    return _resolve(_mentions(products))
+def resolve_spellings(products: DataFrame, dump: DataFrame | None = None) -> DataFrame:
+    """Every ``spelling`` with its ``brand``, its ``product_count``, and whether it ``is_typo``.
+
+    Spellings that only ``dump`` has are resolved too. They count no product, and so change
+    nothing for the others. An entry without a letter or a number has a null brand.
+    """
+    mentions = _mentions(products)
+    if dump is not None:
+        mentions = mentions.union(_mentions(dump).withColumn("product_count", F.lit(0)))
+    spellings = _with_keys(mentions)
+    keyless = spellings.filter(F.col("key") == "").select(
+        "spelling", "product_count", F.lit(False).alias("is_typo")
+    )
+    return _resolve(spellings).unionByName(keyless, allowMissingColumns=True)
 
 
 def resolve_cells(products: DataFrame) -> DataFrame:
     """Every ``brands`` cell that names a brand, with its ``real_brands`` and ``product_count``."""
     mentions = _mentions(products)
-    spellings = Lookup(_resolve(mentions).select("spelling", "brand"), ["spelling"])
+    spellings = Lookup(_resolve(_with_keys(mentions)).select("spelling", "brand"), ["spelling"])
     cells = spellings.join_to(mentions).groupBy("brands", "product_count")
     return cells.agg(F.sort_array(F.collect_set("brand")).alias("real_brands"))
 
@@ -52,7 +64,7 @@ def count_by_real_brand(products: DataFrame) -> DataFrame:
     A product counts once for every brand that its cell lists.
     """
     mentions = _mentions(products)
-    spellings = Lookup(_resolve(mentions).select("spelling", "brand"), ["spelling"])
+    spellings = Lookup(_resolve(_with_keys(mentions)).select("spelling", "brand"), ["spelling"])
     cells = spellings.join_to(mentions).select("brand", "brands", "product_count").distinct()
     return (
         cells.unionByName(spellings.table, allowMissingColumns=True)
@@ -69,12 +81,16 @@ def _mentions(products: DataFrame) -> DataFrame:
     return checkpoint(cells.withColumn("spelling", F.explode(comma_entries("brands"))))
 
 
-def _resolve(mentions: DataFrame) -> DataFrame:
-    """Give each spelling a key, correct the keys that are slips, and name each key."""
+def _with_keys(mentions: DataFrame) -> DataFrame:
+    """Each spelling with its products, its plain ``words`` and its ``key``, which may be empty."""
     counts = mentions.groupBy("spelling").agg(F.sum("product_count").alias("product_count"))
     worded = counts.withColumn("words", _plain_words("spelling"))
-    spellings = checkpoint(worded.withColumn("key", _brand_key("words"))).filter(F.col("key") != "")
+    return checkpoint(worded.withColumn("key", _brand_key("words")))
+
 
+def _resolve(spellings: DataFrame) -> DataFrame:
+    """Correct the keys that are slips, and name each key."""
+    spellings = spellings.filter(F.col("key") != "")
     corrected = Lookup(_typos(spellings), ["key"]).join_to(spellings, "left")
     corrected = corrected.withColumn("key", F.coalesce("meant", "key"))
     spelling = F.col("spelling")
@@ -96,14 +112,15 @@ def _typos(spellings: DataFrame) -> DataFrame:
     suffix from being removed.
     """
     sizes = spellings.groupBy("key").agg(F.sum("product_count").alias("size"))
-    forms = Lookup(sizes, ["key"]).join_to(spellings).select(
+    sized = Lookup(sizes, ["key"]).join_to(spellings)
+    forms = sized.filter((F.col("product_count") > 0) | (F.col("size") == 0)).select(
         F.explode(F.array("key", "words")).alias("form"), F.struct("size", "key").alias("owner")
     )
     forms = forms.filter(F.length("owner.key") >= TYPO_MIN_LENGTH)
     forms = checkpoint(forms.groupBy("form").agg(F.max("owner").alias("owner")))
 
     # Owners sort by size, so the first of a pair is the rarer one.
-    rare, common = F.col("id_a.size"), F.col("id_b.size")
+    rare, common = F.greatest("id_a.size", F.lit(1)), F.col("id_b.size")
     is_as_long = F.length("id_a.key") == F.length("id_b.key")
     ratio = F.when(is_as_long, WRONG_LETTER_RATIO).otherwise(STRAY_LETTER_RATIO)
     is_slip = (common >= ratio * rare) & ((rare == 1) | (rare <= TYPO_MAX_SHARE * common))
@@ -137,5 +154,6 @@ def canonical_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which real brand each spelling stands for, to check or to join onto other data."""
-    return resolve_spellings(cleaned_products(spark, data_dir))
+    """Which real brand each spelling in the dump stands for, to check or to join onto data."""
+    dump = tables.product_dump(spark, data_dir)
+    return resolve_spellings(clean_products(dump), dump)

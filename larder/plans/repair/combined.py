@@ -1,16 +1,16 @@
 """All repairs in one job, from the raw dump to a catalog that is fit to publish."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.barcodes import standard_barcode
+from larder.functions.barcodes import is_identifying, standard_barcode
 from larder.functions.cells import to_integer, to_time
 from larder.functions.nutrition import fits_in_100g, grade_of_score, to_grade
-from larder.functions.text import comma_entries, names_where
+from larder.functions.text import comma_entries, is_filled, is_unlike, names_where
 from larder.operators.columns import require_columns, with_costly_columns
 from larder.operators.joins import Lookup
 from larder.operators.rows import all_of
-from larder.plans.products import is_on_sale
+from larder.plans.products import DISCONTINUED_PATTERN
 from larder.plans.quality.duplicates import merge_by_code
 from larder.plans.repair.amounts import with_recovered_amounts
 from larder.plans.repair.brands import resolve_cells
@@ -26,29 +26,40 @@ def repair_catalog(dump: DataFrame, output: str) -> JobResult:
     """Write one typed, mended record per barcode on sale, as Parquet.
 
     Where the cleaning jobs drop a duplicate or a cell, this job saves what it can. It estimates
-    no missing amount, and it leaves out rows that have no real barcode.
+    no missing amount. A product is on sale unless its flags, in any case, say it is discontinued.
+    The report counts what is left out: rows without a real barcode, and of the merged records
+    those without a name and those that are discontinued.
 
     ``repairs`` lists what was done to each record, and the report counts the records per repair:
 
     - ``merged``: it was put together from several rows of one barcode
     - ``category``, ``brand``: a stray spelling was replaced by the usual one
     - ``amount_recovered``: an amount was read from loose notation or from the nutrient JSON
-    - ``amount_dropped``: an impossible amount became null
+    - ``amount_dropped``: an impossible amount became null, as did any that sum to over 100 g
     - ``sodium_unit``: sodium was converted from milligrams
     - ``grade``: the grade was missing or did not follow from the score
     """
     coded = require_columns(dump, PRODUCT_COLUMNS).withColumnRenamed("code", "typed_code")
     merged = merge_by_code(with_costly_columns(coded, {"code": standard_barcode("typed_code")}))
+    is_named = is_filled("product_name")
+    is_sold = is_unlike(F.lower("states"), DISCONTINUED_PATTERN, keep_null=True)
+    merged, dropped = observed(
+        merged,
+        n_dropped_nameless=F.count_if(~is_named),
+        n_dropped_discontinued=F.count_if(is_named & ~is_sold),
+    )
     # The repairs each read a few columns of all records to learn what is usual.
     with temporary_folder(dump.sparkSession, "merged") as folder:
-        records = tables.store_table(_typed(merged.filter(is_on_sale())), folder)
-        return _publish(_with_real_names(with_sodium_in_grams(records), records), output)
+        records = tables.store_table(_typed(merged.filter(is_named & is_sold)), folder)
+        mended = _with_real_names(with_sodium_in_grams(records), records)
+        n_uncoded = dump.filter(~is_identifying("code")).count()
+        return _publish(mended, output, n_dropped_uncoded=n_uncoded, **dropped.get)
 
 
-def _publish(mended: DataFrame, output: str) -> JobResult:
+def _publish(mended: DataFrame, output: str, **n_dropped: int) -> JobResult:
     """Write the mended values in place of the stated ones, noting where they differ."""
     grade = F.coalesce(grade_of_score(), "stated_grade")
-    is_possible = all_of(map(fits_in_100g, ENERGY_COLUMNS)) & (F.col("unit") != "impossible")
+    is_possible = all_of(map(_is_possible, ENERGY_COLUMNS)) & (F.col("unit") != "impossible")
     repairs = {
         "merged": F.col("n_rows") > 1,
         "category": F.col("canonical_categories") != F.col("categories"),
@@ -68,13 +79,19 @@ def _publish(mended: DataFrame, output: str) -> JobResult:
         "nutriscore_score",
         grade.alias("nutriscore_grade"),
         F.col("sodium_g_per_100g").alias("sodium_100g"),
-        *(F.when(fits_in_100g(name), F.col(name)).alias(name) for name in ENERGY_COLUMNS),
+        *(F.when(_is_possible(name), F.col(name)).alias(name) for name in ENERGY_COLUMNS),
         "created_datetime",
         F.array_remove(F.split(names_where(repairs), ","), "").alias("repairs"),
     )
     tallies = {f"n_{name}": F.count_if(F.array_contains("repairs", name)) for name in repairs}
     catalog, counts = observed(catalog, n_products=F.count("*"), **tallies)
-    return finish("repair_catalog", tables.store_table(catalog, output), **counts.get)
+    return finish("repair_catalog", tables.store_table(catalog, output), **counts.get, **n_dropped)
+
+
+def _is_possible(amount: str) -> Column:
+    """Whether 100 g hold the amount, also beside the others: in a wrong sum, none is trusted."""
+    fitting = [F.when(fits_in_100g(name), F.col(name)).otherwise(0) for name in ENERGY_COLUMNS]
+    return fits_in_100g(amount) & fits_in_100g(sum(fitting))
 
 
 def _typed(records: DataFrame) -> DataFrame:

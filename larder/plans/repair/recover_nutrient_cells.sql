@@ -39,5 +39,6 @@ SELECT
         WHEN 'json' THEN json_value
         WHEN 'limit' THEN grams / 2
         WHEN 'traces' THEN 0
-    END AS amount
+    END AS amount,
+    amount BETWEEN 0 AND 100 AS is_possible
 FROM gaps

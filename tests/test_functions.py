@@ -147,8 +147,9 @@ def test_amounts_in_loose_notation(spark):
 
 def test_only_valid_barcodes_get_standard_leading_zeros(spark):
     padded = dict.fromkeys(["036000291452", "0036000291452", "00036000291452"], "0036000291452")
-    padded |= {"0000096385074": "96385074"}
-    unchanged = [None, "", "2", "00002", "000000000000", "036000291453", "14006381333938"]
+    padded |= {"0000096385074": "96385074", " 96385074 ": "96385074", "A1 ": "A1"}
+    padded |= dict.fromkeys(["36000291453", "036000291453 "], "0036000291453")
+    unchanged = [None, "", "2", "00002", "000000000000", "14006381333938"]
     check(spark, standard_barcode, padded | {code: code for code in unchanged})
 
 

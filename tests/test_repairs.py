@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from larder.plans.analysis.labels import count_traffic_lights
 from larder.plans.products import cleaned_products
 from larder.plans.repair.amounts import recover_cells
 from larder.plans.repair.brands import (
@@ -13,7 +14,7 @@ from larder.plans.repair.brands import (
 from larder.plans.repair.categories import resolve_categories
 from larder.plans.repair.combined import repair_catalog, repaired_catalog
 from larder.plans.repair.sodium import repair_sodium, repair_sodium_units
-from larder.schema import NUTRIENT_COLUMNS
+from larder.schema import ENERGY_COLUMNS, NUTRIENT_COLUMNS
 from tests.support import dump_of, product, products_of, run_sql, tuples
 
 BRAND_CELLS = {
@@ -56,13 +57,17 @@ def test_a_small_brand_takes_in_a_stray_letter_but_not_a_wrong_one(spark):
 
 
 def test_each_spelling_has_one_brand_which_is_a_spelling_of_itself(spark, any_dir):
-    spellings = tuples(brand_spellings(spark, any_dir), "spelling", "brand")
-    brand_of = dict(spellings)
-    assert len(brand_of) == len(spellings)
+    spellings = tuples(brand_spellings(spark, any_dir), "spelling", "brand", "product_count")
+    cells = run_sql(any_dir, "SELECT brands FROM product_dump WHERE brands IS NOT NULL")
+    typed = {entry.strip(" ") for cell in cells["brands"].to_pylist() for entry in cell.split(",")}
+    assert [spelling for spelling, _, _ in spellings] == sorted(typed - {""})
+    brand_of = {spelling: brand for spelling, brand, _ in spellings if brand}
     assert all(brand_of[brand] == brand for brand in brand_of.values())
+
+    counted = [brand for _, brand, n_products in spellings if brand and n_products]
     brands = tuples(canonical_brands(spark, any_dir), "brand", "n_spellings")
-    assert [brand for brand, _ in brands] == sorted(set(brand_of.values()))
-    assert sum(n for _, n in brands) == len(spellings)
+    assert [brand for brand, _ in brands] == sorted(set(counted))
+    assert sum(n for _, n in brands) == len(counted)
 
 
 def test_the_same_number_is_grams_or_milligrams_by_its_peers(spark, either_size):
@@ -85,6 +90,12 @@ def test_the_same_number_is_grams_or_milligrams_by_its_peers(spark, either_size)
     assert [row[1:] for row in rows[: len(cases)]] == [expected for _, expected in cases]
 
 
+def test_sodium_typed_in_milligrams_does_not_make_a_product_salty(spark):
+    rice = [{"categories": "Rice", "sodium_100g": amount} for amount in ["0.01"] * 9 + ["15", "90"]]
+    lights = count_traffic_lights(products_of(spark, rice), min_products=1)
+    assert tuples(lights) == [("Rice", "salt", 11, 11, 0, 0)]
+
+
 def test_planted_unit_slips_are_found_without_harming_the_rest(spark, sample_dir):
     sodium, planted = F.col("sodium_100g"), F.col("row_id") % 20 == 0
     in_grams = cleaned_products(spark, sample_dir).filter(sodium != F.rint(sodium))
@@ -140,8 +151,9 @@ def test_each_repair_is_made_and_named(spark, tmp_path):
         "dropped": {"sugars_100g": "250"},
         "unit": {"sodium_100g": "20"},
         "grade": {"nutriscore_grade": "a"},
-        "sound": {},
-        "gone": {"states": "en:discontinued"},
+        "sound": {"states": None},
+        "gone": {"states": "en:DISCONTINUED"},
+        "nameless": {"product_name": " "},
         "000": {},
     }
     records = [product(code=code, **sound | fault) for code, fault in faults.items()]
@@ -167,6 +179,19 @@ def test_each_repair_is_made_and_named(spark, tmp_path):
     assert rows["dropped"].sugars_100g is None
 
 
+def test_padded_barcodes_merge_and_an_impossible_sum_is_dropped(spark, tmp_path):
+    codes = ["2700572892420", "2700572892420 ", "0200555891202", "200555891202", "00002", "2"]
+    records = [product(code=code, sugars_100g="60", fat_100g="40") for code in codes]
+    records[-1]["proteins_100g"] = "1"
+    repaired = repair_catalog(dump_of(spark, records), str(tmp_path)).rows
+    assert tuples(repaired, "code", "sugars_100g", "repairs") == [
+        ("00002", 60.0, []),
+        ("0200555891202", 60.0, ["merged"]),
+        ("2", None, ["amount_dropped"]),
+        ("2700572892420", 60.0, ["merged"]),
+    ]
+
+
 def test_the_repaired_catalog_keeps_every_sound_barcode_once(spark, any_dir):
     catalog = repaired_catalog(spark, any_dir).toArrow().to_pydict()
     codes = catalog["code"]
@@ -174,13 +199,15 @@ def test_the_repaired_catalog_keeps_every_sound_barcode_once(spark, any_dir):
     sound = run_sql(
         any_dir,
         """
-        SELECT ltrim(code, '0') AS bare FROM product_dump
+        SELECT ltrim(trim(code, ' '), '0') AS bare FROM product_dump
         WHERE trim(code, ' 0') <> ''
         GROUP BY bare
-        HAVING bool_or(trim(product_name, ' ') <> '') AND bool_or(trim(states, ' ') <> '')
-            AND NOT bool_or(contains(states, 'discontinued'))
+        HAVING bool_or(trim(product_name, ' ') <> '')
+            AND bool_or(contains(lower(states), 'discontinued')) IS NOT TRUE
         """,
     )
     assert {code.lstrip("0") for code in codes} >= set(sound["bare"].to_pylist())
     amounts = [amount for name in NUTRIENT_COLUMNS for amount in catalog[name]]
     assert all(amount is None or 0 <= amount <= 100 for amount in amounts)
+    energy = zip(*(catalog[name] for name in ENERGY_COLUMNS))
+    assert all(sum(filter(None, row)) <= 100 + 1e-9 for row in energy)
