@@ -1,6 +1,8 @@
 """Joining per-key facts back onto the rows of a table in which one key may dominate."""
 
+import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,11 @@ from larder.operators.summaries import total, value_counts
 from larder.settings import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_partitions
 from larder.workspace import measured_checkpoint
 
-# Any key outside the heaviest thousand has under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# This many hot keys are known exactly. Any other has under a thousandth of the rows.
+N_HEAVIEST_KEYS = 1000
+
+# Further hot keys are known only by which of these slots their hash falls into.
+N_HOT_SLOTS = 1 << 16
 
 # The rows of a stream cannot be counted ahead, so each of its keys is spread this many ways.
 STREAM_SALTS = 32
@@ -76,28 +81,51 @@ class Lookup:
         if rows.isStreaming:
             return F.lit(STREAM_SALTS), F.lit(STREAM_SALTS)
         if self._rows_per_key:
-            hot = hot_key_hashes(self.table, self._keys, self._rows_per_key)
+            hot = HotKeys.of(self.table, self._keys, self._rows_per_key)
         else:
-            hot = hot_key_hashes(value_counts(rows, on, "_rows"), on, "_rows")
+            hot = HotKeys.of(value_counts(rows, on, "_rows"), on, "_rows")
         n_tasks = shuffle_partitions(rows.sparkSession)
-        return (
-            F.when(has_key_hash(on, hot), n_tasks).otherwise(1),
-            F.when(has_key_hash(self._keys, hot), n_tasks).otherwise(1),
-        )
+        return hot.n_salts(on, n_tasks), hot.n_salts(self._keys, n_tasks)
+
 
+@dataclass(frozen=True)
+class HotKeys:
+    """All keys with more than ``spark.larder.hotKeyRows`` rows, in a form of bounded size.
 
-def hot_key_hashes(counts: DataFrame, keys: Sequence[str], n_rows: str) -> list[int]:
-    """Hashes of the heaviest keys among those with more than ``spark.larder.hotKeyRows`` rows."""
-    hot = counts.filter(F.col(n_rows) > HOT_KEY_ROWS.of(counts.sparkSession))
-    heaviest = hot.orderBy(F.desc(n_rows)).select(F.xxhash64(*keys)).take(MAX_HOT_KEYS)
-    return [key_hash for (key_hash,) in heaviest]
+    A cold key that shares one of the ``slots`` is spread too, which costs little and is harmless.
+    """
+
+    heaviest: list[int]
+    slots: list[int]
+
+    @classmethod
+    def of(cls, counts: DataFrame, keys: Sequence[str], n_rows: str) -> "HotKeys":
+        hot = counts.filter(F.col(n_rows) > HOT_KEY_ROWS.of(counts.sparkSession))
+        heaviest = hot.orderBy(F.desc(n_rows)).select(F.xxhash64(*keys)).take(N_HEAVIEST_KEYS)
+        slots = []
+        if len(heaviest) == N_HEAVIEST_KEYS:
+            slots = hot.select(F.xxhash64(*keys).bitwiseAND(N_HOT_SLOTS - 1)).distinct().collect()
+        return cls([key_hash for (key_hash,) in heaviest], [slot for (slot,) in slots])
+
+    def includes(self, keys: Sequence[str]) -> Column:
+        """True for every hot key."""
+        return has_key_hash(keys, self.heaviest) | has_key_hash(keys, self.slots, N_HOT_SLOTS - 1)
+
+    def n_salts(self, keys: Sequence[str], n_tasks: int) -> Column:
+        """Over how many tasks to spread a key, so that it fills a small part of each."""
+        for_lighter = min(n_tasks, 8 * math.ceil(n_tasks / N_HEAVIEST_KEYS))
+        return (
+            F.when(has_key_hash(keys, self.heaviest), n_tasks)
+            .when(has_key_hash(keys, self.slots, N_HOT_SLOTS - 1), for_lighter)
+            .otherwise(1)
+        )
 
 
-def has_key_hash(keys: Sequence[str], hashes: Iterable[int]) -> Column:
-    """Whether ``xxhash64`` of the key columns is one of ``hashes``."""
+def has_key_hash(keys: Sequence[str], hashes: Iterable[int], mask: int = -1) -> Column:
+    """Whether the ``mask`` bits of ``xxhash64`` of the key columns are one of ``hashes``."""
     listed = ", ".join(f"{key_hash}L" for key_hash in hashes)
     columns = ", ".join(f"`{name}`" for name in keys)
-    return F.expr(f"xxhash64({columns}) IN ({listed})") if listed else F.lit(False)
+    return F.expr(f"(xxhash64({columns}) & {mask}L) IN ({listed})") if listed else F.lit(False)
 
 
 def join_null_safe(

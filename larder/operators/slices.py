@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larder.functions import ColumnOrName, as_column
-from larder.operators.joins import has_key_hash, hot_key_hashes, join_null_safe
+from larder.operators.joins import HotKeys, join_null_safe
 from larder.operators.summaries import value_counts
 from larder.workspace import checkpoint
 
@@ -114,8 +114,8 @@ class SlicedWindow:
 
     def cut_hot(self, rows: DataFrame, counted_in: DataFrame) -> DataFrame:
         """``cut`` just the groups that are hot in ``counted_in``, which is cheaper to read."""
-        hot = hot_key_hashes(value_counts(counted_in, self.keys, "_rows"), self.keys, "_rows")
-        return self.cut(rows, has_key_hash(self.keys, hot)) if hot else _uncut(rows)
+        hot = HotKeys.of(value_counts(counted_in, self.keys, "_rows"), self.keys, "_rows")
+        return self.cut(rows, hot.includes(self.keys)) if hot.heaviest else _uncut(rows)
 
     def with_columns(self, rows: DataFrame, **functions: SlicedFunction) -> DataFrame:
         """Add the named ``functions`` to rows that were ``cut``, and perhaps filtered since."""

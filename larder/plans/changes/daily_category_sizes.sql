@@ -15,6 +15,10 @@ FROM (
     SELECT state[2] AS categories, day, 1 AS step FROM moves
     UNION ALL
     SELECT earlier[2], day, -1 FROM moves
+    UNION ALL
+    SELECT categories, day, 0
+    FROM (SELECT DISTINCT state[2] AS categories FROM moves),
+        (SELECT DISTINCT CAST(edited_at AS DATE) AS day FROM product_edits)
 )
 WHERE categories IS NOT NULL
 GROUP BY categories, day

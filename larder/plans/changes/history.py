@@ -54,9 +54,10 @@ def undone_changes(dump: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def sizes_by_day(dump: DataFrame, edits: DataFrame) -> DataFrame:
-    """For each day on which products entered or left a category, how many, and its closing size.
+    """For every category and day of the feed, the products that entered and left, and its size.
 
     A product enters by being added or moved there, and leaves by being deleted or moved away.
+    The days are those on which any edit was made. A category that stays as it is has rows too.
     """
     entered, left = F.col("state.categories"), F.col("before.categories")
     moves = _changes(dump, edits).filter(~entered.eqNullSafe(left))
@@ -65,10 +66,21 @@ def sizes_by_day(dump: DataFrame, edits: DataFrame) -> DataFrame:
         F.explode(F.create_map(F.lit(1), entered, F.lit(-1), left)).alias("step", "categories"),
     )
     step, by_day = F.col("step"), Window.partitionBy("categories").orderBy("day")
+    # Both lists have at most one entry for each day.
+    feed_days = edits.agg(F.collect_set(F.col("edited_at").cast("date"))).scalar()
+    busy = F.collect_list(F.struct("day", "n_entered", "n_left")).alias("busy")
+    nothing = [F.lit(0).cast("long").alias(name) for name in ("n_entered", "n_left")]
+    quiet = F.transform(
+        F.array_except("feed_days", "busy.day"), lambda day: F.struct(day.alias("day"), *nothing)
+    )
     return (
         drop_missing(ends, ["categories"])
         .groupBy("categories", "day")
         .agg(F.count_if(step > 0).alias("n_entered"), F.count_if(step < 0).alias("n_left"))
+        .groupBy("categories")
+        .agg(busy)
+        .withColumn("feed_days", feed_days)
+        .select("categories", F.inline(F.concat("busy", quiet)))
         .withColumn("product_count", F.sum(F.col("n_entered") - F.col("n_left")).over(by_day))
         # The products of the dump enter on the null day, which sorts first.
         .filter(F.isnotnull("day"))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.barcodes import is_identifying
-from larder.operators.joins import Lookup
+from larder.functions.text import fingerprint
 from larder.operators.rows import all_of
+from larder.operators.summaries import total, value_counts
 from larder.plans.changes.catalog import starting_catalog
 from larder.plans.intake.lines import parse_lines
 from larder.schema import LISTING_COLUMNS
@@ -20,8 +21,12 @@ def compare_with_catalog(files: DataFrame, lines: DataFrame, dump: DataFrame) ->
     A line is *uncoded* if it has no real barcode and *new* if the dump lacks its barcode. It is
     *conflicting* if both give a name, category or brand and these differ; otherwise it *agrees*.
     """
+    cells = ["code", *LISTING_COLUMNS]
+    stated = value_counts(parse_lines(files, lines, cells), ["file_id", *cells], "n_lines")
+    # Joined by a new key, both sides are shuffled afresh, and Spark can split a hot barcode.
+    key = fingerprint("code").alias("key")
     catalog = starting_catalog(dump.filter(is_identifying("code")))
-    listings = Lookup(catalog.select("code", F.struct(*LISTING_COLUMNS).alias("listed")), ["code"])
+    listings = catalog.select(key, F.struct(*LISTING_COLUMNS).alias("listed"))
     is_equal = all_of(F.col(name) == F.col("listed")[name] for name in LISTING_COLUMNS)
     verdict = (
         F.when(~is_identifying("code"), "uncoded")
@@ -29,12 +34,13 @@ def compare_with_catalog(files: DataFrame, lines: DataFrame, dump: DataFrame) ->
         .when(~is_equal, "conflicting")
         .otherwise("agreeing")
     )
-    counts = [F.count_if(F.col("verdict") == name).alias(f"n_{name}") for name in _VERDICTS]
+    counts = [total("n_lines", F.col("verdict") == name).alias(f"n_{name}") for name in _VERDICTS]
     return (
-        listings.join_to(parse_lines(files, lines, ["code", *LISTING_COLUMNS]), "left")
+        stated.select("*", key)
+        .join(listings, "key", "left")
         .withColumn("verdict", verdict)
         .groupBy("file_id")
-        .agg(F.count("*").alias("n_lines"), *counts)
+        .agg(total("n_lines").alias("n_lines"), *counts)
     )
 
 

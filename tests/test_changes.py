@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.plans.changes.catalog import Catalog, update_catalog
 from larder.plans.changes.comparison import recipe_changes
@@ -71,6 +72,23 @@ class TestCatalog:
             result = update_catalog(dump, feed(spark, portion), str(tmp_path))
         assert tuples(result.rows, "code", "categories") == FINAL
 
+    def test_a_codeless_edit_is_quarantined_once(self, spark, dump, tmp_path):
+        for portion in (EDITS[2:4], EDITS[:4] * 2):
+            update_catalog(dump, feed(spark, portion), str(tmp_path))
+        assert tuples(spark.read.parquet(str(tmp_path / "quarantine")), "edit_id") == [(4,)]
+
+    def test_the_feed_is_read_twice_for_any_number_of_periods(self, spark, dump, tmp_path):
+        n_read = spark.sparkContext.accumulator(0)
+
+        def count_rows(batches):
+            for batch in batches:
+                n_read.add(len(batch))
+                yield batch
+
+        edits = feed(spark).mapInArrow(count_rows, feed(spark).schema)
+        result = update_catalog(dump, edits, str(tmp_path), batch_days=1)
+        assert (len(result.report["merged_batches"]), n_read.value) == (6, 2 * len(EDITS))
+
     def test_a_stopped_merge_is_unseen_and_resumed(self, spark, dump, tmp_path):
         with stop_before_finishing("batch-2026-01-22"), pytest.raises(Stopped):
             update_catalog(dump, feed(spark), str(tmp_path))
@@ -92,6 +110,7 @@ class TestFolderCatalog:
         quiet = files_in(tmp_path / "products" / "categories=Quiet")
         assert catalog.refresh(feed(spark)) == 3
         assert tuples(catalog.products(), "code", "categories") == FINAL
+        assert tuples(spark.read.parquet(str(tmp_path / "products")), "code", "categories") == FINAL
         assert files_in(tmp_path / "products" / "categories=Quiet") == quiet != {}
 
         files = files_in(tmp_path)
@@ -104,10 +123,8 @@ class TestFolderCatalog:
         assert tuples(catalog.products(), "code", "categories") == FINAL
 
     def test_a_stop_that_leaves_folders_cleared_loses_no_product(self, spark, catalog, monkeypatch):
-        replace_folders = CategoryFolders.replace_folders
-
         def clear_and_stop(store, products):
-            replace_folders(store, products.replace("Jam", None))
+            store.empty_files(store.read(with_file=True).filter(F.col("categories") != "Quiet"))
             raise Stopped
 
         with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -118,6 +135,19 @@ class TestFolderCatalog:
         catalog.refresh(feed(spark))
         assert tuples(catalog.products(), "code", "categories") == FINAL
 
+    def test_an_older_edit_loses_even_after_a_stop_before_the_ledger(self, spark, catalog):
+        with stop_before_finishing("batch-"), pytest.raises(Stopped):
+            catalog.refresh(feed(spark, EDITS[:7]))
+        assert catalog.refresh(feed(spark, EDITS[7:])) == 0
+        assert tuples(catalog.products(), "code", "categories") == FINAL
+
+    def test_untouched_folders_are_not_even_opened(self, spark, catalog, tmp_path):
+        for file in files_in(tmp_path / "products" / "categories=Quiet"):
+            # Damage made up for the test: opening this file would fail the job.
+            file.write_bytes(b"not Parquet")
+        assert catalog.refresh(feed(spark, EDITS[:1])) == 2
+        assert catalog.refresh(feed(spark, [edit(9, "moved", 1, categories="Emptied")])) == 2
+
 
 def test_history(spark, either_size):
     edits = [edit(n, "1", n, countries=str(n)) for n in range(1, 20)]
@@ -148,7 +178,12 @@ def test_only_changes_that_the_next_one_takes_back_are_undone(spark, either_size
 
 def test_category_sizes_follow_the_day_of_editing(spark, dump):
     sizes = tuples(sizes_by_day(dump, feed(spark)))
-    assert [(name, (day - FEED_START.date()).days, *counts) for name, day, *counts in sizes] == [
+    sizes = [(name, (day - FEED_START.date()).days, *counts) for name, day, *counts in sizes]
+    assert [row for row in sizes if row[0] == "Quiet"] == [
+        ("Quiet", day, 0, 0, 1) for day in (0, 1, 2, 4, 5, 30)
+    ]
+    assert len(sizes) == 4 * 6 and ("Spreads", 4, 0, 0, 2) in sizes
+    assert [row for row in sizes if row[2] or row[3]] == [
         ("Emptied", 0, 0, 1, 0),
         ("Entered", 0, 1, 0, 1),
         ("Entered", 30, 1, 0, 2),

@@ -8,6 +8,7 @@ from larder.plans.analysis.breakdowns import category_year_totals, country_nutri
 from larder.plans.analysis.listings import high_sodium_products
 from larder.plans.analysis.reports import analyse_top_calories
 from larder.plans.cleaning.export import clean_export_counts
+from larder.plans.intake.overlap import sender_overlap
 from larder.plans.quality.duplicates import dedupe_folded_names, dedupe_key_comparison
 from larder.plans.quality.nutrients import (
     implausible_nutrients,
@@ -58,6 +59,11 @@ def test_one_scan_in_the_jvm(spark, sample_dir, capsys, query, n_shuffles):
     assert plan.count("from_json(") <= 1
 
 
+def test_raw_lines_meet_the_catalog_in_one_plan(spark, sample_dir, capsys):
+    plan = plan_of(sender_overlap(spark, sample_dir), capsys)
+    assert plan.count("dump_lines.parquet") == plan.count("product_dump.parquet") == 1
+
+
 def test_each_text_is_folded_once(spark, sample_dir, capsys):
     plan = plan_of(dedupe_folded_names(spark, sample_dir), capsys)
     assert plan.count("java_method(") == 2

@@ -66,6 +66,14 @@ def test_a_lookup_spreads_exact_copies_of_one_row(skewed, as_if_large):
     assert largest_task(joined) < N_ROWS / 4
 
 
+def test_every_one_of_very_many_hot_keys_is_spread(spark, as_if_large):
+    rows = spark.range(1500 * 16, numPartitions=8).withColumn("key", F.col("id") % 1500)
+    joined = Lookup(rows.groupBy("key").count(), ["key"], "count").join_to(rows)
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.filter("count > 1").count() == 1500
+    assert SlicedWindow(["key"], ["id"]).cut_hot(rows, rows).filter(F.col(SLICE) < 0).isEmpty()
+
+
 def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(spark, skewed, capsys):
     def plan(length):
         table = spark.createDataFrame([("1", ["x" * length])], "key string, notes array<string>")
