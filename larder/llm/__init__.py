@@ -3,5 +3,6 @@
 Nothing else in ``larder`` depends on this package. ``README.md`` beside this file is its guide.
 
 Unless it says otherwise, an operator returns its input rows, repeated ones included, with some
-columns added. An input column that has the name of an added one is replaced by it.
+columns added, so an empty table gives an empty result. An input column that has the name of an
+added one is replaced by it, and all others are kept. Texts are read whole, however long they are.
 """

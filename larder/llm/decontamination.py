@@ -68,7 +68,9 @@ def flag_contamination(
 
     ``n_matched_words`` is that of the best-covered item. Case, punctuation and spacing do not
     matter. A null or empty text is clean, and null or empty items match nothing. Rows are told
-    apart by their text, so all copies of a text get the same answer.
+    apart by their text, so all copies of a text get the same answer, and a long text is searched
+    to its end. Input columns with the added names are replaced. An empty table stays empty, and an
+    empty benchmark flags nothing.
     """
     found = (
         benchmark_matches(docs, benchmark, overlap)

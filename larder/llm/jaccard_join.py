@@ -82,7 +82,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Near
     Words are split at ASCII white space, with A to Z in lower case. A text that is null or has
     no word links with nothing. Rows are told apart by their text, so ``doc_id`` may repeat or be
     null; a null one never names a component that has another. Shingles are compared by 64-bit
-    hashes.
+    hashes, and all of a long text's count. Other columns are ignored, whatever their names, and an
+    empty table has no components.
     """
     with session_settings(docs.sparkSession, _SETTINGS):
         sets = written_table(signed_sets(docs, similarity), "shingle-sets")

@@ -88,7 +88,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its calibrated probability ``score``, from ``text`` alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    knows no language. Of equally probable languages, the first by code point is chosen.
+    knows no language. Of equally probable languages, the first by code point is chosen. A long
+    text is read whole. Repeated rows stay, input columns with the added names are replaced, and an
+    empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 

@@ -42,7 +42,8 @@ def scan_licences(
     ``template``, its ``label`` and its ``score``; the sorted distinct ``labels``; and the best
     ``score``, or 0. A score is the IDF-weighted share of the template's words that stand within
     ``slack`` words of their place. Matches may overlap, and all are listed. A null text counts as
-    empty and has no match.
+    empty and has no match, and a long one is scanned to its end. Repeated rows stay and count in
+    the IDF, input columns with the added names are replaced, and an empty table stays empty.
     """
     words = F.regexp_extract_all(ascii_lower(or_empty("text")), F.lit(LICENCE_WORD), 0)
     rows = with_costly_columns(set_aside(docs, "text"), {"words": words})

@@ -47,7 +47,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     """Add ``text``, the blocks of the article in ``html`` joined by blank lines, and ``n_chars``.
 
     A page that is null, empty or without an article gives the empty text. Broken markup never
-    fails, and a page is read to its end however long it is.
+    fails, and a page is read to its end however long it is. Repeated rows stay, input columns with
+    the added names are replaced, and an empty table stays empty.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

@@ -54,7 +54,8 @@ def mix_sources(
 
     Null is a source like any other. A text that is null or has no word gets no copy. The draw
     depends only on ``seed``, ``doc_id`` and ``text``, so reruns agree, and rows that repeat all
-    of these are taken or left together like one document.
+    of these are taken or left together like one document. A text is never cut, however long it
+    is. Input columns with the added names are replaced, and an empty table stays empty.
     """
     rows = set_aside(
         docs,

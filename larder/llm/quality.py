@@ -72,7 +72,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     - ``base_failed``, for too few or too repetitive words, and ``kept``.
 
     Lines without a word are neither judged nor removed. A null text counts as empty: its counts
-    are 0 and it is not kept.
+    are 0 and it is not kept. Every row is judged whole and by itself, repeated or not, and input
+    columns with the added names are replaced. An empty table stays empty.
     """
     rows = set_aside(docs, or_empty("text").alias("text"))
     measures = "n_words long, word_chars long, n_repeat_words long"

@@ -56,7 +56,9 @@ def count_tokens(
 
     ``scores`` gives each piece's log probability. A byte that is no piece counts as one token,
     less probable than any other. Of equally probable cuts, the one with fewest tokens counts.
-    A null or empty text gives zeros.
+    A null or empty text gives zeros, and a text or pre-token of any length is counted whole.
+    Repeated rows stay, input columns with the added names are replaced, and an empty table stays
+    empty.
     """
     shared_scores = docs.sparkSession.sparkContext.broadcast(dict(scores))
 

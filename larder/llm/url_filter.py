@@ -169,6 +169,8 @@ def filter_urls(
 
     Mined rules rank by confidence, then support, then blocking first, then name. Of equally long
     site rules the first wins. A URL that is null or has no ``://`` has an empty host and path.
+    All tokens of a URL are matched, however long it is. Repeated rows stay, input columns with the
+    added names are replaced, and an empty table stays empty.
     """
     rows = set_aside(pages, "url", url_host("url").alias("host"), url_path("url").alias("path"))
     site_rule = _longest_site_rule(site_rules)
