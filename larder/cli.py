@@ -19,6 +19,8 @@ from larder.plans.cleaning.export import clean_and_export
 from larder.plans.cleaning.extracts import export_raw, extract_head
 from larder.plans.cleaning.parquet import convert_to_typed, remove_outliers, store_in_folders
 from larder.plans.cleaning.store import clean_and_store, normalize_nutrients
+from larder.plans.intake.consolidation import consolidate
+from larder.plans.intake.hand_typed import load_hand_typed
 from larder.plans.intake.imports import import_dump, import_files
 from larder.plans.intake.lines import clean_files, load_files, quarantine_ragged
 from larder.plans.quality.losses import quarantine_rejected
@@ -133,6 +135,11 @@ def _on_raw_files(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     return args.job(_table(spark, args.files), _table(spark, args.lines), args.output)
 
 
+def _on_all_sources(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    others = (_table(spark, path) for path in (args.files, args.lines, args.edits))
+    return args.job(read_dump(spark, args.dump, args.quoting), *others, args.output)
+
+
 def _on_edit_stream(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     job = args.job(spark, args.output)
     return _run_stream(job, read_stream(spark, args.edits, EDIT_SCHEMA), args.every)
@@ -215,7 +222,18 @@ _JOBS = (
         _on_dump_path, ["dump", "output", *_DUMP_OPTIONS], {"clean-and-analyse": clean_and_analyse}
     ),
     _Commands(
-        _on_source, ["source", "output"], {"analyse": analyse_store, "import-files": import_files}
+        _on_source,
+        ["source", "output"],
+        {
+            "analyse": analyse_store,
+            "import-files": import_files,
+            "load-hand-typed": load_hand_typed,
+        },
+    ),
+    _Commands(
+        _on_all_sources,
+        ["dump", "files", "lines", "edits", "output", *_DUMP_OPTIONS],
+        {"consolidate": consolidate},
     ),
     _Commands(
         _on_raw_files,

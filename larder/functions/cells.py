@@ -16,6 +16,10 @@ _UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z
 # Nearly every cell has this form. It cannot overflow, so it is converted once instead of twice.
 _SHORT_DECIMAL = r"\A[0-9]{1,18}+(?:\.[0-9]*+)?+\z"
 
+# The types that a cell's text can imply, narrowest first.
+CELL_TYPES = ("int", "bigint", "double", "timestamp", "string")
+_SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity")
+
 
 def is_finite(number: Column) -> Column:
     """Whether a double is neither infinite nor NaN."""
@@ -44,3 +48,29 @@ def to_time(cell: ColumnOrName) -> Column:
 def to_year(cell: ColumnOrName) -> Column:
     """The UTC year of ``to_time(cell)``, whatever the session's time zone."""
     return F.year(to_time(cell))
+
+
+def narrowest_type(cell: ColumnOrName) -> Column:
+    """The first of ``CELL_TYPES`` that fits a cell; null if the cell is null or empty."""
+    cell = as_column(cell)
+    # A cast that fails is slow, and a cast to int would fail on every barcode.
+    whole = to_integer(cell, "bigint")
+    return (
+        F.when(whole.between(-(2**31), 2**31 - 1), "int")
+        .when(whole.isNotNull(), "bigint")
+        .when(to_number(cell).isNotNull() | cell.isin(*_SPECIAL_DOUBLES), "double")
+        .when(to_time(cell).isNotNull(), "timestamp")
+        .when(cell != "", "string")
+    )
+
+
+def common_type(narrowest: ColumnOrName) -> Column:
+    """An aggregate: the first type that fits all cells, given each one's ``narrowest_type``."""
+    narrowest = as_column(narrowest)
+    return (
+        F.when(F.bool_and(narrowest == "int"), "int")
+        .when(F.bool_and(narrowest.isin("int", "bigint")), "bigint")
+        .when(F.bool_and(narrowest.isin("int", "bigint", "double")), "double")
+        .when(F.bool_and(narrowest == "timestamp"), "timestamp")
+        .otherwise("string")
+    )

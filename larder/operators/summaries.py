@@ -15,7 +15,7 @@ def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
 
 
-def labels(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
+def labels(spark: SparkSession, column: str, names: Iterable[str | int]) -> DataFrame:
     """One row per name. Added to a summary's input, it makes groups without rows appear too."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.cells import to_integer, to_number, to_time
+from larder.functions.cells import common_type, narrowest_type
 from larder.functions.text import column_name, tab_cells
 from larder.operators.columns import one_row_each
 from larder.operators.summaries import value_counts
@@ -15,10 +15,6 @@ from larder.sources import tables
 
 JOB_NEEDS = {"clean": NAME_KEY, "store": LISTING_COLUMNS, "analyse": ANALYSIS_COLUMNS}
 
-# The types a column can be inferred to have, narrowest first, as bits of a set.
-_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
-_SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity")
-
 
 def file_layouts(files: DataFrame) -> DataFrame:
     """Each file with its normalised column ``names`` and the ``problem`` that makes it unusable."""
@@ -73,10 +69,10 @@ def infer_types(files: DataFrame, lines: DataFrame) -> DataFrame:
     cells = lines.select("file_id", F.posexplode(tab_cells("line_text")).alias("ordinal", "cell"))
     columns = (
         cells.filter(F.col("cell") != "")
+        .withColumn("kind", narrowest_type("cell"))
         .groupBy("file_id", "ordinal")
-        .agg(F.bit_and(_fitting_types(F.col("cell"))).alias("fits"), F.count("*").alias("n_values"))
+        .agg(common_type("kind").alias("data_type"), F.count("*").alias("n_values"))
     )
-    fitting = [F.when(F.col("fits").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
     return (
         header_cells(files)
         .join(columns, ["file_id", "ordinal"], "left")
@@ -84,27 +80,12 @@ def infer_types(files: DataFrame, lines: DataFrame) -> DataFrame:
             "file_id",
             "ordinal",
             "raw_name",
-            F.coalesce(*fitting, F.lit("string")).alias("data_type"),
+            F.coalesce("data_type", F.lit("string")).alias("data_type"),
             F.zeroifnull("n_values").alias("n_values"),
         )
     )
 
 
-def _fitting_types(cell: Column) -> Column:
-    def bits(*names: str) -> int:
-        return sum(_TYPE_BITS[name] for name in names)
-
-    # A cast that fails is slow, and a cast to int would fail on every barcode.
-    whole = to_integer(cell, "bigint")
-    return (
-        F.when(whole.between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
-        .when(whole.isNotNull(), bits("bigint", "double"))
-        .when(to_number(cell).isNotNull() | cell.isin(*_SPECIAL_DOUBLES), bits("double"))
-        .when(to_time(cell).isNotNull(), bits("timestamp"))
-        .otherwise(bits())
-    )
-
-
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable names for the columns of each raw file, and which of them clash."""
     return name_columns(tables.dump_files(spark, data_dir))

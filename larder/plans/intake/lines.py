@@ -33,14 +33,22 @@ def picked_cells(wanted: Sequence[str]) -> list[Column]:
 
 
 def parse_lines(
-    files: DataFrame, lines: DataFrame, wanted: Sequence[str] = PRODUCT_COLUMNS
+    files: DataFrame,
+    lines: DataFrame,
+    wanted: Sequence[str] = PRODUCT_COLUMNS,
+    only_fitting: bool = False,
 ) -> DataFrame:
-    """The non-empty lines of all usable files under the ``wanted`` columns, null where absent."""
+    """The non-empty lines of all usable files under the ``wanted`` columns, null where absent.
+
+    With ``only_fitting``, lines that have another number of cells than their header are left out.
+    """
     usable = file_layouts(files).filter(F.isnull("problem"))
-    layouts = Lookup(usable.select("file_id", positions_of(wanted)), ["file_id"])
+    layout = [positions_of(wanted), F.size("names").alias("width")]
+    layouts = Lookup(usable.select("file_id", *layout), ["file_id"])
     return (
         layouts.join_to(lines.filter(F.col("line_text") != ""))
         .withColumn("cells", tab_cells("line_text"))
+        .filter((F.size("cells") == F.col("width")) | (not only_fitting))
         .select("line_id", "file_id", *picked_cells(wanted))
     )
 

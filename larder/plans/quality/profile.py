@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.cells import CELL_TYPES, common_type, narrowest_type
 from larder.functions.text import folder_safe, is_blank
 from larder.operators.joins import Lookup
 from larder.operators.summaries import labels, total, value_counts
-from larder.schema import PRODUCT_COLUMNS
+from larder.reporting import JobResult, finish
+from larder.schema import PRODUCT_COLUMNS, ROW_ID
 from larder.sources import tables
 from larder.workspace import checkpoint
 
@@ -28,6 +30,23 @@ def profile_columns(rows: DataFrame, columns: Sequence[str] = PRODUCT_COLUMNS) -
     )
 
 
+def report_implied_types(rows: DataFrame) -> JobResult:
+    """Each text column with the type that all its cells fit, and its cells by narrowest type.
+
+    Null and empty cells are ignored. The report has the types in table order.
+    """
+    cells = rows.select(F.posexplode(F.array(*rows.columns)).alias("ordinal", "cell"))
+    kinds = cells.select("ordinal", narrowest_type("cell").alias("kind")).unionByName(
+        labels(rows.sparkSession, "ordinal", range(len(rows.columns))), allowMissingColumns=True
+    )
+    counts = [F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in CELL_TYPES]
+    types = kinds.groupBy("ordinal").agg(common_type("kind").alias("data_type"), *counts)
+    named = types.select(F.get(F.lit(rows.columns), F.col("ordinal")).alias("column_name"), "*")
+    columns = checkpoint(named).orderBy("ordinal")
+    implied = dict(columns.select("column_name", "data_type").take(len(rows.columns)))
+    return finish("report_implied_types", columns, implied_types=implied)
+
+
 def safe_category_names(dump: DataFrame) -> DataFrame:
     """Each category text with its folder-safe name, and how many texts share that name."""
     texts = value_counts(dump, ["categories"], "n_rows")
@@ -43,6 +62,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(tables.product_dump(spark, data_dir))
 
 
+def dump_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each dump column's content implies, and what prevents a narrower one."""
+    return report_implied_types(tables.product_dump(spark, data_dir).drop(ROW_ID)).rows
+
+
 def sanitize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which category texts end up in the same folder."""
     return safe_category_names(tables.product_dump(spark, data_dir))

@@ -65,6 +65,7 @@ def test_a_query_is_written_whole(spark, run, awkward_dir, tmp_path):
         ("clean-and-analyse", ["product_dump"], "subject"),
         ("write-history", ["product_dump", "product_edits"], "version_no"),
         ("quarantine-ragged", ["dump_files", "dump_lines"], "reason"),
+        ("consolidate", ["product_dump", "dump_files", "dump_lines", "product_edits"], "origin"),
         ("stream-top-calories", ["product_edits"], "calories"),
         ("stream-suspect-edits", ["product_dump", "product_edits"], "nutrient"),
         ("stream-lines", ["dump_files", "dump_lines"], "n_loaded"),

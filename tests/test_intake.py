@@ -1,9 +1,10 @@
 import pytest
 
+from larder.plans.intake.consolidation import consolidate
 from larder.plans.intake.imports import import_files
 from larder.plans.intake.lines import clean_files, load_files, quarantine_ragged, read_tab_files
 from larder.plans.intake.overlap import compare_with_catalog
-from tests.support import dump_of, frame, product, tuples
+from tests.support import dump_of, edit, frame, product, tuples
 
 HEADERS = {1: "categories\t product name \tfat.100g", 2: "a b\ta.b", 3: None}
 LINES = [(1, "Spreads\tJam\t2"), (1, "Spreads\tJam"), (1, ""), (2, "x\ty"), (3, "x"), (9, "x")]
@@ -74,3 +75,19 @@ def test_a_line_conflicts_with_the_catalog_only_where_both_say_something(spark):
         "n_agreeing": 2,
         "n_conflicting": 1,
     }
+
+
+def test_files_fill_the_gaps_of_the_dump_and_edits_replace_both(spark, tmp_path):
+    files = frame(spark, "dump_files", [{"file_id": 1, "header_line": "code\tbrands\tstates"}])
+    texts = ["a\tLate\tnew", "a\tLater\t", "b\tBolt\t", "c\tCut short", "000\tNone\t", "d\tGone\t"]
+    lines = [{"line_id": n, "file_id": 1, "line_text": text} for n, text in enumerate(texts)]
+    dump = dump_of(spark, [product(code="a", brands=" "), product(code="c"), product()])
+    edits = [edit(1, "c", 1, brands=None), edit(2, "d", 1, is_delete=True), edit(3, " ", 1)] * 2
+    sources = dump, files, frame(spark, "dump_lines", lines), frame(spark, "product_edits", edits)
+    result = consolidate(*sources, str(tmp_path))
+    assert tuples(result.rows, "code", "brands", "states", "origin", "n_file_cells") == [
+        ("a", "Late", "ok", "dump", 1),
+        ("b", "Bolt", None, "file", 1),
+        ("c", None, "ok", "edit", 0),
+    ]
+    assert result.report.pop("n_uncoded_listings") == 2 and set(result.report.values()) == {1}
