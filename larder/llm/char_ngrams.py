@@ -9,12 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.words import run_starts, slices
+from larder.llm.words import SLICE_BYTES, run_starts, slices
 
 FEATURE_BITS = 18
 N_FEATURES = 1 << FEATURE_BITS
 LONGEST_NGRAM = 3
 
+# A very long text is counted in stretches of this length, which bounds the working memory.
+_STRETCH_CHARS = 2 * SLICE_BYTES
+
 # Knuth's multiplicative hashing constant.
 _MULTIPLIER = np.uint32(2654435761)
 
@@ -62,17 +65,28 @@ def ngram_counts(texts: pa.Array) -> SparseRows:
     first_keys = np.arange(len(texts) + 1, dtype=key_type) << FEATURE_BITS
     owner = np.repeat(first_keys[:-1], [len(text) for text in padded])
 
+    keys, counts = _count_keys(characters, owner)
+    for start in range(_STRETCH_CHARS, len(characters), _STRETCH_CHARS):
+        more_keys, more_counts = _count_keys(characters[start:], owner[start:])
+        keys, places = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, more_counts]))
+    features = (keys & (N_FEATURES - 1)).astype(np.int32)
+    return SparseRows(np.searchsorted(keys, first_keys), features, counts.astype(np.float32))
+
+
+def _count_keys(characters: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of the n-grams that start in the first stretch, and their counts."""
+    characters, owner = (part[: _STRETCH_CHARS + LONGEST_NGRAM] for part in (characters, owner))
     keys, hashes = [], np.zeros(len(characters) + 1, np.uint32)
     for n_before in range(LONGEST_NGRAM):
         hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ characters[n_before:]) * _MULTIPLIER
-        own = owner[n_before:]
-        keys.append((own | (hashes >> (32 - FEATURE_BITS)))[own == owner[: len(own)]])
+        own = owner[n_before:][:_STRETCH_CHARS]
+        features = hashes[:_STRETCH_CHARS] >> (32 - FEATURE_BITS)
+        keys.append((own | features)[own == owner[: len(own)]])
     keys = np.concatenate(keys)
     keys.sort()
     firsts = run_starts(keys)
-    distinct, counts = keys[firsts], np.diff(firsts, append=len(keys))
-    features = (distinct & (N_FEATURES - 1)).astype(np.int32)
-    return SparseRows(np.searchsorted(distinct, first_keys), features, counts.astype(np.float32))
+    return keys[firsts], np.diff(firsts, append=len(keys))
 
 
 def tf_idf(texts: pa.Array, idf: np.ndarray) -> SparseRows:

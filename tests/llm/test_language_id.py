@@ -69,7 +69,9 @@ def test_nothing_to_learn_from(spark, rows):
     assert tuples(predicted, "lang_pred", "score") == [("und", 0.0)] * len(rows)
 
 
-def test_ngrams_equal_plain_counting():
+@pytest.mark.parametrize("stretch", [3, 100])
+def test_ngrams_equal_plain_counting(monkeypatch, stretch):
+    monkeypatch.setattr("larder.llm.char_ngrams._STRETCH_CHARS", stretch)
     counts = ngram_counts(pa.array(["Abab, 12  \xe9!", "b"]))
     for row, text in enumerate([" abab \xe9 ", " b "]):
         plain = Counter(text[n : n + k] for k in (1, 2, 3) for n in range(len(text) - k + 1))
