@@ -28,7 +28,7 @@ from larder.llm.words import run_starts
 from larder.operators.graphs import connected_components
 from larder.operators.joins import Lookup
 from larder.operators.rows import first_per_key
-from larder.settings import Limit, session_settings
+from larder.settings import BROADCAST_BYTES, Limit, session_settings
 from larder.workspace import written_table
 
 # A tile holds two cells, and a cell about this many shingles in at most 512 sets.
@@ -38,8 +38,12 @@ _MATRIX_CELLS = 4 * 1024 * 1024
 
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
 
-# Every step ends in a table, after which its shuffle files are of no further use.
-_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Every step ends in a table, after which its shuffle files are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The index and the components grow with the corpus, so they are always joined by shuffle.
+    BROADCAST_BYTES.key: -1,
+}
 
 
 @dataclass(frozen=True)
