@@ -34,6 +34,8 @@ from larder.workspace import written_table
 # A tile holds two cells, and a cell about this many shingles in at most 512 sets.
 CELL_SHINGLES = Limit("spark.larder.llm.cellShingles", 512 * 1024)
 _LEAST_SET_WEIGHT = 1024
+# Work in a tile grows with the square of its sets, so a large group is first tried in small ones.
+_FIRST_TILES_PER_CELL = 16
 _MATRIX_CELLS = 4 * 1024 * 1024
 
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
@@ -150,7 +152,8 @@ def _overlapping_tiles(members: DataFrame) -> DataFrame:
     cells = F.when(F.col("node") == F.col("group"), _all_cells("n_cells")).otherwise(
         F.array_distinct(F.array(_cell(1), _cell(2)))
     )
-    seats = members.withColumn("cell", F.explode(cells))
+    n_tiles = F.when(F.col("n_cells") > 1, F.col("n_cells") * _FIRST_TILES_PER_CELL).otherwise(1)
+    seats = members.withColumn("n_cells", n_tiles).withColumn("cell", F.explode(cells))
     return seats.select(F.xxhash64("group", "cell").alias("tile"), "node")
 
 
