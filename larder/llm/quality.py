@@ -5,6 +5,8 @@ Every document is judged by itself, so nothing is shuffled.
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,8 @@ _SYMBOL = r"[#*$%&|<>]"
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*+(?:\s|\z)|[。！？।؟]"""
 _NOISE = r"[#*$%&|<>~^]|[!?](?=[!?])"
 _MENU_SEPARATOR = r"[|»›>•·](?=\s)"
+# The characters of the last two patterns. Java searches fastest for a class within Latin-1.
+_LATIN_MARK, _OTHER_MARKS = r"[#*$%&|<>~^!?»·]", "›•"
 
 
 @dataclass(frozen=True)
@@ -122,11 +126,17 @@ def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     is_noisy = count_matches(line, _NOISE) > F.greatest(
         rules.max_noise_share * F.length(line), F.lit(2)
     )
-    return (
-        F.when(is_menu | is_caption, "navigation")
-        .when(is_notice, "boilerplate")
-        .when(~line.rlike(_SENTENCE_END) | is_noisy, "punctuation")
-    )
+
+    def first_failed(is_menu: Column | bool, is_noisy: Column | bool) -> Column:
+        return (
+            F.when(is_caption | is_menu, "navigation")
+            .when(is_notice, "boilerplate")
+            .when(~line.rlike(_SENTENCE_END) | is_noisy, "punctuation")
+        )
+
+    # Most lines have no mark at all, and one quick search spares them the counting.
+    has_mark = reduce(or_, map(line.contains, _OTHER_MARKS), line.rlike(_LATIN_MARK))
+    return F.when(has_mark, first_failed(is_menu, is_noisy)).otherwise(first_failed(False, False))
 
 
 def _any_of(phrases: tuple[str, ...]) -> str:
