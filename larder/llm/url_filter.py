@@ -231,14 +231,15 @@ def _with_best_mined_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
 def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``url`` and ``verdict`` of each page whose path ends in a labelled document's id.
 
-    A document that is toxic or of low quality is one to block.
+    A document that is toxic or of low quality is one to block. Where a null label leaves that
+    open, the verdict is null.
     """
     doc_id = F.regexp_extract(url_path("url"), r"/(\d+)(?:/|\.\w+)?$", 1).try_cast("long")
     is_bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    verdicts = labels.groupBy("doc_id").agg(F.bool_or(is_bad).alias("is_bad")).dropna()
-    named = pages.select("url", doc_id.alias("doc_id")).filter(F.isnotnull("doc_id"))
-    verdict = F.when(F.col("is_bad"), BLOCK).otherwise(ALLOW)
-    return Lookup(verdicts, ["doc_id"]).join_to(named).select("url", verdict.alias("verdict"))
+    verdict = F.when(is_bad, BLOCK).when(~is_bad, ALLOW)
+    # Neither side is grouped first, so Spark can split a document that very many pages name.
+    named = pages.select("url", doc_id.alias("doc_id"))
+    return named.join(labels.select("doc_id", verdict.alias("verdict")), "doc_id").drop("doc_id")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
