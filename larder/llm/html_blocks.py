@@ -46,6 +46,9 @@ _ARTICLE_NAME = re.compile(
 )
 _DESCRIBES_LAYOUT = re.compile(r"(^|[-_])(category|has|no|tag|with|without)[-_].*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENT_END = re.compile(r"--!?>")
+# Python refuses to convert thousands of digits, and eight already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -90,7 +93,7 @@ def blocks_of(html: str) -> list[Block]:
     Missing and stray end tags are tolerated, and a tag cut off by the end of the page is dropped.
     """
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     return reader.finish()
 
 
@@ -131,6 +134,11 @@ class _BlockReader(HTMLParser):
             if self._current.is_link:
                 self._link_chars += len(" ".join(data.split()))
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """End a comment where browsers do, which includes ``<!-->`` and ``--!>``."""
+        end = _COMMENT_END.search(self.rawdata, i + len("<!"))
+        return end.end() if end else -1
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do. The base class raises on most of them."""
         return self.parse_bogus_comment(i, report)

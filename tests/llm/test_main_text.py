@@ -53,6 +53,7 @@ def test_odd_rows(spark):
         "<": "",
         f"<nav>{MENU}</nav><footer>{OTHER}</footer>": "",
         FIRST: FIRST,
+        f"<!--><!-- odd end --!>{FIRST}&#{'0' * 5000}65;&#{'9' * 5000};": f"{FIRST}A\ufffd",
         "<div>" * 20_000 + FIRST + "</b>" * 20_000: FIRST,
         f"<p>{FIRST}\U0001f600" * 10_000: "\n\n".join([f"{FIRST}\U0001f600"] * 10_000),
     }
