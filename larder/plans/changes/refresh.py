@@ -65,18 +65,15 @@ class FolderCatalog:
         news, batch = measured_checkpoint(_news(edits, known), name=name)
         if batch["name"] is None:
             return 0
-        edited = Lookup(news.select("code"), ["code"])
+        edited = Lookup(news.select("code", F.lit("replaced").alias("kind")), ["code"])
         entering = _storable(news.filter(~F.col("is_delete")))
         leaving = drop_missing(edited.join_to(known, "semi"), ["categories"])
         touched, size = measured_checkpoint(
             leaving.select(*FOLDER_KEY).union(entering.select(*FOLDER_KEY)).distinct(),
             n_folders=F.count("*"),
         )
-        stored = self._store.read(touched, with_file=True)
-        content = edited.join_to(stored.drop("file"), "anti").unionByName(entering)
-        filled = Lookup(content.select(*FOLDER_KEY).distinct(), FOLDER_KEY)
-        emptied = filled.join_to(stored.select(*FOLDER_KEY, "file").distinct(), "anti")
-        self._stage(batch["name"], content=content, emptied=emptied, ledger=_entries(news))
+        stored = edited.join_to(self._store.read(touched, with_file=True), "left")
+        self._stage(batch["name"], stored, entering, _entries(news))
         self._publish_pending()
         return size["n_folders"]
 
@@ -84,9 +81,10 @@ class FolderCatalog:
         """The stored products."""
         return self._store.read()
 
-    def _stage(self, name: str, **changes: DataFrame) -> None:
-        kinds = [rows.withColumn("kind", F.lit(kind)) for kind, rows in changes.items()]
-        staged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds)
+    def _stage(self, name: str, *changes: DataFrame) -> None:
+        """Write the rows by their ``kind``. Those without one are the folders' new content."""
+        staged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), changes)
+        staged = staged.fillna({"kind": "content"})
         staged.write.parquet(self._pending, mode="overwrite", partitionBy="kind")
         mark_finished(self._spark, self._pending, name)
 
@@ -94,8 +92,11 @@ class FolderCatalog:
         """Carry out the staged changes. Each step may be repeated, and the ledger's comes last."""
         for name in finish_stamps(self._spark, self._pending):
             if not self._ledger.has_batch(name):
-                self._store.replace_folders(self._staged("content").to(_STORED_SCHEMA))
-                self._store.empty_files(self._staged("emptied"))
+                content = self._staged("content")
+                self._store.replace_folders(content.to(_STORED_SCHEMA))
+                filled = Lookup(content.select(*FOLDER_KEY).distinct(), FOLDER_KEY)
+                left = self._staged("replaced").select(*FOLDER_KEY, "file").distinct()
+                self._store.empty_files(filled.join_to(left, "anti"))
                 self._ledger.merge(self._staged("ledger"), name)
 
     def _staged(self, kind: str) -> DataFrame:
@@ -124,7 +125,7 @@ def _entries(edits: DataFrame) -> DataFrame:
     is_stored = ~F.col("is_delete") & all_present(LISTING_COLUMNS)
     placed = with_folder_key(edits.withColumn("is_stored", is_stored))
     folder = [F.when(F.col("is_stored"), F.col(name)).alias(name) for name in FOLDER_KEY]
-    return placed.select("code", *EDIT_ORDER, *folder)
+    return placed.select("code", *EDIT_ORDER, *folder, F.lit("ledger").alias("kind"))
 
 
 def _storable(records: DataFrame) -> DataFrame:
