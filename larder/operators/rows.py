@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions import ColumnOrName
+from larder.functions import ColumnOrName, quoted
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -44,11 +44,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 
 def collapse_duplicates(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The first row of each key in ``order``, with ``n_rows``, the number of rows it stands for."""
-    others = [_quoted(name) for name in rows.columns if name not in keys]
+    others = [quoted(name) for name in rows.columns if name not in keys]
     groups = rows.groupBy(*keys).agg(
         F.min_by(F.struct(*others), order).alias("_first"), F.count("*").alias("n_rows")
     )
-    return groups.select(*keys, "_first.*", "n_rows").select(*map(_quoted, rows.columns), "n_rows")
+    return groups.select(*keys, "_first.*", "n_rows").select(*map(quoted, rows.columns), "n_rows")
 
 
 def lowest_ids(rows: DataFrame, id_column: str, n: int) -> DataFrame:
@@ -68,7 +68,3 @@ def lowest_ids(rows: DataFrame, id_column: str, n: int) -> DataFrame:
             rows = rows.filter(F.col(id_column) <= id_range.last_id)
             break
     return rows.orderBy(id_column).limit(n)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
