@@ -1,17 +1,16 @@
 """Expressions on texts, and ways to add columns to a table whose other columns are unknown."""
 
 import string
-import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions import ColumnOrName, as_column
+from larder.functions import ColumnOrName, as_column, quoted
 
 # In Spark's patterns, white space is U+0009 to U+000D and U+0020.
 WORD = r"\S+"
 
-_INPUT_ROW = "input_row"
+_ASIDE = "input:"
 _DRAW_BITS = 52
 
 
@@ -49,22 +48,25 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
     The struct is computed once per row, however many later filters mention its fields.
     """
-    holder = f"fields_{uuid.uuid4().hex}"
-    held = rows.select("*", fields.alias(holder))
-    names = held.schema[holder].dataType.names
-    return held.drop(*names).select("*", F.inline(F.array(holder))).drop(holder)
+    held = set_aside(rows, fields.alias("fields"))
+    names = held.schema["fields"].dataType.names
+    return restored(held.select("*", F.inline(F.array("fields"))), *names)
 
 
 def set_aside(rows: DataFrame, *working: ColumnOrName) -> DataFrame:
-    """Only the ``working`` columns, and each input row in a struct where no name can clash."""
-    return rows.select(F.struct("*").alias(_INPUT_ROW), *working)
+    """The ``working`` columns, beside the input's own under names that cannot clash with any."""
+    widened = rows.select("*", *working)
+    aside = [f"{_ASIDE}{place}:{name}" for place, name in enumerate(rows.columns)]
+    return widened.toDF(*aside, *widened.columns[len(aside) :])
 
 
 def restored(rows: DataFrame, *added: ColumnOrName) -> DataFrame:
-    """The input rows that were ``set_aside``, with the ``added`` columns."""
-    if not added:
-        return rows.select(f"{_INPUT_ROW}.*")
-    holder = f"added_{uuid.uuid4().hex}"
-    unpacked = rows.select(f"{_INPUT_ROW}.*", F.struct(*added).alias(holder))
-    names = unpacked.schema[holder].dataType.names
-    return unpacked.drop(*names).select("*", f"{holder}.*").drop(holder)
+    """The columns that were ``set_aside``, and the ``added`` ones in place of their namesakes."""
+    replaced = {name.lower() for name in rows.select(*added).columns}
+    originals = {name: name.split(":", 2)[2] for name in rows.columns if name.startswith(_ASIDE)}
+    kept = [
+        F.col(quoted(name)).alias(original)
+        for name, original in originals.items()
+        if original.lower() not in replaced
+    ]
+    return rows.select(*kept, *added)

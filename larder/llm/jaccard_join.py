@@ -139,22 +139,23 @@ def _with_cells(members: DataFrame) -> DataFrame:
     return Lookup(groups, ["group"], "n_sets").join_to(members).drop("n_sets")
 
 
-def _cell(seed: int) -> Column:
-    return F.pmod(F.xxhash64("node", F.lit(seed)), "n_cells")
+def _one_of(n_places: str, seed: int) -> Column:
+    """A place for each set that looks random but is the same in every run."""
+    return F.pmod(F.xxhash64("node", F.lit(seed)), n_places)
 
 
-def _all_cells(n_cells: str) -> Column:
-    return F.sequence(F.lit(0), F.col(n_cells) - 1)
+def _each_of(n_places: str) -> Column:
+    return F.sequence(F.lit(0), F.col(n_places) - 1)
 
 
 def _overlapping_tiles(members: DataFrame) -> DataFrame:
     """Seat each set in two of its group's tiles, and the group's leader in all of them."""
-    cells = F.when(F.col("node") == F.col("group"), _all_cells("n_cells")).otherwise(
-        F.array_distinct(F.array(_cell(1), _cell(2)))
-    )
     n_tiles = F.when(F.col("n_cells") > 1, F.col("n_cells") * _FIRST_TILES_PER_CELL).otherwise(1)
-    seats = members.withColumn("n_cells", n_tiles).withColumn("cell", F.explode(cells))
-    return seats.select(F.xxhash64("group", "cell").alias("tile"), "node")
+    places = F.when(F.col("node") == F.col("group"), _each_of("n_tiles")).otherwise(
+        F.array_distinct(F.array(_one_of("n_tiles", seed=1), _one_of("n_tiles", seed=2)))
+    )
+    seats = members.withColumn("n_tiles", n_tiles).withColumn("place", F.explode(places))
+    return seats.select(F.xxhash64("group", "place").alias("tile"), "node")
 
 
 def _regrouped(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -195,15 +196,15 @@ def _remaining_tiles(members: DataFrame, postings: DataFrame, similarity: Simila
     tiles = (
         neighbours.union(members.filter("is_open").select(group, group))
         .distinct()
-        .withColumn("cell_a", F.explode(_all_cells("a.n_cells")))
-        .withColumn("cell_b", F.explode(_all_cells("b.n_cells")))
+        .withColumn("cell_a", F.explode(_each_of("a.n_cells")))
+        .withColumn("cell_b", F.explode(_each_of("b.n_cells")))
         .filter((F.col("a.group") != F.col("b.group")) | (F.col("cell_a") <= F.col("cell_b")))
     )
     sides = [F.struct(f"{end}.group", F.col(f"cell_{end}").alias("cell")) for end in "ab"]
     wanted = tiles.select(
         F.xxhash64(*sides).alias("tile"), F.inline(F.array_distinct(F.array(*sides)))
     )
-    in_cells = members.withColumn("cell", _cell(0))
+    in_cells = members.withColumn("cell", _one_of("n_cells", seed=0))
     return wanted.join(in_cells, ["group", "cell"]).select("tile", "node")
 
 

@@ -32,7 +32,7 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own columns, and some that need quoting.
 CLASHING_NAMES = """size score kept words lines matches labels fingerprint host verdict rule best
-    rank draw copy n_words n_tokens component_id contaminated lang_pred input_row part pieces
+    rank draw copy n_words n_tokens component_id contaminated lang_pred input:0:doc_id fields part
     _salt _place _slice TARGET a.b a`b""".split()
 
 

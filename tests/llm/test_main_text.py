@@ -60,7 +60,7 @@ def test_odd_rows(spark):
     pages = table(spark, "pages", [(None, None, page) for page in cases] * 2)
     extracted = extract_main_text(pages.withColumn("text", pages.page_id))
     expected = [(text, len(text), "extra") for text in cases.values()] * 2
-    assert_same_rows(tuples(extracted, "text", "n_chars", "input_row"), expected)
+    assert_same_rows(tuples(extracted, "text", "n_chars", "fields"), expected)
 
 
 def test_the_sample_pages_give_their_article_element(spark, sample_dir):
