@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": 8,
             # How evenly hot keys are spread must not depend on the machine's cores.
             "spark.default.parallelism": 8,
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
             "spark.ui.showConsoleProgress": False,
             # Generated code that does not compile would otherwise only make a job slow.
             "spark.sql.codegen.fallback": False,
