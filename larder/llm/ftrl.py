@@ -22,12 +22,17 @@ class Ftrl:
     epochs: int = 3
     min_steps: int = 60
 
-    def fit(self, examples: SparseRows, classes: np.ndarray, n_classes: int) -> np.ndarray:
-        """One row of weights for each class. The L1 penalty leaves most of them exactly zero."""
+    def fit(
+        self, examples: SparseRows, classes: np.ndarray, n_classes: int, chosen: np.ndarray
+    ) -> np.ndarray:
+        """One row of weights for each class, from the ``chosen`` rows of ``examples``.
+
+        The L1 penalty leaves most of the weights exactly zero.
+        """
         pull, squares = np.zeros((2, n_classes, N_FEATURES), np.float32)
         random = np.random.default_rng(0)
-        n_batches = -(-len(examples) // self.batch_size)
-        epochs = (np.array_split(random.permutation(len(examples)), n_batches) for _ in count())
+        n_batches = -(-len(chosen) // self.batch_size)
+        epochs = (np.array_split(random.permutation(chosen), n_batches) for _ in count())
         batches = (rows for epoch in epochs for rows in epoch)
         for rows in islice(batches, max(self.min_steps, self.epochs * n_batches)):
             batch = examples.take(rows)

@@ -77,9 +77,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         return LanguageModel(languages, idf, np.zeros((0, N_FEATURES), np.float32))
 
     sample = _sample(labelled, {size.lang: size.n_texts for size in sizes}, training)
-    examples, classes, is_held_back = _vectors(sample, idf, languages)
-    fitted, held_back = np.flatnonzero(~is_held_back), np.flatnonzero(is_held_back)
-    weights = training.optimiser.fit(examples.take(fitted), classes[fitted], len(languages))
+    examples, classes, fitted, held_back = _vectors(sample, idf, languages)
+    weights = training.optimiser.fit(examples, classes, len(languages), fitted)
     temperature = fit_temperature(examples.take(held_back).times(weights), classes[held_back])
     return LanguageModel(languages, idf, weights, temperature)
 
@@ -124,8 +123,8 @@ def _sample(labelled: DataFrame, n_texts: dict[str, int], training: Training) ->
 
 def _vectors(
     sample: DataFrame, idf: np.ndarray, languages: tuple[str, ...]
-) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    """The sample's vectors, their classes, and which of them are held back, in a fixed order."""
+) -> tuple[SparseRows, np.ndarray, np.ndarray, np.ndarray]:
+    """The sample's vectors and classes, and in a fixed order the rows to fit and to hold back."""
 
     def vectorise(texts: pa.Array) -> pa.Array:
         rows = tf_idf(texts, idf)
@@ -136,14 +135,13 @@ def _vectors(
 
     vector = text_function(vectorise, "features array<int>, values array<float>", "text")
     table = with_fields(sample, vector).drop("text").toArrow()
-    table = table.sort_by([(name, "ascending") for name in ("lang", "place", "form")])
-    features, values = (table[name].combine_chunks() for name in ("features", "values"))
-    parts = (features.offsets, features.values, values.values)
-    return (
-        SparseRows(*(part.to_numpy() for part in parts)),
-        pc.index_in(table["lang"], pa.array(languages)).to_numpy(),
-        table["is_held_back"].to_numpy(),
-    )
+    lengths = pc.list_value_length(table["features"]).to_numpy()
+    entries = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "values"))
+    examples = SparseRows(np.cumulative_sum(lengths, include_initial=True), *entries)
+    classes = pc.index_in(table["lang"], pa.array(languages)).to_numpy()
+    order = pc.sort_indices(table, [(name, "ascending") for name in ("lang", "place", "form")])
+    is_held_back = table["is_held_back"].take(order).to_numpy()
+    return examples, classes, order.to_numpy()[~is_held_back], order.to_numpy()[is_held_back]
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

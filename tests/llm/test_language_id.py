@@ -80,8 +80,9 @@ def test_ngrams_equal_plain_counting(monkeypatch, stretch):
 
 def test_the_l1_penalty_zeroes_weights():
     examples = tf_idf(pa.array([text for _, text, _ in LABELLED]), np.ones(N_FEATURES, np.float32))
-    classes = np.arange(len(LABELLED)) % 3
-    dense, sparse = (Ftrl(l1=l1).fit(examples, classes, 3) for l1 in (0, 1))
+    rows = np.arange(len(LABELLED))
+    classes = rows % 3
+    dense, sparse = (Ftrl(l1=l1).fit(examples, classes, 3, rows) for l1 in (0, 1))
     assert np.count_nonzero(sparse) < np.count_nonzero(dense) / 4
     assert np.array_equal(examples.times(sparse).argmax(axis=1), classes)
 
