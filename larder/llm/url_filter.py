@@ -17,11 +17,15 @@ from larder.llm import tables
 from larder.llm.columns import ascii_lower, or_empty, restored, set_aside, uniform_draw
 from larder.operators.joins import Lookup
 from larder.operators.summaries import value_counts
+from larder.settings import Limit
 from larder.workspace import checkpoint, measured_checkpoint, written_table
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "tokens array<string>, verdict string, support double, confidence double"
 
+# The rules' tokens are listed in the plan only if there are at most this many.
+LISTED_TOKENS = Limit("spark.larder.llm.listedRuleTokens", 20_000)
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A token has only letters and digits, so this prefix tells a label from a token.
 _LABEL = "="
@@ -209,9 +213,7 @@ def _with_best_mined_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
     )
     postings = rules.distinct().select(F.explode("tokens").alias("token"), rule.alias("rule"))
     index = Lookup(postings, ["token"])
-    # Mining leaves at most tokens_per_example / min_support distinct tokens.
-    indexed = [row.token for row in index.table.select("token").distinct().collect()]
-    known = F.filter(url_tokens("url"), lambda token: token.isin(indexed))
+    known = _narrowed(url_tokens("url"), index.table)
     rows = rows.withColumn("token_set", F.array_join(F.array_sort(known), " "))
 
     token_sets = value_counts(rows, ["token_set"], "n_urls")
@@ -228,6 +230,13 @@ def _with_best_mined_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return Lookup(decided, ["token_set"], "n_urls").join_to(rows, "left")
 
 
+def _narrowed(tokens: Column, postings: DataFrame) -> Column:
+    """Drop the tokens that no rule has, if that takes no join. The index ignores them anyway."""
+    most = LISTED_TOKENS.of(postings.sparkSession)
+    indexed = [row.token for row in postings.select("token").distinct().take(most + 1)]
+    return F.filter(tokens, lambda token: token.isin(indexed)) if len(indexed) <= most else tokens
+
+
 def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``url`` and ``verdict`` of each page whose path ends in a labelled document's id.
 

@@ -5,7 +5,15 @@ import re
 from collections import Counter
 from itertools import combinations
 
-from larder.llm.url_filter import SITE_RULES, Mining, filter_urls, mine_url_rules, url_verdicts
+from larder.llm.url_filter import (
+    LISTED_TOKENS,
+    SITE_RULES,
+    Mining,
+    filter_urls,
+    mine_url_rules,
+    url_verdicts,
+)
+from larder.settings import session_settings
 from tests.llm.support import assert_native, data_dir, random_words, table
 from tests.support import assert_same_rows, tuples
 
@@ -58,9 +66,11 @@ def test_rules_and_matches_equal_plain_enumeration(spark, as_if_large):
     for url, _ in examples:
         fitting = [(" ".join(own), says) for own, says, *_ in rules if tokens_of(url) >= {*own}]
         expected.append((url, *(fitting or [(None, "allow")])[0]))
-    judged = filter_urls(table(spark, "pages", [(1, url) for url, _ in examples]), mined)
-    assert_same_rows(tuples(judged, "url", "mined_rule", "verdict"), expected)
-    assert_native(judged)
+    for n_listed in (LISTED_TOKENS.default, 1):
+        with session_settings(spark, {LISTED_TOKENS.key: n_listed}):
+            judged = filter_urls(table(spark, "pages", [(1, url) for url, _ in examples]), mined)
+        assert_same_rows(tuples(judged, "url", "mined_rule", "verdict"), expected)
+        assert_native(judged)
 
 
 def test_site_rules_come_before_mined_rules(spark, tmp_path):
