@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
-from tokenizers import Tokenizer
 
 from larder.llm.chat_template import ChatTemplate
 from larder.llm.columns import or_empty, with_fields
+from larder.llm.offset_tokenizers import OffsetTokenizer, tokenizer_kind
 from larder.llm.tokenizer_files import read_tokenizer_file
+from larder.llm.words import struct_array
 from larder.operators.joins import Lookup
 from larder.operators.slices import SlicedWindow, total_before
 
@@ -39,18 +40,16 @@ _DECODED = pa.struct({"n_turns": pa.int64(), "transcript": pa.string(), "loss_te
 
 
 class ChatFormat:
-    """A template together with a lossless tokenizer, such as byte-level BPE, from a JSON file."""
+    """A template together with a lossless tokenizer, from a rank file or a JSON file."""
 
     def __init__(
         self, spark: SparkSession, tokenizer_file: str, template: ChatTemplate = ChatTemplate()
     ):
-        tokenizer = Tokenizer.from_str(read_tokenizer_file(tokenizer_file))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        own = [token for token in tokenizer.get_added_tokens_decoder().values() if token.special]
-        tokenizer.add_special_tokens(template.markers)
-        self.template = replace(template, reserved=(*template.reserved, *map(str, own)))
-        self._tokenizer_json = spark.sparkContext.broadcast(tokenizer.to_str())
+        kind, vocabulary = tokenizer_kind(tokenizer_file), read_tokenizer_file(tokenizer_file)
+        special_tokens = kind(vocabulary, template.markers).special_tokens
+        self.template = replace(template, reserved=(*template.reserved, *special_tokens))
+        shared = spark.sparkContext.broadcast(vocabulary)
+        self._load_tokenizer = lambda: kind(shared.value, template.markers)
 
     def format(
         self,
@@ -70,9 +69,10 @@ class ChatFormat:
 
         A null role or text is empty. Rows without a turn number come last, rows with the same
         one go by role and then text, and a repeated row is a repeated turn. Rows without a
-        ``conv_id`` are one conversation. Other columns are ignored.
+        ``conv_id`` are one conversation. A text is never cut, however long it is. Other columns are
+        ignored, whatever their names, and an empty table gives no examples.
         """
-        template, tokenizer_json = self.template, self._tokenizer_json
+        template, load_tokenizer = self.template, self._load_tokenizer
         turns = turns.select(
             "conv_id",
             F.isnull("turn").alias("is_unnumbered"),
@@ -93,13 +93,13 @@ class ChatFormat:
         )
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = Tokenizer.from_str(tokenizer_json.value)
+            tokenizer = load_tokenizer()
             for batch in batches:
                 encoded = [
                     _encode(tokenizer, len(template.turn_end), learn_turn_end, **row.as_py())
                     for row in batch
                 ]
-                yield pa.array(encoded, _ENCODED)
+                yield _as_structs(*zip(*encoded))
 
         rendered = F.transform(
             "pieces", lambda piece: F.concat(piece["head"], piece["text"], F.lit(template.turn_end))
@@ -124,17 +124,14 @@ class ChatFormat:
         That is ``n_turns``; the ``transcript``, with a line break after each role and each text;
         and ``loss_text``, everything under the mask with nothing in between.
         """
-        tokenizer_json = self._tokenizer_json
+        load_tokenizer = self._load_tokenizer
         turn_pattern, unescaper = self.template.turn_pattern(), self.template.unescaper()
 
-        def read(tokenizer: Tokenizer, example: pa.StructScalar) -> dict:
+        def read(tokenizer: OffsetTokenizer, example: pa.StructScalar) -> dict:
             ids, mask = (part.values.to_numpy(zero_copy_only=False) for part in example.values())
             runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
-            whole, *masked = (
-                tokenizer.decode(ids[start:end].tolist(), skip_special_tokens=False)
-                for start, end in [(0, len(ids)), *runs]
-            )
-            turns = turn_pattern.findall(whole)
+            masked = (tokenizer.decode(ids[start:end]) for start, end in runs)
+            turns = turn_pattern.findall(tokenizer.decode(ids))
             lines = (unescaper.sub("", field) for turn in turns for field in turn)
             return {
                 "n_turns": len(turns),
@@ -143,7 +140,7 @@ class ChatFormat:
             }
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = Tokenizer.from_str(tokenizer_json.value)
+            tokenizer = load_tokenizer()
             for batch in batches:
                 yield pa.array([read(tokenizer, example) for example in batch], _DECODED)
 
@@ -189,23 +186,37 @@ def loss_mask(token_spans: np.ndarray, loss_spans: np.ndarray) -> np.ndarray:
 
 
 def _encode(
-    tokenizer: Tokenizer,
+    tokenizer: OffsetTokenizer,
     tail_length: int,
     learn_turn_end: bool,
     formatted: str,
     head_lengths: list[int],
     text_lengths: list[int],
     has_loss: list[bool],
-) -> dict:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The loss spans, token ids and loss mask of one conversation."""
     turn_ends = np.cumsum(np.add(head_lengths, text_lengths) + tail_length)
     text_ends = turn_ends - tail_length
     spans = np.stack([text_ends - text_lengths, turn_ends if learn_turn_end else text_ends], 1)
-    encoding = tokenizer.encode(formatted, add_special_tokens=False)
-    return {
-        "loss_spans": [{"start": start, "end": end} for start, end in spans[has_loss].tolist()],
-        "input_ids": np.array(encoding.ids, np.int32),
-        "loss_mask": loss_mask(np.array(encoding.offsets), spans[has_loss]),
-    }
+    ids, token_spans = tokenizer.encode(formatted)
+    return spans[has_loss], ids, loss_mask(token_spans, spans[has_loss])
+
+
+def _as_structs(
+    spans: Sequence[np.ndarray], ids: Sequence[np.ndarray], masks: Sequence[np.ndarray]
+) -> pa.StructArray:
+    """What ``_encode`` gave for each conversation of a batch, as ``_ENCODED``."""
+
+    def cut_like(parts: Sequence[np.ndarray], values: np.ndarray | pa.Array) -> pa.ListArray:
+        offsets = np.cumulative_sum([len(part) for part in parts], include_initial=True)
+        return pa.ListArray.from_arrays(offsets, values)
+
+    starts, ends = np.concatenate(spans).T
+    return struct_array(
+        loss_spans=cut_like(spans, struct_array(start=starts, end=ends)),
+        input_ids=cut_like(ids, np.concatenate(ids)),
+        loss_mask=cut_like(masks, np.concatenate(masks)),
+    )
 
 
 def _in_parts(turns: DataFrame, part_bytes: int, marker_bytes: int) -> DataFrame:

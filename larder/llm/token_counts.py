@@ -5,7 +5,6 @@ greatest product. The best cut of a prefix does not depend on what follows it, s
 pre-tokens of a batch go into a trie and each shared prefix is scored once. Nothing is shuffled.
 """
 
-import base64
 import math
 import os
 from array import array
@@ -21,12 +20,9 @@ from pyspark.sql import functions as F
 
 from larder.llm import tables
 from larder.llm.columns import or_empty, with_fields
-from larder.llm.tokenizer_files import read_tokenizer_file, tokenizer_path
+from larder.llm.tokenizer_files import PRE_TOKEN, parse_ranks, read_tokenizer_file, tokenizer_path
 from larder.llm.words import slices, struct_array
 
-# The usual pre-token pattern of byte-level vocabularies.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # One trie holds the pre-tokens of about this much text.
 TRIE_BYTES = 16 * 1024 * 1024
 
@@ -43,10 +39,9 @@ def unigram_scores(rank_file: str) -> dict[bytes, float]:
 
     They follow from the ranks by Zipf's law, so nothing is trained.
     """
-    lines = map(str.split, read_tokenizer_file(rank_file).splitlines())
-    ranks = {base64.b64decode(piece): int(rank) + 1 for piece, rank in filter(None, lines)}
-    log_total = math.log(sum(1 / rank for rank in ranks.values()))
-    return {piece: -math.log(rank) - log_total for piece, rank in ranks.items() if piece}
+    ranks = parse_ranks(read_tokenizer_file(rank_file))
+    log_total = math.log(sum(1 / (rank + 1) for rank in ranks.values()))
+    return {piece: -math.log(rank + 1) - log_total for piece, rank in ranks.items()}
 
 
 def count_tokens(

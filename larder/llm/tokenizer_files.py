@@ -1,10 +1,14 @@
 """Vocabulary files. They are read where the job starts and travel to the executors with it."""
 
+import base64
 import os
 from pathlib import Path
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+# The usual pre-token pattern of byte-level vocabularies.
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # The largest public vocabularies take about half of this.
 MAX_FILE_BYTES = 64 * 1024 * 1024
 
@@ -22,3 +26,11 @@ def read_tokenizer_file(path: str) -> str:
     if os.path.getsize(path) > MAX_FILE_BYTES:
         raise ValueError(f"{path} is larger than {MAX_FILE_BYTES} bytes")
     return Path(path).read_text(encoding="utf-8")
+
+
+def parse_ranks(vocabulary: str) -> dict[bytes, int]:
+    """The non-empty pieces of a rank file, whose lines each hold a base64 piece and its rank."""
+    lines = filter(None, map(str.split, vocabulary.splitlines()))
+    ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
+    ranks.pop(b"", None)
+    return ranks

@@ -17,9 +17,9 @@ from tests.support import assert_same_rows, tuples
 DIGESTS = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"]
 
 
-@pytest.fixture(scope="module")
-def chat(spark):
-    return ChatFormat(spark, tokenizer_path("byte_bpe_50k.json"))
+@pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_50k.json"])
+def chat(spark, request):
+    return ChatFormat(spark, tokenizer_path(request.param))
 
 
 def plain_digests(rows):

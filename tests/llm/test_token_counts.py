@@ -7,13 +7,12 @@ import pytest
 import regex
 
 from larder.llm.token_counts import (
-    PRE_TOKEN,
     PreTokenTrie,
     count_tokens,
     document_token_counts,
     unigram_scores,
 )
-from larder.llm.tokenizer_files import tokenizer_path
+from larder.llm.tokenizer_files import PRE_TOKEN, tokenizer_path
 from tests.llm.support import prose, stored, table, with_odd_rows
 from tests.support import assert_same_rows, tuples
 
