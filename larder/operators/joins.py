@@ -22,7 +22,7 @@ N_HOT_SLOTS = 1 << 16
 # The rows of a stream cannot be counted ahead, so each of its keys is spread this many ways.
 STREAM_SALTS = 32
 
-_SALT = "_salt"
+_SALT, _HUB_SALT = "_salt", "_hub_salt"
 
 
 class Lookup:
@@ -60,14 +60,22 @@ class Lookup:
         on = list(on or self._keys)
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), on, self._keys, how)
+        return _salted_join(rows, self.table, on, self._keys, self._salt_counts(rows, on), how)
 
-        rows_salts, table_salts = self._salt_counts(rows, on)
-        # A salt from a row's content would keep exact copies together, and a random one would
-        # change when a task runs again. The partition that a row comes from does neither.
-        rows = rows.withColumn(_SALT, F.spark_partition_id() % rows_salts)
-        table = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), table_salts - 1)))
-        joined = join_null_safe(rows, table.hint("merge"), [*on, _SALT], [*self._keys, _SALT], how)
-        return joined.drop(_SALT)
+    def expand(self, rows: DataFrame) -> DataFrame:
+        """An inner ``join_to`` that also spreads *hubs*, the keys that are hot in the table itself.
+
+        A hub's distinct rows are dealt over the tasks, and what looks it up goes to each of them.
+        """
+        if self.is_small:
+            return self.join_to(rows)
+        hubs = HotKeys.of(value_counts(self.table, self._keys, "_rows"), self._keys, "_rows")
+        n_shares = hubs.n_salts(self._keys, shuffle_partitions(rows.sparkSession))
+        dealt = self.table.withColumn(_HUB_SALT, F.pmod(F.xxhash64("*"), n_shares).cast("int"))
+        repeated = rows.withColumn(_HUB_SALT, _each_salt(n_shares))
+        keys = [*self._keys, _HUB_SALT]
+        salt_counts = self._salt_counts(rows, self._keys)
+        return _salted_join(repeated, dealt, keys, keys, salt_counts, "inner")
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Drop the rows without a match if that takes no shuffle, and otherwise keep them all.
@@ -88,6 +96,26 @@ class Lookup:
         return hot.n_salts(on, n_tasks), hot.n_salts(self._keys, n_tasks)
 
 
+def _salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    keys: Sequence[str],
+    salt_counts: tuple[Column, Column],
+    how: str,
+) -> DataFrame:
+    rows_salts, table_salts = salt_counts
+    # A salt from a row's content would keep exact copies together, and a random one would
+    # change when a task runs again. The partition that a row comes from does neither.
+    rows = rows.withColumn(_SALT, F.spark_partition_id() % rows_salts)
+    table = table.withColumn(_SALT, _each_salt(table_salts))
+    return join_null_safe(rows, table.hint("merge"), [*on, _SALT], [*keys, _SALT], how).drop(_SALT)
+
+
+def _each_salt(n_salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_salts - 1))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """All keys with more than ``spark.larder.hotKeyRows`` rows, in a form of bounded size.

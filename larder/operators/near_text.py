@@ -24,7 +24,7 @@ def one_edit_pairs(
     for side in ("a", "b"):
         ends = texts.select(id_column, F.struct(*within), text)
         ends = ends.toDF(f"id_{side}", f"group_{side}", f"text_{side}")
-        pairs = Lookup(pairs, [f"id_{side}"]).join_to(ends)
+        pairs = Lookup(pairs, [f"id_{side}"]).expand(ends)
     is_one_edit = F.levenshtein("text_a", "text_b", threshold=1) == 1
     return pairs.filter((F.col("group_a") == F.col("group_b")) & is_one_edit).select("id_a", "id_b")
 

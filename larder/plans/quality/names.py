@@ -40,7 +40,7 @@ def near_duplicate_names(products: DataFrame) -> DataFrame:
     pairs = by_case.union(by_typo)
     for side in ("a", "b"):
         ends = members.toDF(f"id_{side}", f"row_id_{side}", f"name_{side}")
-        pairs = Lookup(pairs, [f"id_{side}"]).join_to(ends)
+        pairs = Lookup(pairs, [f"id_{side}"]).expand(ends)
 
     is_typo = F.col("id_a") != F.col("id_b")
     in_order = F.col("row_id_a") < F.col("row_id_b")

@@ -160,3 +160,17 @@ def test_sigma_clipping_equals_clipping_by_hand(spark, either_size):
     rows = spark.createDataFrame(cells, "key string, x double")
     expected = [(key, len(xs), *clip_by_hand(xs)) for key, xs in groups.items() if len(xs) > 1]
     assert_same_rows(tuples(sigma_clip(rows, ["key"], "x", deviations=3, min_values=2)), expected)
+
+
+@pytest.mark.parametrize("n_seekers", [1, 30])
+def test_a_hub_in_the_table_is_spread_and_meets_each_row_once(spark, as_if_large, n_seekers):
+    key = F.when(F.col("id") % 4 == 0, F.col("id")).alias("key")
+    pairs = spark.range(2000).select(key, F.col("id").alias("partner"))
+    rows = spark.range(-n_seekers, 9).withColumn("key", F.when(F.col("id") >= 0, F.col("id")))
+    expanded = Lookup(pairs, ["key"]).expand(rows)
+    joined = expanded.withColumn("task", F.spark_partition_id()).collect()
+
+    at_hub = [(n, partner) for n in range(-n_seekers, 0) for partner in range(2000) if partner % 4]
+    assert sorted((row.id, row.partner) for row in joined) == [*at_hub, (0, 0), (4, 4), (8, 8)]
+    tasks = [row.task for row in joined]
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 2
