@@ -52,7 +52,7 @@ def benchmark_matches(
     )
     widths = sorted({overlap.window, *index.measures["widths"]})
     suspects = _suspect_windows(docs, lexicon, BloomFilter.of(index.table, "key"), widths)
-    runs = _consistent_runs(index.join_to(written_table(suspects, "suspect-windows")))
+    runs = _consistent_runs(index.expand(written_table(suspects, "suspect-windows")))
     matches = runs.groupBy("fingerprint", "item_id", "item_text", "n_words").agg(
         F.size(_all_distinct("covered")).cast("long").alias("n_matched_words"),
         F.bool_or("is_reparameterised").alias("is_reparameterised"),
