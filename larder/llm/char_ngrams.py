@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.words import SLICE_BYTES, run_starts, slices
@@ -89,6 +89,11 @@ def _count_keys(characters: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray,
     return keys[firsts], np.diff(firsts, append=len(keys))
 
 
+def most_entries(text: str) -> Column:
+    """How many entries the vector of a text column can have, judging by its length."""
+    return LONGEST_NGRAM * F.least(F.length(text) + 2, F.lit(N_FEATURES // LONGEST_NGRAM + 1))
+
+
 def tf_idf(texts: pa.Array, idf: np.ndarray) -> SparseRows:
     """Each text's n-grams weighted by 1 + log count and by ``idf``, scaled to length one."""
     counts = ngram_counts(texts)

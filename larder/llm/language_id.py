@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm import tables
-from larder.llm.char_ngrams import N_FEATURES, SparseRows, inverse_frequencies, tf_idf
+from larder.llm.char_ngrams import N_FEATURES, SparseRows, inverse_frequencies, most_entries, tf_idf
 from larder.llm.columns import uniform_draw, with_fields
 from larder.llm.ftrl import Ftrl, fit_temperature, log_softmax
 from larder.llm.words import struct_array, text_function
@@ -31,6 +31,8 @@ class Training:
 
     # The sample has at most this many distinct texts, shared evenly among the languages.
     max_examples: int = 6000
+    # It ends earlier where long texts could fill its vectors with this many entries of 8 bytes.
+    max_entries: int = 48_000_000
     # Every so many texts of a language, one is held back for calibration.
     calibrate_every: int = 5
     # Each text also gives an excerpt of up to this length, so that short texts are learnt too.
@@ -106,8 +108,17 @@ def _sample(labelled: DataFrame, n_texts: dict[str, int], training: Training) ->
     shares = [F.lit((1.5 * quota + 30) / max(1, n)) for n in n_texts.values()]
     share = F.map_from_arrays(F.lit(list(n_texts)), F.array(*shares))[F.col("lang")]
     thinned = labelled.filter(uniform_draw("text") < share).distinct()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(uniform_draw("text")))
-    chosen = thinned.withColumn("place", place).filter(F.col("place") <= quota)
+    by_draw = Window.partitionBy("lang").orderBy("draw")
+    earlier = by_draw.rowsBetween(Window.unboundedPreceding, -1)
+    n_entries = F.zeroifnull(F.sum(most_entries("text")).over(earlier))
+    has_room = n_entries < training.max_entries / len(n_texts)
+    chosen = (
+        thinned.withColumn("draw", uniform_draw("text"))
+        .withColumn("place", F.row_number().over(by_draw))
+        .filter(F.col("place") <= quota)
+        .withColumn("has_room", has_room)
+        .filter("has_room")
+    )
 
     length = F.ceil(training.excerpt_chars * (0.1 + 0.9 * uniform_draw("text", F.lit("length"))))
     room = F.greatest(F.length("text") - length, F.lit(0))

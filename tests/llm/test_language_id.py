@@ -62,6 +62,23 @@ def test_odd_rows_and_a_text_that_is_decided_by_its_end(spark):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_long_texts_shorten_the_sample_and_not_the_counts(spark):
+    fitted_entries = []
+
+    class Watched(Ftrl):
+        def fit(self, examples, *others):
+            fitted_entries.append(len(examples.features))
+            return super().fit(examples, *others)
+
+    docs = table(spark, "documents", LABELLED)
+    full = train_language_model(docs, Training(optimiser=Watched()))
+    bounded = train_language_model(docs, Training(max_entries=9000, optimiser=Watched()))
+    assert fitted_entries[1] < 9000 < fitted_entries[0]
+    assert np.array_equal(bounded.idf, full.idf)
+    predicted = tuples(identify_languages(docs, bounded), "doc_id", "lang_pred")
+    assert predicted == [(n, lang) for n, _, lang in LABELLED]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "No language is given.")]])
 def test_nothing_to_learn_from(spark, rows):
     docs = table(spark, "documents", rows)
