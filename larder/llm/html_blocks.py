@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from larder.llm.html_regions import Element, Passage, Regions
+
 # HTML elements by the part they play here.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -35,11 +37,11 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies copyright disclaimer disqus foot footer gdpr header masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply respond share sharing side sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
+    breadcrumbs comment comments consent cookie cookies copyright disclaimer disqus foot footer gdpr
+    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    recommended related replies reply respond share sharing side sidebar signup social sponsor
+    sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_NAME = re.compile(
     r"(article|entry|main|post|story)([-_]*(body|content|text))?|content|hentry"
@@ -66,26 +68,6 @@ class Block:
     in_article: bool
 
 
-@dataclass(slots=True)
-class _Element:
-    tag: str
-    parent: "_Element | None"
-    number: int
-    is_unseen: bool = False
-    is_link: bool = False
-    heading_level: int = 0
-    is_furniture: bool = False
-    # 2 in an article element, 1 in some other element marked as the main content, otherwise 0.
-    article_mark: int = 0
-    in_article: bool = False
-    # The nearest block-level element, which may be this one.
-    block: "_Element | None" = None
-
-    @property
-    def container(self) -> int:
-        return (self.parent or self).block.number
-
-
 def blocks_of(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space collapsed.
 
@@ -100,14 +82,14 @@ def blocks_of(html: str) -> list[Block]:
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self._current = _Element("", None, 0)
+        self._current = Element("", None, 0)
         self._current.block = self._current
         self._elements = [self._current]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
         self._after_line_break = False
-        self._found: list[tuple[str, float, _Element]] = []
+        self._found: list[Passage] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -125,7 +107,7 @@ class _BlockReader(HTMLParser):
         if tag in _BLOCKS:
             self._end_block()
         if self._n_open[tag]:
-            self._close_through(tag)
+            self._close_through(tag).has_end_tag = True
 
     def handle_data(self, data: str) -> None:
         if not self._current.is_unseen:
@@ -148,16 +130,17 @@ class _BlockReader(HTMLParser):
             self.rawdata = ""
         self.close()
         self._end_block()
-        self._drop_furniture()
-        self._mark_article()
+        passages = Regions(self._elements, self._found).without_furniture()
+        Regions(self._elements, passages).mark_article()
         return [
             Block(text, link_density, element.heading_level, element.container, element.in_article)
-            for text, link_density, element in self._found
+            for text, link_density, element in passages
         ]
 
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self._current
-        element = _Element(tag, parent, len(self._elements))
+        element = Element(tag, parent, len(self._elements), attributes.get("class"))
+        element.article = element if tag == "article" else parent.article
         element.block = element if tag in _BLOCKS else parent.block
         element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
         element.heading_level = int(tag[1]) if tag in _HEADINGS else parent.heading_level
@@ -171,7 +154,7 @@ class _BlockReader(HTMLParser):
         self._n_open[tag] += 1
         self._current = element
 
-    def _close_through(self, tag: str) -> None:
+    def _close_through(self, tag: str) -> Element:
         while True:
             closed = self._current
             if closed.block is closed:
@@ -179,7 +162,7 @@ class _BlockReader(HTMLParser):
             self._n_open[closed.tag] -= 1
             self._current = closed.parent
             if closed.tag == tag:
-                return
+                return closed
 
     def _break_line(self) -> None:
         """One line break is white space. Two in a row end the block."""
@@ -190,66 +173,10 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self._found.append((text, self._link_chars / len(text), self._current.block))
+            self._found.append(Passage(text, self._link_chars / len(text), self._current.block))
         self._pieces.clear()
         self._link_chars = 0
 
-    def _contents(self) -> tuple[Counter[int], Counter[int]]:
-        """By element number, the characters outside links and the titles that it holds."""
-        n_chars, n_titles = Counter(), Counter()
-        for text, link_density, element in self._found:
-            n_chars[element.number] += round(len(text) * (1 - link_density))
-            n_titles[element.number] += element.heading_level == 1
-        for element in reversed(self._elements[1:]):
-            n_chars[element.parent.number] += n_chars[element.number]
-            n_titles[element.parent.number] += n_titles[element.number]
-        return n_chars, n_titles
-
-    def _drop_furniture(self) -> None:
-        """Drop the blocks in furniture, unless that holds the title and most of the text.
-
-        Sites put whole pages inside a form, or inside an element named after its sidebar.
-        """
-        n_chars, n_titles = self._contents()
-        for element in self._elements[1:]:
-            may_wrap = element.tag == "form" or element.tag not in _FURNITURE
-            if may_wrap and n_titles[element.number] and 2 * n_chars[element.number] > n_chars[0]:
-                element.is_furniture = False
-            element.is_furniture |= element.parent.is_furniture
-        self._found = [found for found in self._found if not found[-1].is_furniture]
-
-    def _mark_article(self) -> None:
-        """Trust the strongest mark on an element that holds the title or a third of the text.
-
-        Teasers for other pages are often marked as articles too.
-        """
-        n_chars, n_titles = self._contents()
-        marked = [
-            element
-            for element in self._elements
-            if element.article_mark
-            and (n_titles[element.number] or 3 * n_chars[element.number] > n_chars[0])
-        ]
-        strongest = max((element.article_mark for element in marked), default=0)
-        for element in marked or self._title_section(n_chars):
-            element.in_article = element.article_mark >= strongest
-        for element in self._elements[1:]:
-            element.in_article |= element.parent.in_article
-
-    def _title_section(self, n_chars: Counter[int]) -> list[_Element]:
-        """The smallest element around the title that outweighs the text of any one container.
-
-        It stands in for a mark only if it has a quarter of the page's text, but not all of it.
-        """
-        in_container = Counter()
-        for text, link_density, element in self._found:
-            in_container[element.container] += round(len(text) * (1 - link_density))
-        enough = max([n_chars[0] / 4, *in_container.values()])
-        section = next((element for *_, element in self._found if element.heading_level == 1), None)
-        while section and n_chars[section.number] < enough:
-            section = section.parent
-        return [section] if section and n_chars[section.number] < n_chars[0] else []
-
 
 def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
@@ -259,14 +186,16 @@ def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
 def _is_furniture(tag: str, attributes: dict[str, str | None], article_mark: int) -> bool:
     if tag in ("html", "body", "main", *_HEADINGS):
         return False
-    marks = {tag} & _FURNITURE
+    labels = ((attributes.get(name) or "").lower() for name in ("aria-label", "itemprop"))
+    marks = ({tag} & _FURNITURE) | _FURNITURE_WORDS.intersection(labels)
     for name in _names(attributes):
         words = _NAME_WORD.findall(_DESCRIBES_LAYOUT.sub("", name))
         marks |= _FURNITURE_WORDS.intersection(map(str.lower, words))
     if article_mark:
         # An article's own header holds its title.
         marks.discard("header")
-    return bool(marks) or attributes.get("role") in _FURNITURE_ROLES
+    is_decoration = attributes.get("aria-hidden") == "true"
+    return bool(marks) or is_decoration or attributes.get("role") in _FURNITURE_ROLES
 
 
 def _article_mark(tag: str, attributes: dict[str, str | None]) -> int:

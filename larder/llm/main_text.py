@@ -7,9 +7,11 @@ Every page is handled by itself, so nothing is shuffled.
 
 import re
 import string
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby, takewhile
+from itertools import compress, groupby
+from operator import not_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,10 @@ _COMMENTS_HEADING = re.compile(
     r"|leave a (comment|reply)",
     re.IGNORECASE,
 )
+# The captions with which sites declare an advert.
+_ADVERT_LABEL = re.compile(
+    r"advert(isement)?|sponsored( content)?|anzeige|publicidad|publicité", re.IGNORECASE
+)
 
 
 @dataclass(frozen=True)
@@ -61,12 +67,12 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = blocks_of(html)
+    blocks = _without_adverts(blocks_of(html))
     is_marked = any(block.in_article for block in blocks)
     kept = []
     for in_article, run in groupby(_with_title_joined(blocks), lambda block: block.in_article):
         if in_article or not is_marked:
-            run = list(takewhile(lambda block: not _starts_comments(block), run))
+            run = _before_comments(list(run))
             labels = inherit(run, [classify(block, rules) for block in run], in_article)
             kept += [block.text for block, label in zip(run, labels) if label == GOOD]
     return "\n\n".join(kept)
@@ -84,6 +90,8 @@ def classify(block: Block, rules: BlockRules) -> str:
         is_sentence = block.link_density < 1 and block.text.endswith((".", "!", "?"))
         may_belong = has_own_text or is_sentence or block.heading_level == 1
         return SHORT if block.in_article and may_belong else BAD
+    if "©" in block.text and length < rules.long_length and not block.in_article:
+        return BAD
     if length < rules.short_length:
         return SHORT
     density = stop_word_density(block.text, rules.stop_words)
@@ -149,10 +157,33 @@ def _with_title_joined(blocks: list[Block]) -> list[Block]:
     return [*blocks[: first - 1], replace(blocks[first - 1], in_article=True), *blocks[first:]]
 
 
-def _starts_comments(block: Block) -> bool:
-    """Whether a heading announces reader comments. In an article, a bare "Comments" may not."""
-    is_announcing = block.heading_level > 1 and _COMMENTS_HEADING.fullmatch(block.text)
-    return bool(is_announcing) and (" " in block.text or not block.in_article)
+def _without_adverts(blocks: list[Block]) -> list[Block]:
+    """Drop each advert's caption, and a block that is alone with it in a minor container."""
+    is_caption = [not one.heading_level and _ADVERT_LABEL.fullmatch(one.text) for one in blocks]
+    if not any(is_caption):
+        return blocks
+    captioned = {block.container for block in compress(blocks, is_caption)}
+    others = list(compress(blocks, map(not_, is_caption)))
+    n_blocks = Counter(block.container for block in others)
+    n_chars = sum(len(block.text) for block in others)
+    boxes = {container for container in captioned if n_blocks[container] == 1}
+    return [one for one in others if one.container not in boxes or 2 * len(one.text) > n_chars]
+
+
+def _before_comments(blocks: list[Block]) -> list[Block]:
+    """The blocks up to a heading that announces reader comments.
+
+    In an article, a bare "Comments" does so only as the last heading, with no text beside it.
+    """
+    headings = [place for place, block in enumerate(blocks) if block.heading_level > 1]
+    for place in headings:
+        heading = blocks[place]
+        if _COMMENTS_HEADING.fullmatch(heading.text):
+            beside = (block.container == heading.container for block in blocks)
+            is_apart = place == headings[-1] and sum(beside) == 1
+            if " " in heading.text or not heading.in_article or is_apart:
+                return blocks[:place]
+    return blocks
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Main-text extraction, on pages that are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -33,6 +34,19 @@ TEXT = f"Crossing\n\n{FIRST}\n\nOr not.\n\nBy air\n\n{SECOND}\n\nThe end."
         f"<article>{BODY}</article><article><h2>Teaser</h2><p>{OTHER}</article>",
         f'<p>Daily Isle{BODY.replace("</h1>", "</h1><div class=entry-content>")}</div><p>{OTHER}',
         f'<title>T</title><script>x="</p>"</script><![odd]><div>{BODY}<!-- c --><p hidden>{OTHER}',
+        f"<nav>{MENU}<article>{BODY}</article><footer>{OTHER}</footer>",
+        f"<header><p>Daily Isle<main>{BODY}</main><footer>{OTHER}</footer>",
+        f"{MENU}<div><div>{BODY.replace('<h2>', '</div><div><h2>')}</div></div><p>Since 1901",
+        f"{MENU}<div><header>{BODY.replace('</h1>', '</h1></header>')}</div><p>Since 1901",
+        f"<div><h1><a href=/>Isle</a></h1></div>{MENU}<div>{BODY}</div><div><p>{OTHER}</div>",
+        f"<article>{BODY}</article><article>{f'<p>{OTHER}' * 4}</article>",
+        f"<article>{BODY}<section><article>{OTHER}</article><article>{OTHER}</article></section>",
+        f"<main>{BODY}<section><h2>Comments</h2><div><p>{OTHER}</div></section></main>",
+        f"<article>{BODY.replace('<h2>', '<div>Advertisement</div><h2>')}</article>",
+        f"<article>{BODY.replace('<h2>', f'<div><p>Sponsored<p>{OTHER}</div><h2>')}</article>",
+        f"<article>{BODY}<div aria-label=Advertisement>{OTHER}</div><div itemprop=comment>{OTHER}",
+        f"<div aria-hidden=true><article>{BODY}<p aria-hidden=true>{OTHER}</article></div>",
+        f"{BODY}<p>© The Daily Isle. All of the rights are held by the publisher and the authors.",
     ],
 )
 def test_layouts(page):
@@ -46,6 +60,30 @@ def test_an_article_keeps_what_is_not_prose_and_loses_its_markup():
     assert main_text(page) == "T\n\nx = 1; y = 2;\n\nab &lt; \xe9 c d\n\ne\n\nSee this page."
 
 
+@pytest.mark.parametrize(
+    "rest, blocks",
+    [
+        (f"<section><h2>Comments</h2><p>{FIRST}</section>", ["Comments", FIRST]),
+        (f"<div><h2>Comments</h2></div>{FIRST}<h2>Loops</h2>x", ["Comments", FIRST, "Loops", "x"]),
+        (f"<p>By a reader<article>{FIRST}</article>", ["By a reader", FIRST]),
+        (f"<div><p>Advertisement<p>{FIRST}</div>", [FIRST]),
+        ("<h2>Advertisement</h2><p>© means copyright.", ["Advertisement", "© means copyright."]),
+    ],
+)
+def test_an_article_keeps_what_only_looks_like_furniture(rest, blocks):
+    assert main_text(f"<article><h1>T</h1>{rest}</article>").split("\n\n") == ["T", *blocks]
+
+
+def test_any_soup_of_tags_gives_trimmed_blocks():
+    rng = random.Random(1)
+    tags = "article main header nav form div section h1 h2 p li td a b br".split()
+    pieces = [*(f"<{end}{tag}>" for tag in tags for end in ("", "/")), "<a href=/>", "<p class=ad>"]
+    pieces += [FIRST, "Comments", "Sponsored", "x", " "] * 3
+    for _ in range(5000):
+        text = main_text("".join(rng.choices(pieces, k=rng.randrange(30))))
+        assert all(block == " ".join(block.split()) for block in text.split("\n\n"))
+
+
 def test_odd_rows(spark):
     cases = {
         None: "",
