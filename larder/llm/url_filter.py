@@ -3,12 +3,16 @@
 FP-growth finds the combinations of URL tokens that are frequent under each label. Those with
 enough support and confidence become rules, and the best rule that a URL satisfies decides, as
 in Liu, Hsu and Ma's associative classifier (KDD 1998). Only built-in Spark operations are used.
+
+The conditional pattern bases are kept as a table and grow by a token per pass. Unlike Spark's
+``FPGrowth``, which lists every subset of a frequent long URL, this can stop at a combination that
+no further token can make a rule of.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,7 @@ from larder.llm.columns import ascii_lower, or_empty, restored, set_aside, unifo
 from larder.operators.joins import Lookup
 from larder.operators.summaries import value_counts
 from larder.settings import Limit
-from larder.workspace import checkpoint, measured_checkpoint, written_table
+from larder.workspace import measured_checkpoint, written_table
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "tokens array<string>, verdict string, support double, confidence double"
@@ -27,8 +31,6 @@ RULE_SCHEMA = "tokens array<string>, verdict string, support double, confidence
 LISTED_TOKENS = Limit("spark.larder.llm.listedRuleTokens", 20_000)
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-# A token has only letters and digits, so this prefix tells a label from a token.
-_LABEL = "="
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ SITE_RULES = (
 
 @dataclass(frozen=True)
 class Mining:
-    """What a mined rule must reach, and the bounds on the work of finding it."""
+    """What a mined rule must reach, and how many examples it is mined from."""
 
     # The share and the number of examples that have both the rule's tokens and its verdict.
     min_support: float = 0.002
@@ -63,9 +65,6 @@ class Mining:
     min_confidence: float = 0.8
     # Of more labelled URLs than this, a repeatable sample of about this many is mined.
     max_examples: int = 2_000_000
-    # An example keeps its most telling tokens, so at most 2 ** (this + 1) / min_support
-    # combinations are frequent however long the URLs are.
-    tokens_per_example: int = 8
 
 
 def url_host(url: ColumnOrName) -> Column:
@@ -87,36 +86,38 @@ def url_tokens(url: ColumnOrName) -> Column:
 def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Rules in ``RULE_SCHEMA`` from rows of ``url`` and ``verdict``.
 
-    A rule is pruned if one with a token less is as confident. Rows with a null are ignored,
-    repeated rows count as often as they come, and no examples give no rules.
+    All tokens of an example count, and a rule may have any number of them. It is pruned if one
+    with a token less is as confident. Rows with a null are ignored, repeated rows count as often
+    as they come, and no examples give no rules.
     """
-    baskets, n_examples = _baskets(labelled, mining)
-    if n_examples < max(1, mining.min_examples):
-        return labelled.sparkSession.range(0).select(
-            F.inline(F.array().cast(f"array<struct<{RULE_SCHEMA}>>"))
-        )
-    min_support = max(mining.min_support, (mining.min_examples - 0.5) / n_examples)
-    frequent = FPGrowth(itemsCol="items", minSupport=min_support).fit(baskets).freqItemsets
-
-    label = F.get(F.filter("items", lambda item: item.startswith(_LABEL)), 0)
-    tokens = F.array_sort(F.filter("items", lambda item: ~item.startswith(_LABEL)))
-    verdict = F.substr(label, F.lit(len(_LABEL) + 1))
-    combinations = frequent.groupBy(tokens.alias("tokens")).agg(
-        F.max("freq").alias("n_examples"),
-        F.max(F.when(label.isNotNull(), F.struct("freq", verdict.alias("verdict")))).alias("top"),
-    )
-    rules = combinations.filter(F.size("tokens") > 0).select(
-        "tokens",
-        "top.verdict",
-        (F.col("top.freq") / n_examples).alias("support"),
-        (F.col("top.freq") / F.col("n_examples")).alias("confidence"),
+    sample, n_examples = _sample(labelled, mining)
+    least = max(1, mining.min_examples, math.ceil(mining.min_support * n_examples))
+    rules = labelled.sparkSession.range(0).select(
+        F.inline(F.array().cast(f"array<struct<{RULE_SCHEMA}>>"))
     )
-    confident = checkpoint(rules.filter(F.col("confidence") >= mining.min_confidence))
-    return _without_redundant(confident)
+    if n_examples < least:
+        return rules
+
+    confidence = F.col("confidence")
+    is_rule = (confidence >= mining.min_confidence) & (confidence > F.col("to_beat"))
+    rule = [F.array_sort("tokens"), "verdict", F.col("n_agreeing") / n_examples, confidence]
+    paths, growing = _merged(_frequent_paths(sample, least)), None
+    while not paths.isEmpty():
+        paths = _grown(paths)
+        found = written_table(_narrowing(_frequent(paths, least), growing), "combinations")
+        rules = rules.union(found.filter(is_rule).select(*rule))
+        # No further token improves on a combination that is always right.
+        uncertain = found.filter(confidence < 1)
+        growing = Lookup(
+            uncertain.select("tokens", F.struct("verdict", "n_uses", confidence).alias("general")),
+            ["tokens"],
+        )
+        paths = _merged(growing.join_to(paths, "semi"))
+    return rules
 
 
-def _baskets(labelled: DataFrame, mining: Mining) -> tuple[DataFrame, int]:
-    """Each example as the ``items`` of its telling tokens and its label, and their number."""
+def _sample(labelled: DataFrame, mining: Mining) -> tuple[DataFrame, int]:
+    """Each ``url`` and ``verdict`` to mine with its ``count``, and the sum of those."""
     examples, measured = measured_checkpoint(
         labelled.select("url", "verdict").dropna(), n_rows=F.count("*")
     )
@@ -125,37 +126,65 @@ def _baskets(labelled: DataFrame, mining: Mining) -> tuple[DataFrame, int]:
     n_sampled = F.floor(F.col("count") * min(1.0, share) + uniform_draw("url", "verdict"))
     sample = value_counts(examples, ["url", "verdict"]).withColumn("count", n_sampled)
     sample, measured = measured_checkpoint(sample.filter("count > 0"), n_rows=F.sum("count"))
-    n_examples = measured["n_rows"] or 0
+    return sample, measured["n_rows"] or 0
+
+
+def _frequent_paths(sample: DataFrame, least: int) -> DataFrame:
+    """Each example as a path with no ``tokens`` yet. Its ``rest`` runs from rare to frequent."""
+    postings = sample.withColumn("token", F.explode(url_tokens("url")))
+    uses = postings.groupBy("token").agg(F.sum("count").alias("n_uses"))
+    frequent = Lookup(uses.filter(F.col("n_uses") >= least), ["token"], "n_uses")
+    rest = F.sort_array(F.collect_list(F.struct("n_uses", "token")))["token"]
+    paths = frequent.join_to(postings).groupBy("url", "verdict", "count").agg(rest.alias("rest"))
+    return paths.withColumn("tokens", F.array().cast("array<string>"))
+
+
+def _merged(paths: DataFrame) -> DataFrame:
+    """The paths that can still grow, with equal ones as one."""
+    alike = paths.filter(F.size("rest") > 0).groupBy("tokens", "rest", "verdict")
+    return written_table(alike.agg(F.sum("count").alias("count")), "paths")
+
 
-    postings = sample.withColumn("token", F.explode_outer(url_tokens("url")))
-    n_blocked = F.sum(F.when(F.col("verdict") == BLOCK, F.col("count")).otherwise(0))
-    tokens = postings.groupBy("token").agg(
-        F.sum("count").alias("n_uses"), F.abs(n_blocked / F.sum("count") - 0.5).alias("purity")
+def _grown(paths: DataFrame) -> DataFrame:
+    """Each path once for every token of its ``rest``, with what follows that token as the rest."""
+    return paths.select("*", F.posexplode("rest").alias("place", "token")).select(
+        F.array_append("tokens", F.col("token")).alias("tokens"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        "verdict",
+        "count",
+    )
+
+
+def _frequent(paths: DataFrame, least: int) -> DataFrame:
+    """The ``tokens`` that ``least`` or more examples have with their commonest ``verdict``."""
+    by_verdict = paths.groupBy("tokens", "verdict").agg(F.sum("count").alias("n_agreeing"))
+    combinations = by_verdict.groupBy("tokens").agg(
+        F.sum("n_agreeing").alias("n_uses"), F.max(F.struct("n_agreeing", "verdict")).alias("top")
     )
-    frequent = Lookup(
-        tokens.filter(F.col("n_uses") >= mining.min_support * n_examples), ["token"], "n_uses"
+    return (
+        combinations.select("tokens", "n_uses", "top.*")
+        .filter(F.col("n_agreeing") >= least)
+        .withColumn("confidence", F.col("n_agreeing") / F.col("n_uses"))
     )
-    ranked = F.collect_list(F.when(F.isnotnull("purity"), F.struct("purity", "token")))
-    telling = F.slice(F.sort_array(ranked, asc=False), 1, mining.tokens_per_example)["token"]
-    items = F.array_append(F.array_compact(telling), F.concat(F.lit(_LABEL), "verdict"))
-    baskets = frequent.join_to(postings, "left").groupBy("url", "verdict", "count")
-    repeated = F.explode(F.array_repeat("items", F.col("count").cast("int")))
-    baskets = baskets.agg(items.alias("items")).select(repeated.alias("items"))
-    return written_table(baskets, "baskets"), n_examples
 
 
-def _without_redundant(rules: DataFrame) -> DataFrame:
+def _narrowing(combinations: DataFrame, growing: Lookup | None) -> DataFrame:
+    """The combinations in which each token narrows down a shorter one that is still ``growing``.
+
+    A token that rules out no example here rules out none in a longer combination either, which
+    would be pruned for it. ``to_beat`` is the shorter ones' best confidence in the same verdict.
+    """
+    if growing is None:
+        return combinations.withColumn("to_beat", F.lit(0.0))
     shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
-    general = rules.select(
-        F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("to_beat")
-    )
+    rival = F.when(F.col("general.verdict") == F.col("verdict"), F.col("general.confidence"))
     return (
-        rules.withColumn("shorter", shorter)
-        .join(general, ["shorter", "verdict"], "left")
-        .groupBy(*rules.columns)
-        .agg(F.zeroifnull(F.max("to_beat")).alias("to_beat"))
-        .filter(F.col("confidence") > F.col("to_beat"))
-        .drop("to_beat")
+        growing.join_to(combinations.withColumn("shorter", shorter), on=["shorter"])
+        .filter(F.col("n_uses") < F.col("general.n_uses"))
+        .groupBy(*combinations.columns)
+        .agg(F.count("*").alias("n_narrowing"), F.zeroifnull(F.max(rival)).alias("to_beat"))
+        .filter(F.col("n_narrowing") == F.size("tokens"))
+        .drop("n_narrowing")
     )
 
 

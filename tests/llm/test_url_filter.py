@@ -26,7 +26,7 @@ def plain_rules(examples, mining):
     uses = Counter(
         (combination, label)
         for url, verdict in examples
-        for n in range(1, 8)
+        for n in range(1, len(tokens_of(url)) + 1)
         for combination in combinations(sorted(tokens_of(url)), n)
         for label in (verdict, None)
     )
@@ -73,6 +73,34 @@ def test_rules_and_matches_equal_plain_enumeration(spark, as_if_large):
         assert_native(judged)
 
 
+def test_long_urls_keep_the_tokens_that_tell_only_together(spark):
+    slugs = {"free-spins": "block", "free-maps": "allow", "bike-spins": "allow"}
+    tracked = "https://www.example.org/en/{}/17?utm_source=feed&ref=x"
+    examples = [(tracked.format(slug), verdict) for slug, verdict in slugs.items()] * 20
+    examples += [(tracked.format("bike-maps"), "allow")] * 50
+    mined = mine_url_rules(spark.createDataFrame(examples, "url string, verdict string"))
+    rules = plain_rules(examples, Mining())
+    assert (["free", "spins"], "block", 20 / 110, 1.0) in rules
+    assert_same_rows(tuples(mined), rules)
+
+
+def test_a_rule_may_need_many_tokens(spark):
+    words = list("abcdefghi")
+    examples = [("x://" + "/".join(words), "block")] * 8
+    examples += [("x://" + "/".join(fewer), "allow") for fewer in combinations(words, 8)] * 3
+    mined = mine_url_rules(spark.createDataFrame(examples, "url string, verdict string"))
+    assert tuples(mined) == plain_rules(examples, Mining()) == [(words, "block", 8 / 35, 1.0)]
+
+
+def test_a_frequent_long_url_whose_words_also_occur_apart(spark):
+    words = sorted(random_words(random.Random(3), 60))
+    examples = [("x://" + "/".join(words), "block")] * 10
+    examples += [(f"x://{word}", "allow") for word in words] * 4
+    mined = mine_url_rules(spark.createDataFrame(examples, "url string, verdict string"))
+    pairs = [(list(pair), "block", 10 / 250, 1.0) for pair in combinations(words, 2)]
+    assert_same_rows(tuples(mined), pairs)
+
+
 def test_site_rules_come_before_mined_rules(spark, tmp_path):
     long_path = "/en/" + "x/" * 50_000
     cases = {
@@ -103,7 +131,7 @@ def test_a_long_url_that_is_a_third_of_a_sampled_table(spark):
     long_url = "https://a.test/" + "/".join(random_words(random.Random(2), 60))
     labelled = examples_with_a_bad_pair(200) + [(long_url, "block")] * 100
     labelled = spark.createDataFrame(labelled, "url string, verdict string")
-    mined = mine_url_rules(labelled, Mining(max_examples=150, tokens_per_example=5))
+    mined = mine_url_rules(labelled, Mining(max_examples=150))
     assert filter_urls(table(spark, "pages", [(1, long_url)]), mined).first().verdict == "block"
 
 
