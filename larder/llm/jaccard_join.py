@@ -10,6 +10,9 @@ sets, each of which returns just enough links to connect what is similar within
    that share a signature with another, and the unconnected rest of a large group.
 
 No link that would change a component is missed, and nothing is capped.
+
+Counting each document's links takes a third step, which compares all cells of a group too. Its
+work grows with the square of a group of near copies, but a tile returns only one sum per set.
 """
 
 from collections.abc import Iterator
@@ -28,6 +31,7 @@ from larder.llm.words import run_starts
 from larder.operators.graphs import connected_components
 from larder.operators.joins import Lookup
 from larder.operators.rows import first_per_key
+from larder.operators.summaries import value_counts
 from larder.settings import BROADCAST_BYTES, Limit, session_settings
 from larder.workspace import written_table
 
@@ -39,6 +43,7 @@ _FIRST_TILES_PER_CELL = 16
 _MATRIX_CELLS = 4 * 1024 * 1024
 
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
+_COUNTS = pa.schema({"node": pa.int64(), "n_similar": pa.int64()})
 
 _SETTINGS = {
     # Every step ends in a table, after which its shuffle files are of no further use.
@@ -55,6 +60,8 @@ class NearDuplicates:
     ``texts`` has a row for each distinct text with a word: its ``fingerprint``, ``n_shingles``,
     ``component_id``, and whether it ``is_first`` in the component. ``links`` has verified pairs
     ``doc_a`` and ``doc_b`` with their ``similarity``, enough to connect each component's texts.
+    If links were counted, ``texts`` also has ``n_links``: to how many other rows a row with that
+    text is similar, exact copies included.
     """
 
     texts: DataFrame
@@ -63,14 +70,17 @@ class NearDuplicates:
     def label(self, docs: DataFrame) -> DataFrame:
         """Add ``n_shingles`` and ``component_id``, the lowest ``doc_id`` that links lead to.
 
-        A document without words has no shingles and is a component by itself.
+        ``n_links`` is added too if links were counted. A document without words has no shingles
+        and no links, and is a component by itself.
         """
         rows = set_aside(docs, "doc_id", fingerprint("text").alias("fingerprint"))
         component = F.when(F.isnull("n_shingles"), F.col("doc_id")).otherwise(F.col("component_id"))
+        counted = [F.zeroifnull(name).alias(name) for name in {"n_links"} & {*self.texts.columns}]
         return restored(
             rows.join(self.texts.hint("merge"), "fingerprint", "left"),
             F.zeroifnull("n_shingles").alias("n_shingles"),
             component.alias("component_id"),
+            *counted,
         )
 
     def one_per_component(self, docs: DataFrame) -> DataFrame:
@@ -82,14 +92,16 @@ class NearDuplicates:
         return restored(firsts).union(docs.filter(~has_word))
 
 
-def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> NearDuplicates:
+def jaccard_join(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> NearDuplicates:
     """Link the documents whose ``text`` is similar, and follow the links to components.
 
     Words are split at ASCII white space, with A to Z in lower case. A text that is null or has
     no word links with nothing. Rows are told apart by their text, so ``doc_id`` may repeat or be
     null; a null one never names a component that has another. Shingles are compared by 64-bit
     hashes, and all of a long text's count. Other columns are ignored, whatever their names, and an
-    empty table has no components.
+    empty table has no components. ``count_links`` also counts every link of each document.
     """
     with session_settings(docs.sparkSession, _SETTINGS):
         sets = written_table(signed_sets(docs, similarity), "shingle-sets")
@@ -98,10 +110,14 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Near
         members = _with_cells(leaders)
         links = _verified_links(sets, _overlapping_tiles(members), similarity)
         parts = _with_cells(_regrouped(members, links))
-        links = links.union(
-            _verified_links(sets, _remaining_tiles(parts, postings, similarity), similarity)
-        )
-        return NearDuplicates(_with_components(sets, links), _between_documents(links, sets))
+        neighbours = _neighbours(parts, postings, similarity)
+        links = links.union(_verified_links(sets, _cell_tiles(parts, neighbours), similarity))
+        texts = _with_components(sets, links)
+        if count_links:
+            seats = _cell_tiles(parts.withColumn("is_open", F.lit(True)), neighbours)
+            counts = _link_counts(docs, sets, seats, similarity)
+            texts = texts.join(counts.hint("merge"), "fingerprint")
+        return NearDuplicates(texts, _between_documents(links, sets))
 
 
 def _may_link(reach: Column, size: Column, other_size: Column, similarity: Similarity) -> Column:
@@ -176,8 +192,8 @@ def _regrouped(members: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Seat the sets in one tile for each two cells between which a link may still be missing."""
+def _neighbours(members: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """Groups ``a`` and ``b``, once for each signature by which they may have a link."""
     group = F.struct("group", "n_cells")
     by_group = written_table(
         postings.join(members.select("node", group.alias("group")), "node")
@@ -186,13 +202,18 @@ def _remaining_tiles(members: DataFrame, postings: DataFrame, similarity: Simila
         "group-postings",
     )
     reach = F.least("a.reach", "b.reach")
-    neighbours = (
+    return (
         by_group.alias("a")
         .join(by_group.alias("b"), "signature")
         .filter(F.col("a.group.group") < F.col("b.group.group"))
         .filter(_may_link(reach, F.col("a.size"), F.col("b.size"), similarity))
         .select(F.col("a.group").alias("a"), F.col("b.group").alias("b"))
     )
+
+
+def _cell_tiles(members: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Seat the sets in one tile for each two cells of ``neighbours`` or of one open group."""
+    group = F.struct("group", "n_cells")
     tiles = (
         neighbours.union(members.filter("is_open").select(group, group))
         .distinct()
@@ -202,10 +223,12 @@ def _remaining_tiles(members: DataFrame, postings: DataFrame, similarity: Simila
     )
     sides = [F.struct(f"{end}.group", F.col(f"cell_{end}").alias("cell")) for end in "ab"]
     wanted = tiles.select(
-        F.xxhash64(*sides).alias("tile"), F.inline(F.array_distinct(F.array(*sides)))
+        F.xxhash64(*sides).alias("tile"),
+        (sides[0] == sides[1]).alias("is_one_cell"),
+        F.inline(F.array_distinct(F.array(*sides))),
     )
     in_cells = members.withColumn("cell", _one_of("n_cells", seed=0))
-    return wanted.join(in_cells, ["group", "cell"]).select("tile", "node")
+    return wanted.join(in_cells, ["group", "cell"]).select(*wanted.columns, "node")
 
 
 def _verified_links(sets: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
@@ -215,7 +238,7 @@ def _verified_links(sets: DataFrame, seats: DataFrame, similarity: Similarity) -
         return pa.Table.from_pylist(list(_spanning_links(tile, similarity.percent)), _LINKS)
 
     shingles = sets.select("node", "shingles").filter(F.isnotnull("shingles"))
-    tiles = seats.join(shingles, "node").groupBy("tile")
+    tiles = seats.select("tile", "node").join(shingles, "node").groupBy("tile")
     return written_table(tiles.applyInArrow(verify, from_arrow_schema(_LINKS)), "links")
 
 
@@ -223,10 +246,7 @@ def _spanning_links(tile: pa.Table, percent: int) -> Iterator[dict]:
     """A spanning forest of the similar pairs among a tile's sets."""
     tile = tile.sort_by("node")
     nodes = tile["node"].to_pylist()
-    sets = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
-    sizes = np.array([len(tokens) for tokens in sets])
-    overlaps = _overlaps(np.concatenate(sets), sizes)
-    unions = sizes[:, None] + sizes - overlaps
+    overlaps, unions = _overlaps_and_unions(tile)
     is_similar = 100 * overlaps >= percent * unions
     is_new = np.ones(len(nodes), bool)
     for root in range(len(nodes)):
@@ -239,6 +259,43 @@ def _spanning_links(tile: pa.Table, percent: int) -> Iterator[dict]:
                 yield {"a": nodes[a], "b": nodes[b], "similarity": overlaps[a, b] / unions[a, b]}
 
 
+def _link_counts(
+    docs: DataFrame, sets: DataFrame, seats: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The ``n_links`` of each ``fingerprint``, from ``seats`` in which two cells meet only once."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        return _similar_rows(tile, similarity.percent)
+
+    rows = docs.select(fingerprint("text").alias("fingerprint"))
+    copies = value_counts(rows, ["fingerprint"], "n_copies")
+    copies = written_table(sets.select("node", "fingerprint").join(copies, "fingerprint"), "copies")
+    shingles = sets.select("node", "shingles").filter(F.isnotnull("shingles"))
+    tiles = seats.join(copies.drop("fingerprint"), "node").join(shingles, "node").groupBy("tile")
+    counts = tiles.applyInArrow(count, from_arrow_schema(_COUNTS))
+    sums = counts.groupBy("node").agg(F.sum("n_similar").alias("n_similar"))
+    n_links = (F.col("n_copies") - 1 + F.zeroifnull("n_similar")).alias("n_links")
+    return written_table(copies.join(sums, "node", "left").select("fingerprint", n_links), "counts")
+
+
+def _similar_rows(tile: pa.Table, percent: int) -> pa.Table:
+    """For each set, how many rows have another text that is similar and in the opposite cell."""
+    overlaps, unions = _overlaps_and_unions(tile)
+    is_opposite = np.zeros(overlaps.shape, bool)
+    for name in ["node"] if tile["is_one_cell"][0].as_py() else ["group", "cell"]:
+        side = tile[name].to_numpy()
+        is_opposite |= side[:, None] != side
+    n_similar = (is_opposite & (100 * overlaps >= percent * unions)) @ tile["n_copies"].to_numpy()
+    return pa.table([tile["node"], n_similar], schema=_COUNTS).filter(n_similar > 0)
+
+
+def _overlaps_and_unions(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    sets = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
+    sizes = np.array([len(tokens) for tokens in sets])
+    overlaps = _overlaps(np.concatenate(sets), sizes)
+    return overlaps, sizes[:, None] + sizes - overlaps
+
+
 def _overlaps(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How many tokens each two different sets share, for sets that lie end to end in ``tokens``."""
     order = np.argsort(tokens)
@@ -282,6 +339,7 @@ def _between_documents(links: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, its component under 85% similarity of four-word shingles."""
+    """For every document, its component and link count at 85% similarity of 4-word shingles."""
     docs = tables.documents(spark, data_dir).select("doc_id", "text")
-    return jaccard_join(docs, Similarity(width=4, percent=85)).label(docs).drop("text")
+    found = jaccard_join(docs, Similarity(width=4, percent=85), count_links=True)
+    return found.label(docs).drop("text")

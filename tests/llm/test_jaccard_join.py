@@ -37,6 +37,15 @@ def plain_components(rows, width, percent):
     return [(row[0], len(tokens), name) for row, tokens, name in zip(rows, sets, names)]
 
 
+def plain_link_counts(rows, width, percent):
+    sets = [shingles_of(text, width) for _, text, *_ in rows]
+    n_links = Counter()
+    for a, b in combinations(sorted(range(len(rows)), key=lambda n: len(sets[n])), 2):
+        if 100 * len(sets[a]) >= percent * len(sets[b]) and is_similar(sets[a], sets[b], percent):
+            n_links.update((a, b))
+    return [n_links[n] for n in range(len(rows))]
+
+
 def edited(rng, words, n_edits):
     words = list(words)
     for _ in range(n_edits):
@@ -107,6 +116,16 @@ def test_components_with_small_tiles_and_lost_executors(spark, as_if_large, monk
         assert similarity == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.85
 
 
+def test_every_link_is_counted_once(spark):
+    texts = tangled_texts(random.Random(4))
+    rows = with_odd_rows(texts + texts[:40] * 2)
+    docs = table(spark, "documents", rows)
+    with session_settings(spark, {CELL_SHINGLES.key: 16 * 1024}):
+        found = jaccard_join(docs, Similarity(4, 85, class_limits=(4, 30)), count_links=True)
+    expected = [(doc_id, n) for (doc_id, _), n in zip(rows, plain_link_counts(rows, 4, 85))]
+    assert_same_rows(tuples(found.label(docs), "doc_id", "n_links"), expected)
+
+
 def test_a_large_group_of_near_copies_takes_linear_work(spark):
     rng = random.Random(3)
     original = random_words(rng, 60)
@@ -119,7 +138,9 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark):
 
 
 def test_the_sample_corpus(spark, sample_dir):
-    expected = plain_components(stored(sample_dir, "documents"), 4, 85)
+    rows = stored(sample_dir, "documents")
+    components, n_links = plain_components(rows, 4, 85), plain_link_counts(rows, 4, 85)
+    expected = [(*row, n) for row, n in zip(components, n_links)]
     assert_same_rows(tuples(near_duplicate_components(spark, sample_dir)), expected)
 
 
