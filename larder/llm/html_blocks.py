@@ -46,6 +46,7 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_NAME = re.compile(
     r"(article|entry|main|post|story)([-_]*(body|content|text))?|content|hentry"
 )
+_BODY_NAME = re.compile(r"(article|entry|post|story)[-_]*(body|content|text)")
 _DESCRIBES_LAYOUT = re.compile(r"(^|[-_])(category|has|no|tag|with|without)[-_].*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMENT_END = re.compile(r"--!?>")
@@ -66,6 +67,8 @@ class Block:
     container: int
     # Whether the markup shows where the article is, and the block lies there.
     in_article: bool
+    # Whether it lies in a container marked as the article's body, outside any article element.
+    in_body: bool
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -133,8 +136,8 @@ class _BlockReader(HTMLParser):
         passages = Regions(self._elements, self._found).without_furniture()
         Regions(self._elements, passages).mark_article()
         return [
-            Block(text, link_density, element.heading_level, element.container, element.in_article)
-            for text, link_density, element in passages
+            Block(text, link_density, one.heading_level, one.container, one.in_article, one.in_body)
+            for text, link_density, one in passages
         ]
 
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
@@ -148,6 +151,7 @@ class _BlockReader(HTMLParser):
         in_code = self._n_open["pre"] or self._n_open["code"]
         element.is_furniture = not in_code and _is_furniture(tag, attributes, parent.article_mark)
         element.article_mark = max(parent.article_mark, _article_mark(tag, attributes))
+        element.in_body = element.article_mark < 2 and (parent.in_body or _is_body(tag, attributes))
         is_inline_furniture = element.is_furniture and tag not in _BLOCKS
         element.is_unseen = parent.is_unseen or is_inline_furniture or _is_unseen(tag, attributes)
         self._elements.append(element)
@@ -206,5 +210,10 @@ def _article_mark(tag: str, attributes: dict[str, str | None]) -> int:
     return int(is_main or (is_named and tag not in ("html", "body")))
 
 
+def _is_body(tag: str, attributes: dict[str, str | None]) -> bool:
+    is_named = any(_BODY_NAME.fullmatch(name.lower()) for name in _names(attributes))
+    return attributes.get("itemprop") == "articleBody" or (is_named and tag not in ("html", "body"))
+
+
 def _names(attributes: dict[str, str | None]) -> list[str]:
     return f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()

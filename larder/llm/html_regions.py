@@ -25,6 +25,8 @@ class Element:
     # 2 in an article element, 1 in some other element marked as the main content, otherwise 0.
     article_mark: int = 0
     in_article: bool = False
+    # In an element marked as an article's body, and outside any article element.
+    in_body: bool = False
     # The nearest block-level element and the nearest article element, which may be this one.
     block: "Element | None" = None
     article: "Element | None" = None

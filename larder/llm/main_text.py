@@ -66,15 +66,20 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The main text of one page."""
+    """The main text of one page.
+
+    Beside a marked article, good blocks count only in a container marked as its body. Other prose
+    there is as likely an advert or a comment.
+    """
     blocks = _without_adverts(blocks_of(html))
     is_marked = any(block.in_article for block in blocks)
     kept = []
     for in_article, run in groupby(_with_title_joined(blocks), lambda block: block.in_article):
-        if in_article or not is_marked:
-            run = _before_comments(list(run))
-            labels = inherit(run, [classify(block, rules) for block in run], in_article)
-            kept += [block.text for block, label in zip(run, labels) if label == GOOD]
+        run = _before_comments(list(run))
+        if is_marked and not in_article:
+            run = [block for block in run if block.in_body]
+        labels = inherit(run, [classify(block, rules) for block in run], in_article)
+        kept += [block.text for block, label in zip(run, labels) if label == GOOD]
     return "\n\n".join(kept)
 
 

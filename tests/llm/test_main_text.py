@@ -53,6 +53,15 @@ def test_layouts(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize("mark", ["class=article-body", "id=storyText", "itemprop=articleBody"])
+@pytest.mark.parametrize("around", ["div", "main"])
+def test_a_body_beside_the_article_keeps_its_good_blocks(mark, around):
+    body = f"<p>{FIRST}<p>Or not.<h2>By air</h2><p>{SECOND}{MENU}<p>{'cheap hotel deals ' * 15}"
+    page = f"""<{around}><article><h1>T</h1><p>lead</p></article><div {mark}>{body}</div>
+        <div><p>{OTHER}</div><article><div {mark}><p>{OTHER}</div></article></{around}>"""
+    assert main_text(page).split("\n\n") == ["T", "lead", FIRST, "Or not.", "By air", SECOND]
+
+
 def test_an_article_keeps_what_is_not_prose_and_loses_its_markup():
     page = """<article><header><h1><a href="/">T</a></h1></header>
         <pre>x = 1;\n  <span class="comment">y = 2;</span></pre>
