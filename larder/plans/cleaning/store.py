@@ -19,7 +19,13 @@ from larder.operators.summaries import total, value_counts
 from larder.plans.products import with_numbers
 from larder.reporting import JobResult, finish, preview_top
 from larder.schema import NAME_KEY, NUTRIENT_COLUMNS, NUTRIENTS, ROW_ID
-from larder.sources.delimited import read_delimited, store_delimited, write_delimited
+from larder.sources.delimited import (
+    Quoting,
+    is_one_large_file,
+    read_delimited,
+    store_delimited,
+    write_delimited,
+)
 from larder.workspace import measured_checkpoint
 
 # The columns worth keeping for analysis, in stored order.
@@ -44,15 +50,19 @@ def write_store(products: DataFrame, folder: str, single_file: bool = False) ->
 
 
 def read_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The products that ``write_store`` left in ``folder``, in either layout."""
-    return read_delimited(spark, folder, types=_STORE_TYPES)
+    """The products that ``write_store`` left in ``folder``, in either layout.
+
+    Part files are read by a task each, and a single large file is split over many.
+    """
+    quoting = Quoting.PAIRED if is_one_large_file(spark, folder) else Quoting.MULTILINE
+    return read_delimited(spark, folder, types=_STORE_TYPES, quoting=quoting)
 
 
 def clean_and_store(dump: DataFrame, output: str, single_file: bool = False) -> JobResult:
     """Store the cleaned products as CSV, with whichever store columns the dump has.
 
     The store is a folder of part files or, with ``single_file``, of one file. That is easy to hand
-    on, but one task writes it and one reads it, however large it is.
+    on, but one task writes it, however large it is.
     """
     require_columns(dump, NAME_KEY)
     groups = _NameGroups.of(dump, STORE_COLUMNS)

@@ -8,12 +8,19 @@ import pytest
 from larder.plans.cleaning.export import clean_and_export, count_export_stages
 from larder.plans.cleaning.extracts import export_raw, extract_head
 from larder.plans.cleaning.parquet import convert_to_typed, remove_outliers, store_in_folders
-from larder.plans.cleaning.store import STORE_COLUMNS, clean_and_store, normalize_nutrients
+from larder.plans.cleaning.store import (
+    STORE_COLUMNS,
+    clean_and_store,
+    normalize_nutrients,
+    read_store,
+    write_store,
+)
 from larder.plans.quality.losses import quarantine_rejected
 from larder.schema import PRODUCT_COLUMNS
+from larder.settings import session_settings
 from larder.sources.delimited import Quoting, write_delimited
 from larder.sources.dump import read_dump
-from tests.support import dump_of, product, tuples
+from tests.support import assert_same_rows, dump_of, product, tuples
 
 RECORDS = [
     product(code="00002", packaging="Jar", sodium_100g="500", nutriments='{"sodium":1000.5}'),
@@ -88,6 +95,19 @@ def test_the_caller_chooses_the_layout_of_the_store(dump, tmp_path, as_if_large,
     assert (len(list(tmp_path.glob("*.csv"))) == 1) == single_file
 
 
+def test_a_store_of_one_file_is_read_by_many_tasks(spark, tmp_path):
+    # Awkward cells, made up for the test.
+    texts = [None, "", " a ", 'b,"c"', '"', "d\ne", "\n\n", "f\r\n", "\r", "\\", "\ufeff\t\0"]
+    rows = [(a, b, n, n / 8) for a in texts for n, b in enumerate(texts)]
+    rows.append(("x", "y", None, None))
+    schema = "product_name string, categories string, nutriscore_score int, fat_100g double"
+    write_store(spark.createDataFrame(rows, schema), str(tmp_path), single_file=True)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 512}):
+        stored = read_store(spark, str(tmp_path))
+        assert stored.rdd.getNumPartitions() > 2
+        assert_same_rows(tuples(stored), rows)
+
+
 def test_the_store_takes_the_columns_there_are(dump, tmp_path):
     narrow = dump.select("row_id", "fat_100g", "categories", "code", "product_name")
     stored = clean_and_store(narrow, str(tmp_path)).rows
