@@ -15,6 +15,9 @@ from larder.workspace import written_table
 # A task works on this many times ``spark.larder.hotKeyRows`` edges at once.
 _CHUNK_FACTOR = 40
 
+# With no more edges left than this many times that setting, one task finishes the contraction.
+_LAST_PASS_FACTOR = 4
+
 
 def shortest_paths(links: DataFrame) -> DataFrame:
     """For directed ``(source, target)`` links, every pair joined by a path, with its ``n_links``.
@@ -45,10 +48,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every node merges into
     the nearby node with the lowest hash, and the next pass works on the smaller graph that results.
+    A pass costs several shuffles however few edges are left, so the last few are merged at once.
     """
     merges = []
     edges = _proper_edges(edges)
-    while not edges.isEmpty():
+    while edges.count() > _LAST_PASS_FACTOR * max(0, HOT_KEY_ROWS.of(edges.sparkSession)):
         merge = Lookup(_merge_targets(edges, seed=len(merges)), ["node"], "degree")
         merges.append(merge.table)
         for end in ("a", "b"):
@@ -56,10 +60,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = merged.withColumn(end, F.col("component")).select("a", "b")
         edges = _proper_edges(edges)
 
-    if not merges:
-        return edges.toDF("node", "component")
     # Going back through the passes, each node takes the label of the node that it merged into.
-    labels = merges.pop().select("node", "component")
+    labels = _last_merges(edges, seed=len(merges))
     for merge in reversed(merges):
         step = merge.select("node", F.col("component").alias("via"))
         followed = Lookup(labels, ["node"]).join_to(step, "left", on=["via"])
@@ -85,9 +87,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
     both_ways = edges.union(edges.select("b", "a"))
     # Ranges keep a node's edges together, yet split a hub that has too many for one task.
-    hashed = both_ways.repartitionByRange("a", "b").withColumns(
-        {f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
-    )
+    hashed = _with_hashes(both_ways.repartitionByRange("a", "b"), seed)
     proposals = hashed.mapInArrow(propose, "node bigint, component bigint, degree bigint")
     return proposals.groupBy("node").agg(
         F.min_by("component", F.xxhash64("component", F.lit(seed))).alias("component"),
@@ -95,6 +95,21 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _last_merges(edges: DataFrame, seed: int) -> DataFrame:
+    """The ``component`` of each ``node`` of a graph that is a small part of one task's chunk."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if chunk := list(batches):
+            yield _merges_within(pa.Table.from_batches(chunk)).drop_columns("degree")
+
+    hashed = _with_hashes(edges, seed).coalesce(1)
+    return written_table(hashed.mapInArrow(merge, "node bigint, component bigint"), "merges")
+
+
+def _with_hashes(edges: DataFrame, seed: int) -> DataFrame:
+    return edges.withColumns({f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")})
+
+
 def _merges_within(edges: pa.Table) -> pa.RecordBatch:
     """Point each node at the lowest-hashed node that these edges alone connect it to."""
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])

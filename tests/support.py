@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -99,6 +100,27 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that holds, after the block, the metrics of each stage that ran within it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def finished():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(newest_first)
+
+    last = next((stage.stageId() for stage in finished()), -1)
+    stages = []
+    yield stages
+    for stage in finished():
+        if stage.stageId() <= last:
+            break
+        if stage.numCompleteTasks():
+            stages.append(stage)
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as database:
         for name in SCHEMAS:

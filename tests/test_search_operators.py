@@ -9,7 +9,8 @@ import pytest
 from larder.operators.graphs import connected_components, shortest_paths
 from larder.operators.near_text import one_edit_pairs
 from larder.operators.neighbours import BOX_SIZE, nearest_with_lower_score
-from tests.support import tuples
+from larder.settings import session_settings
+from tests.support import stages_run, tuples
 
 
 def distances_from(start, links):
@@ -109,3 +110,12 @@ def test_every_neighbour_is_within_the_slack_of_the_nearest(spark, either_size,
     for n, neighbour, distance in answers:
         assert distance == pytest.approx(candidates[n][neighbour])
         assert distance <= (min(candidates[n].values()) * (1 + slack) + slack) * (1 + 1e-12)
+
+
+def test_a_small_graph_in_many_partitions_takes_no_passes(spark):
+    chain = spark.range(5000).selectExpr("id AS a", "id + 1 AS b")
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    with session_settings(spark, unmerged), stages_run(spark) as stages:
+        labels = tuples(connected_components(chain))
+    assert labels == [(node, labels[0][1]) for node in range(5001)]
+    assert len(stages) < 10
