@@ -62,7 +62,7 @@ def clean_and_store(dump: DataFrame, output: str, single_file: bool = False) ->
     """Store the cleaned products as CSV, with whichever store columns the dump has.
 
     The store is a folder of part files or, with ``single_file``, of one file. That is easy to hand
-    on, but one task writes it, however large it is.
+    on, but only on a mounted file system can many tasks share the writing of it.
     """
     require_columns(dump, NAME_KEY)
     groups = _NameGroups.of(dump, STORE_COLUMNS)

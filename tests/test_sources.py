@@ -19,7 +19,7 @@ from larder.sources.keyed_store import KeyedStore
 from larder.sources.tables import store_table
 from larder.workspace import SHARED_FOLDER_SETTING, scratch_folder, shared_folder, temporary_folder
 from tests.awkward_tables import ODD_TEXTS
-from tests.support import Stopped, tuples
+from tests.support import Stopped, stages_run, tuples
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +50,17 @@ def test_one_csv_file_gives_back_numbers_exactly(spark, tmp_path):
     assert len(list(tmp_path.glob("*.csv"))) == 1
 
 
+def test_many_tasks_share_the_writing_of_one_csv_file(spark, tmp_path):
+    folder = tmp_path / "one file"
+    write_delimited(spark.range(9000), str(folder))
+    with stages_run(spark) as stages:
+        write_delimited(spark.range(4000, numPartitions=8), str(folder), single_file=True)
+    (file,) = folder.glob("*.csv")
+    assert file.read_text().split("\n") == ["id", *map(str, range(4000)), ""]
+    assert {path.name for path in folder.iterdir()} == {file.name, "_SUCCESS", "._SUCCESS.crc"}
+    assert max(stage.outputRecords() / stage.numTasks() for stage in stages) == 500
+
+
 def test_a_missing_dump_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere.tsv"):
         read_dump(spark, str(tmp_path / "nowhere.tsv"))
