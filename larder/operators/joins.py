@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from larder.operators.rows import all_of
 from larder.operators.summaries import total, value_counts
 from larder.settings import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_partitions
-from larder.workspace import measured_checkpoint
+from larder.workspace import checkpoint, measured_checkpoint
 
 # This many hot keys are known exactly. Any other has under a thousandth of the rows.
 N_HEAVIEST_KEYS = 1000
@@ -22,7 +22,14 @@ N_HOT_SLOTS = 1 << 16
 # The rows of a stream cannot be counted ahead, so each of its keys is spread this many ways.
 STREAM_SALTS = 32
 
+# A Bloom filter is a table of 64-bit words. A key sets this many bits, all in one word.
+_BITS_PER_KEY = 3
+
+# What a word takes in a broadcast, and how many bytes of the filtered table it should stand for.
+_WORD_BYTES, _TABLE_BYTES_PER_WORD = 32, 128
+
 _SALT, _HUB_SALT = "_salt", "_hub_salt"
+_IS_MATCHED, _MAY_MATCH = "_is_matched", "_may_match"
 
 
 class Lookup:
@@ -84,6 +91,66 @@ class Lookup:
         """
         return self.join_to(rows, "semi") if self.is_small else rows
 
+    def join_sparingly(
+        self, rows: DataFrame, how: str = "inner", weight: str | None = None, **if_shuffled: Column
+    ) -> DataFrame:
+        """An ``inner`` or ``left`` ``join_to`` that reads ``rows`` twice to shuffle few of them.
+
+        Of a large table, the keys with the greatest ``weight`` (by default ``rows_per_key``) are
+        still broadcast, and so is a Bloom filter of the rest. Only the rows that pass that filter
+        are shuffled. ``if_shuffled`` gives new values for some columns of those rows.
+        """
+        keys = self._keys
+        if self.is_small:
+            return self.join_to(rows, how)
+        is_heavy = self._heaviest(weight or self._rows_per_key)
+        heavy = F.broadcast(self.table.filter(is_heavy).withColumn(_IS_MATCHED, F.lit(True)))
+        light = self.table.filter(~is_heavy)
+        marked = self._with_may_match(join_null_safe(rows, heavy, keys, keys, "left"), light)
+        is_open = F.isnull(_IS_MATCHED) & F.col(_MAY_MATCH)
+        settled = marked.filter({"inner": F.col(_IS_MATCHED), "left": ~is_open}[how])
+        values = [name for name in self.table.columns if name not in keys]
+        rest = marked.filter(is_open).drop(*values, _IS_MATCHED, _MAY_MATCH)
+        joined = _salted_join(rest, light, keys, keys, self._salt_counts(rest, keys), how)
+        return settled.drop(_IS_MATCHED, _MAY_MATCH).union(joined.withColumns(if_shuffled))
+
+    def _heaviest(self, weight: str | None) -> Column:
+        """Whether a row of the table is among the heaviest ones that fill half a broadcast."""
+        if weight is None:
+            return F.lit(False)
+        level = F.floor(F.log2(F.greatest(weight, F.lit(1))))
+        sizes = self.table.groupBy(level).agg(total(row_bytes(self.table))).collect()
+        room = BROADCAST_BYTES.of(self.table.sparkSession) // 2
+        for reached, n_bytes in sorted(sizes, reverse=True):
+            room -= n_bytes
+            if room < 0:
+                return level > reached
+        return F.lit(True)
+
+    def _with_may_match(self, rows: DataFrame, part: DataFrame) -> DataFrame:
+        """Add ``_MAY_MATCH``: true for every key in a ``part`` of the table, and for few others.
+
+        The filter never outgrows a broadcast. With very many keys it only lets more rows pass.
+        """
+        n_words = min(
+            BROADCAST_BYTES.of(rows.sparkSession) // _WORD_BYTES,
+            self.measures["n_bytes"] // _TABLE_BYTES_PER_WORD + 1,
+        )
+        if n_words < 1:
+            return rows.withColumn(_MAY_MATCH, F.lit(True))
+        hashed = F.xxhash64(*(F.col(key).try_cast(part.schema[key].dataType) for key in self._keys))
+        bits = F.lit(0)
+        for n in range(_BITS_PER_KEY):
+            place = F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int")
+            bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+        slot = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % n_words
+        words = checkpoint(part.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_word")))
+        return (
+            rows.join(F.broadcast(words), slot == F.col("_slot"), "left")
+            .withColumn(_MAY_MATCH, F.col("_word").bitwiseAND(bits).eqNullSafe(bits))
+            .drop("_slot", "_word")
+        )
+
     def _salt_counts(self, rows: DataFrame, on: list[str]) -> tuple[Column, Column]:
         """How many ways each key is spread, as seen from ``rows`` and from the table."""
         if rows.isStreaming:

@@ -42,21 +42,25 @@ def propose_categories(dump: DataFrame) -> JobResult:
         ["category_id"],
     )
     commonest = top_rows(categories.table, "n_rows", 1).select("category_id").scalar()
+    # A name has many clues, so its category travels with them as a number rather than as text.
+    known_id = F.xxhash64("known_categories").alias("known_id")
+    texts = Lookup(rows.select(known_id, "known_categories").distinct(), ["known_id"])
+    clued = _with_clues(rows.select(ROW_ID, "product_name", known_id, "held_out"))
     verdicts = (
         Lookup(_learn_clues(training), ["clue"])
-        .join_to(_with_clues(rows), "left")
-        .groupBy(ROW_ID, "known_categories", "held_out")
+        .join_sparingly(clued, "left", weight="n_rows")
+        .groupBy(ROW_ID, "known_id", "held_out")
         .agg(F.max_by("category_id", "strength").alias("category_id"))
         .withColumn("category_id", F.coalesce("category_id", commonest))
     )
-    predicted = categories.join_to(verdicts, "left")
+    predicted = categories.join_to(texts.join_to(verdicts), "left")
     return finish_with_accuracy(
         "propose_categories", predicted, "known_categories", "predicted_categories"
     )
 
 
 def _learn_clues(training: DataFrame) -> DataFrame:
-    """Each ``clue`` with the ``category_id`` it points to and its ``strength``.
+    """Each ``clue`` with the ``category_id`` it points to, its ``strength`` and its ``n_rows``.
 
     The strength is the clue's sureness followed by bits of its category, so that the same one of
     two equally sure clues always wins.
@@ -69,7 +73,8 @@ def _learn_clues(training: DataFrame) -> DataFrame:
     support, category = F.col("winner.n_rows"), F.col("winner.category_id")
     sureness = support / (F.col("n_rows") + DOUBT_ROWS)
     strength = F.shiftleft(F.floor(sureness * 2**15), 48) + F.shiftrightunsigned(category, 16)
-    return clues.filter(support >= MIN_SUPPORT).select("clue", category, strength.alias("strength"))
+    supported = clues.filter(support >= MIN_SUPPORT)
+    return supported.select("clue", category, strength.alias("strength"), "n_rows")
 
 
 def _with_clues(rows: DataFrame) -> DataFrame:

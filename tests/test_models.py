@@ -13,9 +13,10 @@ from larder.plans.models.profiles import cluster_by_nutrients, nutrient_clusters
 from larder.plans.models.score import fit_score, fit_score_model
 from larder.plans.products import cleaned_products
 from larder.schema import ENERGY_COLUMNS, GRADES, NUTRIENT_COLUMNS
+from larder.settings import BROADCAST_BYTES, session_settings
 from larder.sources import tables
 from larder.sql_text import equivalent_sql
-from tests.support import dump_of, product, products_of, run_sql, tuples
+from tests.support import dump_of, product, products_of, run_sql, stages_run, tuples
 
 
 def cleaned(data_dir):
@@ -78,6 +79,15 @@ class TestCategories:
         rows = propose_categories(dump_of(spark, [*records, product(product_name=" ")])).rows
         assert [row[-1] for row in tuples(rows)] == [expected for _, _, expected in cases]
 
+    def test_common_clues_are_not_shuffled_when_the_model_outgrows_a_broadcast(self, spark):
+        names = [f"{'x' * (n % 150 + 1)} fine old sweet plum jam" for n in range(1000)]
+        records = [product(product_name=name, categories=str(len(name) % 3)) for name in names]
+        dump = dump_of(spark, records)
+        with session_settings(spark, {BROADCAST_BYTES.key: 4000}), stages_run(spark) as stages:
+            found = tuples(propose_categories(dump).rows)
+        assert found == tuples(propose_categories(dump).rows)
+        assert max(stage.shuffleWriteRecords() for stage in stages) < 5 * len(names)
+
     def test_nothing_to_learn_from(self, spark):
         rows = propose_categories(dump_of(spark, [product(categories="")])).rows
         assert tuples(rows) == [(1, None, False, None)]

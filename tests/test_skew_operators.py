@@ -84,6 +84,16 @@ def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(spark, skewed, capsys):
         assert "Broadcast" not in plan(2000)
 
 
+@pytest.mark.parametrize("how, room", [("left", -1), ("left", 500), ("inner", 500)])
+def test_a_sparing_join_equals_a_plain_one(spark, skewed, how, room):
+    counts = skewed.groupBy("key").count().filter("count > 3")
+    expected = tuples(Lookup(counts, ["key"]).join_to(skewed, how))
+    with session_settings(spark, {BROADCAST_BYTES.key: room}):
+        lookup = Lookup(counts, ["key"], "count")
+        assert not lookup.is_small
+        assert tuples(lookup.join_sparingly(skewed, how)) == expected
+
+
 def test_narrowing_drops_rows_only_if_that_takes_no_shuffle(spark, skewed):
     keys = spark.createDataFrame([(None,)], "key string")
     assert tuples(Lookup(keys, ["key"]).narrow(skewed)) == tuples(skewed.filter("key IS NULL"))
