@@ -293,3 +293,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_what_one_task_wrote_as_text_is_read_by_many(spark, tmp_path):
+    rows = spark.range(400_000, numPartitions=1).select("id", F.lit("two\nlines"))
+    write_delimited(rows.toDF("row_id", "brands"), str(tmp_path), sep="\t")
+    dump = read_dump(spark, str(tmp_path), Quoting.MULTILINE)
+    shares = dump.groupBy(F.spark_partition_id(), "brands").count()
+    assert tuples(shares, "brands", "count") == [("two\nlines", 100_000)] * 4
