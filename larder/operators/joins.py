@@ -91,6 +91,12 @@ class Lookup:
         """
         return self.join_to(rows, "semi") if self.is_small else rows
 
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Divide ``rows``, without a shuffle, into those that may have a match and the others."""
+        marked = self._with_may_match(rows, self.table)
+        maybe = F.col(_MAY_MATCH)
+        return marked.filter(maybe).drop(_MAY_MATCH), marked.filter(~maybe).drop(_MAY_MATCH)
+
     def join_sparingly(
         self, rows: DataFrame, how: str = "inner", weight: str | None = None, **if_shuffled: Column
     ) -> DataFrame:

@@ -14,7 +14,7 @@ from larder.plans.cleaning.parquet import with_folder_key
 from larder.reporting import JobResult, finish
 from larder.schema import EDIT_ORDER, LISTING_COLUMNS, PRODUCT_COLUMNS, PRODUCT_SCHEMA, edit_fields
 from larder.sources import tables
-from larder.sources.category_folders import FOLDER_KEY, CategoryFolders
+from larder.sources.category_folders import FOLDER_KEY, IS_GROUPED, CategoryFolders
 from larder.sources.folders import finish_stamps, mark_finished, write_once
 from larder.sources.keyed_store import KeyedStore, content_stamp
 from larder.workspace import checkpoint, measured_checkpoint, scratch_folder
@@ -26,6 +26,7 @@ _LEDGER_SCHEMA = T.StructType([*edit_fields("code", *EDIT_ORDER, "categories"),
 _PENDING_SCHEMA = (
     T.StructType([*_STORED_SCHEMA, *edit_fields(*EDIT_ORDER)])
     .add("file", "string")
+    .add(IS_GROUPED, "boolean")
     .add("kind", "string")
 )
 
@@ -48,9 +49,9 @@ class FolderCatalog:
 
     def start_from(self, dump: DataFrame) -> None:
         """Write the starting store, unless an earlier run has."""
-        products = _storable(starting_catalog(dump))
 
         def start(_: str) -> None:
+            products = _storable(_first_records(dump))
             self._store.write(products)
             self._ledger.replace(products)
 
@@ -72,7 +73,8 @@ class FolderCatalog:
             leaving.select(*FOLDER_KEY).union(entering.select(*FOLDER_KEY)).distinct(),
             n_folders=F.count("*"),
         )
-        stored = edited.join_to(self._store.read(touched, with_file=True), "left")
+        stored = self._store.read(touched, with_file=True)
+        stored = edited.join_sparingly(stored, "left", **{IS_GROUPED: F.lit(False)})
         self._stage(batch["name"], stored, entering, _entries(news))
         self._publish_pending()
         return size["n_folders"]
@@ -93,7 +95,7 @@ class FolderCatalog:
         for name in finish_stamps(self._spark, self._pending):
             if not self._ledger.has_batch(name):
                 content = self._staged("content")
-                self._store.replace_folders(content.to(_STORED_SCHEMA))
+                self._store.replace_folders(content.select(*_STORED_SCHEMA.names, IS_GROUPED))
                 filled = Lookup(content.select(*FOLDER_KEY).distinct(), FOLDER_KEY)
                 left = self._staged("replaced").select(*FOLDER_KEY, "file").distinct()
                 self._store.empty_files(filled.join_to(left, "anti"))
@@ -112,6 +114,14 @@ def refresh_folders(dump: DataFrame, edits: DataFrame, output: str) -> JobResult
     return finish("refresh_folders", catalog.products(), n_rewritten_folders=n_folders)
 
 
+def _first_records(dump: DataFrame) -> DataFrame:
+    """The ``starting_catalog``, for which only the rows of repeated barcodes are shuffled."""
+    coded = drop_missing(dump, ["code"])
+    repeated = value_counts(coded, ["code"]).filter(F.col("count") > 1)
+    contested, alone = Lookup(repeated, ["code"]).sift(coded)
+    return starting_catalog(contested).union(alone.select(*PRODUCT_COLUMNS))
+
+
 def _news(edits: DataFrame, known: DataFrame) -> DataFrame:
     """The last edit of each barcode, unless that or a later one is ``known`` to be applied."""
     applied = known.select("code", *EDIT_ORDER, F.lit(True).alias("is_applied"))

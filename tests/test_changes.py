@@ -10,7 +10,8 @@ from larder.plans.changes.comparison import recipe_changes
 from larder.plans.changes.feed import report_deliveries
 from larder.plans.changes.history import product_versions, sizes_by_day, undone_changes
 from larder.plans.changes.refresh import FolderCatalog
-from larder.sources.category_folders import CategoryFolders
+from larder.settings import BROADCAST_BYTES, session_settings
+from larder.sources.category_folders import LARGE_FILE_BYTES, CategoryFolders
 from tests.support import (
     FEED_START,
     Stopped,
@@ -18,6 +19,7 @@ from tests.support import (
     edit,
     frame,
     product,
+    stages_run,
     stop_before_finishing,
     tuples,
 )
@@ -149,6 +151,22 @@ class TestFolderCatalog:
         assert catalog.refresh(feed(spark, [edit(9, "moved", 1, categories="Emptied")])) == 2
 
 
+def test_products_that_stay_in_large_folders_are_shuffled_whole_only_once(spark, tmp_path):
+    records = [product(code=str(n % 2900), brands=str(n)) for n in range(3000)]
+    edits = [edit(n, str(n), 1, categories="Moved") for n in range(50, 150)]
+    catalog = FolderCatalog(spark, str(tmp_path))
+    settings = {BROADCAST_BYTES.key: 1000, LARGE_FILE_BYTES.key: 1000}
+    with session_settings(spark, settings), stages_run(spark) as stages:
+        catalog.start_from(dump_of(spark, records))
+        assert catalog.refresh(feed(spark, edits)) == 2
+    expected = {str(n): ("Spreads", str(n)) for n in range(2900)}
+    expected |= {str(n): ("Moved", "Acme") for n in range(50, 150)}
+    stored = tuples(catalog.products(), "code", "categories", "brands")
+    assert stored == sorted((code, *cells) for code, cells in expected.items())
+    # The three others are narrow: counting the barcodes, and counting and searching the ledger.
+    assert sum(stage.shuffleWriteRecords() > 2000 for stage in stages) <= 4
+
+
 def test_history(spark, either_size):
     edits = [edit(n, "1", n, countries=str(n)) for n in range(1, 20)]
     edits += [edit(20, "1", 20, brands="Lost tie"), edit(21, "1", 20, brands=None)]
