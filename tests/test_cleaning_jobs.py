@@ -17,10 +17,10 @@ from larder.plans.cleaning.store import (
 )
 from larder.plans.quality.losses import quarantine_rejected
 from larder.schema import PRODUCT_COLUMNS
-from larder.settings import session_settings
+from larder.settings import BROADCAST_BYTES, session_settings
 from larder.sources.delimited import Quoting, write_delimited
 from larder.sources.dump import read_dump
-from tests.support import assert_same_rows, dump_of, product, tuples
+from tests.support import assert_same_rows, dump_of, product, stages_run, tuples
 
 RECORDS = [
     product(code="00002", packaging="Jar", sodium_100g="500", nutriments='{"sodium":1000.5}'),
@@ -175,3 +175,12 @@ def test_raw_copies(dump, tmp_path):
 def test_jobs_name_the_columns_they_miss(dump, tmp_path, job):
     with pytest.raises(ValueError, match="product_name, categories"):
         job(dump.drop("product_name", "categories"), str(tmp_path))
+
+
+def test_rejecting_does_not_shuffle_whole_rows_whose_barcode_occurs_once(spark, tmp_path):
+    dump = dump_of(spark, [product(code=str(n % 1900)) for n in range(2000)])
+    with session_settings(spark, {BROADCAST_BYTES.key: 2000}), stages_run(spark) as stages:
+        rejected = quarantine_rejected(dump, str(tmp_path)).rows
+    assert tuples(rejected, "row_id", "duplicate_of") == [(1900 + n, n) for n in range(1, 101)]
+    # Counting the barcodes takes one narrow record for each of the 1900.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1900 + 1000
