@@ -39,7 +39,7 @@ def find_misfiled(products: DataFrame) -> DataFrame:
     products = written_table(
         described.select(ROW_ID, "categories", "family", "words", *ENERGY_COLUMNS), "filed"
     )
-    suspects = products.join(_named_otherwise(products), ROW_ID)
+    suspects = _named_otherwise(products)
     usual = Lookup(_usual_amounts(products), ["family"])
     for side in ("family", "other_family"):
         measured = usual.join_to(suspects, "left", on=[side])
@@ -47,14 +47,16 @@ def find_misfiled(products: DataFrame) -> DataFrame:
     fits_own_better = CLEAR_RATIO * F.col("from_family") < F.col("from_other_family")
     misfiled = suspects.filter(~fits_own_better).select(ROW_ID, "suggested_categories")
     is_misfiled = F.isnotnull("suggested_categories").alias("is_misfiled")
-    return products.join(misfiled, ROW_ID, "left").select(
-        ROW_ID, "categories", is_misfiled, "suggested_categories"
-    )
+    judged = Lookup(misfiled, [ROW_ID]).join_sparingly(products, "left")
+    return judged.select(ROW_ID, "categories", is_misfiled, "suggested_categories")
 
 
 def _named_otherwise(products: DataFrame) -> DataFrame:
-    """The products whose name speaks for an ``other_family``, with the category to suggest."""
-    uses = products.select(ROW_ID, "categories", "family", F.explode("words").alias("word"))
+    """The products whose name speaks for an ``other_family``, with the category to suggest.
+
+    Only a product with a word that speaks for another family needs its whole name weighed.
+    """
+    uses = _word_uses(products)
     in_families = value_counts(uses, ["word", "family", "categories"]).groupBy("word", "family")
     in_family = Lookup(
         in_families.agg(
@@ -64,30 +66,52 @@ def _named_otherwise(products: DataFrame) -> DataFrame:
         ["word", "family"],
         "n_in_family",
     )
-    by_word = in_family.table.groupBy("word").agg(
-        F.sum("n_in_family").alias("n_products"),
-        F.max(F.struct("n_in_family", "family", "commonest")).alias("home"),
+    by_word = Lookup(
+        in_family.table.groupBy("word").agg(
+            F.sum("n_in_family").alias("n_products"),
+            F.max(F.struct("n_in_family", "family", "commonest")).alias("home"),
+        ),
+        ["word"],
+        "n_products",
     )
-    weighed = Lookup(by_word, ["word"], "n_products").join_to(in_family.join_to(uses))
+    clues = Lookup(_surest_clues(uses, by_word.table), [ROW_ID])
+    suspects = written_table(clues.join_sparingly(products), "suspects")
+    weighed = by_word.join_to(in_family.join_to(_word_uses(suspects)))
 
-    n_doubted = F.col("n_products") + DOUBT_PRODUCTS
     # A product is no evidence for its own filing, but a name that has its family's word is.
     for_own = F.when(F.col("word") == F.col("family"), 1.0).otherwise(
-        (F.col("n_in_family") - 1) / n_doubted
+        _sureness(F.col("n_in_family") - 1)
     )
-    sureness = F.col("home.n_in_family") / n_doubted
-    clue = F.struct(sureness.alias("sureness"), "home.family", "home.commonest")
-    leads_away = (F.col("home.family") != F.col("family")) & (F.col("home.family") != "")
     return (
-        weighed.groupBy(ROW_ID)
-        .agg(F.max(for_own).alias("for_own"), F.max(F.when(leads_away, clue)).alias("clue"))
-        .filter(F.col("clue.sureness") >= MIN_SURENESS)
+        suspects.join(weighed.groupBy(ROW_ID).agg(F.max(for_own).alias("for_own")), ROW_ID)
         .filter(F.col("clue.sureness") >= CLEAR_RATIO * F.col("for_own"))
-        .select(ROW_ID, "clue.family", "clue.commonest")
-        .toDF(ROW_ID, "other_family", "suggested_categories")
+        .withColumn("other_family", F.col("clue.family"))
+        .withColumn("suggested_categories", F.col("clue.commonest"))
+    )
+
+
+def _surest_clues(uses: DataFrame, words: DataFrame) -> DataFrame:
+    """For each product with a word that speaks for another family, the surest such ``clue``."""
+    sureness = _sureness(F.col("home.n_in_family"))
+    clue = F.struct(sureness.alias("sureness"), "home.family", "home.commonest").alias("clue")
+    telling = words.filter((sureness >= MIN_SURENESS) & (F.col("home.family") != ""))
+    return (
+        Lookup(telling.select("word", "n_products", clue), ["word"], "n_products")
+        .join_sparingly(uses)
+        .filter(F.col("clue.family") != F.col("family"))
+        .groupBy(ROW_ID)
+        .agg(F.max("clue").alias("clue"))
     )
 
 
+def _word_uses(products: DataFrame) -> DataFrame:
+    return products.select(ROW_ID, "categories", "family", F.explode("words").alias("word"))
+
+
+def _sureness(n_in_family: Column) -> Column:
+    return n_in_family / (F.col("n_products") + DOUBT_PRODUCTS)
+
+
 def _usual_amounts(products: DataFrame) -> DataFrame:
     """For each family, the map ``usual`` from a nutrient column to its median."""
     amounts = products.unpivot("family", list(ENERGY_COLUMNS), "nutrient", "amount")

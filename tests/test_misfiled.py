@@ -7,7 +7,8 @@ from statistics import mean
 
 from larder.plans.models.misfiled import find_misfiled, misfiled_products
 from larder.plans.products import cleaned_products
-from tests.support import products_of, tuples
+from larder.settings import BROADCAST_BYTES, session_settings
+from tests.support import products_of, stages_run, tuples
 
 
 def words_of(text):
@@ -52,5 +53,17 @@ def test_plain_clashes_are_found_and_plain_fits_are_left(spark, sample_dir):
     assert mean(row.is_misfiled for row in rows) < 0.06
 
 
+def test_only_the_names_of_suspects_are_weighed_word_by_word(spark):
+    cells = [{"product_name": "Jam", "categories": "Tea"}] + [
+        {"product_name": f"{'x' * n} very fine old and sweet {kind}", "categories": kind}
+        for kind in ("Jam", "Tea")
+        for n in range(1, 300)
+    ]
+    with session_settings(spark, {BROADCAST_BYTES.key: 4000}), stages_run(spark) as stages:
+        found = tuples(find_misfiled(products_of(spark, cells)))
+    assert [row for row in found if row[2]] == [(1, "Tea", True, "Jam")]
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 2 * len(cells)
+
+
 def test_no_products(spark, empty_dir):
     assert misfiled_products(spark, empty_dir).collect() == []
